@@ -1,0 +1,33 @@
+"""Plain SQL statements of what the jobs return.
+
+Each package keeps them in its ``sql`` folder, one file per relation. They are written for DuckDB,
+for clarity and with no regard for scale, and the tests hold the Spark jobs to them. A file that
+builds on others names them in a ``-- uses:`` line.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+
+def specified_names() -> set[str]:
+    """The relations that have a specification."""
+    return set(_files())
+
+
+def specification(name: str) -> str:
+    """One self-contained query for a relation, over views named like the input tables."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_files()[step].read_text('utf-8')})" for step in _with_inputs(name))
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def _with_inputs(name: str) -> list[str]:
+    used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", _files()[name].read_text("utf-8"), re.MULTILINE)))
+    return list(dict.fromkeys([*(step for each in used for step in _with_inputs(each)), name]))
