@@ -17,7 +17,7 @@ from tellerlake.operators.skew import HotKeys, salted_join
 
 
 def current_balances(transactions: DataFrame, as_of: date) -> DataFrame:
-    """Each account's balance from its latest row dated up to ``as_of``. Works on a stream as well."""
+    """Each account's balance from its latest row dated up to ``as_of``."""
     usable = balance_rows(transactions).where(day_of("transaction_date") <= as_of)
     return (
         usable.groupBy("product_id")
@@ -100,4 +100,6 @@ def dormant_accounts(
     recent = activity_events(transactions, interactions).where(window.contains("day"))
     active = recent.select("customer_id").distinct().withColumn("holder_active", F.lit(True))
     dormant = idle.where(F.col("idle_days") >= idle_days)
-    return salted_join(dormant, active, ["customer_id"], "left", hot=HotKeys.find(held, ["customer_id"])).fillna({"holder_active": False})
+    return salted_join(
+        dormant, active, ["customer_id"], "left", hot=HotKeys.find(held, ["customer_id"])
+    ).fillna({"holder_active": False})

@@ -13,7 +13,9 @@ from tellerlake.operators.rows import drop_missing
 
 def attribute_changes(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """One row per version and attribute that differs from the version before, with both values as text."""
-    linked = history.withColumn("before", F.lag(F.struct(*attributes)).over(Window.partitionBy(key).orderBy("valid_from")))
+    linked = history.withColumn(
+        "before", F.lag(F.struct(*attributes)).over(Window.partitionBy(key).orderBy("valid_from"))
+    )
     comparisons = (
         F.struct(
             F.lit(name).alias("attribute"),
@@ -22,23 +24,58 @@ def attribute_changes(history: DataFrame, key: str, attributes: Sequence[str]) -
         )
         for name in attributes
     )
-    compared = drop_missing(linked, "before").select(key, F.col("valid_from").alias("changed_at"), F.inline(F.array(*comparisons)))
+    compared = drop_missing(linked, "before").select(
+        key, F.col("valid_from").alias("changed_at"), F.inline(F.array(*comparisons))
+    )
     return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def run_summary(history: DataFrame, key: str) -> DataFrame:
+    """Per run that changed a history: the keys that it added, changed, closed and reopened."""
+    in_time = Window.partitionBy(key).orderBy("valid_from")
+    linked = history.withColumns(
+        {"last_end": F.lag("valid_to").over(in_time), "next_start": F.lead("valid_from").over(in_time)}
+    )
+    kind = (
+        F.when(F.col("last_end").isNull(), "added")
+        .when(F.col("last_end") == F.col("valid_from"), "changed")
+        .otherwise("reopened")
+    )
+    start = F.struct(F.col("valid_from").alias("run_ts"), kind.alias("kind"))
+    end = F.when(
+        ~F.col("valid_to").eqNullSafe(F.col("next_start")),
+        F.struct(F.col("valid_to").alias("run_ts"), F.lit("closed").alias("kind")),
+    )
+    counts = (F.count_if(F.col("kind") == name).alias(name) for name in ("added", "changed", "closed", "reopened"))
+    return drop_missing(linked.select(F.inline(F.array(start, end))), "run_ts").groupBy("run_ts").agg(*counts)
+
+
 def lifecycle_events(enrollment_history: DataFrame) -> DataFrame:
     """When each enrollment was opened, had its limit changed, was closed and was reopened."""
     in_time = Window.partitionBy("enrollment_pk").orderBy("valid_from")
     linked = enrollment_history.withColumns(
-        {"before": F.lag(F.struct("valid_to", "credit_limit")).over(in_time), "next_start": F.lead("valid_from").over(in_time)}
+        {
+            "before": F.lag(F.struct("valid_to", "credit_limit")).over(in_time),
+            "next_start": F.lead("valid_from").over(in_time),
+        }
     )
 
     def event(moment: str, kind: Column, old: Column, new: Column) -> Column:
-        return F.struct(F.col(moment).alias("event_ts"), kind.alias("event"), exact(old).alias("old_limit"), exact(new).alias("new_limit"))
+        return F.struct(
+            F.col(moment).alias("event_ts"),
+            kind.alias("event"),
+            exact(old).alias("old_limit"),
+            exact(new).alias("new_limit"),
+        )
 
     follows_on = F.col("before.valid_to") == F.col("valid_from")
     kind = F.when(F.col("before").isNull(), "opened").when(follows_on, "limit_changed").otherwise("reopened")
     start = event("valid_from", kind, F.when(follows_on, F.col("before.credit_limit")), F.col("credit_limit"))
-    end = F.when(~F.col("valid_to").eqNullSafe(F.col("next_start")), event("valid_to", F.lit("closed"), F.col("credit_limit"), F.lit(None)))
+    end = F.when(
+        ~F.col("valid_to").eqNullSafe(F.col("next_start")),
+        event("valid_to", F.lit("closed"), F.col("credit_limit"), F.lit(None)),
+    )
     events = drop_missing(linked.select("*", F.inline(F.array(start, end))), "event_ts")
-    return events.select("enrollment_pk", "event_ts", "event", "product_id", "customer_id", "product_type", "old_limit", "new_limit")
+    return events.select(
+        "enrollment_pk", "event_ts", "event", "product_id", "customer_id", "product_type", "old_limit", "new_limit"
+    )

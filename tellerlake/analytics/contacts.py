@@ -52,7 +52,11 @@ def enrollment_attribution(enrollments: DataFrame, interactions: DataFrame, look
     # Channels are numbered so that the greatest number is the alphabetically first.
     channels = F.lit(sorted(CHANNELS, reverse=True))
     touches = (
-        interactions.select("customer_id", "interaction_date", F.array_position(channels, folded("interaction_type")).alias("channel_no"))
+        interactions.select(
+            "customer_id",
+            "interaction_date",
+            F.array_position(channels, folded("interaction_type")).alias("channel_no"),
+        )
         .where(F.col("channel_no") > 0)
         .groupBy("customer_id", "interaction_date")
         .agg(F.count("*").alias("touches"), F.max("channel_no").cast("int").alias("channel_no"))

@@ -64,7 +64,10 @@ def daily_active_customers(events: DataFrame, days: DayRange, window_days: int)
     )
 
     def move(gap: str, day: Column, step: int) -> Column:
-        return F.when(F.col(gap).isNull() | (F.col(gap) > F.col("length")), F.struct(day.alias("as_of"), F.lit(step).alias("step")))
+        return F.when(
+            F.col(gap).isNull() | (F.col(gap) > F.col("length")),
+            F.struct(day.alias("as_of"), F.lit(step).alias("step")),
+        )
 
     both = F.array(move("before", F.col("day"), 1), move("after", F.date_add("day", "length"), -1))
     moves = drop_missing(gaps.select("*", each_length).select("length", F.inline(both)), "step")
@@ -73,7 +76,9 @@ def daily_active_customers(events: DataFrame, days: DayRange, window_days: int)
         union_all([moves, quiet_days])
         .groupBy("length", "as_of")
         .agg(F.count_if(F.col("step") > 0).alias("entered"), F.count_if(F.col("step") < 0).alias("left"))
-        .withColumn("active", F.sum(F.col("entered") - F.col("left")).over(Window.partitionBy("length").orderBy("as_of")))
+        .withColumn(
+            "active", F.sum(F.col("entered") - F.col("left")).over(Window.partitionBy("length").orderBy("as_of"))
+        )
     )
     return (
         daily.where(days.contains("as_of"))
@@ -109,12 +114,20 @@ def cohort_retention(customers: DataFrame, events: DataFrame, days: DayRange) ->
     members = drop_missing(customers, "customer_id", "signup_date").groupBy("customer_id").agg(
         month_start(F.min("signup_date")).alias("cohort_month")
     )
-    active_months = events.where(days.contains("day")).select("customer_id", month_start("day").alias("activity_month")).distinct()
-    active = active_months.join(members, "customer_id").groupBy("cohort_month", "activity_month").agg(F.count("*").alias("active"))
+    active_months = (
+        events.where(days.contains("day")).select("customer_id", month_start("day").alias("activity_month")).distinct()
+    )
+    active = (
+        active_months.join(members, "customer_id")
+        .groupBy("cohort_month", "activity_month")
+        .agg(F.count("*").alias("active"))
+    )
     grid = (
         members.groupBy("cohort_month")
         .agg(F.count("*").alias("cohort_size"))
-        .withColumn("activity_month", F.explode(months_covered(F.greatest("cohort_month", F.lit(days.first)), F.lit(days.last))))
+        .withColumn(
+            "activity_month", F.explode(months_covered(F.greatest("cohort_month", F.lit(days.first)), F.lit(days.last)))
+        )
     )
     return grid.join(active, ["cohort_month", "activity_month"], "left").select(
         "cohort_month",

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.analytics import accounts, audit, contacts, engagement, ledger, products, sketches, timeline, value
-from tellerlake.functions.dates import DayRange, month_label
+from tellerlake.functions.dates import DayRange, month_number
 from tellerlake.functions.keys import CALENDAR
 from tellerlake.models.events import activity_events, movements
-from tellerlake.models.snapshots import CUSTOMER_ATTRIBUTES
+from tellerlake.models.snapshots import CUSTOMER_ATTRIBUTES, SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS
 from tellerlake.models.star import Star
 from tellerlake.operators.rows import union_all
 from tellerlake.settings import DEFAULTS, Settings
@@ -36,7 +36,9 @@ def activity_spells(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what share of each signup month's customers is active in each later month."""
-    return engagement.cohort_retention(Feeds(spark, data_dir).customers, _events(spark, data_dir), settings.reported_days)
+    return engagement.cohort_retention(
+        Feeds(spark, data_dir).customers, _events(spark, data_dir), settings.reported_days
+    )
 
 
 def repeat_contact_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,7 +64,7 @@ def customer_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarize all customers by gender, age and number of products, with every subtotal."""
-    return value.segment_cube(Star(spark, data_dir, settings).profiles, settings.business_date)
+    return value.segment_cube(Star(spark, data_dir, settings).profiles(), settings.business_date)
 
 
 def credit_utilization(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,7 +76,9 @@ def credit_utilization(spark: SparkSession, data_dir: str, settings: Settings =
 def monthly_account_balances(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store a monthly balance snapshot per account, carried across quiet days."""
     snapshot = accounts.monthly_balances(Feeds(spark, data_dir).transactions, settings.closed_months)
-    return Warehouse(spark, settings.warehouse_dir).write_table(GOLD, "monthly_account_balances", snapshot, month_label("month_start"))
+    return Warehouse(spark, settings.warehouse_dir).write_table(
+        GOLD, "monthly_account_balances", snapshot, month_number("month_start")
+    )
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -114,10 +118,24 @@ def enrollment_lifecycle_events(spark: SparkSession, data_dir: str, settings: Se
     return audit.lifecycle_events(Star(spark, data_dir, settings).enrollment_history)
 
 
+def snapshot_run_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count what each run did to each history, so that a truncated or reformatted file stands out."""
+    star = Star(spark, data_dir, settings)
+    return union_all(
+        audit.run_summary(history, snapshot.tracking.key).select(F.lit(snapshot.name).alias("snapshot"), "*")
+        for snapshot, history in (
+            (SNP_CUSTOMER, star.customer_history),
+            (SNP_PRODUCT_ENROLLMENTS, star.enrollment_history),
+        )
+    )
+
+
 def customer_timeline_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish one JSON document per customer with their twenty latest events, and read the events back."""
     feeds = Feeds(spark, data_dir)
-    documents = timeline.timeline_documents(feeds.transactions, feeds.interactions, feeds.enrollments, settings.business_date)
+    documents = timeline.timeline_documents(
+        feeds.transactions, feeds.interactions, feeds.enrollments, settings.business_date
+    )
     stored = Warehouse(spark, settings.warehouse_dir, "json").write_table(GOLD, "customer_timelines", documents)
     return stored.select("customer_id", F.inline("events"))
 
@@ -137,7 +155,10 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few customers who dominate each event feed, with estimated row counts."""
     feeds = Feeds(spark, data_dir)
-    return union_all(sketches.busiest_customers(feeds.read(feed)).select(F.lit(feed).alias("feed"), "*") for feed in (TRANSACTIONS, INTERACTIONS))
+    return union_all(
+        sketches.busiest_customers(feeds.read(feed)).select(F.lit(feed).alias("feed"), "*")
+        for feed in (TRANSACTIONS, INTERACTIONS)
+    )
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.aggregates import greatest_row, zero_if_null
+from tellerlake.functions.aggregates import conditional_sum, greatest_row, zero_if_null
 from tellerlake.functions.dates import DayRange, day_of, is_weekend, month_label, month_start, whole_seconds
-from tellerlake.functions.money import credit_sum, debit_sum, money_sum, or_zero
+from tellerlake.functions.money import add_subtotals, as_total, credit, debit, money_sum, or_zero, subtotal
 from tellerlake.operators.joins import point_in_time_join
 from tellerlake.operators.rows import drop_zero_amounts
 from tellerlake.operators.versions import flatten_overlaps
@@ -16,29 +18,53 @@ from tellerlake.operators.versions import flatten_overlaps
 def transaction_rollup(transactions: DataFrame, dim_product: DataFrame, days: DayRange) -> DataFrame:
     """Non-zero transactions by month, quarter, year and the account's type at the time, with subtotals.
 
-    An account's versions are first reduced to one type at any moment, so a joint account counts once.
+    Distinct counts don't add up across cells, but first appearances do: a customer counts in a
+    period at the month that has no earlier one of theirs in it. So the subtotals are taken over a
+    table sized by the calendar, and customers are not shuffled again for each of them.
     """
-    types = flatten_overlaps(dim_product.where(F.col("product_type") != ""), "product_id", "product_type", F.min)
-    moved = drop_zero_amounts(transactions, "transaction_amount").where(days.contains("transaction_date"))
-    events = moved.select("product_id", "customer_id", "transaction_amount", whole_seconds("transaction_date").alias("moment"))
-    typed = point_in_time_join(events, types, "product_id", "moment", {"product_type": "product_type"}).fillna({"product_type": "unknown"})
-    monthly = typed.groupBy("customer_id", "product_type", month_start("moment").alias("start")).agg(
-        F.count("*").alias("rows"), credit_sum("transaction_amount").alias("credits"), debit_sum("transaction_amount").alias("debits")
+    monthly = (
+        _typed_movements(transactions.where(days.contains("transaction_date")), dim_product)
+        .groupBy("customer_id", "product_type", "month")
+        .agg(
+            F.count("*").alias("rows"),
+            subtotal(credit("amount")).alias("credits"),
+            subtotal(debit("amount")).alias("debits"),
+        )
     )
-    year = F.year("start").cast("string")
-    periods = {"month": month_label("start"), "quarter": F.concat(year, F.lit("-Q"), F.quarter("start")), "year": year}
-    levels = [[*period, *kind] for period in (["month"], ["quarter"], ["year"], []) for kind in (["product_type"], [])]
-    totals = (
-        monthly.withColumns(periods)
-        .groupingSets(levels, *periods, "product_type")
+    earlier = {
+        "earlier_of_type": F.lag("month").over(Window.partitionBy("customer_id", "product_type").orderBy("month")),
+        "earlier_of_any": F.lag("month").over(Window.partitionBy("customer_id").orderBy("month")),
+    }
+    cells = (
+        monthly.repartition("customer_id")
+        .withColumns(earlier)
+        .groupBy("month", "product_type", *earlier, F.col("customer_id").isNotNull().alias("identified"))
         .agg(
-            F.sum("rows").alias("txn_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            or_zero(F.sum("credits")).alias("credit_amount"),
-            or_zero(F.sum("debits")).alias("debit_amount"),
+            F.count("*").alias("customers"),
+            F.sum("rows").alias("rows"),
+            add_subtotals("credits").alias("credits"),
+            add_subtotals("debits").alias("debits"),
         )
     )
-    return totals.select(F.coalesce(*periods).alias("period"), *totals.columns[len(periods) :]).fillna("all")
+
+    year = F.year("month").cast("string")
+    periods = [
+        (month_label("month"), F.col("month")),
+        (F.concat(year, F.lit("-Q"), F.quarter("month")), F.trunc("month", "quarter")),
+        (year, F.trunc("month", "year")),
+        (F.lit("all"), month_start(F.lit(days.first))),
+    ]
+    scopes = [(F.col("product_type"), F.col("earlier_of_type")), (F.lit("all"), F.col("earlier_of_any"))]
+    expanded = cells.select("*", _each_of(periods, "period", "period_start")).select(
+        "*", _each_of(scopes, "scope", "earlier")
+    )
+    first_appearance = F.col("earlier").isNull() | (F.col("earlier") < F.col("period_start"))
+    return expanded.groupBy("period", F.col("scope").alias("product_type")).agg(
+        F.sum("rows").alias("txn_count"),
+        conditional_sum("customers", F.col("identified") & first_appearance).alias("customers"),
+        as_total(add_subtotals("credits")).alias("credit_amount"),
+        as_total(add_subtotals("debits")).alias("debit_amount"),
+    )
 
 
 def hourly_profile(transactions: DataFrame, days: DayRange) -> DataFrame:
@@ -51,9 +77,13 @@ def hourly_profile(transactions: DataFrame, days: DayRange) -> DataFrame:
         "customer_id",
         "transaction_amount",
     )
-    hours = timed.groupBy(*slot, "day").agg(F.count("*").alias("rows"), money_sum(F.abs("transaction_amount")).alias("gross"))
+    hours = timed.groupBy(*slot, "day").agg(
+        F.count("*").alias("rows"), money_sum(F.abs("transaction_amount")).alias("gross")
+    )
     load = hours.groupBy(*slot).agg(
-        F.sum("rows").alias("rows"), F.sum("gross").alias("gross"), greatest_row("rows", -F.unix_date("day"), "day").alias("peak")
+        F.sum("rows").alias("rows"),
+        F.sum("gross").alias("gross"),
+        greatest_row("rows", -F.unix_date("day"), "day").alias("peak"),
     )
     reach = timed.groupBy(*slot).agg(F.count_distinct("customer_id").alias("customers"))
     week = transactions.sparkSession.range(7 * 24, numPartitions=1).select(
@@ -68,3 +98,25 @@ def hourly_profile(transactions: DataFrame, days: DayRange) -> DataFrame:
         zero_if_null("peak.rows").alias("peak_count"),
         F.col("peak.day").alias("peak_date"),
     )
+
+
+def _typed_movements(transactions: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """An account's versions are first reduced to one type at any moment, so a joint account counts once."""
+    types = flatten_overlaps(dim_product.where(F.col("product_type") != ""), "product_id", "product_type", F.min)
+    events = drop_zero_amounts(transactions, "transaction_amount").select(
+        "product_id",
+        "customer_id",
+        F.col("transaction_amount").alias("amount"),
+        whole_seconds("transaction_date").alias("moment"),
+        month_start("transaction_date").alias("month"),
+    )
+    return point_in_time_join(events, types, "product_id", "moment", {"product_type": "product_type"}).fillna(
+        {"product_type": "unknown"}
+    )
+
+
+def _each_of(options: Sequence[Sequence[Column]], *names: str) -> Column:
+    """Generator: one row per option, with its columns under the given names."""
+    return F.inline(
+        F.array(*(F.struct(*(value.alias(name) for value, name in zip(option, names))) for option in options))
+    )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.dates import DayRange
-from tellerlake.functions.money import TOTAL, money_sum, or_zero
+from tellerlake.functions.dates import DayRange, months_covered
+from tellerlake.functions.money import add_subtotals, as_total, subtotal
 from tellerlake.functions.text import folded
 from tellerlake.operators.rows import drop_blank, drop_missing
-from tellerlake.operators.versions import at_month_ends
+from tellerlake.operators.versions import month_ends_seen
 from tellerlake.sources.folders import materialize
 
 
@@ -20,7 +20,9 @@ def type_or_unknown() -> Column:
 
 def held_types(enrollments: DataFrame) -> DataFrame:
     """The enrollments with a holder and a type, the type folded."""
-    return drop_blank(drop_missing(enrollments, "customer_id"), "product_type").withColumn("product_type", folded("product_type"))
+    return drop_blank(drop_missing(enrollments, "customer_id"), "product_type").withColumn(
+        "product_type", folded("product_type")
+    )
 
 
 def baskets(holdings: DataFrame) -> DataFrame:
@@ -47,20 +49,39 @@ def product_affinity(enrollments: DataFrame) -> DataFrame:
     return (
         together.join(singles, "type_a")
         .join(singles.toDF("type_b", "holders_b"), "type_b")
-        .select("type_a", "type_b", "holders_a", "holders_b", "holders_both", confidence.alias("confidence"), (confidence / base_rate).alias("lift"))
+        .select(
+            "type_a",
+            "type_b",
+            "holders_a",
+            "holders_b",
+            "holders_both",
+            confidence.alias("confidence"),
+            (confidence / base_rate).alias("lift"),
+        )
     )
 
 
 def exposure_history(enrollment_history: DataFrame, months: DayRange) -> DataFrame:
-    """Enrollments, holders and limits by product type at each month end."""
+    """Enrollments, holders and limits by product type at each month end.
+
+    Versions are summed by the span of month ends that see them, and spans are expanded to months
+    only after the last large shuffle.
+    """
+    first, last = month_ends_seen(months)
+    spans = enrollment_history.groupBy(
+        "customer_id", type_or_unknown().alias("product_type"), first.alias("first"), last.alias("last")
+    ).agg(
+        F.count("*").alias("enrollments"), subtotal("credit_limit").alias("limits")
+    )
     per_holder = (
-        at_month_ends(enrollment_history, months)
-        .groupBy("as_of", type_or_unknown().alias("product_type"), "customer_id")
-        .agg(F.count("*").alias("enrollments"), money_sum("credit_limit").alias("limits"))
+        spans.repartition("customer_id", "product_type")
+        .withColumn("month", F.explode(months_covered(F.col("first"), F.col("last"))))
+        .groupBy("customer_id", "product_type", "month")
+        .agg(F.sum("enrollments").alias("enrollments"), add_subtotals("limits").alias("limits"))
     )
-    return per_holder.groupBy("as_of", "product_type").agg(
+    return per_holder.groupBy(F.last_day("month").alias("as_of"), "product_type").agg(
         F.sum("enrollments").alias("enrollments"),
         F.count("customer_id").alias("customers"),
-        or_zero(F.sum("limits")).alias("total_limit"),
-        F.max(F.when(F.col("customer_id").isNotNull(), F.col("limits"))).cast(TOTAL).alias("largest_customer_limit"),
+        as_total(add_subtotals("limits")).alias("total_limit"),
+        F.max(F.when(F.col("customer_id").isNotNull(), as_total("limits"))).alias("largest_customer_limit"),
     )

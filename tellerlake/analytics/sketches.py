@@ -24,7 +24,9 @@ _MERGE_GROUPS = 256
 
 def daily_customer_sketches(events: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the active customers per ``day``."""
-    return drop_missing(events, "day").groupBy("day").agg(F.hll_sketch_agg("customer_id", _HLL_LOG_SIZE).alias("sketch"))
+    return (
+        drop_missing(events, "day").groupBy("day").agg(F.hll_sketch_agg("customer_id", _HLL_LOG_SIZE).alias("sketch"))
+    )
 
 
 def estimate_active_customers(sketches: DataFrame, days: DayRange, lengths: Sequence[int]) -> DataFrame:
@@ -39,7 +41,9 @@ def estimate_active_customers(sketches: DataFrame, days: DayRange, lengths: Sequ
     block = Window.partitionBy("window_days", F.floor(F.unix_date("day") / F.col("window_days")))
     halves = spread.where(F.date_add("day", "window_days") > days.first).select(
         "window_days",
-        F.struct(F.col("day").alias("as_of"), F.hll_union_agg("sketch").over(block.orderBy("day")).alias("half")).alias("head"),
+        F.struct(
+            F.col("day").alias("as_of"), F.hll_union_agg("sketch").over(block.orderBy("day")).alias("half")
+        ).alias("head"),
         F.struct(
             F.date_add("day", F.col("window_days") - 1).alias("as_of"),
             F.hll_union_agg("sketch").over(block.orderBy(F.desc("day"))).alias("half"),
@@ -61,11 +65,19 @@ def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = (25,
     fractions = [percentile / 100 for percentile in percentiles]
     groups = (
         drop_zero_amounts(drop_missing(transactions, "transaction_date"), "transaction_amount")
-        .groupBy(month_start("transaction_date").alias("month_start"), F.when(amount > 0, "credit").otherwise("debit").alias("direction"))
-        .agg(F.count("*").alias("txn_count"), F.percentile_approx(F.abs(amount), fractions, _QUANTILE_ACCURACY).alias("amount"))
+        .groupBy(
+            month_start("transaction_date").alias("month_start"),
+            F.when(amount > 0, "credit").otherwise("debit").alias("direction"),
+        )
+        .agg(
+            F.count("*").alias("txn_count"),
+            F.percentile_approx(F.abs(amount), fractions, _QUANTILE_ACCURACY).alias("amount"),
+        )
     )
     estimates = F.inline(F.arrays_zip(F.lit(list(percentiles)), "amount")).alias("percentile", "amount")
-    return groups.select("month_start", "direction", "txn_count", estimates).select("month_start", "direction", "percentile", "txn_count", "amount")
+    return groups.select("month_start", "direction", "txn_count", estimates).select(
+        "month_start", "direction", "percentile", "txn_count", "amount"
+    )
 
 
 def busiest_customers(feed: DataFrame, share: float = 0.0015) -> DataFrame:
@@ -73,15 +85,19 @@ def busiest_customers(feed: DataFrame, share: float = 0.0015) -> DataFrame:
     partial = (
         drop_missing(feed, "customer_id")
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "customer_id", F.lit(_TRACKED_ITEMS)).alias("sketch"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k_accumulate", "customer_id", F.lit(_TRACKED_ITEMS)).alias("sketch"),
+        )
     )
-    merged = partial.agg(
-        F.sum("rows").alias("feed_rows"), F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_ITEMS)).alias("sketch")
+    # Grouping by a constant gives no row for an empty feed, which has no sketch to combine.
+    merged = partial.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("feed_rows"),
+        F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_ITEMS)).alias("sketch"),
     )
     heaviest = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / share)))
     return (
-        merged.where(F.col("feed_rows") > 0)
-        .select("feed_rows", F.inline(heaviest))
+        merged.select("feed_rows", F.inline(heaviest))
         .where(F.col("count") >= F.col("feed_rows") * share)
         .select(F.col("item").alias("customer_id"), "feed_rows", F.col("count").alias("rows_estimate"))
     )

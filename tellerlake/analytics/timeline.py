@@ -33,12 +33,16 @@ def timeline_documents(
 
     everything = union_all(
         [
-            events(transactions, "transaction", "transaction_id", "transaction_date", F.col("transaction_amount"), "status"),
+            events(
+                transactions, "transaction", "transaction_id", "transaction_date", F.col("transaction_amount"), "status"
+            ),
             events(interactions, "interaction", "interaction_id", "interaction_date", F.lit(None), "interaction_type"),
             events(enrollments, "enrollment", "product_id", "enrollment_date", F.col("limit_amount"), "product_type"),
         ]
     )
-    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("event_ts"), "kind", "record_id", "amount", "detail")
+    newest_first = Window.partitionBy("customer_id").orderBy(
+        F.desc("event_ts"), "kind", "record_id", "amount", "detail"
+    )
     latest = everything.withColumn("position", F.row_number().over(newest_first)).where(F.col("position") <= length)
     event = F.struct("position", "kind", "record_id", "event_ts", "amount", "detail")
     return latest.groupBy("customer_id").agg(F.sort_array(F.collect_list(event)).alias("events"))

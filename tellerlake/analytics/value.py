@@ -32,15 +32,20 @@ def rfm_scores(movements: DataFrame, window: DayRange, levels: int = 5) -> DataF
         )
     )
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    measured = customers.select(*(merit.cast(TOTAL).alias(name) for name, merit in merits.items())).unpivot([], list(merits), "score", "merit")
-    ranked = SlicedWindow(measured, ["score"], ["merit"]).add(measured.groupBy("score", "merit").count(), worse=total_before("count"))
+    measured = customers.select(*(merit.cast(TOTAL).alias(name) for name, merit in merits.items())).unpivot(
+        [], list(merits), "score", "merit"
+    )
+    ranked = SlicedWindow(measured, ["score"], ["merit"]).add(
+        measured.groupBy("score", "merit").count(), worse=total_before("count")
+    )
 
     # A score never falls as merit rises, so the least merit of each level says it all, with no join back.
-    level = F.floor(F.col("worse") * levels / max(customers.count(), 1))
-    thresholds = ranked.groupBy("score", level).agg(F.min("merit").alias("least")).collect()
+    level = 1 + F.floor(F.col("worse") * levels / max(customers.count(), 1))
+    thresholds = ranked.groupBy("score", level.alias("level")).agg(F.min("merit").alias("least")).collect()
 
     def score(name: str) -> Column:
-        return sum(((merits[name] >= row.least).cast("int") for row in thresholds if row.score == name), F.lit(0))
+        reached = (F.when(merits[name] >= row.least, row.level) for row in thresholds if row.score == name)
+        return F.array_max(F.array(F.lit(1), *reached))
 
     return customers.withColumns({name: score(name) for name in merits})
 
@@ -54,8 +59,12 @@ def value_ranking(transactions: DataFrame) -> DataFrame:
     )
     gain = F.greatest("lifetime_value", F.lit(0))
     ordered = customers.withColumn("shortfall", -F.col("lifetime_value"))
-    levels = ordered.groupBy("shortfall", "lifetime_value").agg(F.count("*").alias("customers"), F.sum(gain).alias("gain"))
-    running = SlicedWindow(ordered, [], ["shortfall"]).add(levels, ahead=total_before("customers"), gain_ahead=total_before("gain"))
+    levels = ordered.groupBy("shortfall", "lifetime_value").agg(
+        F.count("*").alias("customers"), F.sum(gain).alias("gain")
+    )
+    running = SlicedWindow(ordered, [], ["shortfall"]).add(
+        levels, ahead=total_before("customers"), gain_ahead=total_before("gain")
+    )
 
     all_gains = customers.agg(F.sum(gain).cast("double")).scalar()
     ranks = running.select(
@@ -79,7 +88,11 @@ def segment_cube(profiles: DataFrame, as_of: date) -> DataFrame:
         .otherwise("60_plus"),
         "holdings": F.when(held >= 3, "3_plus").otherwise(held.cast("string")),
     }
-    totals = {"txn_amount_90d": "txn_amount_90d", "lifetime_value": "total_txn_value_lifetime", "credit_limit": "total_credit_limit_current"}
+    totals = {
+        "txn_amount_90d": "txn_amount_90d",
+        "lifetime_value": "total_txn_value_lifetime",
+        "credit_limit": "total_credit_limit_current",
+    }
     return (
         profiles.withColumns(segments)
         .cube(*segments)

@@ -42,9 +42,9 @@ class DayRange:
         """The range of the same length that ends the day before this one starts."""
         return DayRange.trailing(self.first - timedelta(days=1), self.days)
 
-    def month_labels(self) -> list[str]:
-        """Every month that the range touches, as ``yyyy-MM``."""
-        return sorted({f"{self.first + timedelta(days=offset):%Y-%m}" for offset in range(self.days)})
+    def month_numbers(self) -> list[str]:
+        """Every month that the range touches, as ``yyyyMM``."""
+        return sorted({f"{self.first + timedelta(days=offset):%Y%m}" for offset in range(self.days)})
 
     def contains(self, moment: ColumnOrName) -> Column:
         """Whether a date or timestamp lies in the range. The test can be pushed into a scan."""
@@ -118,6 +118,11 @@ def month_start(moment: ColumnOrName) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def month_number(moment: ColumnOrName) -> Column:
+    """A month as the number ``yyyyMM``."""
+    return F.year(moment) * 100 + F.month(moment)
+
+
 def month_label(moment: ColumnOrName) -> Column:
     """A month as the text ``yyyy-MM``."""
     return F.substring_index(day_of(moment).cast("string"), "-", 2)

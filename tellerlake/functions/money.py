@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tellerlake.functions import ColumnOrName, as_column
@@ -39,26 +39,43 @@ def moves_money(amount: ColumnOrName) -> Column:
     return as_column(amount) != 0
 
 
-def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact total of double amounts, 0 if there is none.
+def subtotal(amount: ColumnOrName) -> Column:
+    """Aggregate: the exact total of double amounts, in a form that is cheap to add up further.
 
-    The high and low bits of the cents are added up separately. That keeps the per-row work in
-    64-bit integers, several times faster than decimals, with room for trillions of rows.
+    The high and low bits of the cents are summed separately. That keeps the per-row work in 64-bit
+    integers, several times faster than decimals, with room for trillions of rows.
     """
     value = cents(amount)
-    high = F.sum(F.shiftright(value, _LOW_BITS)).cast("decimal(20,0)")
-    low = F.sum(value.bitwiseAND(2**_LOW_BITS - 1))
-    return or_zero(from_cents(high * 2**_LOW_BITS + low))
+    return F.struct(
+        F.sum(F.shiftright(value, _LOW_BITS)).alias("high"), F.sum(value.bitwiseAND(2**_LOW_BITS - 1)).alias("low")
+    )
+
+
+def add_subtotals(subtotals: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the subtotal of subtotals."""
+    sums = {half: F.sum(as_column(subtotals)[half]) for half in ("high", "low")}
+    return F.struct(*((total if over is None else total.over(over)).alias(half) for half, total in sums.items()))
+
+
+def as_total(subtotals: ColumnOrName) -> Column:
+    """A subtotal as a decimal, 0 if it covers no amount."""
+    halves = as_column(subtotals)
+    return or_zero(from_cents(halves["high"].cast("decimal(20,0)") * 2**_LOW_BITS + halves["low"]))
+
+
+def money_sum(amount: ColumnOrName) -> Column:
+    """Aggregate: the exact total of double amounts as a decimal, 0 if there is none."""
+    return as_total(subtotal(amount))
 
 
-def credit_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact total of the positive amounts."""
-    return money_sum(F.greatest(as_column(amount), F.lit(0.0)))
+def credit(amount: ColumnOrName) -> Column:
+    """An amount if it is positive, else 0."""
+    return F.greatest(as_column(amount), F.lit(0.0))
 
 
-def debit_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact total size of the negative amounts."""
-    return credit_sum(-as_column(amount))
+def debit(amount: ColumnOrName) -> Column:
+    """The size of an amount if it is negative, else 0."""
+    return credit(-as_column(amount))
 
 
 def or_zero(total: ColumnOrName) -> Column:

@@ -32,24 +32,35 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
     given by millions makes as many links as it has users.
     """
     customers = drop_missing(staged, "customer_id")
-    details = drop_missing(customers.select("customer_id", F.explode(F.array(usable_email(), usable_mobile())).alias("detail")), "detail")
+    details = drop_missing(
+        customers.select("customer_id", F.explode(F.array(usable_email(), usable_mobile())).alias("detail")), "detail"
+    )
     links = with_group_totals(details, ["detail"], {"first_user": F.min("customer_id")})
     components = connected_components(links, "customer_id", "first_user").toDF("customer_id", "cluster_id")
 
     ids = customers.select("customer_id").distinct()
-    labelled = ids.join(components, "customer_id", "left").withColumn("cluster_id", F.coalesce("cluster_id", "customer_id"))
-    return with_group_totals(labelled, ["cluster_id"], {"cluster_size": F.count("*")}, HotKeys.find(components, ["cluster_id"]))
+    labelled = ids.join(components, "customer_id", "left").withColumn(
+        "cluster_id", F.coalesce("cluster_id", "customer_id")
+    )
+    return with_group_totals(
+        labelled, ["cluster_id"], {"cluster_size": F.count("*")}, HotKeys.find(components, ["cluster_id"])
+    )
 
 
-def cluster_profiles(clusters: DataFrame, staged: DataFrame, enrollments: DataFrame, events: DataFrame, window: DayRange) -> DataFrame:
+def cluster_profiles(
+    clusters: DataFrame, staged: DataFrame, enrollments: DataFrame, events: DataFrame, window: DayRange
+) -> DataFrame:
     """One profile per cluster, pooling the accounts and activity of its ids.
 
     Each source is reduced to one row per id first, so repeated customer rows multiply nothing.
     """
     # The smallest of these is the latest signup, and then the first email in code-point order.
-    email_rank = F.struct(F.col("signup_date").isNull().alias("undated"), (-F.unix_date("signup_date")).alias("age"), "email")
+    email_rank = F.struct(
+        F.col("signup_date").isNull().alias("undated"), (-F.unix_date("signup_date")).alias("age"), "email"
+    )
     identities = staged.groupBy("customer_id").agg(
-        F.min("signup_date").alias("signup_date"), F.min(F.when(usable_email().isNotNull(), email_rank)).alias("email_rank")
+        F.min("signup_date").alias("signup_date"),
+        F.min(F.when(usable_email().isNotNull(), email_rank)).alias("email_rank"),
     )
     recent = window.contains("day")
     activity = events.groupBy("customer_id").agg(

@@ -28,12 +28,18 @@ def duplicate_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     """
     described = (F.col("date_of_birth") != UNKNOWN_BIRTH_DATE) & has_text("first_name") & has_text("last_name")
     name = F.lower(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))
-    rows = drop_missing(customers, "customer_id").where(described).select("customer_id", "date_of_birth", name.alias("name"))
+    rows = (
+        drop_missing(customers, "customer_id")
+        .where(described)
+        .select("customer_id", "date_of_birth", name.alias("name"))
+    )
     people, person = rows.distinct(), ["date_of_birth", "name"]
 
     shared = people.groupBy(*person).count().where(F.col("count") > 1)
     same = shared.select(*person, F.col("name").alias("other_name"), F.lit(0).alias("distance"))
-    near = similar_texts(rows, ["date_of_birth"], "name", max_edits).withColumnsRenamed({"text_a": "name", "text_b": "other_name"})
+    near = similar_texts(rows, ["date_of_birth"], "name", max_edits).withColumnsRenamed(
+        {"text_a": "name", "text_b": "other_name"}
+    )
 
     hot = HotKeys.find(rows, person)
     one_side = salted_join(people, same.unionByName(near), person, hot=hot).select(
@@ -41,5 +47,6 @@ def duplicate_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     )
     pairs = salted_join(people, one_side, person, condition=F.col("customer_id") != F.col("other_id"), hot=hot)
     return pairs.groupBy(
-        F.least("customer_id", "other_id").alias("customer_id_a"), F.greatest("customer_id", "other_id").alias("customer_id_b")
+        F.least("customer_id", "other_id").alias("customer_id_a"),
+        F.greatest("customer_id", "other_id").alias("customer_id_b"),
     ).agg(F.min("distance").alias("distance"))

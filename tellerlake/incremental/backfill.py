@@ -6,67 +6,86 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import activity_flag, conditional_sum, zero_if_null
-from tellerlake.functions.dates import DayRange, month_label, month_start, months_covered
-from tellerlake.functions.money import money_sum, or_zero, whole_units
+from tellerlake.functions.dates import DayRange, midnight, month_number, month_start, months_covered
+from tellerlake.functions.money import add_subtotals, as_total, subtotal, whole_units
 from tellerlake.models.events import is_contact
 from tellerlake.models.vocabulary import CREDIT_CARD
-from tellerlake.operators.versions import at_month_ends
+from tellerlake.operators.rows import union_all
+from tellerlake.operators.versions import month_ends_seen, valid_at
 from tellerlake.sources.tables import Table
 
 
 def month_end_profiles(
     events: DataFrame, customer_history: DataFrame, enrollment_history: DataFrame, months: DayRange, window_days: int
 ) -> DataFrame:
-    """One profile per month end ``as_of`` and customer who was on file and active at that time."""
-    per_date = ["as_of", "customer_id"]
-    contact_details = at_month_ends(customer_history, months).select(*per_date, "email", "mobile")
-    card_limit = F.when(F.col("product_type") == CREDIT_CARD.upper(), F.col("credit_limit"))
-    holdings = (
-        at_month_ends(enrollment_history, months)
-        .groupBy(*per_date)
-        .agg(F.count("*").alias("products"), money_sum(card_limit).alias("limits"))
+    """One profile per month end ``as_of`` and customer who was on file and active at that time.
+
+    All month ends come from one scan. Events and enrollments are summed by the span of month ends
+    that see them, and a customer's few spans are expanded to months only after the last shuffle.
+    """
+    spans = union_all([_event_spans(events, months, window_days), _holding_spans(enrollment_history, months)])
+    month = F.explode(months_covered(F.col("first_seen"), F.coalesce("last_seen", "first_seen")))
+    seen = F.col("last_seen").isNotNull()
+    monthly = (
+        spans.repartition("customer_id")
+        .withColumn("month", month)
+        .groupBy("customer_id", "month")
+        .agg(
+            conditional_sum("movements", seen).alias("txn_count_90d"),
+            add_subtotals(F.when(seen, F.col("amount"))).alias("amount"),
+            conditional_sum("contacts", seen).alias("interactions_90d"),
+            add_subtotals(F.when(F.col("month") <= F.col("first_seen"), F.col("amount"))).alias("added_value"),
+            zero_if_null(F.sum("products")).alias("products_held_count"),
+            add_subtotals("limits").alias("limits"),
+        )
+    )
+    value_so_far = add_subtotals("added_value", Window.partitionBy("customer_id").orderBy("month"))
+    active = monthly.withColumns({"as_of": F.last_day("month"), "value": value_so_far}).where(
+        activity_flag("txn_count_90d", "interactions_90d")
+    )
+    on_file = active.join(customer_history, "customer_id").where(
+        valid_at(midnight("as_of") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND"))
     )
-    profiles = _month_end_activity(events, months, window_days).join(contact_details, per_date).join(holdings, per_date, "left")
-    return profiles.select(
-        *per_date,
+    return on_file.select(
+        "as_of",
+        "customer_id",
         "email",
         "mobile",
         "txn_count_90d",
-        "txn_amount_90d",
+        as_total("amount").alias("txn_amount_90d"),
         "interactions_90d",
-        "lifetime_value",
-        zero_if_null("products").alias("products_held_count"),
-        or_zero("limits").alias("total_credit_limit"),
+        whole_units(as_total("value")).alias("lifetime_value"),
+        "products_held_count",
+        as_total("limits").alias("total_credit_limit"),
     )
 
 
 def store_profiles(table: Table, profiles: DataFrame, months: DayRange) -> None:
     """Replace the stored profiles of the given month ends, and no others."""
-    table.replace_parts(profiles, month_label("as_of"), months.month_labels())
+    table.replace_parts(profiles, month_number("as_of"), months.month_numbers())
 
 
-def _month_end_activity(events: DataFrame, months: DayRange, window_days: int) -> DataFrame:
-    """All month ends from one scan: events are first summed by the span of month ends that see them."""
-    first_seen = F.greatest(F.last_day("day"), F.last_day(F.lit(months.first)))
+def _event_spans(events: DataFrame, months: DayRange, window_days: int) -> DataFrame:
+    first_seen = F.last_day(F.greatest("day", F.lit(months.first)))
     last_seen = F.least(F.date_sub(month_start(F.date_add("day", window_days)), 1), F.lit(months.last))
-    # Events too old for any window still count towards lifetime value. They all share one span.
+    # An event that no window holds gets no last month end, but still counts towards lifetime value.
     last_seen = F.when(last_seen >= first_seen, last_seen)
-    spans = (
+    return (
         events.where(F.col("day") <= months.last)
         .groupBy("customer_id", first_seen.alias("first_seen"), last_seen.alias("last_seen"))
-        .agg(F.count("amount").alias("movements"), money_sum("amount").alias("amount"), F.count_if(is_contact()).alias("contacts"))
-    )
-    month = F.explode(months_covered(F.col("first_seen"), F.coalesce("last_seen", "first_seen")))
-    in_window = F.col("last_seen").isNotNull()
-    monthly = (
-        spans.withColumn("month", month)
-        .groupBy("customer_id", F.last_day("month").alias("as_of"))
         .agg(
-            conditional_sum("movements", in_window).alias("txn_count_90d"),
-            or_zero(conditional_sum("amount", in_window)).alias("txn_amount_90d"),
-            conditional_sum("contacts", in_window).alias("interactions_90d"),
-            conditional_sum("amount", F.last_day("month") == F.col("first_seen")).alias("added_value"),
+            F.count("amount").alias("movements"),
+            subtotal("amount").alias("amount"),
+            F.count_if(is_contact()).alias("contacts"),
         )
     )
-    value_so_far = F.sum("added_value").over(Window.partitionBy("customer_id").orderBy("as_of"))
-    return monthly.withColumn("lifetime_value", whole_units(value_so_far)).where(activity_flag("txn_count_90d", "interactions_90d"))
+
+
+def _holding_spans(enrollment_history: DataFrame, months: DayRange) -> DataFrame:
+    first_seen, last_seen = month_ends_seen(months)
+    card_limit = F.when(F.col("product_type") == CREDIT_CARD.upper(), F.col("credit_limit"))
+    return (
+        enrollment_history.where(first_seen <= last_seen)
+        .groupBy("customer_id", first_seen.alias("first_seen"), last_seen.alias("last_seen"))
+        .agg(F.count("*").alias("products"), subtotal(card_limit).alias("limits"))
+    )

@@ -32,7 +32,8 @@ def merge_state(table: Table, change_feed: Table, new: DataFrame, key: str) -> D
     version = table.latest().number + 1
     old = table.read() if table.exists() else new.limit(0)
     staged = change_feed.stage(
-        compare_states(old, new, key).withColumn("table_version", F.lit(version)), F.concat_ws("_", "table_version", "change")
+        compare_states(old, new, key).withColumn("table_version", F.lit(version)),
+        F.concat_ws("_", "table_version", "change"),
     )
     compared = change_feed.scan(staged).drop("table_version")
     applied = [f"{version}_{change}" for change in APPLIED_CHANGES]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions.money import money_sum, or_zero
 from tellerlake.sources.tables import Table
 
 
@@ -27,3 +28,22 @@ def append_new_rows(target: Table, source: DataFrame, column: str) -> None:
     if stored.contents.parts:
         source = rows_after_high_water(source, target.read([max(stored.contents.parts, key=int)]), column)
     target.append(source.withColumn("load_no", F.lit(stored.number + 1)), F.col("load_no"))
+
+
+def accumulate_values(totals: Table, transactions: DataFrame) -> None:
+    """Add the loads beyond the table's high-water mark to each customer's exact ``value``.
+
+    Lifetime value is the one measure of the mart that needs all of history. With it kept here, a
+    nightly run reads only new loads and the activity window.
+    """
+    if totals.exists():
+        transactions = rows_after_high_water(transactions, totals.read(), "landed_at")
+    newest_load = F.max("landed_at").alias("landed_at")
+    added = transactions.groupBy("customer_id").agg(money_sum("transaction_amount").alias("value"), newest_load)
+    if totals.exists():
+        added = (
+            added.unionByName(totals.read())
+            .groupBy("customer_id")
+            .agg(or_zero(F.sum("value")).alias("value"), newest_load)
+        )
+    totals.replace(added)

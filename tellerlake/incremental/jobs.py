@@ -7,12 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tellerlake.functions.dates import DayRange, day_of
+from tellerlake.functions.money import whole_units
 from tellerlake.incremental.backfill import month_end_profiles, store_profiles
 from tellerlake.incremental.changes import merge_state
-from tellerlake.incremental.high_water import append_new_rows
+from tellerlake.incremental.high_water import accumulate_values, append_new_rows
 from tellerlake.incremental.placeholders import placeholder_members
 from tellerlake.incremental.restatement import restate_daily_totals
 from tellerlake.incremental.upsert import upsert_transactions
+from tellerlake.models import mart
 from tellerlake.models.events import activity_events, window_activity
 from tellerlake.models.snapshots import CUSTOMER_ATTRIBUTES, SNP_CUSTOMER, received_at
 from tellerlake.models.star import Star
@@ -111,6 +113,16 @@ def customer_360_backfill(
     return table.read()
 
 
+def customer_360_incremental(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replace the mart from running lifetime totals and the activity window, without summing all of history again."""
+    star = Star(spark, data_dir, settings)
+    totals = star.warehouse.table(SILVER, "customer_values")
+    accumulate_values(totals, star.feeds.transactions)
+    lifetime_value = whole_units("value").cast("double").alias("total_txn_value_lifetime")
+    profiles = star.profiles(star.transaction_activity, totals.read().select("customer_id", lifetime_value))
+    return star.warehouse.write_table(GOLD, "customer_360", mart.customer_360(profiles))
+
+
 def _quarter_start(settings: Settings) -> date:
     today = settings.business_date
     return date(today.year, today.month - (today.month - 1) % 3, 1)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import greatest_row
-from tellerlake.functions.dates import month_label, whole_seconds
+from tellerlake.functions.dates import month_number, whole_seconds
 from tellerlake.models.staging import transaction_key
 from tellerlake.session import concurrently
 from tellerlake.sources.tables import Table, part_names
@@ -16,8 +16,12 @@ from tellerlake.sources.tables import Table, part_names
 # A delivery beats another of the same transaction on the first of these in which it is greater.
 PRECEDENCE = ("landed_at", "status", "transaction_amount", "closing_balance", "customer_id", "product_id")
 
+_KEY = ["transaction_id", "transaction_ts"]
 
-def upsert_transactions(target: Table, quarantine: Table, loads: DataFrame, period: Callable[[str], Column] = month_label) -> None:
+
+def upsert_transactions(
+    target: Table, quarantine: Table, loads: DataFrame, period: Callable[[str], Column] = month_number
+) -> None:
     """Merge whole loads into the target, and set aside their rows without an id or a time.
 
     The winner of a key doesn't depend on the order of deliveries, so loads can be grouped,
@@ -25,7 +29,8 @@ def upsert_transactions(target: Table, quarantine: Table, loads: DataFrame, peri
 
     Args:
         period: Gives the part of the table that an event time belongs to. Every delivery of a
-            transaction has the same time, so only the periods in ``loads`` are read and rewritten.
+            transaction has the same time, so only the periods in ``loads`` are searched, and only
+            those that hold one of its keys are rewritten.
     """
     keyed = F.col("transaction_id").isNotNull() & F.col("transaction_date").isNotNull()
     deliveries = loads.where(keyed).select(
@@ -36,18 +41,29 @@ def upsert_transactions(target: Table, quarantine: Table, loads: DataFrame, peri
     )
     concurrently(
         loads.sparkSession,
-        [lambda: _merge(target, deliveries, period("transaction_ts")), lambda: _set_aside(quarantine, loads.where(~keyed))],
+        [
+            lambda: _merge(target, deliveries, period("transaction_ts")),
+            lambda: _set_aside(quarantine, loads.where(~keyed)),
+        ],
     )
 
 
 def _merge(target: Table, deliveries: DataFrame, part: Column) -> None:
-    touched = part_names(deliveries, part)
-    if target.exists():
-        deliveries = deliveries.unionByName(target.read(touched).select(*deliveries.columns))
-    winners = deliveries.groupBy("transaction_id", "transaction_ts").agg(
+    if not target.exists():
+        target.replace(_winners(deliveries), part)
+        return
+    # Late rows reach many old periods, but most are new keys, which can simply be added there.
+    candidates = target.read(part_names(deliveries, part))
+    corrected = part_names(candidates.join(deliveries.select(*_KEY).distinct(), _KEY, "left_semi"), part)
+    merged = _winners(deliveries.unionByName(target.read(corrected).select(*deliveries.columns)))
+    target.publish(target.latest().contents.without(corrected).plus(target.stage(merged, part)))
+
+
+def _winners(deliveries: DataFrame) -> DataFrame:
+    winners = deliveries.groupBy(*_KEY).agg(
         greatest_row(*PRECEDENCE).alias("winner"), F.min("first_landed_at").alias("first_landed_at")
     )
-    merged = winners.select(
+    return winners.select(
         transaction_key("transaction_ts"),
         "transaction_id",
         "transaction_ts",
@@ -59,10 +75,11 @@ def _merge(target: Table, deliveries: DataFrame, part: Column) -> None:
         "first_landed_at",
         "winner.landed_at",
     )
-    target.replace_parts(merged, part, touched)
 
 
 def _set_aside(quarantine: Table, rows: DataFrame) -> None:
     if quarantine.exists():
-        rows = rows.join(quarantine.read().select("landed_at").distinct(), "landed_at", "left_anti").select(*rows.columns)
+        rows = rows.join(
+            quarantine.read().select("landed_at").distinct(), "landed_at", "left_anti"
+        ).select(*rows.columns)
     quarantine.append(rows)

@@ -7,33 +7,32 @@ of the whole bank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import zero_if_null
 from tellerlake.functions.dates import day_of
 from tellerlake.functions.money import moves_money
 from tellerlake.models.staging import transaction_key
+from tellerlake.operators.rows import drop_missing
 from tellerlake.operators.skew import HotKeys, salted_join, with_group_totals
 
 # The bank's habits weigh as much as this many of a customer's own observations.
 _PRIOR_WEIGHT = 5.0
 # Someone who always pays the same amount is still allowed this variance in its logarithm.
 _LEAST_VARIANCE = 0.05
-_HOURS = range(24)
+# Times of day are compared in slots, since few customers have enough rows to fill 24 hours.
+_SLOT_HOURS = 3
+_SLOTS = range(24 // _SLOT_HOURS)
 
 
 def learn_habits(transactions: DataFrame) -> DataFrame:
-    """Per customer: moments of the log ``size`` and of the daily ``pace``, and counts by hour of day.
-
-    Rows without a customer form one more group, which only counts towards the bank's habits.
-    """
-    hour = F.col("hour")
-    timed = transactions.withColumns({"size": _log_size(), "hour": F.hour("transaction_date")})
-    by_row = timed.groupBy("customer_id").agg(_moments("size"), F.array(*(F.count_if(hour == each) for each in _HOURS)).alias("hours"))
-    days = transactions.groupBy("customer_id", day_of("transaction_date").alias("day")).agg(F.count("*").cast("double").alias("pace"))
-    by_day = days.where(F.col("day").isNotNull()).groupBy("customer_id").agg(_moments("pace"))
-    return by_row.join(by_day, "customer_id", "left")
+    """Per customer: moments of the log ``size`` and of the daily ``pace``, and counts by time of day."""
+    rows = _described(drop_missing(transactions, "customer_id"))
+    slots = F.array(*(F.count_if(F.col("slot") == slot) for slot in _SLOTS))
+    by_row = rows.groupBy("customer_id").agg(_moments("log_size").alias("size"), slots.alias("slots"))
+    days = drop_missing(rows, "day").groupBy("customer_id", "day").agg(F.count("*").cast("double").alias("rows"))
+    return by_row.join(days.groupBy("customer_id").agg(_moments("rows").alias("pace")), "customer_id", "left")
 
 
 def score_transactions(transactions: DataFrame, habits: DataFrame) -> DataFrame:
@@ -41,69 +40,87 @@ def score_transactions(transactions: DataFrame, habits: DataFrame) -> DataFrame:
 
     A surprise is 0 where the row lacks what it needs, such as a time or an amount.
     """
-    totals = (
-        F.struct(*(zero_if_null(F.sum(f"{name}.{part}")).alias(part) for part in ("count", "sum", "squares"))).alias(name)
-        for name in ("size", "pace")
-    )
-    bank = habits.agg(*totals, F.array(*(zero_if_null(F.sum(F.col("hours")[each])) + 1 for each in _HOURS)).alias("hours")).first()
-
-    rows = transactions.select(
-        "transaction_id", "customer_id", "product_id", "transaction_date", "transaction_amount",
-        F.struct("customer_id", day_of("transaction_date")).alias("customer_day"),
-    )
+    bank = _bank_habits(habits)
+    rows = _described(transactions).withColumn("customer_day", F.struct("customer_id", "day"))
     paced = with_group_totals(rows, ["customer_day"], {"same_day": F.count("*")})
     known = salted_join(paced, habits, ["customer_id"], "left", hot=HotKeys.find(rows, ["customer_id"]))
 
-    surprises = {"amount": _amount_surprise(bank.size), "hour": _hour_surprise(bank.hours), "pace": _pace_surprise(bank.pace)}
-    scored = known.withColumns({f"{name}_score": F.round(F.greatest(surprise, F.lit(0.0)), 6) for name, surprise in surprises.items()})
+    surprises = {
+        "amount": _amount_surprise(bank.size),
+        "hour": _hour_surprise(bank.slots),
+        "pace": _pace_surprise(bank.pace),
+    }
+    scored = known.withColumns(
+        {f"{name}_score": F.greatest(surprise, F.lit(0.0)) for name, surprise in surprises.items()}
+    )
     scores = {name: F.col(f"{name}_score") for name in surprises}
-    main = F.greatest(*(F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()))
+    highest = F.nullif(F.greatest(*scores.values()), F.lit(0.0))
     return scored.select(
-        transaction_key("transaction_date"),
+        transaction_key("transaction_ts"),
         "transaction_id",
         "customer_id",
         "product_id",
-        F.col("transaction_date").alias("transaction_ts"),
+        "transaction_ts",
         "transaction_amount",
         *scores.values(),
         sum(scores.values()).alias("anomaly_score"),
-        F.when(main["score"] > 0, main["name"]).alias("main_reason"),
+        F.coalesce(*(F.when(score == highest, name) for name, score in scores.items())).alias("main_reason"),
     )
 
 
-def _log_size() -> Column:
-    return F.when(moves_money("transaction_amount"), F.log1p(F.abs("transaction_amount")))
+def _described(transactions: DataFrame) -> DataFrame:
+    return transactions.select(
+        "transaction_id",
+        "customer_id",
+        "product_id",
+        "transaction_amount",
+        F.col("transaction_date").alias("transaction_ts"),
+        day_of("transaction_date").alias("day"),
+        (F.hour("transaction_date") / _SLOT_HOURS).cast("int").alias("slot"),
+        F.when(moves_money("transaction_amount"), F.log1p(F.abs("transaction_amount"))).alias("log_size"),
+    )
 
 
 def _moments(name: str) -> Column:
     value = F.col(name)
-    return F.struct(F.count(value).alias("count"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")).alias(name)
+    return F.struct(F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
+
+
+def _bank_habits(habits: DataFrame) -> Row:
+    """All customers' habits added up. Each slot counts one extra, so that none is impossible."""
+    moments = (
+        F.struct(
+            *(zero_if_null(F.sum(F.col(name)[part])).alias(part) for part in ("n", "total", "squares"))
+        ).alias(name)
+        for name in ("size", "pace")
+    )
+    slots = F.array(*(zero_if_null(F.sum(F.col("slots")[slot])) + 1 for slot in _SLOTS))
+    return habits.agg(*moments, slots.alias("slots")).first()
+
+
+def _blend(own_total: Column, own_count: Column, bank_mean: Column | float) -> Column:
+    return (zero_if_null(own_total) + _PRIOR_WEIGHT * bank_mean) / (zero_if_null(own_count) + _PRIOR_WEIGHT)
 
 
-def _mean_and_variance(name: str, bank: tuple[int, float, float]) -> tuple[Column, Column]:
-    """A customer's moments, blended with the bank's."""
-    count, total, squares = bank
-    weight = zero_if_null(f"{name}.count") + _PRIOR_WEIGHT
-    mean = (zero_if_null(f"{name}.sum") + _PRIOR_WEIGHT * total / max(count, 1)) / weight
-    mean_square = (zero_if_null(f"{name}.squares") + _PRIOR_WEIGHT * squares / max(count, 1)) / weight
+def _mean_and_variance(own: Column, bank: Row) -> tuple[Column, Column]:
+    mean, mean_square = (_blend(own[part], own["n"], bank[part] / max(bank.n, 1)) for part in ("total", "squares"))
     return mean, mean_square - mean * mean
 
 
-def _amount_surprise(bank: tuple[int, float, float]) -> Column:
-    mean, variance = _mean_and_variance("size", bank)
-    return (_log_size() - mean) ** 2 / (2 * F.greatest(variance, F.lit(_LEAST_VARIANCE)))
+def _amount_surprise(bank: Row) -> Column:
+    mean, variance = _mean_and_variance(F.col("size"), bank)
+    deviation = F.col("log_size") - mean
+    return deviation * deviation / (2 * F.greatest(variance, F.lit(_LEAST_VARIANCE)))
 
 
 def _hour_surprise(bank: list[int]) -> Column:
-    hour, own = F.hour("transaction_date"), F.col("hours")
-    bank_share = F.get(F.lit([count / sum(bank) for count in bank]), hour)
-    share = (zero_if_null(F.get(own, hour)) + _PRIOR_WEIGHT * bank_share) / (zero_if_null(sum(own[each] for each in _HOURS)) + _PRIOR_WEIGHT)
-    return -F.log(share * len(_HOURS))
+    bank_share = F.get(F.lit([count / sum(bank) for count in bank]), "slot")
+    return -F.log(_blend(F.get("slots", "slot"), F.col("pace.total"), bank_share) * len(_SLOTS))
 
 
-def _pace_surprise(bank: tuple[int, float, float]) -> Column:
+def _pace_surprise(bank: Row) -> Column:
     """The Poisson deviance of a busier day than usual, discounted for customers whose days vary more."""
-    mean, variance = _mean_and_variance("pace", bank)
+    mean, variance = _mean_and_variance(F.col("pace"), bank)
     usual, seen = F.greatest(mean, F.lit(1.0)), F.col("same_day")
-    busier = F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull() & (seen > usual)
+    busier = F.col("customer_id").isNotNull() & F.col("day").isNotNull() & (seen > usual)
     return F.when(busier, (seen * F.log(seen / usual) - seen + usual) / F.greatest(variance / usual, F.lit(1.0)))

@@ -6,6 +6,9 @@ followed. All these windows end by the real cutoff, so nothing later can reach a
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -13,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.dates import DayRange
-from tellerlake.functions.money import credit_sum, debit_sum
+from tellerlake.functions.money import credit, debit, money_sum
 from tellerlake.models.events import is_contact
 
+log = logging.getLogger(__name__)
+
 Model = GeneralizedLinearRegressionModel
 
 _RIDGE = 0.003
@@ -32,8 +37,12 @@ def behaviour(events: DataFrame, horizon: DayRange, training_windows: int = 2) -
         columns look beyond a row's own cutoff.
     """
     length = horizon.days
-    snapshots = events.where(F.col("day") <= horizon.last).withColumn("windows_back", F.explode(F.lit(list(range(training_windows + 1)))))
-    aged = snapshots.withColumn("age", F.datediff(F.lit(horizon.previous().last), "day") - F.col("windows_back") * length)
+    snapshots = events.where(F.col("day") <= horizon.last).withColumn(
+        "windows_back", F.explode(F.lit(list(range(training_windows + 1))))
+    )
+    aged = snapshots.withColumn(
+        "age", F.datediff(F.lit(horizon.previous().last), "day") - F.col("windows_back") * length
+    )
 
     age, amount = F.col("age"), F.col("amount")
     past, following = age >= 0, age < 0
@@ -43,19 +52,18 @@ def behaviour(events: DataFrame, horizon: DayRange, training_windows: int = 2) -
         .groupBy("customer_id", "windows_back")
         .agg(
             F.min(F.when(past, age)).alias("days_idle"),
-            F.min(F.when(past & (amount < 0), age)).alias("days_since_debit"),
             F.max(F.when(current | previous, age)).alias("days_observed"),
             F.count_if(recent & ~is_contact()).alias("recent_movements"),
             F.count_if(current & ~is_contact()).alias("movements"),
             F.count_if(previous & ~is_contact()).alias("previous_movements"),
             F.count_if(recent & is_contact()).alias("recent_contacts"),
             F.count_if(current & is_contact()).alias("contacts"),
-            debit_sum(F.when(current, amount)).alias("spend"),
-            debit_sum(F.when(previous, amount)).alias("previous_spend"),
-            credit_sum(F.when(current, amount)).alias("income"),
+            money_sum(debit(F.when(current, amount))).alias("spend"),
+            money_sum(debit(F.when(previous, amount))).alias("previous_spend"),
+            money_sum(credit(F.when(current, amount))).alias("income"),
             F.avg(F.when(past & (amount < 0), F.log1p(-amount))).alias("usual_debit"),
             F.count_if(following).alias("next_events"),
-            debit_sum(F.when(following, amount)).alias("next_spend"),
+            money_sum(debit(F.when(following, amount))).alias("next_spend"),
         )
         .where(F.col("days_idle").isNotNull())
         .withColumn("idleness", F.least(F.col("days_idle") / length, F.lit(2.0)))
@@ -64,13 +72,15 @@ def behaviour(events: DataFrame, horizon: DayRange, training_windows: int = 2) -
 
 def train_churn(snapshots: DataFrame) -> Model:
     """Fit a logistic model to the lapses that followed the earlier cutoffs."""
-    return _fit(_churn_examples(snapshots), "binomial")
+    return _churn_task().fit(snapshots)
 
 
 def score_churn(snapshots: DataFrame, model: Model) -> DataFrame:
     """For each customer active at the cutoff: the chance of a lapse, and whether one followed."""
-    scored = model.transform(_churn_examples(snapshots).where(F.col("windows_back") == 0))
-    return scored.select("customer_id", F.col("prediction").alias("churn_probability"), (F.col("label") == 1).alias("churned"))
+    scored = _churn_task().score(snapshots, model)
+    return scored.select(
+        "customer_id", F.col("prediction").alias("churn_probability"), (F.col("label") == 1).alias("churned")
+    )
 
 
 def churn_backtest(scores: DataFrame) -> DataFrame:
@@ -87,12 +97,12 @@ def churn_backtest(scores: DataFrame) -> DataFrame:
 
 def train_spend(snapshots: DataFrame) -> Model:
     """Fit a linear model to the logarithm of the spend that followed the earlier cutoffs."""
-    return _fit(_spend_examples(snapshots), "gaussian")
+    return _spend_task().fit(snapshots)
 
 
 def score_spend(snapshots: DataFrame, model: Model) -> DataFrame:
     """For each customer with a debit by the cutoff: their typical spend to expect, and the actual one."""
-    scored = model.transform(_spend_examples(snapshots).where(F.col("windows_back") == 0))
+    scored = _spend_task().score(snapshots, model)
     forecast = F.expm1(F.greatest("prediction", F.lit(0.0)))
     return scored.select("customer_id", forecast.alias("predicted_spend"), F.col("next_spend").alias("actual_spend"))
 
@@ -107,29 +117,59 @@ def spend_backtest(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _churn_examples(snapshots: DataFrame) -> DataFrame:
-    counts = ["days_idle", "days_observed", "recent_movements", "movements", "previous_movements", "recent_contacts", "contacts"]
+@dataclass(frozen=True)
+class _Task:
+    """Whom to predict for, from what, and with which error distribution."""
+
+    population: Column
+    features: list[Column]
+    label: Column
+    family: str
+
+    def fit(self, snapshots: DataFrame) -> Model:
+        """Each pass of this solver is one aggregate, and it needs far fewer than gradient descent."""
+        training = self._examples(snapshots).where(F.col("windows_back") > 0).select("features", "label")
+        if training.isEmpty():
+            log.warning("no earlier window to learn from; every customer gets the same forecast")
+            blank = array_to_vector(F.array_repeat(F.lit(0.0), len(self.features)))
+            training = snapshots.sparkSession.range(2).select(
+                blank.alias("features"), F.col("id").cast("double").alias("label")
+            )
+        return GeneralizedLinearRegression(family=self.family, regParam=_RIDGE, tol=1e-4).fit(training)
+
+    def score(self, snapshots: DataFrame, model: Model) -> DataFrame:
+        """The population at the real cutoff, with ``prediction`` and ``label``."""
+        return model.transform(self._examples(snapshots).where(F.col("windows_back") == 0))
+
+    def _examples(self, snapshots: DataFrame) -> DataFrame:
+        vector = array_to_vector(F.array(*self.features))
+        return snapshots.where(self.population).withColumns({"features": vector, "label": self.label.cast("double")})
+
+
+def _churn_task() -> _Task:
+    counts = [
+        "days_idle",
+        "days_observed",
+        "recent_movements",
+        "movements",
+        "previous_movements",
+        "recent_contacts",
+        "contacts",
+    ]
     # A silence says more the busier the customer used to be.
     missed_movements = F.col("idleness") * F.col("movements")
     contact_share = F.col("contacts") / (F.col("contacts") + F.col("movements"))
     features = [*map(F.log1p, [*counts, missed_movements]), F.col("idleness"), contact_share]
-    return _examples(snapshots.where(F.col("idleness") < 1), features, F.col("next_events") == 0)
+    return _Task(F.col("idleness") < 1, features, F.col("next_events") == 0, "binomial")
 
 
-def _spend_examples(snapshots: DataFrame) -> DataFrame:
+def _spend_task() -> _Task:
     sizes = ["recent_movements", "movements", "previous_movements", "spend", "previous_spend", "income"]
     busyness = F.col("movements") + F.col("previous_movements")
-    features = [*map(F.log1p, [*sizes, busyness, F.col("idleness") * busyness]), F.col("idleness"), F.sqrt("idleness"), F.col("usual_debit")]
-    return _examples(snapshots.where(F.col("days_since_debit").isNotNull()), features, F.log1p("next_spend"))
-
-
-def _examples(snapshots: DataFrame, features: list[Column], label: Column) -> DataFrame:
-    return snapshots.withColumns({"features": array_to_vector(F.array(*features)), "label": label.cast("double")})
-
-
-def _fit(examples: DataFrame, family: str) -> Model:
-    """Each pass of this solver is one aggregate, and it needs far fewer than gradient descent."""
-    training = examples.where(F.col("windows_back") > 0).select("features", "label")
-    if training.isEmpty():
-        raise ValueError("there is nothing to learn from: the history must start two windows before the business date")
-    return GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(training)
+    features = [
+        *map(F.log1p, [*sizes, busyness, F.col("idleness") * busyness]),
+        F.col("idleness"),
+        F.sqrt("idleness"),
+        F.col("usual_debit"),
+    ]
+    return _Task(F.col("usual_debit").isNotNull(), features, F.log1p("next_spend"), "gaussian")

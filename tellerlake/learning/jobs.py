@@ -28,7 +28,9 @@ from tellerlake.sources.warehouse import AUDIT, GOLD, MODELS, Warehouse
 def churn_prediction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn which active customers will lapse in the next window, and backtest the scores."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
-    snapshots = materialize(forecasts.behaviour(activity_events(feeds.transactions, feeds.interactions), settings.window))
+    snapshots = materialize(
+        forecasts.behaviour(activity_events(feeds.transactions, feeds.interactions), settings.window)
+    )
     save_model(warehouse, "churn", forecasts.train_churn(snapshots))
     scores = forecasts.score_churn(snapshots, load_model(warehouse, "churn", forecasts.Model))
     return _store_with_backtest(warehouse, "churn_scores", scores, forecasts.churn_backtest)
@@ -59,7 +61,9 @@ def next_product_recommendation(spark: SparkSession, data_dir: str, settings: Se
     held = materialize(baskets(holdings.where(F.col("enrollment_date") < this_year.first)))
 
     learned = recommendations.learn_recommender(held)._asdict()
-    stored = concurrently(spark, (partial(warehouse.write_table, MODELS, f"recommender_{name}", rows) for name, rows in learned.items()))
+    stored = concurrently(
+        spark, (partial(warehouse.write_table, MODELS, f"recommender_{name}", rows) for name, rows in learned.items())
+    )
     offers = recommendations.recommend(held, recommendations.Recommender(*stored))
     judged = recommendations.mark_taken(offers, holdings.where(this_year.contains("enrollment_date")))
     return _store_with_backtest(warehouse, "product_offers", judged, recommendations.offer_backtest)
@@ -68,11 +72,15 @@ def next_product_recommendation(spark: SparkSession, data_dir: str, settings: Se
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn each customer's usual amounts, hours and pace, and score every transaction by how unusual it is."""
     transactions = Feeds(spark, data_dir).transactions
-    habits = Warehouse(spark, settings.warehouse_dir).write_table(MODELS, "customer_habits", anomalies.learn_habits(transactions))
+    habits = Warehouse(spark, settings.warehouse_dir).write_table(
+        MODELS, "customer_habits", anomalies.learn_habits(transactions)
+    )
     return anomalies.score_transactions(transactions, habits)
 
 
-def _store_with_backtest(warehouse: Warehouse, name: str, scores: DataFrame, backtest: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _store_with_backtest(
+    warehouse: Warehouse, name: str, scores: DataFrame, backtest: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     stored = warehouse.write_table(GOLD, name, scores)
     warehouse.table(AUDIT, f"{name}_backtest").replace(backtest(stored))
     return stored

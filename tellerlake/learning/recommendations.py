@@ -86,7 +86,9 @@ def recommend(baskets: DataFrame, model: Recommender, offers: int = 3) -> DataFr
     )
     position = F.row_number().over(Window.partitionBy("basket_key").orderBy(F.desc("score"), "product_type"))
     best = scored.withColumn("position", position).where(F.col("position") <= offers)
-    return salted_join(customers.drop("basket"), best, ["basket_key"]).select("customer_id", "position", "product_type", "score")
+    return salted_join(customers.drop("basket"), best, ["basket_key"]).select(
+        "customer_id", "position", "product_type", "score"
+    )
 
 
 def mark_taken(offers: DataFrame, later_holdings: DataFrame) -> DataFrame:
@@ -99,5 +101,7 @@ def mark_taken(offers: DataFrame, later_holdings: DataFrame) -> DataFrame:
 def offer_backtest(offers: DataFrame) -> DataFrame:
     """How many offers were made and taken at each position."""
     return offers.groupBy("position").agg(
-        F.count("*").alias("offers"), F.count_if("taken").alias("taken"), F.avg(F.col("taken").cast("int")).alias("take_rate")
+        F.count("*").alias("offers"),
+        F.count_if("taken").alias("taken"),
+        F.avg(F.col("taken").cast("int")).alias("take_rate"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -36,9 +37,12 @@ def customer_measures(events: DataFrame, days: DayRange) -> DataFrame:
 def learn_segments(measures: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
     """One row per segment: its ``centre``, and the scaling of the measures' logarithms that it lies in."""
     logs = [F.log1p(name) for name in MEASURES]
-    customers, means, deviations = measures.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    centres = []
-    if customers:
+    customers, means, deviations = measures.agg(
+        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    ).first()
+    # Customers who are all alike form one segment, which k-means can't fit.
+    centres = [np.zeros(len(MEASURES))] if customers else []
+    if any(deviations):
         points = measures.select(array_to_vector(F.array(*_standardized(means, deviations))).alias("features"))
         centres = KMeans(k=count, seed=seed, maxIter=60, tol=0.01).fit(points).clusterCenters()
     # Numbering by the first measure makes 0 the quietest segment in every run.
@@ -62,5 +66,6 @@ def assign_segments(measures: DataFrame, segments: DataFrame) -> DataFrame:
 
 def _standardized(means: list[float], deviations: list[float]) -> list[Column]:
     return [
-        (F.log1p(name) - mean) / deviation if deviation else F.lit(0.0) for name, mean, deviation in zip(MEASURES, means, deviations)
+        (F.log1p(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, mean, deviation in zip(MEASURES, means, deviations)
     ]

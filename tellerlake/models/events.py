@@ -14,7 +14,9 @@ from tellerlake.operators.rows import drop_missing, drop_zero_amounts, union_all
 def movements(transactions: DataFrame) -> DataFrame:
     """The ``customer_id``, ``day`` and ``amount`` of every customer's non-zero transactions, of any status."""
     moved = drop_zero_amounts(drop_missing(transactions, "customer_id"), "transaction_amount")
-    return moved.select("customer_id", day_of("transaction_date").alias("day"), F.col("transaction_amount").alias("amount"))
+    return moved.select(
+        "customer_id", day_of("transaction_date").alias("day"), F.col("transaction_amount").alias("amount")
+    )
 
 
 def activity_events(transactions: DataFrame, interactions: DataFrame) -> DataFrame:

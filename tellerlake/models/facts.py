@@ -52,7 +52,9 @@ def fact_interactions(staged: DataFrame, calendar: DayRange = CALENDAR) -> DataF
 
 def fact_product_enrollments(staged: DataFrame, dim_product: DataFrame, calendar: DayRange = CALENDAR) -> DataFrame:
     """One row per enrollment and version of its account valid on the enrollment date, or one without."""
-    matched = point_in_time_join(staged, dim_product, "product_id", midnight("enrollment_date"), {"product_enrollment_pk": "enrollment_pk"})
+    matched = point_in_time_join(
+        staged, dim_product, "product_id", midnight("enrollment_date"), {"product_enrollment_pk": "enrollment_pk"}
+    )
     return matched.select(
         date_key("enrollment_date", calendar).alias("enrollment_date_pk"),
         "product_enrollment_pk",
@@ -71,14 +73,19 @@ def counted_enrollments(staged: DataFrame, dim_product: DataFrame) -> DataFrame:
     spans = dim_product.groupBy("product_id", "valid_from", "valid_to").count()
     matched = point_in_time_join(staged, spans, "product_id", midnight("enrollment_date"), {"versions": "count"})
     return matched.select(
-        "product_id", "customer_id", exact("credit_limit").alias("credit_limit"), F.coalesce("versions", F.lit(1)).alias("fact_rows")
+        "product_id",
+        "customer_id",
+        exact("credit_limit").alias("credit_limit"),
+        F.coalesce("versions", F.lit(1)).alias("fact_rows"),
     )
 
 
 def transactions_with_versions(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Every transaction with its customer's version, once for each valid version of its account."""
     events = fact.select("transaction_pk", "customer_id", "product_id", "transaction_amount", "transaction_ts")
-    with_customer = point_in_time_join(events, dim_customer, "customer_id", "transaction_ts", {"customer_valid_from": "valid_from"})
+    with_customer = point_in_time_join(
+        events, dim_customer, "customer_id", "transaction_ts", {"customer_valid_from": "valid_from"}
+    )
     return point_in_time_join(
         with_customer,
         dim_product,

@@ -93,7 +93,7 @@ def interactions_with_versions(spark: SparkSession, data_dir: str, settings: Set
 
 def transaction_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show who moved money in the activity window, how often and how much."""
-    return mart.transaction_activity(Star(spark, data_dir, settings).fact_transactions, settings.window)
+    return Star(spark, data_dir, settings).transaction_activity
 
 
 def interaction_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -119,13 +119,13 @@ def lifetime_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_360(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the mart: identity, activity, value and holdings of every active customer."""
     star = Star(spark, data_dir, settings)
-    return star.warehouse.write_table(GOLD, "customer_360", mart.customer_360(star.profiles))
+    return star.warehouse.write_table(GOLD, "customer_360", mart.customer_360(star.profiles()))
 
 
 def customer_360_all(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the mart of all current customers, active or not."""
     star = Star(spark, data_dir, settings)
-    return star.warehouse.write_table(GOLD, "customer_360_all", mart.customer_360_all(star.profiles, settings.run_ts))
+    return star.warehouse.write_table(GOLD, "customer_360_all", mart.customer_360_all(star.profiles(), settings.run_ts))
 
 
 def _catch_up(snapshot: Snapshot, feeds: Feeds, settings: Settings) -> DataFrame:

@@ -6,7 +6,7 @@ of all transactions reaches the joins as a single row.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -49,6 +49,11 @@ def lifetime_value(fact: DataFrame, scale: int = 0) -> DataFrame:
     return _by_customer(fact, _lifetime_measure(scale))
 
 
+def transaction_metrics(fact: DataFrame, window: DayRange) -> DataFrame:
+    """``transaction_activity`` and ``lifetime_value`` from one scan of the largest table."""
+    return _by_customer(fact, *_window_measures(window), _lifetime_measure())
+
+
 def lifetime_value_by_status(transactions: DataFrame, statuses: Collection[str] = (SETTLED,)) -> DataFrame:
     """Per customer: the number and lifetime value of the successful transactions."""
     successful = transactions.where(folded("status").isin(*statuses))
@@ -64,7 +69,9 @@ def interaction_activity(fact: DataFrame, window: DayRange) -> DataFrame:
     )
 
 
-def product_holdings(fact: DataFrame, dim_product: DataFrame, weight: str | None = None, hot: HotKeys | None = None) -> DataFrame:
+def product_holdings(
+    fact: DataFrame, dim_product: DataFrame, weight: str | None = None, hot: HotKeys | None = None
+) -> DataFrame:
     """Per customer: number, types and card limits of enrollments, each paired with its account's current versions.
 
     The versions are counted per account and type, so the pairs are never listed.
@@ -84,19 +91,24 @@ def product_holdings(fact: DataFrame, dim_product: DataFrame, weight: str | None
     )
 
 
-def customer_profiles(
-    dim_customer: DataFrame, fact_transactions: DataFrame, fact_interactions: DataFrame, holdings: DataFrame, window: DayRange
-) -> DataFrame:
-    """The profile of every current customer. Column names say 90 whatever the window's length."""
-    # Window and lifetime measures share one scan of the largest table.
-    transactions = _by_customer(fact_transactions, *_window_measures(window), _lifetime_measure())
-    profiles = attach_metrics(
-        current_rows(dim_customer),
-        [transactions, interaction_activity(fact_interactions, window), holdings],
-        "customer_id",
-        zero=["txn_count_90d", "txn_amount_90d", "total_txn_value_lifetime", "products_held_count", "total_credit_limit_current"],
-    )
-    return profiles.withColumn("is_active90", activity_flag("txn_count_90d", "interactions_90d")).select(*PROFILE_COLUMNS)
+def customer_profiles(dim_customer: DataFrame, metrics: Iterable[DataFrame]) -> DataFrame:
+    """The profile of every current customer. Column names say 90 whatever the window's length.
+
+    Args:
+        metrics: Together, the columns of ``transaction_metrics``, ``interaction_activity`` and
+            ``product_holdings``.
+    """
+    numbers = [
+        "txn_count_90d",
+        "txn_amount_90d",
+        "total_txn_value_lifetime",
+        "products_held_count",
+        "total_credit_limit_current",
+    ]
+    profiles = attach_metrics(current_rows(dim_customer), metrics, "customer_id", zero=numbers)
+    return profiles.withColumn(
+        "is_active90", activity_flag("txn_count_90d", "interactions_90d")
+    ).select(*PROFILE_COLUMNS)
 
 
 def customer_360(profiles: DataFrame) -> DataFrame:

@@ -104,6 +104,11 @@ class StoredHistory:
         """Every version."""
         return self.table.read()
 
+    def refuse_older(self, run_ts: datetime) -> None:
+        """Raise ``StaleRunError`` if the history has already gone past ``run_ts``."""
+        if run_ts < self.last_run():
+            raise StaleRunError(f"{self.snapshot.name} is already at {self.last_run()}, after {run_ts}")
+
     def catch_up(self, earlier: DataFrame | None, today: DataFrame, run_ts: datetime) -> None:
         """Store the earlier runs that the history lacks, then merge today's raw file into it."""
         if earlier is not None:
@@ -120,26 +125,28 @@ class StoredHistory:
             StaleRunError: A run is older than the history, or is replayed with different content.
         """
         last_run, tracking = self.last_run(), self.snapshot.tracking
-        if any(moment < last_run for moment in run_times):
-            raise StaleRunError(f"{self.snapshot.name} is already at {last_run}, after {min(run_times)}")
+        self.refuse_older(min(run_times, default=last_run))
         if last_run in run_times:
             self._confirm_replay(files, last_run)
         new_runs = [moment for moment in run_times if moment > last_run]
         if not new_runs:
+            self.table.create(tracking.history_schema(self.snapshot.stage(files).schema))
             return
 
         extracts = self.snapshot.stage(files.where(is_one_of("extract_ts", new_runs)))
-        versions = scd2_advance(self._open_versions(), extracts, tracking, new_runs)
+        state = F.when(is_open(), "open").otherwise("closed")
         merged, set_aside = concurrently(
             files.sparkSession,
             [
-                lambda: self.table.stage(versions, F.when(is_open(), "open").otherwise("closed")),
+                lambda: self.table.stage(scd2_advance(self._open_versions(), extracts, tracking, new_runs), state),
                 lambda: self.quarantine.stage(unusable_rows(extracts, tracking), instant_label("extract_ts")),
             ],
         )
         # The history is published last, so a run that stops in between is simply done again.
         self.quarantine.publish(self.quarantine.latest().contents.without(set_aside.parts).plus(set_aside))
-        self.table.publish(self.table.latest().contents.without(["open"]).plus(merged), run_ts=max(new_runs).isoformat())
+        self.table.publish(
+            self.table.latest().contents.without(["open"]).plus(merged), run_ts=max(new_runs).isoformat()
+        )
 
     def _open_versions(self) -> DataFrame | None:
         return self.table.read(["open"]) if self.table.exists() else None

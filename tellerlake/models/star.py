@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.models import dimensions, facts, mart, staging
 from tellerlake.models.snapshots import SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS, Snapshot, StoredHistory
 from tellerlake.operators.skew import HotKeys
+from tellerlake.session import concurrently
 from tellerlake.settings import Settings
 from tellerlake.sources.feeds import Feeds
 from tellerlake.sources.folders import materialize
@@ -67,19 +68,35 @@ class Star:
         """The interaction fact."""
         return facts.fact_interactions(self.staged_interactions)
 
+    @cached_property
+    def transaction_activity(self) -> DataFrame:
+        """Each customer's transactions in the activity window, reading only that part of the feed."""
+        window = self.settings.window
+        staged = staging.stg_transaction_history(self.feeds.transactions.where(window.contains("transaction_date")))
+        return mart.transaction_activity(facts.fact_transactions(staged), window)
+
     @cached_property
     def holdings(self) -> DataFrame:
         """What each customer holds. The product dimension is needed twice, so it is computed once."""
         dim_product = materialize(self.dim_product)
         enrollments = facts.counted_enrollments(self.staged_enrollments, dim_product)
-        return mart.product_holdings(enrollments, dim_product, "fact_rows", HotKeys.find(self.feeds.enrollments, ["product_id"]))
+        return mart.product_holdings(
+            enrollments, dim_product, "fact_rows", HotKeys.find(self.feeds.enrollments, ["product_id"])
+        )
 
-    @cached_property
-    def profiles(self) -> DataFrame:
-        """The profile of every current customer."""
-        return mart.customer_profiles(
-            self.dim_customer, self.fact_transactions, self.fact_interactions, self.holdings, self.settings.window
+    def profiles(self, *transaction_metrics: DataFrame) -> DataFrame:
+        """The profile of every current customer. Unless given, transaction metrics come from the whole fact."""
+        window = self.settings.window
+        customers, transactions, interactions, holdings = concurrently(
+            self.feeds.spark,
+            [
+                lambda: self.dim_customer,
+                lambda: transaction_metrics or [mart.transaction_metrics(self.fact_transactions, window)],
+                lambda: mart.interaction_activity(self.fact_interactions, window),
+                lambda: self.holdings,
+            ],
         )
+        return mart.customer_profiles(customers, [*transactions, interactions, holdings])
 
     def _history(self, snapshot: Snapshot) -> DataFrame:
         stored = StoredHistory(self.warehouse, snapshot)

@@ -13,7 +13,9 @@ from tellerlake.operators.skew import HotKeys, salted_join
 from tellerlake.operators.versions import current_rows, valid_at
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, on: Mapping[str, str], key: str, alias: str, how: str = "left") -> DataFrame:
+def lookup_key(
+    df: DataFrame, dim: DataFrame, on: Mapping[str, str], key: str, alias: str, how: str = "left"
+) -> DataFrame:
     """Add a dimension's ``key`` column as ``alias``. By default a miss keeps the row with a null.
 
     Args:

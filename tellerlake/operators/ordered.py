@@ -7,7 +7,6 @@ slices comes from one summary row per slice. Without a hot group this is the pla
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from tellerlake.functions import ColumnOrName, as_column
 from tellerlake.functions.aggregates import zero_if_null
 from tellerlake.functions.dates import EXACT_TEXT_TIMES
-from tellerlake.operators.skew import HotKeys, hot_row_threshold, repeat_rows, shuffle_width
+from tellerlake.operators.skew import HotKeys, repeat_rows
 
 _MAX_SLICES = 16_384
 _SAMPLED_ROWS_PER_SLICE = 16
@@ -90,7 +89,9 @@ class SlicedWindow:
         """Add one column per function."""
         if not self.hot:
             group = Window.partitionBy(*(self.keys or [F.lit(0)])).orderBy(*self.order)
-            return df.withColumns({name: f.combine(f.over(f.value, group), F.lit(None)) for name, f in functions.items()})
+            return df.withColumns(
+                {name: f.combine(f.over(f.value, group), F.lit(None)) for name, f in functions.items()}
+            )
 
         sliced = df.withColumn("_slice", self._slice)
         within = Window.partitionBy("_slice").orderBy(*self.order)
@@ -107,23 +108,24 @@ class SlicedWindow:
         inside = sliced.withColumns({name: f.over(f.value, within) for name, f in functions.items()})
         # One row per slice of a hot group: at most the cuts plus the hot keys, whatever the data size.
         return inside.join(F.broadcast(outside), "_slice", "left").select(
-            *df.columns, *(f.combine(F.col(name), F.col(f"_outside_{name}")).alias(name) for name, f in functions.items())
+            *df.columns,
+            *(f.combine(F.col(name), F.col(f"_outside_{name}")).alias(name) for name, f in functions.items()),
         )
 
     def _choose_slices(self, like: DataFrame) -> Column:
         """An expression for a row's group and slice. Cuts are constants, so retries agree on them."""
-        spark = like.sparkSession
-        hot_rows = sum(self.hot.rows.values())
-        slices = min(math.ceil(hot_rows / hot_row_threshold(spark)), 2 * shuffle_width(spark), _MAX_SLICES)
-        rate = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / hot_rows)
-        stride = max(1, int(hot_rows * rate / slices))
+        slices = min(sum(self.hot.pieces.values()), _MAX_SLICES)
+        rate = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / self.hot.rows)
+        stride = max(1, int(self.hot.rows * rate / slices))
 
         is_hot = self.hot.include(self.keys)
         position = F.struct(*self.keys, *self.order)
         sample = like.where(is_hot).select(position.alias("position")).sample(rate, seed=2)
         every_nth = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
         (cuts_json,) = sample.agg(F.to_json(every_nth, EXACT_TEXT_TIMES)).first()
-        cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(sample.schema["position"].dataType), EXACT_TEXT_TIMES))
+        cuts = F.sort_array(
+            F.from_json(F.lit(cuts_json), ArrayType(sample.schema["position"].dataType), EXACT_TEXT_TIMES)
+        )
 
         number = F.when(is_hot, _count_at_most(cuts, position, 2 * slices)).otherwise(0)
         return F.struct(F.struct(F.lit(0), *self.keys).alias("group"), number.alias("number"))
@@ -139,7 +141,9 @@ def _count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
     )
 
 
-def sequence_duplicates(df: DataFrame, key: str, order_by: Sequence[ColumnOrName], name: str = "sequence_no") -> DataFrame:
+def sequence_duplicates(
+    df: DataFrame, key: str, order_by: Sequence[ColumnOrName], name: str = "sequence_no"
+) -> DataFrame:
     """Number the rows that share a key from 1, removing none. Null keys form one group."""
     order = {f"_order_{index}": as_column(column) for index, column in enumerate(order_by)}
     ordered = df.withColumns(order)

@@ -12,10 +12,11 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tellerlake.functions.dates import timestamp_literal
+from tellerlake.functions.dates import is_one_of, timestamp_literal
 from tellerlake.operators.rows import drop_missing, union_all
-from tellerlake.operators.skew import salted_join
+from tellerlake.operators.skew import colocate, salted_join
 from tellerlake.operators.versions import current_rows, is_open
 
 _MAX_RUNS = 10_000
@@ -43,6 +44,14 @@ class Tracking:
         """The columns other than the key."""
         return [name for name in self.columns if name != self.key]
 
+    def history_schema(self, extract: StructType) -> StructType:
+        """The schema of the history of extracts with the given schema."""
+        return (
+            StructType([extract[name] for name in self.columns])
+            .add("valid_from", "timestamp_ntz")
+            .add("valid_to", "timestamp_ntz")
+        )
+
 
 def extract_sizes(extracts: DataFrame) -> dict[datetime, int]:
     """The number of rows of each run's extract, by ``extract_ts`` in ascending order."""
@@ -68,8 +77,8 @@ def scd2_advance(
 ) -> DataFrame:
     """Apply any number of runs in one pass, with the same result as merging them one by one.
 
-    It takes two shuffles however many runs there are. The first leaves one row per key and run, so
-    the windows that follow never see a large group.
+    It takes one shuffle however many runs there are, or two if a key is hot. The windows see at most
+    one row per key and run.
 
     Args:
         open_versions: The history's open versions, at most one per key; ``None`` at the first load.
@@ -79,33 +88,20 @@ def scd2_advance(
     Returns:
         The given versions, closed where needed, and every new one.
     """
-    key = tracking.key
-    runs = F.array(*map(timestamp_literal, sorted(run_times)))
-    chosen = extracts.where(F.array_contains(runs, F.col("extract_ts")))
-    sightings = _agreed(chosen, [key, "extract_ts"], tracking.attributes).select(
-        key, "row", F.col("extract_ts").alias("valid_from"), F.array_position(runs, F.col("extract_ts")).alias("run_no")
+    key, runs = tracking.key, sorted(run_times)
+    rows = extracts.where(is_one_of("extract_ts", runs)).select(
+        *tracking.columns, F.col("extract_ts").alias("valid_from")
     )
     if open_versions is not None:
-        stored = open_versions.select(key, F.struct(*tracking.attributes).alias("row"), "valid_from", F.lit(0).alias("run_no"))
-        sightings = sightings.unionByName(stored)
-
-    # A stay is a series of runs in which the key was never missing.
-    if tracking.close_deleted:
-        stay = F.col("run_no") - F.row_number().over(Window.partitionBy(key).orderBy("run_no"))
-        first_missed = F.get(runs, F.max("run_no").over(Window.partitionBy(key, "stay")).cast("int"))
-    else:
-        stay, first_missed = F.lit(0), F.lit(None)
-    sightings = sightings.withColumn("stay", stay).withColumn("stay_end", first_missed)
-
-    in_stay = Window.partitionBy(key, "stay").orderBy("run_no")
-    checked = _fields("row", tracking.checked)
-    openings = (
-        sightings.where(F.col("row").isNotNull())
-        .withColumn("unchanged", checked.eqNullSafe(F.lag(checked).over(in_stay)))
-        .where(~F.col("unchanged"))
-    )
-    valid_to = F.coalesce(F.lead("valid_from").over(in_stay), "stay_end").alias("valid_to")
-    return openings.select(key, "row.*", "valid_from", valid_to).select(*tracking.columns, "valid_from", "valid_to")
+        rows = rows.unionByName(open_versions.select(*rows.columns))
+    sightings = _agreed(colocate(drop_missing(rows, key), [key]), [key, "valid_from"], tracking.attributes)
+    states = _with_absences(sightings, key, runs) if tracking.close_deleted else drop_missing(sightings, "row")
+
+    in_time = Window.partitionBy(key).orderBy("valid_from")
+    checked = F.when(F.col("row").isNotNull(), _fields("row", tracking.checked))
+    changes = states.withColumn("same", checked.eqNullSafe(F.lag(checked).over(in_time))).where(~F.col("same"))
+    versions = drop_missing(changes.withColumn("valid_to", F.lead("valid_from").over(in_time)), "row")
+    return versions.select(key, "row.*", "valid_from", "valid_to").select(*tracking.columns, "valid_from", "valid_to")
 
 
 def scd2_merge(history: DataFrame, extract: DataFrame, tracking: Tracking, run_ts: datetime) -> DataFrame:
@@ -129,7 +125,9 @@ def scd2_merge(history: DataFrame, extract: DataFrame, tracking: Tracking, run_t
     judged = salted_join(open_rows, verdicts.select(key, "changed"), [key], "left").withColumns(
         {"valid_to": F.when(closes, now), "action": F.when(closes, "closed").otherwise("kept")}
     )
-    inserted = verdicts.where("changed").select(key, "row.*", now.alias("valid_from"), F.lit("inserted").alias("action"))
+    inserted = verdicts.where("changed").select(
+        key, "row.*", now.alias("valid_from"), F.lit("inserted").alias("action")
+    )
     untouched = history.where(~is_open()).withColumn("action", F.lit("kept"))
     return union_all([untouched, judged, inserted]).select(*tracking.columns, "valid_from", "valid_to", "action")
 
@@ -142,6 +140,27 @@ def scd2_close_deleted(history: DataFrame, extract: DataFrame, key: str, run_ts:
     return history.where(~is_open()).unionByName(ended.drop("_present"))
 
 
+def _with_absences(sightings: DataFrame, key: str, run_times: Sequence[datetime]) -> DataFrame:
+    """The agreed sightings that say something new, and a null ``row`` at each run where a key goes missing."""
+    runs = F.array(*map(timestamp_literal, run_times))
+    # A stored version is from none of these runs, which makes the first of them its next.
+    timed = sightings.withColumn("next_run", F.get(runs, F.array_position(runs, F.col("valid_from")).cast("int")))
+    in_time = Window.partitionBy(key).orderBy("valid_from")
+    repeats = (
+        F.col("valid_from")
+        .eqNullSafe(F.lag("next_run").over(in_time)) & F.col("row")
+        .eqNullSafe(F.lag("row").over(in_time))
+    )
+    vanishes = F.col("next_run").isNotNull() & ~F.col("next_run").eqNullSafe(F.lead("valid_from").over(in_time))
+    marked = timed.withColumns(
+        {"is_news": F.col("row").isNotNull() & ~repeats, "vanishes": vanishes}
+    ).where("is_news OR vanishes")
+
+    seen = F.when(F.col("is_news"), F.struct("valid_from", "row"))
+    missed = F.when(F.col("vanishes"), F.struct(F.col("next_run").alias("valid_from"), F.lit(None).alias("row")))
+    return drop_missing(marked.select(key, F.inline(F.array(seen, missed))), "valid_from")
+
+
 def _agreed(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key: ``row`` holds the columns if all its rows agree on them, else null."""
     row = F.struct(*columns)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions import constant_structs
 from tellerlake.operators.rows import union_all
-from tellerlake.operators.skew import salted_join
+from tellerlake.operators.skew import salted_join, shuffle_width
 from tellerlake.sources.folders import materialize
 
 _KEPT_SEGMENTS = 3
@@ -30,14 +30,18 @@ def similar_texts(df: DataFrame, block: Sequence[str], text: str, max_edits: int
 
     Args:
         block: Non-null columns on which a pair must agree.
-        crowd: A bucket is split again if it would cost more comparisons per member than this.
+        crowd: A bucket with more originals than this is split again instead of being compared.
 
     Returns:
         One row per pair: the block, ``text_a``, ``text_b`` and their ``distance`` in code points.
     """
     texts = df.select(F.struct(*block).alias("block"), F.col(text).alias("text")).distinct()
+    # A text makes dozens of entries, which Spark can't foresee when it merges small partitions.
+    texts = texts.repartition(shuffle_width(df.sparkSession), F.xxhash64("block", "text"))
     # Each text takes part twice: as the original of a pair, and as the edited one.
-    entries = texts.withColumns({"bucket": F.xxhash64("block"), "rest": F.col("text"), "edited": F.explode(F.lit([False, True]))})
+    entries = texts.withColumns(
+        {"bucket": F.xxhash64("block"), "rest": F.col("text"), "edited": F.explode(F.lit([False, True]))}
+    )
     pairs = []
     while True:
         entries = _split_buckets(entries, max_edits)
@@ -72,7 +76,9 @@ def _alignments(max_edits: int) -> Column:
 
 def _split_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
     """Put each entry in one sub-bucket per alignment, and take the matched segments out of ``rest``."""
-    aligned = entries.select("block", "text", "bucket", "rest", "edited", F.length("rest").alias("length"), F.inline(_alignments(max_edits)))
+    aligned = entries.select(
+        "block", "text", "bucket", "rest", "edited", F.length("rest").alias("length"), F.inline(_alignments(max_edits))
+    )
     original = F.col("length") - F.col("growth")
 
     starts, ends = [], []
@@ -92,10 +98,8 @@ def _split_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _crowded_buckets(entries: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    edited, originals = F.count_if("edited"), F.count_if(~F.col("edited"))
-    can_split = F.bool_or(~F.col("edited") & (F.length("rest") > max_edits))
-    crowded = can_split & (edited / F.count("*") * originals > crowd)
-    return entries.groupBy("bucket").agg(crowded.alias("crowded")).where("crowded")
+    splittable = entries.where(~F.col("edited") & (F.length("rest") > max_edits))
+    return splittable.groupBy("bucket").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:

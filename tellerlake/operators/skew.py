@@ -10,24 +10,23 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions import ColumnOrName
 
-# A key with more rows than this is spread over several tasks.
-HOT_ROWS_SETTING = "spark.tellerlake.hotKeyRows"
+# A key is hot if it has more rows than this, and more than one task's fair share.
+HOT_ROWS_SETTING = "spark.tellerlake.minHotKeyRows"
 DEFAULT_HOT_ROWS = 20_000
 
-# Any key beyond the heaviest thousand holds under 0.1% of the rows and is simply not spread.
-_MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_AT_THRESHOLD = 40
+# Pieces are placed by hash, so they must be well below a fair share to even out.
+_PIECES_PER_SHARE = 8
 
 
-def hot_row_threshold(spark: SparkSession) -> int:
-    """The number of rows from which a key counts as hot in this session."""
+def min_hot_rows(spark: SparkSession) -> int:
+    """The number of rows up to which no key counts as hot in this session."""
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
@@ -39,34 +38,49 @@ def shuffle_width(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Estimated row counts of the heaviest keys, by 64-bit hash. False if there is none."""
+    """The hot keys of a table; false if it has none. They are always fewer than a shuffle's tasks.
 
-    rows: dict[int, int]
+    Attributes:
+        pieces: Into how many pieces to split each, by the key's 64-bit hash.
+        rows: The estimated rows of all of them together.
+    """
+
+    pieces: dict[int, int]
+    rows: int
 
     @classmethod
-    def find(cls, df: DataFrame, keys: Sequence[str]) -> HotKeys:
+    def find(cls, df: DataFrame, keys: Sequence[ColumnOrName]) -> HotKeys:
         """Measure ``df`` with one job that reads only the key columns."""
-        threshold = hot_row_threshold(df.sparkSession)
-        rate = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
-        counts = df.select(_fingerprint(keys).alias("key")).sample(rate, seed=1).groupBy("key").count()
-        heaviest = counts.where(F.col("count") > threshold * rate).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-        return cls({key: math.ceil(count / rate) for key, count in heaviest.collect()})
+        least, width = min_hot_rows(df.sparkSession), shuffle_width(df.sparkSession)
+        rate = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / least)
+        sample = df.sample(rate, seed=1).select(_fingerprint(keys).alias("key"))
+        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(width + 1).collect())
+        share = max(least * rate, counts.pop(None, 0) / width)
+        hot = {key: count for key, count in counts.items() if count > share}
+        pieces = {key: math.ceil(count / share * _PIECES_PER_SHARE) for key, count in hot.items()}
+        return cls(pieces, math.ceil(sum(hot.values()) / rate))
 
     def __bool__(self) -> bool:
-        return bool(self.rows)
+        return bool(self.pieces)
 
     def include(self, keys: Sequence[ColumnOrName]) -> Column:
         """Whether a row's key is hot; never null."""
-        return _fingerprint(keys).isin(list(self.rows))
+        return _fingerprint(keys).isin(list(self.pieces))
 
-    def salts(self, spark: SparkSession, keys: Sequence[ColumnOrName]) -> Column:
+    def salts(self, keys: Sequence[ColumnOrName]) -> Column:
         """Into how many pieces a row's key is split: 1 unless it is hot."""
-        threshold, most = hot_row_threshold(spark), 2 * shuffle_width(spark)
-        pairs = ((key, min(math.ceil(rows / threshold), most)) for key, rows in self.rows.items())
-        pieces = F.create_map(*(F.lit(number).cast("bigint") for number in chain.from_iterable(pairs)))
+        pieces = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in self.pieces.items())})")
         return F.when(self.include(keys), pieces[_fingerprint(keys)]).otherwise(1)
 
 
+def colocate(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` once, for all the finer aggregates and windows that follow.
+
+    With a hot key the rows stay where they are, so that the next aggregate shrinks them first.
+    """
+    return df if HotKeys.find(df, keys) else df.repartition(*keys)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -94,13 +108,12 @@ def salted_join(
     if condition is not None:
         matches.append(condition)
     if hot:
-        spark = left.sparkSession
         # The partition number separates identical rows. Unlike a random salt, it is the same when a
         # lost task is run again.
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), hot.salts(spark, keys))
+        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), hot.salts(keys))
         like_left = [F.col(partners[key]).try_cast(left.schema[key].dataType) for key in keys]
         left = left.withColumn("_salt", salt)
-        right = right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), hot.salts(spark, like_left) - 1)))
+        right = right.withColumn("_right_salt", F.explode(F.sequence(F.lit(0), hot.salts(like_left) - 1)))
         matches.append(F.col("_salt") == F.col("_right_salt"))
     return left.join(right, matches, how).drop("_salt", "_right_salt", *partners.values())
 
@@ -126,7 +139,7 @@ def repeat_rows(df: DataFrame, copies: str, copy_no: str = "copy_no") -> DataFra
     A row is first cut into runs of bounded length, which are shuffled, so that a huge group of
     copies is written out by many tasks.
     """
-    length = hot_row_threshold(df.sparkSession)
+    length = min_hot_rows(df.sparkSession)
     runs = df.where(F.col(copies) > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(length))))
     spread = runs.repartition(shuffle_width(df.sparkSession), *runs.columns)
     numbers = F.sequence("_first", F.least(F.col("_first") + length - 1, copies))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.dates import DayRange, day_of, month_start, months_covered
+from tellerlake.functions.dates import DayRange, day_of, month_start
 
 
 def is_open() -> Column:
@@ -33,17 +33,16 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.where(is_open())
 
 
-def at_month_ends(history: DataFrame, months: DayRange) -> DataFrame:
-    """Repeat each version for every month end ``as_of`` in the range at whose 23:59:59 it is valid."""
+def month_ends_seen(months: DayRange) -> tuple[Column, Column]:
+    """The first and last month end in the range at whose 23:59:59 a version is valid; reversed if none."""
 
     def first_day_reached(bound: str) -> Column:
         # A bound within the last second of a day is only reached on the next one.
         return day_of(F.col(bound) + F.expr("INTERVAL 0.999999 SECOND"))
 
-    first = F.greatest(first_day_reached("valid_from"), F.lit(months.first))
+    first = F.last_day(F.greatest(first_day_reached("valid_from"), F.lit(months.first)))
     last = F.least(F.date_sub(month_start(first_day_reached("valid_to")), 1), F.lit(months.last))
-    repeated = history.withColumn("as_of", F.explode(months_covered(first, last)))
-    return repeated.withColumn("as_of", F.last_day("as_of"))
+    return first, last
 
 
 def flatten_overlaps(history: DataFrame, key: str, column: str, pick: Callable[[str], Column]) -> DataFrame:
@@ -58,7 +57,9 @@ def flatten_overlaps(history: DataFrame, key: str, column: str, pick: Callable[[
     spans = history.where(F.col(key).isNotNull()).groupBy(key, "valid_from", "valid_to").agg(pick(column).alias(column))
     whole_key = Window.partitionBy(key)
     bounds = F.array_union(F.collect_set("valid_from").over(whole_key), F.collect_set("valid_to").over(whole_key))
-    pieces = spans.withColumn("_bounds", F.sort_array(bounds)).select("*", F.posexplode("_bounds").alias("_index", "_start"))
+    pieces = spans.withColumn("_bounds", F.sort_array(bounds)).select(
+        "*", F.posexplode("_bounds").alias("_index", "_start")
+    )
     return (
         pieces.where(valid_at(F.col("_start")))
         .groupBy(key, F.col("_start").alias("valid_from"), F.get("_bounds", F.col("_index") + 1).alias("valid_to"))

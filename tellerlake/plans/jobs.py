@@ -11,8 +11,7 @@ from tellerlake.plans.publish import publish_runs
 from tellerlake.plans.refresh import Refresh
 from tellerlake.settings import DEFAULTS, Settings
 from tellerlake.sources import bronze
-from tellerlake.sources.feeds import CUSTOMER_EXTRACTS, ENROLLMENT_EXTRACTS, FEED_LAYOUTS, LANDING_LINES, Feeds
-from tellerlake.sources.folders import scratch_folder
+from tellerlake.sources.feeds import CUSTOMER_EXTRACTS, LANDING_LINES, Feeds
 from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, Warehouse
 
 
@@ -24,24 +23,15 @@ def warehouse_refresh(
     strict: bool = False,
 ) -> DataFrame:
     """Refresh and test staging, histories, dimensions, facts and the mart in one restartable run."""
-    feeds = Feeds(spark, data_dir)
-    sources = {name: feeds.read(name) for name in (*FEED_LAYOUTS, CUSTOMER_EXTRACTS, ENROLLMENT_EXTRACTS)}
+    sources = Feeds(spark, data_dir).with_archives()
     return Refresh(Warehouse(spark, settings.warehouse_dir), sources, settings, strict).run(select)
 
 
-def landing_to_customer_360(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, landing_dir: str | None = None
-) -> DataFrame:
-    """Build a warehouse from delimited files alone, and return its mart.
-
-    Without a ``landing_dir``, the files are restored from the archive of their lines.
-    """
+def landing_to_customer_360(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build a warehouse from the archived landing files alone, and return its mart."""
     warehouse = Warehouse(spark, settings.warehouse_dir)
-    if landing_dir is None:
-        landing_dir = scratch_folder(spark, "landing").path
-        bronze.restore_landing(Feeds(spark, data_dir).read(LANDING_LINES), landing_dir)
-    bronze.load_bronze(warehouse, landing_dir)
-    Refresh(warehouse, {feed: warehouse.read_source(feed) for feed in FEED_LAYOUTS}, settings).run()
+    sources = bronze.load_bronze(warehouse, bronze.restore_landing(Feeds(spark, data_dir).read(LANDING_LINES)))
+    Refresh(warehouse, sources, settings).run()
     return warehouse.table(GOLD, "customer_360").read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.aggregates import conditional_sum
 from tellerlake.functions.dates import instant_label, is_one_of
 from tellerlake.operators.rows import constant_rows
-from tellerlake.quality.rules import Check, Tables, all_passed, run_checks
+from tellerlake.quality.rules import Check, ReportTable, Tables, model_of
 from tellerlake.sources.tables import Table
 
 VERDICT_SCHEMA = (
@@ -21,20 +21,25 @@ VERDICT_SCHEMA = (
 
 
 def publish_checked(
-    df: DataFrame, table: Table, suite: Sequence[Check], report: Table, parents: Tables | None = None, **tags: str | int
+    df: DataFrame,
+    table: Table,
+    suite: Sequence[Check],
+    report: ReportTable,
+    parents: Tables | None = None,
+    stamp: str | None = None,
 ) -> bool:
-    """Replace ``table`` by ``df`` only if it passes every test, and store the report either way.
+    """Replace ``table`` by ``df`` only if it passes every blocking test, and record the results either way.
 
     Args:
         suite: The tests of the one model that ``df`` is.
         parents: The tables that its relationship tests refer to.
+        stamp: Identifies the candidate; it is stored with the table and with the results.
     """
-    (model,) = {check.model for check in suite}
-    candidate = table.stage(df)
-    report.replace(run_checks({**(parents or {}), model: table.scan(candidate)}, suite), **tags)
-    passed = all_passed(report.read())
+    model, candidate = model_of(suite), table.stage(df)
+    report.record({**(parents or {}), model: table.scan(candidate)}, suite, stamp)
+    passed = report.passed(suite)
     if passed:
-        table.publish(candidate, **tags)
+        table.publish(candidate, stamp=stamp)
     return passed
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,9 +19,9 @@ from tellerlake.models import dimensions, facts, mart, staging
 from tellerlake.models.snapshots import SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS, StoredHistory
 from tellerlake.operators.rows import constant_rows, union_all
 from tellerlake.plans.publish import publish_checked
-from tellerlake.quality.rules import Check, all_passed, parents_of, run_checks
+from tellerlake.quality.rules import Check, ReportTable, parents_of
 from tellerlake.quality.suites import WAREHOUSE_SUITE
-from tellerlake.session import concurrently
+from tellerlake.session import background
 from tellerlake.settings import Settings
 from tellerlake.sources.feeds import CUSTOMERS, ENROLLMENTS, INTERACTIONS, TRANSACTIONS
 from tellerlake.sources.tables import Table
@@ -28,8 +29,6 @@ from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, SNAPSHOT, STAGING,
 
 log = logging.getLogger(__name__)
 
-_SNAPSHOTS = {snapshot.name: snapshot for snapshot in (SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS)}
-
 
 class FailedTestsError(RuntimeError):
     """A strict refresh met failed tests. Whatever didn't depend on them has been refreshed."""
@@ -50,38 +49,45 @@ class Model:
     build: Callable[..., DataFrame] | None = None
 
 
-def refresh_steps(spark: SparkSession, settings: Settings) -> list[list[Model]]:
-    """The models in build order. Those in one step don't depend on each other."""
-
-    def customer_360(customers, products, transactions, interactions, enrollments) -> DataFrame:
-        holdings = mart.product_holdings(enrollments, products)
-        return mart.customer_360(mart.customer_profiles(customers, transactions, interactions, holdings, settings.window))
+def warehouse_models(spark: SparkSession, settings: Settings) -> list[Model]:
+    """The fifteen models, each after those that it is built from or tested against."""
+
+    def customer_360(
+        customers: DataFrame,
+        products: DataFrame,
+        transactions: DataFrame,
+        interactions: DataFrame,
+        enrollments: DataFrame,
+    ) -> DataFrame:
+        metrics = [
+            mart.transaction_metrics(transactions, settings.window),
+            mart.interaction_activity(interactions, settings.window),
+            mart.product_holdings(enrollments, products),
+        ]
+        return mart.customer_360(mart.customer_profiles(customers, metrics))
 
     mart_inputs = ["dim_customer", "dim_product", "fact_transactions", "fact_interactions", "fact_product_enrollments"]
     return [
-        [
-            Model("stg_customer", STAGING, [CUSTOMERS], staging.stg_customer),
-            Model("stg_crm_interactions", STAGING, [INTERACTIONS], staging.stg_crm_interactions),
-            Model("stg_product_enrollments", STAGING, [ENROLLMENTS], staging.stg_product_enrollments),
-            Model("stg_transaction_history", STAGING, [TRANSACTIONS], staging.stg_transaction_history),
-            Model("dim_date", SILVER, build=partial(dimensions.dim_date, spark)),
-            Model("dim_time", SILVER, build=partial(dimensions.dim_time, spark)),
-        ],
-        [
-            Model("snp_customer", SNAPSHOT, ["stg_customer"]),
-            Model("snp_product_enrollments", SNAPSHOT, ["stg_product_enrollments"]),
-            Model("dim_interactions", SILVER, ["stg_crm_interactions"], dimensions.dim_interactions),
-        ],
-        [
-            Model("dim_customer", SILVER, ["snp_customer"], dimensions.dim_customer),
-            Model("dim_product", SILVER, ["snp_product_enrollments"], dimensions.dim_product),
-        ],
-        [
-            Model("fact_transactions", SILVER, ["stg_transaction_history"], facts.fact_transactions),
-            Model("fact_interactions", SILVER, ["stg_crm_interactions"], facts.fact_interactions),
-            Model("fact_product_enrollments", SILVER, ["stg_product_enrollments", "dim_product"], facts.fact_product_enrollments),
-        ],
-        [Model("customer_360", GOLD, mart_inputs, customer_360)],
+        Model("stg_customer", STAGING, [CUSTOMERS], staging.stg_customer),
+        Model("stg_crm_interactions", STAGING, [INTERACTIONS], staging.stg_crm_interactions),
+        Model("stg_product_enrollments", STAGING, [ENROLLMENTS], staging.stg_product_enrollments),
+        Model("stg_transaction_history", STAGING, [TRANSACTIONS], staging.stg_transaction_history),
+        Model("snp_customer", SNAPSHOT, ["stg_customer"]),
+        Model("snp_product_enrollments", SNAPSHOT, ["stg_product_enrollments"]),
+        Model("dim_date", SILVER, build=partial(dimensions.dim_date, spark)),
+        Model("dim_time", SILVER, build=partial(dimensions.dim_time, spark)),
+        Model("dim_customer", SILVER, ["snp_customer"], dimensions.dim_customer),
+        Model("dim_product", SILVER, ["snp_product_enrollments"], dimensions.dim_product),
+        Model("dim_interactions", SILVER, ["stg_crm_interactions"], dimensions.dim_interactions),
+        Model("fact_transactions", SILVER, ["stg_transaction_history"], facts.fact_transactions),
+        Model("fact_interactions", SILVER, ["stg_crm_interactions"], facts.fact_interactions),
+        Model(
+            "fact_product_enrollments",
+            SILVER,
+            ["stg_product_enrollments", "dim_product"],
+            facts.fact_product_enrollments,
+        ),
+        Model("customer_360", GOLD, mart_inputs, customer_360),
     ]
 
 
@@ -91,7 +97,7 @@ class Refresh:
     Args:
         sources: The four feeds by name, and optionally the two archives of earlier files.
         strict: Whether a failed test keeps a model, and all that depend on it, at the last good
-            version. Otherwise failures are only recorded.
+            version. Otherwise failures are only recorded in the ``test_report`` table.
         suite: The declared tests.
     """
 
@@ -108,37 +114,51 @@ class Refresh:
         self.settings = settings
         self.strict = strict
         self.suite = suite
-        self._steps = refresh_steps(warehouse.spark, settings)
-        self._models = {model.name: model for step in self._steps for model in step}
+        self.report = ReportTable(warehouse.table(AUDIT, "test_report"))
+        self._models = {model.name: model for model in warehouse_models(warehouse.spark, settings)}
+        self._histories = {
+            each.name: StoredHistory(warehouse, each) for each in (SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS)
+        }
         self._views: dict[str, DataFrame] = {}
 
     def run(self, select: Collection[str] | None = None) -> DataFrame:
         """Build and test the selected models, by default all. Their other inputs are read as stored.
 
+        Each starts as soon as its own inputs are ready, so the largest fact doesn't wait for the histories.
+
         Returns:
             The ``model``, ``layer`` and stored ``row_count`` of each.
 
         Raises:
+            StaleRunError: The warehouse has seen a later run. Nothing is changed.
             FailedTestsError: In strict mode, once everything that could be refreshed has been.
         """
-        selected = set(select or self._models)
-        if unknown := selected - self._models.keys():
+        if unknown := set(select or ()) - self._models.keys():
             raise ValueError(f"unknown models: {sorted(unknown)}")
-        failed, blocked = set(), set()
-        for step in self._steps:
-            wanted = [model for model in step if model.name in selected]
-            blocked |= {model.name for model in wanted if self._depends_on(model) & (failed | blocked)}
-            ready = [model for model in wanted if model.name not in blocked]
-            usable = concurrently(self.warehouse.spark, (partial(self._refresh, model) for model in ready))
-            failed |= {model.name for model, is_usable in zip(ready, usable) if not is_usable}
-        if failed:
-            raise FailedTestsError(failed, blocked)
-        return self._row_counts([model for model in self._models.values() if model.name in selected])
-
-    def report(self) -> DataFrame:
-        """The stored results of every model's latest tests."""
-        reports = (self._report_of(model) for model in self._models.values())
-        return union_all(report.read() for report in reports if report.exists())
+        for history in self._histories.values():
+            history.refuse_older(self.settings.run_ts)
+        models = [model for model in self._models.values() if not select or model.name in select]
+
+        # A model's outcome is true if it is usable, false if its tests failed, and None if it was blocked.
+        outcomes: dict[str, Future] = {}
+        audits: list[Future] = []
+
+        def after(needed: Collection[str], step: Callable[[Model], bool | None], model: Model) -> bool | None:
+            return step(model) if all(outcomes[name].result() for name in needed if name in outcomes) else None
+
+        with background(self.warehouse.spark, 2 * len(models)) as start:
+            for model in models:
+                parents = parents_of(self._tests_of(model))
+                if self.strict:
+                    outcomes[model.name] = start(after, {*model.inputs, *parents}, self._publish_if_good, model)
+                else:
+                    outcomes[model.name] = start(after, model.inputs, self._publish, model)
+                    audits.append(start(after, {model.name, *parents}, self._audit, model))
+        for future in [*outcomes.values(), *audits]:
+            future.result()
+        if failed := [name for name, outcome in outcomes.items() if outcome.result() is False]:
+            raise FailedTestsError(failed, [name for name, outcome in outcomes.items() if outcome.result() is None])
+        return self._row_counts(models)
 
     def relation(self, name: str) -> DataFrame:
         """A feed, a staging view or a stored table."""
@@ -146,57 +166,72 @@ class Refresh:
             return self.sources[name]
         model = self._models[name]
         if model.layer != STAGING:
-            return self.warehouse.table(model.layer, name).read()
+            return self._table_of(model).read()
         if name not in self._views:
             self._views[name] = create_view(self._build(model), name)
         return self._views[name]
 
-    def _refresh(self, model: Model) -> bool:
-        """Bring a model and its report up to date. Returns whether others may build on it."""
-        log.info("refreshing %s", model.name)
+    def _publish(self, model: Model) -> bool:
+        if model.layer == STAGING:
+            self.relation(model.name)
+        elif self._is_done(model):
+            log.info("%s is up to date", model.name)
+        elif model.layer == SNAPSHOT:
+            history = self._histories[model.name]
+            history.catch_up(
+                self.sources.get(history.snapshot.archive), self.sources[history.snapshot.feed], self.settings.run_ts
+            )
+            log.info("advanced %s", model.name)
+        else:
+            self._table_of(model).replace(self._build(model), stamp=self._stamp(model))
+            log.info("replaced %s", model.name)
+        return True
+
+    def _audit(self, model: Model) -> None:
+        tests, stamp = self._tests_of(model), self._stamp(model)
+        if tests and self.report.stamp_of(model.name) != stamp:
+            self.report.record(self._relations({model.name, *parents_of(tests)}), tests, stamp)
+
+    def _publish_if_good(self, model: Model) -> bool:
+        tests, stamp = self._tests_of(model), self._stamp(model)
+        if not tests:
+            return self._publish(model)
+        parents = self._relations(parents_of(tests))
+        if model.layer in (SILVER, GOLD) and not self._is_done(model):
+            return publish_checked(self._build(model), self._table_of(model), tests, self.report, parents, stamp)
+        # There is no candidate to hold back. A recorded failure is tried again, as its feed may have been mended.
+        self._publish(model)
+        if self.report.stamp_of(model.name) != stamp or not self.report.passed(tests):
+            self.report.record({**parents, model.name: self.relation(model.name)}, tests, stamp)
+        return self.report.passed(tests)
+
+    def _is_done(self, model: Model) -> bool:
         if model.layer == SNAPSHOT:
-            self._carry_forward(model)
-            return True
-
-        stamp, tests, report = self._stamp(model), self._tests_of(model), self._report_of(model)
-        parents = {name: self.relation(name) for name in parents_of(tests)}
-        table = self.warehouse.table(model.layer, model.name)
-        if model.layer != STAGING and table.latest().tags.get("stamp") != stamp:
-            if self.strict and tests:
-                return publish_checked(self._build(model), table, tests, report, parents, stamp=stamp)
-            table.replace(self._build(model), stamp=stamp)
-        rows = self.relation(model.name)
-        if tests and report.latest().tags.get("stamp") != stamp:
-            report.replace(run_checks({**parents, model.name: rows}, tests), stamp=stamp)
-        return not (self.strict and tests) or all_passed(report.read())
-
-    def _carry_forward(self, model: Model) -> None:
-        snapshot = _SNAPSHOTS[model.name]
-        history = StoredHistory(self.warehouse, snapshot)
-        if history.last_run() != self.settings.run_ts:
-            history.catch_up(self.sources.get(snapshot.archive), self.sources[snapshot.feed], self.settings.run_ts)
+            return self._histories[model.name].last_run() == self.settings.run_ts
+        return self._table_of(model).latest().tags.get("stamp") == self._stamp(model)
+
+    def _stamp(self, model: Model) -> str:
+        versions = [self._table_of(self._models[name]).latest().number for name in model.inputs if name in self._models]
+        return f"{self.settings.run_ts} {self.settings.business_date} {self.settings.window_days} {versions}"
 
     def _build(self, model: Model) -> DataFrame:
         return model.build(*map(self.relation, model.inputs))
 
-    def _tests_of(self, model: Model) -> list[Check]:
-        return [check for check in self.suite if check.model == model.name]
+    def _relations(self, names: Collection[str]) -> dict[str, DataFrame]:
+        return {name: self.relation(name) for name in names}
 
-    def _report_of(self, model: Model) -> Table:
-        return self.warehouse.table(AUDIT, f"{model.name}_tests")
+    def _table_of(self, model: Model) -> Table:
+        return self.warehouse.table(model.layer, model.name)
 
-    def _depends_on(self, model: Model) -> set[str]:
-        return {*model.inputs, *parents_of(self._tests_of(model))} & self._models.keys()
-
-    def _stamp(self, model: Model) -> str:
-        upstream = (self._models[name] for name in sorted(self._depends_on(model)))
-        versions = [self.warehouse.table(each.layer, each.name).latest().number for each in upstream]
-        return f"{self.settings.run_ts} {self.settings.business_date} {self.settings.window_days} {versions}"
+    def _tests_of(self, model: Model) -> list[Check]:
+        return [check for check in self.suite if check.model == model.name]
 
     def _row_counts(self, models: Sequence[Model]) -> DataFrame:
         labels = [{"model": model.name, "layer": model.layer} for model in models]
         rows = [
-            self.relation(model.name).select(F.lit(model.name).alias("model"), F.lit(model.layer).alias("layer"), F.lit(1).alias("row"))
+            self.relation(model.name).select(
+                F.lit(model.name).alias("model"), F.lit(model.layer).alias("layer"), F.lit(1).alias("row")
+            )
             for model in models
         ]
         listed = constant_rows(self.warehouse.spark, labels, "model string, layer string")

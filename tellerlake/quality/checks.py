@@ -1,18 +1,20 @@
-"""Checks on any table. Each returns what violates it, so an empty result is a pass."""
+"""Checks on any table. Most return what violates them, so an empty result is a pass; two give grades."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlake.functions.dates import day_of, timestamp_literal
+from tellerlake.functions.aggregates import zero_if_null
+from tellerlake.functions.dates import DayRange, day_of, timestamp_literal
 from tellerlake.functions.text import folded
-from tellerlake.operators.rows import drop_missing
+from tellerlake.operators.rows import date_spine, drop_missing
 from tellerlake.operators.skew import salted_join
-from tellerlake.sources.folders import materialize
 
 
 def not_local_mobile(column: str) -> Column:
@@ -44,17 +46,16 @@ def check_accepted_values(df: DataFrame, column: str, values: Collection[object]
 
 def orphaned_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """Each non-null value that no parent row has, with its ``row_count``."""
-    return _counted(drop_missing(child, column), column).join(parent.select(F.col(field).alias(column)), column, "left_anti")
+    return _counted(drop_missing(child, column), column).join(
+        parent.select(F.col(field).alias(column)).distinct(), column, "left_anti"
+    )
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """The child rows whose non-null value no parent row has.
-
-    The missing keys are found and stored first. Spark then knows their size, and as long as they
-    are few it filters the child without shuffling it.
-    """
-    missing = materialize(orphaned_keys(child, column, parent, field).select(column))
-    return salted_join(drop_missing(child, column), missing, [column], "left_semi")
+    """The child rows whose non-null value no parent row has."""
+    return salted_join(
+        drop_missing(child, column), parent.select(F.col(field).alias(column)).distinct(), [column], "left_anti"
+    )
 
 
 def check_mobile_format(df: DataFrame, column: str) -> DataFrame:
@@ -68,15 +69,47 @@ def check_payable_amounts(df: DataFrame, amount: str, status: str, statuses: Col
     return unpaid.withColumn(status, folded(status)).where(F.col(status).isin(*statuses))
 
 
-def check_freshness(df: DataFrame, column: str, now: datetime, warn_after: timedelta, error_after: timedelta) -> DataFrame:
+def check_freshness(
+    df: DataFrame, column: str, now: datetime, warn_after: timedelta, error_after: timedelta
+) -> DataFrame:
     """One row with the newest time up to ``now``, its age, and a ``grade`` of pass, warn or error.
 
     Later times are ignored, so a future-dated row never makes a table look fresh.
     """
     moment, clock = F.col(column).cast("timestamp_ntz"), timestamp_literal(now)
     age = (clock - F.col("newest_ts")).cast("bigint")
-    grade = F.when(age <= warn_after.total_seconds(), "pass").when(age <= error_after.total_seconds(), "warn").otherwise("error")
-    return df.where(moment <= clock).agg(F.max(moment).alias("newest_ts")).withColumns({"age_seconds": age, "grade": grade})
+    grade = (
+        F.when(age <= warn_after.total_seconds(), "pass")
+        .when(age <= error_after.total_seconds(), "warn")
+        .otherwise("error")
+    )
+    return (
+        df.where(moment <= clock)
+        .agg(F.max(moment).alias("newest_ts"))
+        .withColumns({"age_seconds": age, "grade": grade})
+    )
+
+
+def check_load_volumes(df: DataFrame, column: str, days: DayRange, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Each day's loaded rows beside the median of the same weekday in the weeks before, with a ``grade``.
+
+    The grade is ``missing`` without rows, ``low`` or ``high`` beyond ``factor``, else ``pass``.
+    """
+    loaded = df.where(days.contains(column)).groupBy(day_of(column).alias("load_date")).count()
+    daily = date_spine(df.sparkSession, days, "load_date").join(loaded, "load_date", "left")
+    weeks_before = Window.partitionBy(F.dayofweek("load_date")).orderBy("load_date").rowsBetween(-weeks, -1)
+    rows, usual = F.col("row_count"), F.col("usual_count")
+    grade = (
+        F.when(rows == 0, "missing")
+        .when(rows * factor < usual, "low")
+        .when(rows > usual * factor, "high")
+        .otherwise("pass")
+    )
+    return (
+        daily.select("load_date", zero_if_null("count").alias("row_count"))
+        .withColumn("usual_count", F.percentile(rows, 0.5).over(weeks_before))
+        .withColumn("grade", grade)
+    )
 
 
 def _counted(df: DataFrame, *columns: str) -> DataFrame:
@@ -84,8 +117,6 @@ def _counted(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def _per_failing_column(df: DataFrame, fails: Mapping[str, Column]) -> DataFrame:
-    any_fails = F.lit(False)
-    for condition in fails.values():
-        any_fails |= condition
+    any_fails = reduce(operator.or_, fails.values())
     names = F.array(*(F.when(condition, name) for name, condition in fails.items()))
     return drop_missing(df.where(any_fails).withColumn("column_name", F.explode(names)), "column_name")

@@ -33,7 +33,12 @@ from tellerlake.sources.folders import materialize
 from tellerlake.sources.warehouse import AUDIT, Warehouse
 
 # Per feed: the column that identifies a record to its source team, and the one that dates it.
-RECORD_IDS = {CUSTOMERS: "customer_id", ENROLLMENTS: "product_id", TRANSACTIONS: "transaction_id", INTERACTIONS: "interaction_id"}
+RECORD_IDS = {
+    CUSTOMERS: "customer_id",
+    ENROLLMENTS: "product_id",
+    TRANSACTIONS: "transaction_id",
+    INTERACTIONS: "interaction_id",
+}
 RECORD_DATES = {
     CUSTOMERS: "signup_date",
     ENROLLMENTS: "enrollment_date",
@@ -90,19 +95,40 @@ def dimension_test_report(spark: SparkSession, data_dir: str, settings: Settings
 def fact_and_mart_test_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the declared key, vocabulary and relationship tests of the facts and the mart, and store the report."""
     star = Star(spark, data_dir, settings)
-    tables = _facts_and_their_dimensions(star)
-    holdings = mart.product_holdings(tables["fact_product_enrollments"], tables["dim_product"])
-    profiles = mart.customer_profiles(
-        tables["dim_customer"], tables["fact_transactions"], tables["fact_interactions"], holdings, settings.window
+
+    # Several tests read each model, so whatever comes out of a history is computed only once.
+    def products() -> tuple[DataFrame, DataFrame]:
+        dimension = materialize(star.dim_product)
+        return dimension, materialize(facts.fact_product_enrollments(star.staged_enrollments, dimension))
+
+    (dim_product, enrollments), dim_customer, interactions = concurrently(
+        spark, [products, lambda: materialize(star.dim_customer), lambda: star.fact_interactions]
     )
-    tables["customer_360"] = materialize(mart.customer_360(profiles).select("customer_id", "is_active90"))
+    metrics = [
+        mart.transaction_metrics(star.fact_transactions, settings.window),
+        mart.interaction_activity(interactions, settings.window),
+        mart.product_holdings(enrollments, dim_product),
+    ]
+    customer_360 = mart.customer_360(mart.customer_profiles(dim_customer, metrics))
+    tables = {
+        "dim_customer": dim_customer,
+        "dim_product": dim_product,
+        "dim_date": dimensions.dim_date(spark),
+        "dim_time": dimensions.dim_time(spark),
+        "fact_transactions": star.fact_transactions,
+        "fact_interactions": interactions,
+        "fact_product_enrollments": enrollments,
+        "customer_360": materialize(customer_360.select("customer_id", "is_active90")),
+    }
     return _store_report(star.warehouse, "fact_and_mart", tables, suites.FACT_AND_MART_SUITE)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed rows that lack a required value."""
     return union_all(
-        checks.check_not_null(rows, REQUIRED_COLUMNS[feed]).select(*_record(feed), day_of(RECORD_DATES[feed]).alias("record_date"))
+        checks.check_not_null(rows, REQUIRED_COLUMNS[feed]).select(
+            *_record(feed), day_of(RECORD_DATES[feed]).alias("record_date")
+        )
         for feed, rows in Feeds(spark, data_dir).current().items()
     )
 
@@ -110,7 +136,9 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_no_future_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the feed rows that are dated after the business date."""
     return union_all(
-        checks.check_no_future_dates(rows, PAST_COLUMNS[feed], settings.business_date).select(*_record(feed), "value_date", "days_ahead")
+        checks.check_no_future_dates(rows, PAST_COLUMNS[feed], settings.business_date).select(
+            *_record(feed), "value_date", "days_ahead"
+        )
         for feed, rows in Feeds(spark, data_dir).current().items()
     )
 
@@ -126,7 +154,9 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
         ("stg_crm_interactions", "interaction_id"),
     ]
     return union_all(
-        checks.check_unique(models[model], [column]).select(*_checked(model, column), F.col(column).cast("string").alias("key_value"), "row_count")
+        checks.check_unique(models[model], [column]).select(
+            *_checked(model, column), F.col(column).cast("string").alias("key_value"), "row_count"
+        )
         for model, column in keys
     )
 
@@ -136,26 +166,56 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     models = _staging_models(Feeds(spark, data_dir))
     vocabularies = [("stg_customer", "gender", GENDERS), ("stg_crm_interactions", "interaction_type", CHANNELS)]
     return union_all(
-        checks.check_accepted_values(models[model], column, values).select(*_checked(model, column), F.col(column).alias("bad_value"), "row_count")
+        checks.check_accepted_values(models[model], column, values).select(
+            *_checked(model, column), F.col(column).alias("bad_value"), "row_count"
+        )
         for model, column, values in vocabularies
     )
 
 
 def check_relationships(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the fact rows that name a customer or account which no dimension has ever held."""
-    tables = _facts_and_their_dimensions(Star(spark, data_dir, settings))
+    star = Star(spark, data_dir, settings)
+    customers, products, interactions = concurrently(
+        spark,
+        [
+            lambda: materialize(star.dim_customer.select("customer_id")),
+            lambda: materialize(star.dim_product),
+            lambda: star.fact_interactions,
+        ],
+    )
 
-    def orphans(model: str, record_id: str, column: str, parent: str) -> DataFrame:
-        rows = tables[model].select(F.col(record_id).alias("record_id"), F.col(column).alias("missing_id"))
-        return checks.check_relationships(rows, "missing_id", tables[parent], column).select(*_checked(model, column), "*")
+    def listed(orphans: DataFrame, model: str, record_id: str, column: str) -> DataFrame:
+        return orphans.select(
+            *_checked(model, column), F.col(record_id).alias("record_id"), F.col(column).alias("missing_id")
+        )
 
-    links = [
-        ("fact_transactions", "transaction_id", "customer_id", "dim_customer"),
-        ("fact_transactions", "transaction_id", "product_id", "dim_product"),
-        ("fact_interactions", "interaction_id", "customer_id", "dim_customer"),
-        ("fact_product_enrollments", "product_id", "customer_id", "dim_customer"),
-    ]
-    return union_all(concurrently(spark, (partial(orphans, *link) for link in links)))
+    unknown_customers, unknown_accounts, unknown_callers, unknown_holders = concurrently(
+        spark,
+        (
+            partial(checks.check_relationships, child, column, parent, column)
+            for child, column, parent in [
+                (star.fact_transactions.select("transaction_id", "customer_id"), "customer_id", customers),
+                (star.fact_transactions.select("transaction_id", "product_id"), "product_id", products),
+                (interactions.select("interaction_id", "customer_id"), "customer_id", customers),
+                (star.staged_enrollments, "customer_id", customers),
+            ]
+        ),
+    )
+    return union_all(
+        [
+            listed(unknown_customers, "fact_transactions", "transaction_id", "customer_id"),
+            listed(unknown_accounts, "fact_transactions", "transaction_id", "product_id"),
+            listed(unknown_callers, "fact_interactions", "interaction_id", "customer_id"),
+            # Only the enrollments that fail are expanded into their fact rows.
+            listed(
+                facts.fact_product_enrollments(unknown_holders, products),
+                "fact_product_enrollments",
+                "product_id",
+                "customer_id",
+            ),
+        ]
+    )
 
 
 def check_mobile_format(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +228,9 @@ def check_mobile_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_payable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the settled or pending transactions whose amount is zero or missing."""
-    unpaid = checks.check_payable_amounts(Feeds(spark, data_dir).transactions, "transaction_amount", "status", PAYABLE_STATUSES)
+    unpaid = checks.check_payable_amounts(
+        Feeds(spark, data_dir).transactions, "transaction_amount", "status", PAYABLE_STATUSES
+    )
     moment = F.col("transaction_date").alias("transaction_ts")
     return unpaid.select("transaction_id", "customer_id", "product_id", moment, "status", "transaction_amount")
 
@@ -181,7 +243,9 @@ def check_scd2_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Grade each feed by the age of its newest row."""
     return union_all(
-        checks.check_freshness(rows, FRESHNESS_COLUMNS[feed], settings.run_ts, WARN_AFTER, ERROR_AFTER).select(F.lit(feed).alias("feed"), "*")
+        checks.check_freshness(rows, FRESHNESS_COLUMNS[feed], settings.run_ts, WARN_AFTER, ERROR_AFTER).select(
+            F.lit(feed).alias("feed"), "*"
+        )
         for feed, rows in Feeds(spark, data_dir).current().items()
     )
 
@@ -189,7 +253,26 @@ def check_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def check_account_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers who transacted on an account that no file has ever listed them as holding."""
     feeds = Feeds(spark, data_dir)
-    return reconciliation.foreign_account_use(feeds.transactions, union_all([feeds.enrollments, feeds.read(ENROLLMENT_EXTRACTS)]))
+    return reconciliation.foreign_account_use(
+        feeds.transactions, union_all([feeds.enrollments, feeds.read(ENROLLMENT_EXTRACTS)])
+    )
+
+
+def check_closed_account_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find accounts that moved money while the enrollment files no longer listed them."""
+    star = Star(spark, data_dir, settings)
+    return reconciliation.closed_account_use(star.feeds.transactions, star.dim_product)
+
+
+def check_load_volumes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Grade every nightly load of the event feeds by its size, to catch missing, partial and doubled deliveries."""
+    feeds = Feeds(spark, data_dir)
+    return union_all(
+        checks.check_load_volumes(feeds.read(feed), "landed_at", settings.reported_days).select(
+            F.lit(feed).alias("feed"), "*"
+        )
+        for feed in (TRANSACTIONS, INTERACTIONS)
+    )
 
 
 def mart_control_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -218,34 +301,17 @@ def _staging_models(feeds: Feeds) -> Tables:
     }
 
 
-def _facts_and_their_dimensions(star: Star) -> dict[str, DataFrame]:
-    """Several tests read each model, so those that come out of a history are computed only once."""
-    spark = star.feeds.spark
-
-    def products() -> tuple[DataFrame, DataFrame]:
-        dimension = materialize(star.dim_product)
-        return dimension, materialize(facts.fact_product_enrollments(star.staged_enrollments, dimension))
-
-    (dim_product, enrollments), dim_customer, interactions = concurrently(
-        spark, [products, lambda: materialize(star.dim_customer), lambda: star.fact_interactions]
-    )
-    return {
-        "dim_customer": dim_customer,
-        "dim_product": dim_product,
-        "dim_date": dimensions.dim_date(spark),
-        "dim_time": dimensions.dim_time(spark),
-        "fact_transactions": star.fact_transactions,
-        "fact_interactions": interactions,
-        "fact_product_enrollments": enrollments,
-    }
-
-
 def _store_report(warehouse: Warehouse, subject: str, tables: Tables, suite: Sequence[Check]) -> DataFrame:
     return warehouse.write_table(AUDIT, f"{subject}_test_report", run_checks(tables, suite))
 
 
 def _record(feed: str) -> list[Column]:
-    return [F.lit(feed).alias("feed"), F.col("column_name"), F.col(RECORD_IDS[feed]).alias("record_id"), F.col("customer_id")]
+    return [
+        F.lit(feed).alias("feed"),
+        F.col("column_name"),
+        F.col(RECORD_IDS[feed]).alias("record_id"),
+        F.col("customer_id"),
+    ]
 
 
 def _checked(model: str, column: str) -> list[Column]:

@@ -17,7 +17,9 @@ def column_profile(df: DataFrame) -> DataFrame:
     """
     texts = [name for name, kind in df.dtypes if kind == "string"]
     grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in df.columns))
-    values = df.groupingSets([[name] for name in df.columns], *df.columns).agg(grouped_by.alias("_column"), F.count("*").alias("_rows"))
+    values = df.groupingSets([[name] for name in df.columns], *df.columns).agg(
+        grouped_by.alias("_column"), F.count("*").alias("_rows")
+    )
 
     # Every column but the one being counted is null in its grouping set.
     text = F.coalesce(*texts, F.lit(None).cast("string"))

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import greatest_row, zero_if_null
-from tellerlake.functions.dates import DayRange, day_of
+from tellerlake.functions.dates import DayRange, day_of, whole_seconds
 from tellerlake.functions.money import AMOUNT, cents, from_cents, money_sum, moves_money, or_zero
 from tellerlake.functions.text import folded
 from tellerlake.models.vocabulary import FAILED
+from tellerlake.operators.joins import point_in_time_join
 from tellerlake.operators.ordered import SlicedWindow, previous_row
-from tellerlake.operators.rows import drop_missing, union_all, value_list
+from tellerlake.operators.rows import drop_missing, drop_zero_amounts, union_all, value_list
 from tellerlake.operators.skew import HotKeys, salted_join
+from tellerlake.operators.versions import flatten_overlaps
 
-CONTROL_BUCKETS = ("no_customer_id", "unknown_customer", "no_date", "after_window", "before_window", "zero_amount", "counted")
+CONTROL_BUCKETS = (
+    "no_customer_id",
+    "unknown_customer",
+    "no_date",
+    "after_window",
+    "before_window",
+    "zero_amount",
+    "counted",
+)
 
 
 def control_totals(transactions: DataFrame, dim_customer: DataFrame, window: DayRange) -> DataFrame:
@@ -51,7 +61,9 @@ def balance_breaks(transactions: DataFrame) -> DataFrame:
     """
     order = ["transaction_date", "transaction_id"]
     complete = drop_missing(transactions, "product_id", *order, "transaction_amount", "closing_balance")
-    latest = greatest_row("landed_at", cents("transaction_amount").alias("amount"), cents("closing_balance").alias("balance"))
+    latest = greatest_row(
+        "landed_at", cents("transaction_amount").alias("amount"), cents("closing_balance").alias("balance")
+    )
     entries = (
         complete.where(~folded("status").eqNullSafe(FAILED))
         .groupBy("product_id", *order)
@@ -84,3 +96,28 @@ def foreign_account_use(transactions: DataFrame, enrollments: DataFrame) -> Data
     holder_counts = holders.groupBy("product_id").agg(F.count("*").alias("holder_count"))
     foreign = usage.join(holders, pair, "left_anti")
     return salted_join(foreign, holder_counts, ["product_id"], hot=HotKeys.find(identified, ["product_id"]))
+
+
+def closed_account_use(transactions: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Totals for each period in which an account moved money although all of its enrollments had ended."""
+    covered = flatten_overlaps(dim_product.withColumn("open", F.lit(True)), "product_id", "open", F.max)
+    next_start = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    closures = covered.select(
+        "product_id", F.col("valid_to").alias("closed_at"), next_start.alias("reopened_at")
+    ).where(
+        ~F.col("closed_at").eqNullSafe(F.col("reopened_at"))
+    )
+    moved = drop_zero_amounts(transactions, "transaction_amount").where(~folded("status").eqNullSafe(FAILED))
+    while_closed = point_in_time_join(
+        moved.select("product_id", "transaction_amount", whole_seconds("transaction_date").alias("moment")),
+        closures.toDF("product_id", "valid_from", "valid_to"),
+        "product_id",
+        "moment",
+        {"closed_at": "valid_from", "reopened_at": "valid_to"},
+        "inner",
+    )
+    return while_closed.groupBy("product_id", "closed_at", "reopened_at").agg(
+        F.count("*").alias("txn_count"),
+        money_sum("transaction_amount").alias("txn_amount"),
+        F.max("moment").alias("last_ts"),
+    )

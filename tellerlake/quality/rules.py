@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.operators.rows import union_all
 from tellerlake.quality import checks
+from tellerlake.sources.tables import Table
 
 Tables = Mapping[str, DataFrame]
 
@@ -20,6 +22,7 @@ class RowRule:
 
     name: str
     fails: Callable[[str], Column]
+    blocking: bool = True
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,7 @@ class TableRule:
     violations: Callable[[DataFrame, str, Tables], DataFrame]
     weight: str | None = None
     parent: str | None = None
+    blocking: bool = True
 
 
 @dataclass(frozen=True)
@@ -66,11 +70,22 @@ def refers_to(parent: str, field: str) -> TableRule:
     return TableRule("relationships", orphans, weight="row_count", parent=parent)
 
 
+def advisory(rule: RowRule | TableRule) -> RowRule | TableRule:
+    """The same rule, reported as usual but never holding a table back."""
+    return replace(rule, blocking=False)
+
+
 def declare(model: str, **columns: Sequence[RowRule | TableRule]) -> list[Check]:
     """The tests of one model, given as the rules for each of its columns."""
     return [Check(model, column, rule) for column, rules in columns.items() for rule in rules]
 
 
+def model_of(suite: Sequence[Check]) -> str:
+    """The one model that a suite tests."""
+    (model,) = {check.model for check in suite}
+    return model
+
+
 def parents_of(suite: Sequence[Check]) -> set[str]:
     """The other models that a suite's rules read."""
     return {check.rule.parent for check in suite if isinstance(check.rule, TableRule) and check.rule.parent}
@@ -91,18 +106,44 @@ def run_checks(tables: Tables, suite: Sequence[Check]) -> DataFrame:
         for check in declared:
             if isinstance(check.rule, TableRule):
                 weight = F.col(check.rule.weight) if check.rule.weight else F.lit(1)
-                tallies.append(check.rule.violations(df, check.column, tables).select(*_labels(check), weight.alias("failures")))
+                tallies.append(
+                    check.rule.violations(df, check.column, tables).select(*_labels(check), weight.alias("failures"))
+                )
     report = union_all(tallies).groupBy("model", "column_name", "test").agg(F.sum("failures").alias("failures"))
     return report.withColumn("passed", F.col("failures") == 0)
 
 
-def all_passed(report: DataFrame) -> bool:
-    """Whether a report holds no failed test."""
-    return report.where(~F.col("passed")).isEmpty()
+class ReportTable:
+    """The stored results of every model's latest tests. Several threads may add to it."""
+
+    def __init__(self, table: Table) -> None:
+        self.table = table
+        self._lock = Lock()
+
+    def record(self, tables: Tables, suite: Sequence[Check], stamp: str | None = None) -> None:
+        """Run one model's tests and replace its results. ``stamp`` says which data was tested."""
+        model = model_of(suite)
+        results = self.table.stage(run_checks(tables, suite), F.col("model"))
+        with self._lock:
+            stored = self.table.latest()
+            self.table.publish(stored.contents.without([model]).plus(results), **{**stored.tags, model: stamp})
+
+    def stamp_of(self, model: str) -> str | None:
+        """The stamp that the model's results were recorded with."""
+        return self.table.latest().tags.get(model)
+
+    def passed(self, suite: Sequence[Check]) -> bool:
+        """Whether none of one model's blocking tests is recorded as failed."""
+        failed = {(row.column_name, row.test) for row in self.table.read([model_of(suite)]).collect() if not row.passed}
+        return not any(check.rule.blocking and (check.column, check.rule.name) in failed for check in suite)
 
 
 def _labels(check: Check) -> list[Column]:
-    return [F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"), F.lit(check.rule.name).alias("test")]
+    return [
+        F.lit(check.model).alias("model"),
+        F.lit(check.column).alias("column_name"),
+        F.lit(check.rule.name).alias("test"),
+    ]
 
 
 def _row_failures(check: Check) -> Column:

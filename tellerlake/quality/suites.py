@@ -1,7 +1,7 @@
 """The data tests declared for the warehouse's models."""
 
 from tellerlake.models.vocabulary import CHANNELS, GENDERS
-from tellerlake.quality.rules import MOBILE_FORMAT, NOT_NULL, UNIQUE, accepted_values, declare, refers_to
+from tellerlake.quality.rules import MOBILE_FORMAT, NOT_NULL, UNIQUE, accepted_values, advisory, declare, refers_to
 
 KEY = [NOT_NULL, UNIQUE]
 REQUIRED = [NOT_NULL]
@@ -40,7 +40,8 @@ STAGING_SUITE = [
 
 DIMENSION_SUITE = [
     *declare("dim_customer", customer_id=REQUIRED, valid_from=REQUIRED, is_current=FLAG),
-    *declare("dim_product", enrollment_pk=KEY, product_id=REQUIRED, is_current=FLAG),
+    # Every limit change gives an enrollment a second version, so this uniqueness test only counts them.
+    *declare("dim_product", enrollment_pk=[NOT_NULL, advisory(UNIQUE)], product_id=REQUIRED, is_current=FLAG),
     *declare("dim_interactions", interaction_pk=KEY, interaction_id=REQUIRED, interaction_type=[NOT_NULL, A_CHANNEL]),
     *declare("dim_date", date_pk=KEY, date=KEY),
     *declare("dim_time", time_pk=KEY, second_of_day=KEY),

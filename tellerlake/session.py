@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,12 +26,20 @@ def build_session(name: str = "tellerlake", conf: Mapping[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions together and return their results in order.
+@contextmanager
+def background(spark: SparkSession, threads: int) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts a Spark action in another thread, and wait for all on leaving.
 
     One job's last stragglers then overlap with the others' work. The threads inherit the caller's
     job group, so cancelling it cancels them too.
     """
-    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        return [future.result() for future in [pool.submit(action) for action in inheriting]]
+    with ThreadPoolExecutor(max_workers=max(threads, 1)) as pool:
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions at the same time and return their results in order."""
+    actions = list(actions)
+    with background(spark, len(actions)) as start:
+        started = [start(action) for action in actions]
+    return [future.result() for future in started]

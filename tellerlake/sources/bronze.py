@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,14 +13,19 @@ from tellerlake.operators.rows import union_all
 from tellerlake.session import concurrently
 from tellerlake.sources.delimited import lay_out_files, read_delimited
 from tellerlake.sources.feeds import FEED_LAYOUTS
+from tellerlake.sources.folders import scratch_folder
 from tellerlake.sources.tables import Contents, Table
 from tellerlake.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 
 
-def restore_landing(lines: DataFrame, landing_dir: str) -> None:
-    """Lay out an archive of lines as files, with one folder per ``feed``."""
-    restores = (partial(lay_out_files, lines.where(F.col("feed") == feed), f"{landing_dir}/{feed}") for feed in FEED_LAYOUTS)
-    concurrently(lines.sparkSession, restores)
+def restore_landing(lines: DataFrame, feeds: Iterable[str] = FEED_LAYOUTS) -> str:
+    """Lay out an archive of lines as files in a new scratch folder, with one folder per feed, and return it."""
+    landing = scratch_folder(lines.sparkSession, "landing")
+    concurrently(
+        lines.sparkSession,
+        (partial(lay_out_files, lines.where(F.col("feed") == feed), (landing / feed).path) for feed in feeds),
+    )
+    return landing.path
 
 
 def stage_records(parsed: DataFrame, bronze: Table) -> tuple[Contents, DataFrame]:
@@ -33,16 +39,19 @@ def stage_records(parsed: DataFrame, bronze: Table) -> tuple[Contents, DataFrame
 def load_feed(warehouse: Warehouse, landing_dir: str, feed: str) -> None:
     """Replace a feed's bronze table and its quarantine with what lies in its landing folder."""
     bronze = warehouse.table(BRONZE, feed)
-    loaded, rejected = stage_records(read_delimited(warehouse.spark, f"{landing_dir}/{feed}", FEED_LAYOUTS[feed]), bronze)
+    loaded, rejected = stage_records(
+        read_delimited(warehouse.spark, f"{landing_dir}/{feed}", FEED_LAYOUTS[feed]), bronze
+    )
     warehouse.table(QUARANTINE, feed).replace(rejected)
     bronze.publish(loaded)
 
 
-def load_bronze(warehouse: Warehouse, landing_dir: str) -> None:
-    """Load all four feeds and list them in the bronze namespace, which is created if missing."""
+def load_bronze(warehouse: Warehouse, landing_dir: str) -> dict[str, DataFrame]:
+    """Load all four feeds, list them in the bronze namespace, which is created if missing, and return them."""
     concurrently(warehouse.spark, (partial(load_feed, warehouse, landing_dir, feed) for feed in FEED_LAYOUTS))
     for feed in FEED_LAYOUTS:
         warehouse.expose(BRONZE, feed)
+    return {feed: warehouse.read_source(feed) for feed in FEED_LAYOUTS}
 
 
 def load_report(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:

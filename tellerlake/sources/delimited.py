@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tellerlake.functions.aggregates import zero_if_null
+
 SEPARATOR = "|"
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -28,14 +30,8 @@ DECLARED_FORMATS = {
     "timestamp_ntz": rf"{_DAY}{_TIME}(\.\d{{1,6}})?",
 }
 
-# The types that can be inferred, narrowest first, each with its Spark type and its written form.
-INFERRED_FORMATS = {
-    "int": ("int", r"[+-]?\d+"),
-    "bigint": ("bigint", r"[+-]?\d+"),
-    "double": ("double", r"[+-]?\d+(\.\d+)?"),
-    "date": ("date", _DAY),
-    "timestamp": ("timestamp_ntz", rf"{_DAY}({_TIME}(\.\d+)?)?"),
-}
+# The types that can be inferred, in order of preference. A column that fits none is a string.
+INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
 
 
 def lay_out_files(lines: DataFrame, folder: str, piece_lines: int = 100_000) -> None:
@@ -44,7 +40,9 @@ def lay_out_files(lines: DataFrame, folder: str, piece_lines: int = 100_000) ->
     A delivery becomes ``file=<name>/piece=<n>/``, each piece starting with the header, so that no
     task has to write a long one alone.
     """
-    pieces = lines.select(F.col("file_name").alias("file"), F.floor(F.col("line_no") / piece_lines).alias("piece"), "line_no", "line_text")
+    pieces = lines.select(
+        F.col("file_name").alias("file"), F.floor(F.col("line_no") / piece_lines).alias("piece"), "line_no", "line_text"
+    )
     header = F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))), F.lit(""))
     headers = (
         pieces.groupBy("file")
@@ -79,7 +77,9 @@ def mark_headers(scanned: DataFrame) -> DataFrame:
     The window is over one file split, never a whole file. Its shuffle also packs the many small
     files of a landing folder into tasks, and so into output files, of a useful size.
     """
-    first_of_split = F.col("read_order") == F.first("read_order").over(Window.partitionBy("split", "file_name").orderBy("read_order"))
+    first_of_split = F.col("read_order") == F.first("read_order").over(
+        Window.partitionBy("split", "file_name").orderBy("read_order")
+    )
     numbered = scanned.withColumn("read_order", F.monotonically_increasing_id())
     return numbered.select("file_name", (F.col("first_split") & first_of_split).alias("is_header"), "line_text")
 
@@ -127,23 +127,46 @@ def infer_types(lines: DataFrame, file_columns: list[str], sep: str = SEPARATOR)
     Only lines with as many fields as the header count. Lines are summarized per field count before
     they meet their header, so only summaries are shuffled.
     """
-    fields = lines.withColumn("fields", split_fields(F.col("line_text"), sep))
-    values = fields.select(*file_columns, "is_header", F.size("fields").alias("width"), F.posexplode("fields").alias("index", "text"))
-    text, is_header = F.col("text"), F.col("is_header")
+    split = lines.select(*file_columns, "is_header", split_fields(F.col("line_text"), sep).alias("fields"))
+    cells = split.withColumn("width", F.size("fields")).select(
+        *file_columns, "is_header", "width", F.posexplode("fields").alias("index", "text")
+    )
+    column = [*file_columns, "width", "index"]
+    fits = (
+        cells.where(~F.col("is_header"))
+        .groupBy(*column)
+        .agg(F.bit_and(_fitting_types(F.col("text"))).alias("types"), F.count_if(F.col("text") == "").alias("empty"))
+    )
+    preferred = (F.when(F.bit_get("types", F.lit(bit)) == 1, name) for bit, name in enumerate(INFERRED_TYPES))
+    return cells.where("is_header").join(fits, column, "left").select(
+        *file_columns,
+        (F.col("index") + 1).alias("position"),
+        F.col("text").alias("column_name"),
+        F.coalesce(*preferred, F.lit("string")).alias("inferred_type"),
+        zero_if_null("empty").alias("empty_count"),
+    )
+
 
-    def all_fit(kind: str, pattern: str) -> Column:
-        return F.bool_and(F.when(~is_header & (text != ""), _strict_cast(text, kind, pattern).isNotNull()))
+def _fitting_types(text: Column) -> Column:
+    """One bit for each of ``INFERRED_TYPES`` that a value fits; null for an empty one."""
 
-    narrowest = F.coalesce(*(F.when(all_fit(*form), name) for name, form in INFERRED_FORMATS.items()), F.lit("string"))
+    def bits(*names: str) -> int:
+        return sum(1 << INFERRED_TYPES.index(name) for name in names)
+
+    # A failing cast to int costs an exception, and large ids are the rule.
+    number = text.try_cast("bigint")
+    integer = (
+        F.when(number.between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(number.isNotNull(), bits("bigint", "double"))
+        .otherwise(bits("double"))
+    )
+    real_day = F.substring(text, 1, 10).try_cast("date").isNotNull()
     return (
-        values.groupBy(*file_columns, "width", (F.col("index") + 1).alias("position"))
-        .agg(
-            F.max(F.when(is_header, text)).alias("column_name"),
-            narrowest.alias("inferred_type"),
-            F.count_if(~is_header & (text == "")).alias("empty_count"),
-        )
-        .where(F.col("column_name").isNotNull())
-        .drop("width")
+        F.when(text == "", None)
+        .when(text.rlike(r"\A[+-]?\d+(\.\d+)?\z"), F.when(text.contains("."), bits("double")).otherwise(integer))
+        .when(~text.rlike(rf"\A{_DAY}({_TIME}(\.\d+)?)?\z") | ~real_day, bits())
+        .when(F.length(text) == 10, bits("date", "timestamp"))
+        .otherwise(bits("timestamp"))
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -66,9 +68,9 @@ TABLE_COLUMNS = {
 MAX_BATCH_BYTES = 256 * 2**30
 
 
-def table_schema(name: str) -> str:
-    """The declared schema of an input table, as DDL."""
-    return ", ".join(f"{column} {kind}" for column, kind in TABLE_COLUMNS[name].items())
+def as_ddl(columns: Mapping[str, str]) -> str:
+    """Columns and their types as a schema string."""
+    return ", ".join(f"{column} {kind}" for column, kind in columns.items())
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -85,17 +87,23 @@ class Feeds:
 
     def read(self, name: str) -> DataFrame:
         """One table, with its declared schema."""
-        return self.spark.read.schema(table_schema(name)).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(as_ddl(TABLE_COLUMNS[name])).parquet(f"{self.data_dir}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
         """One table as a stream of its files."""
         # A pattern matches a single file as well as a folder; a plain path would have to be a folder.
-        return file_stream(self.spark).schema(table_schema(name)).parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        return (
+            file_stream(self.spark).schema(as_ddl(TABLE_COLUMNS[name])).parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        )
 
     def current(self) -> dict[str, DataFrame]:
         """The four feeds by name."""
         return {name: self.read(name) for name in FEED_LAYOUTS}
 
+    def with_archives(self) -> dict[str, DataFrame]:
+        """The four feeds and the two archives of earlier full files, by name."""
+        return {name: self.read(name) for name in (*FEED_LAYOUTS, CUSTOMER_EXTRACTS, ENROLLMENT_EXTRACTS)}
+
     @property
     def customers(self) -> DataFrame:
         """Today's full customer file."""

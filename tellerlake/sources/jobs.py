@@ -8,24 +8,20 @@ from pyspark.sql import functions as F
 from tellerlake.settings import DEFAULTS, Settings
 from tellerlake.sources import bronze, delimited
 from tellerlake.sources.feeds import CUSTOMERS, FEED_LAYOUTS, LANDING_LINES, Feeds
-from tellerlake.sources.folders import scratch_folder
 from tellerlake.sources.warehouse import Warehouse
 
 
 def load_bronze(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the four bronze tables from the landing files, and report loaded and rejected rows per file."""
     lines = Feeds(spark, data_dir).read(LANDING_LINES)
-    landing = scratch_folder(spark, "landing").path
     warehouse = Warehouse(spark, settings.warehouse_dir)
-    bronze.restore_landing(lines, landing)
-    bronze.load_bronze(warehouse, landing)
+    bronze.load_bronze(warehouse, bronze.restore_landing(lines))
     return bronze.load_report(warehouse, lines)
 
 
 def read_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the customer files with their declared layout, showing malformed lines instead of dropping them."""
-    landing = scratch_folder(spark, "landing").path
-    delimited.lay_out_files(Feeds(spark, data_dir).read(LANDING_LINES).where(F.col("feed") == CUSTOMERS), landing)
+    landing = bronze.restore_landing(Feeds(spark, data_dir).read(LANDING_LINES), [CUSTOMERS])
     return delimited.read_delimited(spark, landing, FEED_LAYOUTS[CUSTOMERS])
 
 

@@ -26,6 +26,8 @@ NULL_PART = "none"
 
 _PART_COLUMN = "table_part"
 
+Tag = str | int | None
+
 
 @dataclass(frozen=True)
 class Contents:
@@ -63,7 +65,7 @@ class Version:
 
     number: int = 0
     contents: Contents = field(default_factory=Contents)
-    tags: dict[str, str | int] = field(default_factory=dict)
+    tags: dict[str, Tag] = field(default_factory=dict)
 
 
 class Table:
@@ -86,6 +88,11 @@ class Table:
         """Whether anything has been published."""
         return self.latest().number > 0
 
+    def create(self, schema: StructType) -> None:
+        """Publish an empty table unless one exists, so that readers needn't wait for the first rows."""
+        if not self.exists():
+            self.publish(Contents(schema))
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The published rows, optionally of some parts only. Later writes don't affect the result."""
         if not self.exists():
@@ -93,15 +100,15 @@ class Table:
         contents = self.latest().contents
         return self.scan(contents if parts is None else contents.only(parts))
 
-    def replace(self, df: DataFrame, part: Column | None = None, **tags: str | int) -> None:
+    def replace(self, df: DataFrame, part: Column | None = None, **tags: Tag) -> None:
         """Make ``df`` the whole table."""
         self.publish(self.stage(df, part), **tags)
 
-    def append(self, df: DataFrame, part: Column | None = None, **tags: str | int) -> None:
+    def append(self, df: DataFrame, part: Column | None = None, **tags: Tag) -> None:
         """Add rows without rewriting earlier ones."""
         self.publish(self.latest().contents.plus(self.stage(df, part)), **tags)
 
-    def replace_parts(self, df: DataFrame, part: Column, names: Collection[str], **tags: str | int) -> None:
+    def replace_parts(self, df: DataFrame, part: Column, names: Collection[str], **tags: Tag) -> None:
         """Replace the named parts by ``df``, even those for which it has no row, and keep the others."""
         staged = self.stage(df, part)
         if strays := staged.without(names).parts:
@@ -127,7 +134,7 @@ class Table:
         paths = [(self.folder / name).path for name in contents.folders]
         return spark.read.load(paths, self.file_format, contents.schema, **EXACT_TEXT_TIMES)
 
-    def publish(self, contents: Contents, **tags: str | int) -> None:
+    def publish(self, contents: Contents, **tags: Tag) -> None:
         """Switch readers to ``contents``."""
         version = Version(self.latest().number + 1, contents, tags)
         pointer = {"schema": contents.schema.jsonValue(), "parts": contents.parts, "tags": tags}

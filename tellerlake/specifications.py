@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, one file per relation. They are written for DuckDB,
 for clarity and with no regard for scale, and the tests hold the Spark jobs to them. A file that
-builds on others names them in a ``-- uses:`` line.
+builds on others names them in a ``-- uses:`` line. An ``-- include:`` line stands for another
+relation's whole query, which then reads whatever tables are defined around it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def specified_names() -> set[str]:
 
 def specification(name: str) -> str:
     """One self-contained query for a relation, over views named like the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_files()[step].read_text('utf-8')})" for step in _with_inputs(name))
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in _with_inputs(name))
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
@@ -28,6 +29,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def _text(name: str) -> str:
+    return re.sub(r"-- include: (\w+)", lambda match: specification(match[1]), _files()[name].read_text("utf-8"))
+
+
 def _with_inputs(name: str) -> list[str]:
     used = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", _files()[name].read_text("utf-8"), re.MULTILINE)))
     return list(dict.fromkeys([*(step for each in used for step in _with_inputs(each)), name]))

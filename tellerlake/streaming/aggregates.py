@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import activity_flag
 from tellerlake.functions.dates import DayRange, day_of, hour_start
-from tellerlake.functions.money import credit_sum, debit_sum, money_sum, moves_money, whole_units
+from tellerlake.functions.money import credit, debit, money_sum, moves_money, whole_units
 from tellerlake.functions.text import folded
+from tellerlake.models.events import balance_rows, latest_entry
 from tellerlake.models.vocabulary import FAILED
 from tellerlake.operators.rows import drop_missing, union_all
 
@@ -24,8 +27,8 @@ def hourly_totals(transactions: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("txn_count"),
             F.count_if(failed).alias("failed_count"),
-            credit_sum(moved).alias("credit_amount"),
-            debit_sum(moved).alias("debit_amount"),
+            money_sum(credit(moved)).alias("credit_amount"),
+            money_sum(debit(moved)).alias("debit_amount"),
         )
     )
 
@@ -50,13 +53,30 @@ def customer_activity(transactions: DataFrame, interactions: DataFrame, window:
     )
 
 
+def latest_entries(transactions: DataFrame, as_of: date) -> DataFrame:
+    """Each account's latest ledger row up to ``as_of``, and its latest one on every later day.
+
+    Future-dated rows are ``held_until`` their day instead of being dropped. So the same stream can
+    carry on with a later ``as_of``, and ``current_balances`` of its result stays right.
+    """
+    day = day_of("transaction_date")
+    latest = (
+        balance_rows(transactions)
+        .groupBy("product_id", F.when(day > as_of, day).alias("held_until"))
+        .agg(latest_entry().alias("latest"))
+    )
+    return latest.select("product_id", "held_until", "latest.*")
+
+
 def contacts_after_failures(transactions: DataFrame, interactions: DataFrame, follow_up_days: int = 2) -> DataFrame:
     """Per customer and day with a failed transaction, their contacts on that day and the next ones.
 
     Each contact is credited to every day that it could follow, which turns the join of two streams
     into one aggregate. It keeps counts instead of rows, and either side may arrive first.
     """
-    failures = transactions.where(folded("status") == FAILED).select("customer_id", day_of("transaction_date").alias("failure_date"))
+    failures = transactions.where(folded("status") == FAILED).select(
+        "customer_id", day_of("transaction_date").alias("failure_date")
+    )
     days_served = F.array(*(F.date_sub("interaction_date", back) for back in range(follow_up_days + 1)))
     contacts = interactions.select("customer_id", F.explode(days_served).alias("failure_date"), "interaction_date")
     return (

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tellerlake.sources.bronze import stage_records
 from tellerlake.sources.delimited import mark_headers, parse_lines, scan_text
-from tellerlake.sources.feeds import FEED_LAYOUTS, file_stream
+from tellerlake.sources.feeds import FEED_LAYOUTS, as_ddl, file_stream
 from tellerlake.sources.tables import Table
 from tellerlake.streaming.sinks import holds_batch, start_stream
 
@@ -21,4 +22,5 @@ def ingest_files(folder: str, feed: str, bronze: Table, quarantine: Table, every
             quarantine.append(rejected, batch_id=batch_id)
         bronze.publish(bronze.latest().contents.plus(loaded), batch_id=batch_id)
 
+    bronze.create(StructType.fromDDL(as_ddl({"file_name": "string", **FEED_LAYOUTS[feed]})))
     return start_stream(scan_text(file_stream(bronze.folder.spark), folder), bronze, write, every=every)

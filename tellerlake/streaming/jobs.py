@@ -21,14 +21,15 @@ from tellerlake.streaming.ingest import ingest_files
 from tellerlake.streaming.sinks import KeyedTable
 
 
-def ingest_incremental(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
-    """Replay the archived transaction files into a new bronze table, restarting the stream for each wave."""
+def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archived transaction files into a new bronze table: the backlog, and after a restart the newest."""
     lines = Feeds(spark, data_dir).read(LANDING_LINES).where(F.col("feed") == TRANSACTIONS)
     warehouse = Warehouse(spark)
     landing = warehouse.path("landing", TRANSACTIONS)
     bronze, quarantine = (warehouse.table(layer, TRANSACTIONS) for layer in (BRONZE, QUARANTINE))
-    for wave in range(waves):
-        lay_out_files(lines.where(F.pmod(F.crc32("file_name"), waves) == wave), landing)
+    is_newest = F.col("file_name") == lines.agg(F.max("file_name")).first()[0]
+    for wave in (~is_newest, is_newest):
+        lay_out_files(lines.where(wave), landing)
         ingest_files(landing, TRANSACTIONS, bronze, quarantine).awaitTermination()
     return bronze.read()
 
@@ -53,13 +54,19 @@ def stream_customer_activity(spark: SparkSession, data_dir: str, settings: Setti
     """
     feeds, window = Feeds(spark, data_dir), settings.window
     activity = aggregates.customer_activity(feeds.stream(TRANSACTIONS), feeds.stream(INTERACTIONS), window)
-    return _catch_up(activity, f"live_customer_activity_{window.first:%Y%m%d}_{window.last:%Y%m%d}", ["customer_id"], settings)
+    return _catch_up(
+        activity, f"live_customer_activity_{window.first:%Y%m%d}_{window.last:%Y%m%d}", ["customer_id"], settings
+    )
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep every account's balance on the business date, unharmed by late, repeated or future-dated rows."""
-    balances = current_balances(Feeds(spark, data_dir).stream(TRANSACTIONS), settings.business_date)
-    return _catch_up(balances, f"live_account_balances_{settings.business_date:%Y%m%d}", ["product_id"], settings)
+    """Keep every account's balance, unharmed by late, repeated or future-dated rows.
+
+    From one run to the next, the business date may move forward but not back.
+    """
+    entries = aggregates.latest_entries(Feeds(spark, data_dir).stream(TRANSACTIONS), settings.business_date)
+    stored = _catch_up(entries, "live_account_balances", ["product_id", "held_until"], settings)
+    return current_balances(stored, settings.business_date)
 
 
 def stream_contact_after_failure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

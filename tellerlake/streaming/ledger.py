@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerlake.functions.dates import month_label, whole_seconds
+from tellerlake.functions.dates import month_number, whole_seconds
 from tellerlake.functions.money import AMOUNT, exact
 from tellerlake.models.facts import fact_transactions
 from tellerlake.models.staging import stg_transaction_history
@@ -25,7 +25,7 @@ DELIVERED_TS = "delivered_ts"
 
 
 def append_deliveries(
-    transactions: DataFrame, fact: Table, every: str | None = None, period: Callable[[str], Column] = month_label
+    transactions: DataFrame, fact: Table, every: str | None = None, period: Callable[[str], Column] = month_number
 ) -> StreamingQuery:
     """Append each distinct delivery to the fact once, however far apart its copies arrive.
 
@@ -58,11 +58,19 @@ def card_limits(enrollment_history: DataFrame) -> DataFrame:
 def over_limit_debits(transactions: DataFrame, limits: DataFrame) -> DataFrame:
     """The debits that left more owed than the ``card_limits`` in force at that moment."""
     debits = transactions.where(F.col("transaction_amount") < 0).select(
-        "transaction_id", "customer_id", "product_id", whole_seconds("transaction_date").alias("transaction_ts"), (-F.col("closing_balance")).alias("owed")
+        "transaction_id",
+        "customer_id",
+        "product_id",
+        whole_seconds("transaction_date").alias("transaction_ts"),
+        (-F.col("closing_balance")).alias("owed"),
+    )
+    limited = point_in_time_join(
+        debits, limits, "product_id", "transaction_ts", {"credit_limit": "credit_limit"}, "inner"
     )
-    limited = point_in_time_join(debits, limits, "product_id", "transaction_ts", {"credit_limit": "credit_limit"}, "inner")
     owed, limit = exact("owed"), exact("credit_limit")
-    return limited.where(F.col("owed") > F.col("credit_limit")).withColumns({"owed": owed, "credit_limit": limit, "excess": (owed - limit).cast(AMOUNT)})
+    return limited.where(F.col("owed") > F.col("credit_limit")).withColumns(
+        {"owed": owed, "credit_limit": limit, "excess": (owed - limit).cast(AMOUNT)}
+    )
 
 
 def raise_alerts(transactions: DataFrame, limits: Table, alerts: Table, every: str | None = None) -> StreamingQuery:

@@ -15,9 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerlake.sources.tables import Table
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Unless the session says otherwise, state lives on disk instead of the heap and is saved as deltas.
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -45,7 +47,11 @@ def start_stream(
             # Spark saves a batch's state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (table.folder / "_stream").path).foreachBatch(once)
+    writer = (
+        stream.writeStream.outputMode(mode)
+        .option("checkpointLocation", (table.folder / "_stream").path)
+        .foreachBatch(once)
+    )
     with _state_defaults(stream.sparkSession):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
