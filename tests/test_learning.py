@@ -30,7 +30,8 @@ def data_dir(request, data_root):
 
 
 def per_customer(data_dir, value, population):
-    query = f"SELECT customer_id, {value} FROM ({specification('activity_events')}) GROUP BY 1 HAVING bool_or({population})"
+    events = specification("activity_events")
+    query = f"SELECT customer_id, {value} FROM ({events}) GROUP BY 1 HAVING bool_or({population})"
     return dict(connect(data_dir).sql(query).fetchall())
 
 
@@ -83,7 +84,7 @@ def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, dat
 
 
 def check_offers(offers, data_dir):
-    """Every holder gets valid offers. Returns how many were taken, and how many of the most popular types would have been."""
+    """Every holder gets valid offers. Returns how many were taken, and how many by popularity would have been."""
     held, later = {}, set()
     for customer, kind, is_held in connect(data_dir).sql("""
         SELECT customer_id, lower(trim(product_type, ' ')) AS kind, enrollment_date <= '2024-12-31'
