@@ -100,6 +100,5 @@ def dormant_accounts(
     recent = activity_events(transactions, interactions).where(window.contains("day"))
     active = recent.select("customer_id").distinct().withColumn("holder_active", F.lit(True))
     dormant = idle.where(F.col("idle_days") >= idle_days)
-    return salted_join(
-        dormant, active, ["customer_id"], "left", hot=HotKeys.find(held, ["customer_id"])
-    ).fillna({"holder_active": False})
+    flagged = salted_join(dormant, active, ["customer_id"], "left", hot=HotKeys.find(held, ["customer_id"]))
+    return flagged.fillna({"holder_active": False})

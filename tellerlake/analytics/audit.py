@@ -4,78 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.functions import each_of
 from tellerlake.functions.money import exact
 from tellerlake.operators.rows import drop_missing
 
+TRANSITIONS = ("opened", "changed", "closed", "reopened")
 
-def attribute_changes(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
-    """One row per version and attribute that differs from the version before, with both values as text."""
-    linked = history.withColumn(
-        "before", F.lag(F.struct(*attributes)).over(Window.partitionBy(key).orderBy("valid_from"))
-    )
-    comparisons = (
-        F.struct(
-            F.lit(name).alias("attribute"),
-            F.col("before")[name].cast("string").alias("old_value"),
-            F.col(name).cast("string").alias("new_value"),
-        )
-        for name in attributes
-    )
-    compared = drop_missing(linked, "before").select(
-        key, F.col("valid_from").alias("changed_at"), F.inline(F.array(*comparisons))
-    )
-    return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
+def transitions(history: DataFrame, key: str) -> DataFrame:
+    """One row per key and ``moment`` at which its version changed, with one of the ``TRANSITIONS`` as ``kind``.
 
-def run_summary(history: DataFrame, key: str) -> DataFrame:
-    """Per run that changed a history: the keys that it added, changed, closed and reopened."""
+    ``old`` and ``new`` are the versions valid just before and from then, null where there is none.
+    """
     in_time = Window.partitionBy(key).orderBy("valid_from")
+    version = F.struct(*(name for name in history.columns if name != key))
     linked = history.withColumns(
-        {"last_end": F.lag("valid_to").over(in_time), "next_start": F.lead("valid_from").over(in_time)}
+        {"before": F.lag(version).over(in_time), "next_start": F.lead("valid_from").over(in_time)}
     )
-    kind = (
-        F.when(F.col("last_end").isNull(), "added")
-        .when(F.col("last_end") == F.col("valid_from"), "changed")
-        .otherwise("reopened")
+
+    follows_on = F.col("before.valid_to") == F.col("valid_from")
+    start_kind = F.when(F.col("before").isNull(), "opened").when(follows_on, "changed").otherwise("reopened")
+    start = {"moment": "valid_from", "kind": start_kind, "old": F.when(follows_on, F.col("before")), "new": version}
+    end = {"moment": F.nullif("valid_to", "next_start"), "kind": F.lit("closed"), "old": version, "new": F.lit(None)}
+    return drop_missing(linked.select(key, each_of(start, end)), "moment")
+
+
+def attribute_changes(history: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """One row per version and attribute that differs from the version it replaced, with both values as text."""
+    comparisons = (
+        {
+            "attribute": F.lit(name),
+            "old_value": F.col("old")[name].cast("string"),
+            "new_value": F.col("new")[name].cast("string"),
+        }
+        for name in attributes
     )
-    start = F.struct(F.col("valid_from").alias("run_ts"), kind.alias("kind"))
-    end = F.when(
-        ~F.col("valid_to").eqNullSafe(F.col("next_start")),
-        F.struct(F.col("valid_to").alias("run_ts"), F.lit("closed").alias("kind")),
+    return (
+        transitions(history, key)
+        .where(F.col("kind") == "changed")
+        .select(key, F.col("moment").alias("changed_at"), each_of(*comparisons))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )
-    counts = (F.count_if(F.col("kind") == name).alias(name) for name in ("added", "changed", "closed", "reopened"))
-    return drop_missing(linked.select(F.inline(F.array(start, end))), "run_ts").groupBy("run_ts").agg(*counts)
 
 
 def lifecycle_events(enrollment_history: DataFrame) -> DataFrame:
     """When each enrollment was opened, had its limit changed, was closed and was reopened."""
-    in_time = Window.partitionBy("enrollment_pk").orderBy("valid_from")
-    linked = enrollment_history.withColumns(
-        {
-            "before": F.lag(F.struct("valid_to", "credit_limit")).over(in_time),
-            "next_start": F.lead("valid_from").over(in_time),
-        }
+    version = F.coalesce("new", "old")
+    return transitions(enrollment_history, "enrollment_pk").select(
+        "enrollment_pk",
+        F.col("moment").alias("event_ts"),
+        F.when(F.col("kind") == "changed", "limit_changed").otherwise(F.col("kind")).alias("event"),
+        *(version[name].alias(name) for name in ("product_id", "customer_id", "product_type")),
+        exact("old.credit_limit").alias("old_limit"),
+        exact("new.credit_limit").alias("new_limit"),
     )
 
-    def event(moment: str, kind: Column, old: Column, new: Column) -> Column:
-        return F.struct(
-            F.col(moment).alias("event_ts"),
-            kind.alias("event"),
-            exact(old).alias("old_limit"),
-            exact(new).alias("new_limit"),
-        )
 
-    follows_on = F.col("before.valid_to") == F.col("valid_from")
-    kind = F.when(F.col("before").isNull(), "opened").when(follows_on, "limit_changed").otherwise("reopened")
-    start = event("valid_from", kind, F.when(follows_on, F.col("before.credit_limit")), F.col("credit_limit"))
-    end = F.when(
-        ~F.col("valid_to").eqNullSafe(F.col("next_start")),
-        event("valid_to", F.lit("closed"), F.col("credit_limit"), F.lit(None)),
-    )
-    events = drop_missing(linked.select("*", F.inline(F.array(start, end))), "event_ts")
-    return events.select(
-        "enrollment_pk", "event_ts", "event", "product_id", "customer_id", "product_type", "old_limit", "new_limit"
-    )
+def run_summary(history: DataFrame, key: str) -> DataFrame:
+    """For each run that changed a history, how many keys it opened, changed, closed and reopened."""
+    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in TRANSITIONS)
+    bounds = history.select(key, "valid_from", "valid_to")
+    return transitions(bounds, key).groupBy(F.col("moment").alias("run_ts")).agg(*counts)

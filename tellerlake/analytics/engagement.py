@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.functions import each_of
 from tellerlake.functions.aggregates import conditional_sum, zero_if_null
 from tellerlake.functions.dates import DayRange, month_start, months_apart, months_covered
 from tellerlake.functions.money import money_sum, or_zero
@@ -63,22 +64,19 @@ def daily_active_customers(events: DataFrame, days: DayRange, window_days: int)
         F.datediff(F.lead("day").over(by_customer), "day").alias("after"),
     )
 
-    def move(gap: str, day: Column, step: int) -> Column:
-        return F.when(
-            F.col(gap).isNull() | (F.col(gap) > F.col("length")),
-            F.struct(day.alias("as_of"), F.lit(step).alias("step")),
-        )
+    def outlasts_window(gap: str) -> Column:
+        return F.col(gap).isNull() | (F.col(gap) > F.col("length"))
 
-    both = F.array(move("before", F.col("day"), 1), move("after", F.date_add("day", "length"), -1))
-    moves = drop_missing(gaps.select("*", each_length).select("length", F.inline(both)), "step")
+    enters = {"as_of": F.when(outlasts_window("before"), F.col("day")), "step": F.lit(1)}
+    leaves = {"as_of": F.when(outlasts_window("after"), F.date_add("day", "length")), "step": F.lit(-1)}
+    moves = drop_missing(gaps.select("*", each_length).select("length", each_of(enters, leaves)), "as_of")
     quiet_days = date_spine(events.sparkSession, days, "as_of").select("as_of", each_length)
+    by_length = Window.partitionBy("length").orderBy("as_of")
     daily = (
         union_all([moves, quiet_days])
         .groupBy("length", "as_of")
         .agg(F.count_if(F.col("step") > 0).alias("entered"), F.count_if(F.col("step") < 0).alias("left"))
-        .withColumn(
-            "active", F.sum(F.col("entered") - F.col("left")).over(Window.partitionBy("length").orderBy("as_of"))
-        )
+        .withColumn("active", F.sum(F.col("entered") - F.col("left")).over(by_length))
     )
     return (
         daily.where(days.contains("as_of"))

@@ -9,11 +9,11 @@ from tellerlake.analytics import accounts, audit, contacts, engagement, ledger,
 from tellerlake.functions.dates import DayRange, month_number
 from tellerlake.functions.keys import CALENDAR
 from tellerlake.models.events import activity_events, movements
-from tellerlake.models.snapshots import CUSTOMER_ATTRIBUTES, SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS
+from tellerlake.models.snapshots import CUSTOMER_ATTRIBUTES
 from tellerlake.models.star import Star
-from tellerlake.operators.rows import union_all
+from tellerlake.operators.rows import labelled
 from tellerlake.settings import DEFAULTS, Settings
-from tellerlake.sources.feeds import INTERACTIONS, TRANSACTIONS, Feeds
+from tellerlake.sources.feeds import EVENT_FEEDS, Feeds
 from tellerlake.sources.warehouse import GOLD, SILVER, Warehouse
 
 LOOKBACK_DAYS = (7, 30, 90, 365)
@@ -121,13 +121,11 @@ def enrollment_lifecycle_events(spark: SparkSession, data_dir: str, settings: Se
 def snapshot_run_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count what each run did to each history, so that a truncated or reformatted file stands out."""
     star = Star(spark, data_dir, settings)
-    return union_all(
-        audit.run_summary(history, snapshot.tracking.key).select(F.lit(snapshot.name).alias("snapshot"), "*")
-        for snapshot, history in (
-            (SNP_CUSTOMER, star.customer_history),
-            (SNP_PRODUCT_ENROLLMENTS, star.enrollment_history),
-        )
-    )
+    summaries = {
+        "snp_customer": audit.run_summary(star.customer_history, "customer_id"),
+        "snp_product_enrollments": audit.run_summary(star.enrollment_history, "enrollment_pk"),
+    }
+    return labelled("snapshot", summaries)
 
 
 def customer_timeline_export(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -155,9 +153,8 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few customers who dominate each event feed, with estimated row counts."""
     feeds = Feeds(spark, data_dir)
-    return union_all(
-        sketches.busiest_customers(feeds.read(feed)).select(F.lit(feed).alias("feed"), "*")
-        for feed in (TRANSACTIONS, INTERACTIONS)
+    return sketches.busiest_customers(
+        labelled("feed", {name: feeds.read(name) for name in EVENT_FEEDS})
     )
 
 

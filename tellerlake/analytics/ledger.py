@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.functions import each_of
 from tellerlake.functions.aggregates import conditional_sum, greatest_row, zero_if_null
 from tellerlake.functions.dates import DayRange, day_of, is_weekend, month_label, month_start, whole_seconds
 from tellerlake.functions.money import add_subtotals, as_total, credit, debit, money_sum, or_zero, subtotal
@@ -48,16 +47,17 @@ def transaction_rollup(transactions: DataFrame, dim_product: DataFrame, days: Da
     )
 
     year = F.year("month").cast("string")
-    periods = [
-        (month_label("month"), F.col("month")),
-        (F.concat(year, F.lit("-Q"), F.quarter("month")), F.trunc("month", "quarter")),
-        (year, F.trunc("month", "year")),
-        (F.lit("all"), month_start(F.lit(days.first))),
-    ]
-    scopes = [(F.col("product_type"), F.col("earlier_of_type")), (F.lit("all"), F.col("earlier_of_any"))]
-    expanded = cells.select("*", _each_of(periods, "period", "period_start")).select(
-        "*", _each_of(scopes, "scope", "earlier")
+    periods = each_of(
+        {"period": month_label("month"), "period_start": "month"},
+        {"period": F.concat(year, F.lit("-Q"), F.quarter("month")), "period_start": F.trunc("month", "quarter")},
+        {"period": year, "period_start": F.trunc("month", "year")},
+        {"period": F.lit("all"), "period_start": month_start(F.lit(days.first))},
+    )
+    scopes = each_of(
+        {"scope": "product_type", "earlier": "earlier_of_type"},
+        {"scope": F.lit("all"), "earlier": "earlier_of_any"},
     )
+    expanded = cells.select("*", periods).select("*", scopes)
     first_appearance = F.col("earlier").isNull() | (F.col("earlier") < F.col("period_start"))
     return expanded.groupBy("period", F.col("scope").alias("product_type")).agg(
         F.sum("rows").alias("txn_count"),
@@ -110,13 +110,5 @@ def _typed_movements(transactions: DataFrame, dim_product: DataFrame) -> DataFra
         whole_seconds("transaction_date").alias("moment"),
         month_start("transaction_date").alias("month"),
     )
-    return point_in_time_join(events, types, "product_id", "moment", {"product_type": "product_type"}).fillna(
-        {"product_type": "unknown"}
-    )
-
-
-def _each_of(options: Sequence[Sequence[Column]], *names: str) -> Column:
-    """Generator: one row per option, with its columns under the given names."""
-    return F.inline(
-        F.array(*(F.struct(*(value.alias(name) for value, name in zip(option, names))) for option in options))
-    )
+    typed = point_in_time_join(events, types, "product_id", "moment", {"product_type": "product_type"})
+    return typed.fillna({"product_type": "unknown"})

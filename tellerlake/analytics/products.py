@@ -13,16 +13,10 @@ from tellerlake.operators.versions import month_ends_seen
 from tellerlake.sources.folders import materialize
 
 
-def type_or_unknown() -> Column:
-    """A version's product type, or ``unknown`` if it is null or empty."""
-    return F.coalesce(F.nullif("product_type", F.lit("")), F.lit("unknown"))
-
-
 def held_types(enrollments: DataFrame) -> DataFrame:
     """The enrollments with a holder and a type, the type folded."""
-    return drop_blank(drop_missing(enrollments, "customer_id"), "product_type").withColumn(
-        "product_type", folded("product_type")
-    )
+    typed = drop_blank(drop_missing(enrollments, "customer_id"), "product_type")
+    return typed.withColumn("product_type", folded("product_type"))
 
 
 def baskets(holdings: DataFrame) -> DataFrame:
@@ -40,7 +34,9 @@ def product_affinity(enrollments: DataFrame) -> DataFrame:
     typed = distinct.withColumn("type_a", F.explode("basket"))
     singles = typed.groupBy("type_a").agg(F.sum("holders").alias("holders_a"))
     together = (
-        typed.withColumn("type_b", F.explode(F.array_remove("basket", F.col("type_a"))))
+        # The pairs of one very large basket are shared out among the tasks.
+        typed.repartition("basket", "type_a")
+        .withColumn("type_b", F.explode(F.array_remove("basket", F.col("type_a"))))
         .groupBy("type_a", "type_b")
         .agg(F.sum("holders").alias("holders_both"))
     )
@@ -68,10 +64,10 @@ def exposure_history(enrollment_history: DataFrame, months: DayRange) -> DataFra
     only after the last large shuffle.
     """
     first, last = month_ends_seen(months)
-    spans = enrollment_history.groupBy(
-        "customer_id", type_or_unknown().alias("product_type"), first.alias("first"), last.alias("last")
-    ).agg(
-        F.count("*").alias("enrollments"), subtotal("credit_limit").alias("limits")
+    spans = (
+        enrollment_history.withColumns({"product_type": _type_or_unknown(), "first": first, "last": last})
+        .groupBy("customer_id", "product_type", "first", "last")
+        .agg(F.count("*").alias("enrollments"), subtotal("credit_limit").alias("limits"))
     )
     per_holder = (
         spans.repartition("customer_id", "product_type")
@@ -85,3 +81,7 @@ def exposure_history(enrollment_history: DataFrame, months: DayRange) -> DataFra
         as_total(add_subtotals("limits")).alias("total_limit"),
         F.max(F.when(F.col("customer_id").isNotNull(), as_total("limits"))).alias("largest_customer_limit"),
     )
+
+
+def _type_or_unknown() -> Column:
+    return F.coalesce(F.nullif("product_type", F.lit("")), F.lit("unknown"))

@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.functions import each_of
 from tellerlake.functions.dates import DayRange, month_start
 from tellerlake.operators.rows import date_spine, drop_missing, drop_zero_amounts
 
-# 2^14 registers: at most 16 KiB per sketch, and a standard error of 0.8%.
+# HyperLogLog with 2^14 registers: at most 16 KiB, and a standard error of 0.8%.
 _HLL_LOG_SIZE = 14
-# Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
-# Counts are off by at most 3.5 / 16384 of all rows.
+# KLL: about 100 KiB, with ranks within 0.07% at 99% confidence.
+_KLL_SIZE = 4_096
+# Frequent items: counts are off by under 0.03% of all rows.
 _TRACKED_ITEMS = 10_000
-# Sketches from the input tasks are merged in this many groups first, not all by one task.
 _MERGE_GROUPS = 256
 
 
 def daily_customer_sketches(events: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the active customers per ``day``."""
-    return (
-        drop_missing(events, "day").groupBy("day").agg(F.hll_sketch_agg("customer_id", _HLL_LOG_SIZE).alias("sketch"))
-    )
+    """Per ``day``: the number of ``rows``, and one HyperLogLog ``sketch`` of their customers."""
+    customers = F.hll_sketch_agg("customer_id", _HLL_LOG_SIZE)
+    return _sketched(drop_missing(events, "day"), ["day"], customers, F.hll_union_agg)
 
 
 def estimate_active_customers(sketches: DataFrame, days: DayRange, lengths: Sequence[int]) -> DataFrame:
@@ -36,23 +35,22 @@ def estimate_active_customers(sketches: DataFrame, days: DayRange, lengths: Sequ
     plus the head of the next, so two running unions answer them all, whatever their length.
     """
     needed = DayRange(days.first - timedelta(days=max(lengths) - 1), days.last)
-    calendar = date_spine(sketches.sparkSession, needed, "day").join(sketches, "day", "left")
-    spread = calendar.withColumn("window_days", F.explode(F.lit(list(lengths))))
     block = Window.partitionBy("window_days", F.floor(F.unix_date("day") / F.col("window_days")))
-    halves = spread.where(F.date_add("day", "window_days") > days.first).select(
-        "window_days",
-        F.struct(
-            F.col("day").alias("as_of"), F.hll_union_agg("sketch").over(block.orderBy("day")).alias("half")
-        ).alias("head"),
-        F.struct(
-            F.date_add("day", F.col("window_days") - 1).alias("as_of"),
-            F.hll_union_agg("sketch").over(block.orderBy(F.desc("day"))).alias("half"),
-        ).alias("tail"),
+    halves = (
+        date_spine(sketches.sparkSession, needed, "day")
+        .join(sketches, "day", "left")
+        .withColumn("window_days", F.explode(F.lit(list(lengths))))
+        .where(F.date_add("day", "window_days") > days.first)
+        .withColumn("head", F.hll_union_agg("sketch").over(block.orderBy("day")))
+        .withColumn("tail", F.hll_union_agg("sketch").over(block.orderBy(F.desc("day"))))
+    )
+    uses = each_of(
+        {"as_of": "day", "half": "head"}, {"as_of": F.date_add("day", F.col("window_days") - 1), "half": "tail"}
     )
     # The union of no sketches has the default size. It is empty, so it doesn't coarsen the others.
     estimate = F.hll_sketch_estimate(F.hll_union_agg("half", allowDifferentLgConfigK=True))
     return (
-        halves.select("window_days", F.inline(F.array("head", "tail")))
+        halves.select("window_days", uses)
         .where(days.contains("as_of"))
         .groupBy("as_of", "window_days")
         .agg(estimate.alias("active_estimate"))
@@ -61,43 +59,52 @@ def estimate_active_customers(sketches: DataFrame, days: DayRange, lengths: Sequ
 
 def amount_quantiles(transactions: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Percentiles of the size of credits and of debits, per month."""
-    amount = F.col("transaction_amount")
-    fractions = [percentile / 100 for percentile in percentiles]
-    groups = (
-        drop_zero_amounts(drop_missing(transactions, "transaction_date"), "transaction_amount")
-        .groupBy(
-            month_start("transaction_date").alias("month_start"),
-            F.when(amount > 0, "credit").otherwise("debit").alias("direction"),
-        )
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.percentile_approx(F.abs(amount), fractions, _QUANTILE_ACCURACY).alias("amount"),
-        )
+    sizes = drop_zero_amounts(drop_missing(transactions, "transaction_date"), "transaction_amount").select(
+        month_start("transaction_date").alias("month_start"),
+        F.when(F.col("transaction_amount") > 0, "credit").otherwise("debit").alias("direction"),
+        F.abs("transaction_amount").alias("size"),
     )
-    estimates = F.inline(F.arrays_zip(F.lit(list(percentiles)), "amount")).alias("percentile", "amount")
-    return groups.select("month_start", "direction", "txn_count", estimates).select(
-        "month_start", "direction", "percentile", "txn_count", "amount"
+    group = ["month_start", "direction"]
+    sketches = _sketched(
+        sizes,
+        group,
+        F.kll_sketch_agg_double("size", _KLL_SIZE),
+        lambda sketch: F.kll_merge_agg_double(sketch, _KLL_SIZE),
     )
+    estimates = (
+        {
+            "percentile": F.lit(each),
+            "txn_count": "rows",
+            "amount": F.kll_sketch_get_quantile_double("sketch", F.lit(each / 100)),
+        }
+        for each in percentiles
+    )
+    return sketches.select(*group, each_of(*estimates))
 
 
-def busiest_customers(feed: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The customers estimated to hold at least ``share`` of the feed's rows that have a customer."""
-    partial = (
-        drop_missing(feed, "customer_id")
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", "customer_id", F.lit(_TRACKED_ITEMS)).alias("sketch"),
-        )
-    )
-    # Grouping by a constant gives no row for an empty feed, which has no sketch to combine.
-    merged = partial.groupBy(F.lit(True)).agg(
-        F.sum("rows").alias("feed_rows"),
-        F.call_function("approx_top_k_combine", "sketch", F.lit(_TRACKED_ITEMS)).alias("sketch"),
+def busiest_customers(events: DataFrame, share: float = 0.0015) -> DataFrame:
+    """Per ``feed``, the customers estimated to hold at least ``share`` of its rows that have a customer."""
+    sketches = _sketched(
+        drop_missing(events, "customer_id"),
+        ["feed"],
+        F.call_function("approx_top_k_accumulate", "customer_id", F.lit(_TRACKED_ITEMS)),
+        lambda sketch: F.call_function("approx_top_k_combine", sketch, F.lit(_TRACKED_ITEMS)),
     )
     heaviest = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / share)))
     return (
-        merged.select("feed_rows", F.inline(heaviest))
-        .where(F.col("count") >= F.col("feed_rows") * share)
-        .select(F.col("item").alias("customer_id"), "feed_rows", F.col("count").alias("rows_estimate"))
+        sketches.select("feed", "rows", F.inline(heaviest))
+        .where(F.col("count") >= F.col("rows") * share)
+        .select("feed", "item", "rows", "count")
+        .toDF("feed", "customer_id", "feed_rows", "rows_estimate")
+    )
+
+
+def _sketched(df: DataFrame, keys: Sequence[str], sketch: Column, merge: Callable[[str], Column]) -> DataFrame:
+    """The exact ``rows`` and one ``sketch`` per key.
+
+    Every input task makes a sketch of its own, too many for one task to merge, so it takes two levels.
+    """
+    partial = df.groupBy(*keys, F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("rows"), sketch.alias("sketch")
     )
+    return partial.groupBy(*keys).agg(F.sum("rows").alias("rows"), merge("sketch").alias("sketch"))

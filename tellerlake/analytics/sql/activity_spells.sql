@@ -8,7 +8,9 @@ spells AS (
     FROM days AS this
     WHERE NOT EXISTS (FROM days WHERE customer_id = this.customer_id AND day BETWEEN this.day - 90 AND this.day - 1)
 )
-SELECT spells.*, max(day) AS last_day, count(*) AS activity_days, if(max(day) <= DATE '2025-06-24', max(day) + 90, NULL) AS lapse_date
+SELECT
+    spells.*, max(day) AS last_day, count(*) AS activity_days,
+    if(max(day) <= DATE '2025-06-24', max(day) + 90, NULL) AS lapse_date
 FROM days
 ASOF JOIN spells ON spells.customer_id = days.customer_id AND day >= first_day
 GROUP BY ALL

@@ -5,7 +5,8 @@ WITH banded AS (
         *,
         if(gender IN ('male', 'female'), gender, 'other') AS gender_band,
         CASE
-            WHEN date_of_birth IS NULL OR date_of_birth = DATE '1900-01-01' OR date_of_birth > DATE '2025-09-22' THEN 'unknown'
+            WHEN date_of_birth IS NULL OR date_of_birth = DATE '1900-01-01' THEN 'unknown'
+            WHEN date_of_birth > DATE '2025-09-22' THEN 'unknown'
             WHEN date_of_birth > DATE '1995-09-22' THEN 'under_30'
             WHEN date_of_birth > DATE '1980-09-22' THEN '30_44'
             WHEN date_of_birth > DATE '1965-09-22' THEN '45_59'

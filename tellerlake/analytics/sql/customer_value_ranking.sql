@@ -9,6 +9,7 @@ WITH valued AS (
 SELECT
     *,
     rank() OVER best_first AS value_rank,
-    sum(greatest(lifetime_value, 0)) OVER best_first / nullif(sum(greatest(lifetime_value, 0)) OVER (), 0) AS cumulative_share
+    sum(greatest(lifetime_value, 0)) OVER best_first
+        / nullif(sum(greatest(lifetime_value, 0)) OVER (), 0) AS cumulative_share
 FROM valued
 WINDOW best_first AS (ORDER BY lifetime_value DESC)

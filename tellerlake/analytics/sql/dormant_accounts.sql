@@ -7,7 +7,10 @@ WITH held AS (
     GROUP BY ALL
 ),
 used AS (
-    SELECT product_id, max(day) AS last_used FROM keyed_transactions WHERE amount <> 0 AND day <= DATE '2025-09-22' GROUP BY ALL
+    SELECT product_id, max(day) AS last_used
+    FROM keyed_transactions
+    WHERE amount <> 0 AND day <= DATE '2025-09-22'
+    GROUP BY ALL
 )
 SELECT
     product_id, customer_id,

@@ -9,7 +9,8 @@ WITH typed AS (
     WHERE amount <> 0 AND day BETWEEN DATE '2010-01-01' AND DATE '2099-12-30'
 ),
 by_period AS (
-    SELECT *, unnest([strftime(day, '%Y-%m'), year(day) || '-Q' || quarter(day), year(day)::TEXT, 'all']) AS period FROM typed
+    SELECT *, unnest([strftime(day, '%Y-%m'), year(day) || '-Q' || quarter(day), year(day)::TEXT, 'all']) AS period
+    FROM typed
 )
 SELECT
     period, product_type, count(*) AS txn_count, count(DISTINCT customer_id) AS customers,

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions import each_of
 from tellerlake.functions.dates import DayRange, day_number
 from tellerlake.functions.money import TOTAL, money_sum, or_zero, whole_units
 from tellerlake.models.vocabulary import GENDERS, UNKNOWN_BIRTH_DATE
@@ -32,12 +33,9 @@ def rfm_scores(movements: DataFrame, window: DayRange, levels: int = 5) -> DataF
         )
     )
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    measured = customers.select(*(merit.cast(TOTAL).alias(name) for name, merit in merits.items())).unpivot(
-        [], list(merits), "score", "merit"
-    )
-    ranked = SlicedWindow(measured, ["score"], ["merit"]).add(
-        measured.groupBy("score", "merit").count(), worse=total_before("count")
-    )
+    measured = customers.select(each_of(*({"score": F.lit(name), "merit": merit} for name, merit in merits.items())))
+    tallies = measured.groupBy("score", "merit").count()
+    ranked = SlicedWindow(measured, ["score"], ["merit"]).add(tallies, worse=total_before("count"))
 
     # A score never falls as merit rises, so the least merit of each level says it all, with no join back.
     level = 1 + F.floor(F.col("worse") * levels / max(customers.count(), 1))
@@ -62,9 +60,8 @@ def value_ranking(transactions: DataFrame) -> DataFrame:
     levels = ordered.groupBy("shortfall", "lifetime_value").agg(
         F.count("*").alias("customers"), F.sum(gain).alias("gain")
     )
-    running = SlicedWindow(ordered, [], ["shortfall"]).add(
-        levels, ahead=total_before("customers"), gain_ahead=total_before("gain")
-    )
+    best_first = SlicedWindow(ordered, [], ["shortfall"])
+    running = best_first.add(levels, ahead=total_before("customers"), gain_ahead=total_before("gain"))
 
     all_gains = customers.agg(F.sum(gain).cast("double")).scalar()
     ranks = running.select(

@@ -14,6 +14,12 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def each_of(*rows: Mapping[str, ColumnOrName]) -> Column:
+    """Generator: for every input row, one output row per mapping. All mappings have the same names."""
+    structs = (F.struct(*(as_column(value).alias(name) for name, value in row.items())) for row in rows)
+    return F.inline(F.array(*structs))
+
+
 def constant_structs(rows: Sequence[Mapping[str, object]], fields: str) -> Column:
     """A constant array of structs with the given DDL fields, from JSON-like values."""
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
+INSTANT_LABEL = "%Y%m%d%H%M%S%f"
 
 # Options for JSON and CSV, which would otherwise cut timestamps to milliseconds.
 EXACT_TEXT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -104,8 +105,8 @@ def second_stamp(moment: ColumnOrName) -> Column:
 
 
 def instant_label(moment: ColumnOrName) -> Column:
-    """The digits of a timestamp, its fraction included, for use as a folder name."""
-    return F.translate(as_column(moment).cast("string"), "-: .", "")
+    """A timestamp written in the ``INSTANT_LABEL`` format, for use as a folder name."""
+    return F.rpad(F.translate(as_column(moment).cast("string"), "-: .", ""), 20, "0")
 
 
 def is_weekend(day_of_week: ColumnOrName) -> Column:

@@ -46,7 +46,6 @@ def duplicate_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
         F.col("customer_id").alias("other_id"), "date_of_birth", F.col("other_name").alias("name"), "distance"
     )
     pairs = salted_join(people, one_side, person, condition=F.col("customer_id") != F.col("other_id"), hot=hot)
-    return pairs.groupBy(
-        F.least("customer_id", "other_id").alias("customer_id_a"),
-        F.greatest("customer_id", "other_id").alias("customer_id_b"),
-    ).agg(F.min("distance").alias("distance"))
+    smaller = F.least("customer_id", "other_id").alias("customer_id_a")
+    larger = F.greatest("customer_id", "other_id").alias("customer_id_b")
+    return pairs.groupBy(smaller, larger).agg(F.min("distance").alias("distance"))

@@ -13,7 +13,9 @@ held AS (
     GROUP BY ALL
 ),
 recent AS (
-    SELECT cluster_id, count(amount) AS txn_count_90d, count(*) FILTER (is_contact) AS interactions_90d, count(day) > 0 AS is_active90
+    SELECT
+        cluster_id, count(amount) AS txn_count_90d, count(*) FILTER (is_contact) AS interactions_90d,
+        count(day) > 0 AS is_active90
     FROM customer_identity_clusters NATURAL LEFT JOIN window_events
     GROUP BY ALL
 ),

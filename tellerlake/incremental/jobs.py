@@ -120,7 +120,7 @@ def customer_360_incremental(spark: SparkSession, data_dir: str, settings: Setti
     accumulate_values(totals, star.feeds.transactions)
     lifetime_value = whole_units("value").cast("double").alias("total_txn_value_lifetime")
     profiles = star.profiles(star.transaction_activity, totals.read().select("customer_id", lifetime_value))
-    return star.warehouse.write_table(GOLD, "customer_360", mart.customer_360(profiles))
+    return star.warehouse.write_table(GOLD, "customer_360", mart.active_profiles(profiles))
 
 
 def _quarter_start(settings: Settings) -> date:

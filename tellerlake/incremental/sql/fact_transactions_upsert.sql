@@ -1,7 +1,8 @@
 -- The winning delivery of each transaction.
 -- uses: keyed_transactions
 SELECT DISTINCT ON (transaction_pk)
-    transaction_pk, transaction_id, moment AS transaction_ts, customer_id, product_id, transaction_amount, closing_balance, status,
+    transaction_pk, transaction_id, moment AS transaction_ts, customer_id, product_id, transaction_amount,
+    closing_balance, status,
     min(landed_at) OVER (PARTITION BY transaction_pk) AS first_landed_at, landed_at
 FROM keyed_transactions
 WHERE transaction_id IS NOT NULL AND moment IS NOT NULL

@@ -13,7 +13,11 @@ clipped AS (
     FROM chosen
 ),
 marked AS (
-    SELECT *, valid_from IS DISTINCT FROM lag(valid_to) OVER (PARTITION BY customer_id, attributes ORDER BY valid_from) AS starts
+    SELECT
+        *,
+        valid_from IS DISTINCT FROM lag(valid_to) OVER (
+            PARTITION BY customer_id, attributes ORDER BY valid_from
+        ) AS starts
     FROM clipped
 )
 SELECT

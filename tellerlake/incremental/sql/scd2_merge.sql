@@ -12,7 +12,8 @@ changed AS (
     SELECT * FROM agreed EXCEPT SELECT * FROM on_file
 ),
 judged AS (
-    SELECT *, valid_to IS NULL AND customer_id IN (SELECT customer_id FROM changed) AS closes FROM legacy_customer_history
+    SELECT *, valid_to IS NULL AND customer_id IN (SELECT customer_id FROM changed) AS closes
+    FROM legacy_customer_history
 )
 SELECT
     * EXCLUDE (closes) REPLACE (if(closes, TIMESTAMP '2025-09-22 23:00', valid_to) AS valid_to),

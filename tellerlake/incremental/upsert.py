@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tellerlake.functions.aggregates import greatest_row
 from tellerlake.functions.dates import month_number, whole_seconds
 from tellerlake.models.staging import transaction_key
+from tellerlake.operators.joins import possible_matches
+from tellerlake.operators.skew import salted_join
 from tellerlake.session import concurrently
 from tellerlake.sources.tables import Table, part_names
 
@@ -53,8 +55,8 @@ def _merge(target: Table, deliveries: DataFrame, part: Column) -> None:
         target.replace(_winners(deliveries), part)
         return
     # Late rows reach many old periods, but most are new keys, which can simply be added there.
-    candidates = target.read(part_names(deliveries, part))
-    corrected = part_names(candidates.join(deliveries.select(*_KEY).distinct(), _KEY, "left_semi"), part)
+    touched = target.read(part_names(deliveries, part))
+    corrected = part_names(possible_matches(touched, deliveries, _KEY), part)
     merged = _winners(deliveries.unionByName(target.read(corrected).select(*deliveries.columns)))
     target.publish(target.latest().contents.without(corrected).plus(target.stage(merged, part)))
 
@@ -78,8 +80,8 @@ def _winners(deliveries: DataFrame) -> DataFrame:
 
 
 def _set_aside(quarantine: Table, rows: DataFrame) -> None:
+    """Append the rows of those loads that the quarantine doesn't hold yet."""
     if quarantine.exists():
-        rows = rows.join(
-            quarantine.read().select("landed_at").distinct(), "landed_at", "left_anti"
-        ).select(*rows.columns)
+        known_loads = quarantine.read().select("landed_at").distinct()
+        rows = salted_join(rows, known_loads, ["landed_at"], "left_anti")
     quarantine.append(rows)

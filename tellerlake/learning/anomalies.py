@@ -88,14 +88,13 @@ def _moments(name: str) -> Column:
 
 def _bank_habits(habits: DataFrame) -> Row:
     """All customers' habits added up. Each slot counts one extra, so that none is impossible."""
-    moments = (
-        F.struct(
-            *(zero_if_null(F.sum(F.col(name)[part])).alias(part) for part in ("n", "total", "squares"))
-        ).alias(name)
-        for name in ("size", "pace")
-    )
+
+    def added(name: str) -> Column:
+        parts = (zero_if_null(F.sum(F.col(name)[part])).alias(part) for part in ("n", "total", "squares"))
+        return F.struct(*parts).alias(name)
+
     slots = F.array(*(zero_if_null(F.sum(F.col("slots")[slot])) + 1 for slot in _SLOTS))
-    return habits.agg(*moments, slots.alias("slots")).first()
+    return habits.agg(added("size"), added("pace"), slots.alias("slots")).first()
 
 
 def _blend(own_total: Column, own_count: Column, bank_mean: Column | float) -> Column:

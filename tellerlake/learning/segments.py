@@ -37,9 +37,8 @@ def customer_measures(events: DataFrame, days: DayRange) -> DataFrame:
 def learn_segments(measures: DataFrame, count: int = 5, seed: int = 7) -> DataFrame:
     """One row per segment: its ``centre``, and the scaling of the measures' logarithms that it lies in."""
     logs = [F.log1p(name) for name in MEASURES]
-    customers, means, deviations = measures.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
+    scaling = measures.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    customers, means, deviations = scaling.first()
     # Customers who are all alike form one segment, which k-means can't fit.
     centres = [np.zeros(len(MEASURES))] if customers else []
     if any(deviations):

@@ -119,7 +119,7 @@ def lifetime_value_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_360(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the mart: identity, activity, value and holdings of every active customer."""
     star = Star(spark, data_dir, settings)
-    return star.warehouse.write_table(GOLD, "customer_360", mart.customer_360(star.profiles()))
+    return star.warehouse.write_table(GOLD, "customer_360", mart.active_profiles(star.profiles()))
 
 
 def customer_360_all(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -106,16 +106,32 @@ def customer_profiles(dim_customer: DataFrame, metrics: Iterable[DataFrame]) ->
         "total_credit_limit_current",
     ]
     profiles = attach_metrics(current_rows(dim_customer), metrics, "customer_id", zero=numbers)
-    return profiles.withColumn(
-        "is_active90", activity_flag("txn_count_90d", "interactions_90d")
-    ).select(*PROFILE_COLUMNS)
+    is_active = activity_flag("txn_count_90d", "interactions_90d")
+    return profiles.withColumn("is_active90", is_active).select(*PROFILE_COLUMNS)
 
 
-def customer_360(profiles: DataFrame) -> DataFrame:
+def active_profiles(profiles: DataFrame) -> DataFrame:
     """The profiles of active customers."""
     return profiles.where("is_active90")
 
 
+def customer_360(
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    fact_transactions: DataFrame,
+    fact_interactions: DataFrame,
+    fact_product_enrollments: DataFrame,
+    window: DayRange,
+) -> DataFrame:
+    """The mart over a complete star schema."""
+    metrics = [
+        transaction_metrics(fact_transactions, window),
+        interaction_activity(fact_interactions, window),
+        product_holdings(fact_product_enrollments, dim_product),
+    ]
+    return active_profiles(customer_profiles(dim_customer, metrics))
+
+
 def customer_360_all(profiles: DataFrame, run_ts: datetime) -> DataFrame:
     """The profiles of all customers, with the time at which they were built."""
     return profiles.withColumn("built_at", timestamp_literal(run_ts))

@@ -144,9 +144,8 @@ class StoredHistory:
         )
         # The history is published last, so a run that stops in between is simply done again.
         self.quarantine.publish(self.quarantine.latest().contents.without(set_aside.parts).plus(set_aside))
-        self.table.publish(
-            self.table.latest().contents.without(["open"]).plus(merged), run_ts=max(new_runs).isoformat()
-        )
+        closed = self.table.latest().contents.without(["open"])
+        self.table.publish(closed.plus(merged), run_ts=max(new_runs).isoformat())
 
     def _open_versions(self) -> DataFrame | None:
         return self.table.read(["open"]) if self.table.exists() else None

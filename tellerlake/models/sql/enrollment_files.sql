@@ -5,9 +5,10 @@ WITH received AS (
     SELECT *, TIMESTAMP '2025-09-22 23:00' AS extract_ts FROM product_enrollments
 )
 SELECT
-    md5(array_to_string(
-        [coalesce(part, '_dbt_utils_surrogate_key_null_') FOR part IN [product_id::TEXT, customer_id::TEXT, product_type]], '-'
-    )) AS enrollment_pk,
+    md5(array_to_string([
+        coalesce(part, '_dbt_utils_surrogate_key_null_')
+        FOR part IN [product_id::TEXT, customer_id::TEXT, product_type]
+    ], '-')) AS enrollment_pk,
     product_id,
     customer_id,
     trim(product_type, ' ') AS product_type,

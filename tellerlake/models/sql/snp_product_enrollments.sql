@@ -18,7 +18,8 @@ lasting AS (
         (
             SELECT min(runs.extract_ts) FROM runs
             WHERE runs.extract_ts > this.extract_ts AND NOT EXISTS (
-                FROM listed AS later WHERE later.enrollment_pk = this.enrollment_pk AND later.extract_ts = runs.extract_ts
+                FROM listed AS later
+                WHERE later.enrollment_pk = this.enrollment_pk AND later.extract_ts = runs.extract_ts
             )
         )
     ) AS valid_to

@@ -1,6 +1,8 @@
 -- Every contact, keyed by its id and its number among the rows with that id.
 SELECT
-    md5(coalesce(interaction_id::TEXT, '_dbt_utils_surrogate_key_null_') || '-' || row_number() OVER same_id) AS interaction_pk,
+    md5(
+        coalesce(interaction_id::TEXT, '_dbt_utils_surrogate_key_null_') || '-' || row_number() OVER same_id
+    ) AS interaction_pk,
     interaction_id,
     customer_id,
     lower(raw.interaction_type) AS interaction_type,

@@ -7,6 +7,8 @@ about log n passes.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = edges.where(F.col("node") != F.col("neighbour"))
     while True:
         edges = materialize(edges.distinct())
-        settled, hot = _inspect(_both_ways(edges))
+        find_hubs = partial(HotKeys.find, _both_ways(edges), ["node"])
+        settled, hot = concurrently(links.sparkSession, [_unsettled_nodes(edges).isEmpty, find_hubs])
         if settled:
             return edges.withColumnRenamed("neighbour", "component")
         edges = _small_star(_large_star(edges, hot), hot)
@@ -34,11 +37,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")))
 
 
-def _inspect(neighbours: DataFrame) -> list:
-    """Whether every component is already a star around its smallest node, and the hot nodes."""
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that are neither the centre nor a tip of a star around the smallest node."""
     has_smaller = F.bool_or(F.col("neighbour") < F.col("node"))
-    unsettled = neighbours.groupBy("node").agg((has_smaller & (F.count("*") > 1)).alias("unsettled")).where("unsettled")
-    return concurrently(neighbours.sparkSession, [unsettled.isEmpty, lambda: HotKeys.find(neighbours, ["node"])])
+    unsettled = (has_smaller & (F.count("*") > 1)).alias("unsettled")
+    return _both_ways(edges).groupBy("node").agg(unsettled).where("unsettled")
 
 
 def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tellerlake.functions import ColumnOrName, as_column
 from tellerlake.functions.aggregates import zero_if_null
 from tellerlake.operators.skew import HotKeys, salted_join
 from tellerlake.operators.versions import current_rows, valid_at
+from tellerlake.sources.folders import materialize
 
 
 def lookup_key(
@@ -66,3 +67,14 @@ def attach_metrics(base: DataFrame, metrics: Iterable[DataFrame], key: str, zero
     for metric in metrics:
         base = base.join(metric, key, "left")
     return base.withColumns({name: zero_if_null(name) for name in zero})
+
+
+def possible_matches(stored: DataFrame, arriving: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The stored rows whose columns hash like an arriving row's. They include every exact match.
+
+    Only 8-byte hashes take part, and they are written out first so that Spark knows their true size.
+    If that allows a broadcast, a large table is searched without being shuffled.
+    """
+    digest = F.xxhash64(*columns).alias("_digest")
+    wanted = materialize(arriving.select(digest).distinct())
+    return stored.select("*", digest).join(wanted, "_digest", "left_semi").drop("_digest")

@@ -88,10 +88,8 @@ class SlicedWindow:
     def add(self, df: DataFrame, **functions: Running) -> DataFrame:
         """Add one column per function."""
         if not self.hot:
-            group = Window.partitionBy(*(self.keys or [F.lit(0)])).orderBy(*self.order)
-            return df.withColumns(
-                {name: f.combine(f.over(f.value, group), F.lit(None)) for name, f in functions.items()}
-            )
+            group, nothing = Window.partitionBy(*self.keys).orderBy(*self.order), F.lit(None)
+            return df.withColumns({name: f.combine(f.over(f.value, group), nothing) for name, f in functions.items()})
 
         sliced = df.withColumn("_slice", self._slice)
         within = Window.partitionBy("_slice").orderBy(*self.order)
@@ -118,14 +116,14 @@ class SlicedWindow:
         rate = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / self.hot.rows)
         stride = max(1, int(self.hot.rows * rate / slices))
 
+        # The sample has a few rows per slice, however large the groups are.
         is_hot = self.hot.include(self.keys)
         position = F.struct(*self.keys, *self.order)
         sample = like.where(is_hot).select(position.alias("position")).sample(rate, seed=2)
         every_nth = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
         (cuts_json,) = sample.agg(F.to_json(every_nth, EXACT_TEXT_TIMES)).first()
-        cuts = F.sort_array(
-            F.from_json(F.lit(cuts_json), ArrayType(sample.schema["position"].dataType), EXACT_TEXT_TIMES)
-        )
+        cuts_type = ArrayType(sample.schema["position"].dataType)
+        cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts_type, EXACT_TEXT_TIMES))
 
         number = F.when(is_hot, _count_at_most(cuts, position, 2 * slices)).otherwise(0)
         return F.struct(F.struct(F.lit(0), *self.keys).alias("group"), number.alias("number"))

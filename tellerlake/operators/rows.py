@@ -52,6 +52,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack frames, with each one's name in a new first column."""
+    return union_all(frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
+
+
 def value_list(spark: SparkSession, name: str, values: Sequence[object]) -> DataFrame:
     """One row per constant, for reports that must also list their empty groups."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

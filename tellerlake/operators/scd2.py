@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.functions import each_of
 from tellerlake.functions.dates import is_one_of, timestamp_literal
-from tellerlake.operators.rows import drop_missing, union_all
-from tellerlake.operators.skew import colocate, salted_join
+from tellerlake.operators.rows import drop_missing, labelled, union_all
+from tellerlake.operators.skew import colocate, salted_join, with_group_totals
 from tellerlake.operators.versions import current_rows, is_open
 
 _MAX_RUNS = 10_000
@@ -63,12 +64,12 @@ def extract_sizes(extracts: DataFrame) -> dict[datetime, int]:
 
 def unusable_rows(extracts: DataFrame, tracking: Tracking) -> DataFrame:
     """The rows that change nothing, with the ``reason``: ``null_key`` or ``conflicting_rows``."""
-    per_run = [tracking.key, "extract_ts"]
-    conflicts = _agreed(extracts, per_run, tracking.attributes).where(F.col("row").isNull()).select(*per_run)
-    conflicting = salted_join(extracts, conflicts, per_run, "left_semi")
-    keyless = extracts.where(F.col(tracking.key).isNull())
-    return keyless.withColumn("reason", F.lit("null_key")).unionByName(
-        conflicting.withColumn("reason", F.lit("conflicting_rows"))
+    row, per_run = F.struct(*tracking.attributes), [tracking.key, "extract_ts"]
+    extremes = {"_least": F.min(row), "_greatest": F.max(row)}
+    compared = with_group_totals(drop_missing(extracts, tracking.key), per_run, extremes)
+    conflicting = compared.where(F.col("_least") != F.col("_greatest")).drop(*extremes)
+    return labelled(
+        "reason", {"null_key": extracts.where(F.col(tracking.key).isNull()), "conflicting_rows": conflicting}
     )
 
 
@@ -152,13 +153,12 @@ def _with_absences(sightings: DataFrame, key: str, run_times: Sequence[datetime]
         .eqNullSafe(F.lag("row").over(in_time))
     )
     vanishes = F.col("next_run").isNotNull() & ~F.col("next_run").eqNullSafe(F.lead("valid_from").over(in_time))
-    marked = timed.withColumns(
-        {"is_news": F.col("row").isNotNull() & ~repeats, "vanishes": vanishes}
-    ).where("is_news OR vanishes")
+    is_news = F.col("row").isNotNull() & ~repeats
+    marked = timed.withColumns({"is_news": is_news, "vanishes": vanishes}).where("is_news OR vanishes")
 
-    seen = F.when(F.col("is_news"), F.struct("valid_from", "row"))
-    missed = F.when(F.col("vanishes"), F.struct(F.col("next_run").alias("valid_from"), F.lit(None).alias("row")))
-    return drop_missing(marked.select(key, F.inline(F.array(seen, missed))), "valid_from")
+    seen = {"valid_from": F.when(F.col("is_news"), F.col("valid_from")), "row": "row"}
+    missed = {"valid_from": F.when(F.col("vanishes"), F.col("next_run")), "row": F.lit(None)}
+    return drop_missing(marked.select(key, each_of(seen, missed)), "valid_from")
 
 
 def _agreed(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

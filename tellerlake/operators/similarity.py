@@ -43,6 +43,7 @@ def similar_texts(df: DataFrame, block: Sequence[str], text: str, max_edits: int
         {"bucket": F.xxhash64("block"), "rest": F.col("text"), "edited": F.explode(F.lit([False, True]))}
     )
     pairs = []
+    # Each pass shortens the remainders by a fixed share, so there are few passes, usually one.
     while True:
         entries = _split_buckets(entries, max_edits)
         crowded = _crowded_buckets(entries, max_edits, crowd)

@@ -50,8 +50,11 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, keys: Sequence[ColumnOrName]) -> HotKeys:
-        """Measure ``df`` with one job that reads only the key columns."""
-        least, width = min_hot_rows(df.sparkSession), shuffle_width(df.sparkSession)
+        """Measure ``df`` with one job that reads only the key columns.
+
+        Without keys, all rows form one group, which is hot whatever its size.
+        """
+        least, width = min_hot_rows(df.sparkSession) if keys else 1, shuffle_width(df.sparkSession)
         rate = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / least)
         sample = df.sample(rate, seed=1).select(_fingerprint(keys).alias("key"))
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(width + 1).collect())

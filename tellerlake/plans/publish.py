@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import conditional_sum
-from tellerlake.functions.dates import instant_label, is_one_of
+from tellerlake.functions.dates import INSTANT_LABEL, instant_label, is_one_of
 from tellerlake.operators.rows import constant_rows
 from tellerlake.quality.rules import Check, ReportTable, Tables, model_of
 from tellerlake.sources.tables import Table
@@ -63,13 +63,13 @@ def publish_runs(files: DataFrame, key: str, run_times: Sequence[datetime], tabl
     live = {"live_run_ts": progress.get("live_run_ts"), "live_rows": progress.get("live_rows", 0)}
     log = []
     for run_ts in pending:
-        label, row_count, null_ids, repeated_ids = results.get(run_ts, (None, 0, 0, 0))
+        row_count, null_ids, repeated_ids = results.get(run_ts, (0, 0, 0))
         published = null_ids == repeated_ids == 0
         if published:
             live = {"live_run_ts": run_ts.isoformat(), "live_rows": row_count}
             # After a stop, the table can be ahead of the verdicts. It must not be taken back.
             if run_ts.isoformat() > table.latest().tags.get("live_run_ts", ""):
-                table.publish(candidates.only([label]), **live)
+                table.publish(candidates.only([run_ts.strftime(INSTANT_LABEL)]), **live)
         counts = {"row_count": row_count, "null_ids": null_ids, "repeated_ids": repeated_ids}
         log.append({"run_ts": run_ts.isoformat(), **counts, "published": published, **live})
     verdicts.append(constant_rows(files.sparkSession, log, VERDICT_SCHEMA), run_ts=pending[-1].isoformat(), **live)
@@ -77,7 +77,7 @@ def publish_runs(files: DataFrame, key: str, run_times: Sequence[datetime], tabl
 
 def _key_tests(files: DataFrame, key: str) -> DataFrame:
     per_key = files.groupBy("extract_ts", key).count()
-    return per_key.groupBy("extract_ts", instant_label("extract_ts")).agg(
+    return per_key.groupBy("extract_ts").agg(
         F.sum("count"),
         conditional_sum("count", F.col(key).isNull()),
         F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)),

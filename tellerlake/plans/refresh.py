@@ -15,9 +15,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.functions.aggregates import zero_if_null
 from tellerlake.models import dimensions, facts, mart, staging
 from tellerlake.models.snapshots import SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS, StoredHistory
-from tellerlake.operators.rows import constant_rows, union_all
+from tellerlake.operators.rows import constant_rows, labelled
 from tellerlake.plans.publish import publish_checked
 from tellerlake.quality.rules import Check, ReportTable, parents_of
 from tellerlake.quality.suites import WAREHOUSE_SUITE
@@ -41,7 +42,7 @@ class FailedTestsError(RuntimeError):
 
 @dataclass(frozen=True)
 class Model:
-    """A relation of the warehouse. ``build`` takes its inputs in order; a snapshot has none."""
+    """A relation of the warehouse. ``build`` takes its inputs in order. A snapshot is merged, not built."""
 
     name: str
     layer: str
@@ -51,21 +52,6 @@ class Model:
 
 def warehouse_models(spark: SparkSession, settings: Settings) -> list[Model]:
     """The fifteen models, each after those that it is built from or tested against."""
-
-    def customer_360(
-        customers: DataFrame,
-        products: DataFrame,
-        transactions: DataFrame,
-        interactions: DataFrame,
-        enrollments: DataFrame,
-    ) -> DataFrame:
-        metrics = [
-            mart.transaction_metrics(transactions, settings.window),
-            mart.interaction_activity(interactions, settings.window),
-            mart.product_holdings(enrollments, products),
-        ]
-        return mart.customer_360(mart.customer_profiles(customers, metrics))
-
     mart_inputs = ["dim_customer", "dim_product", "fact_transactions", "fact_interactions", "fact_product_enrollments"]
     return [
         Model("stg_customer", STAGING, [CUSTOMERS], staging.stg_customer),
@@ -87,7 +73,7 @@ def warehouse_models(spark: SparkSession, settings: Settings) -> list[Model]:
             ["stg_product_enrollments", "dim_product"],
             facts.fact_product_enrollments,
         ),
-        Model("customer_360", GOLD, mart_inputs, customer_360),
+        Model("customer_360", GOLD, mart_inputs, partial(mart.customer_360, window=settings.window)),
     ]
 
 
@@ -98,7 +84,7 @@ class Refresh:
         sources: The four feeds by name, and optionally the two archives of earlier files.
         strict: Whether a failed test keeps a model, and all that depend on it, at the last good
             version. Otherwise failures are only recorded in the ``test_report`` table.
-        suite: The declared tests.
+        suite: The declared tests. A model's tests may refer only to models listed before it.
     """
 
     def __init__(
@@ -178,9 +164,8 @@ class Refresh:
             log.info("%s is up to date", model.name)
         elif model.layer == SNAPSHOT:
             history = self._histories[model.name]
-            history.catch_up(
-                self.sources.get(history.snapshot.archive), self.sources[history.snapshot.feed], self.settings.run_ts
-            )
+            earlier, today = self.sources.get(history.snapshot.archive), self.sources[history.snapshot.feed]
+            history.catch_up(earlier, today, self.settings.run_ts)
             log.info("advanced %s", model.name)
         else:
             self._table_of(model).replace(self._build(model), stamp=self._stamp(model))
@@ -227,12 +212,8 @@ class Refresh:
         return [check for check in self.suite if check.model == model.name]
 
     def _row_counts(self, models: Sequence[Model]) -> DataFrame:
-        labels = [{"model": model.name, "layer": model.layer} for model in models]
-        rows = [
-            self.relation(model.name).select(
-                F.lit(model.name).alias("model"), F.lit(model.layer).alias("layer"), F.lit(1).alias("row")
-            )
-            for model in models
-        ]
-        listed = constant_rows(self.warehouse.spark, labels, "model string, layer string")
-        return union_all([listed, *rows]).groupBy("model", "layer").agg(F.count("row").alias("row_count"))
+        rows = {model.name: self.relation(model.name).select(F.lit(1).alias("row")) for model in models}
+        layers = [{"model": model.name, "layer": model.layer} for model in models]
+        listed = constant_rows(self.warehouse.spark, layers, "model string, layer string")
+        counted = listed.join(labelled("model", rows).groupBy("model").count(), "model", "left")
+        return counted.select("model", "layer", zero_if_null("count").alias("row_count"))

@@ -3,67 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.functions.dates import day_of
 from tellerlake.models import dimensions, facts, mart, staging
 from tellerlake.models.star import Star
 from tellerlake.models.vocabulary import CHANNELS, GENDERS, PAYABLE_STATUSES
 from tellerlake.operators.repair import overlapping_versions
-from tellerlake.operators.rows import union_all
+from tellerlake.operators.rows import labelled, union_all
 from tellerlake.quality import checks, reconciliation, suites
+from tellerlake.quality.feed_checks import EXPECTATIONS
 from tellerlake.quality.profile import column_profile
 from tellerlake.quality.rules import Check, Tables, run_checks
 from tellerlake.session import concurrently
 from tellerlake.settings import DEFAULTS, Settings
-from tellerlake.sources.feeds import (
-    CUSTOMERS,
-    ENROLLMENT_EXTRACTS,
-    ENROLLMENTS,
-    INTERACTIONS,
-    LEGACY_HISTORY,
-    TRANSACTIONS,
-    Feeds,
-)
+from tellerlake.sources.feeds import ENROLLMENT_EXTRACTS, EVENT_FEEDS, LEGACY_HISTORY, Feeds
 from tellerlake.sources.folders import materialize
 from tellerlake.sources.warehouse import AUDIT, Warehouse
 
-# Per feed: the column that identifies a record to its source team, and the one that dates it.
-RECORD_IDS = {
-    CUSTOMERS: "customer_id",
-    ENROLLMENTS: "product_id",
-    TRANSACTIONS: "transaction_id",
-    INTERACTIONS: "interaction_id",
-}
-RECORD_DATES = {
-    CUSTOMERS: "signup_date",
-    ENROLLMENTS: "enrollment_date",
-    TRANSACTIONS: "transaction_date",
-    INTERACTIONS: "interaction_date",
-}
-
-REQUIRED_COLUMNS = {
-    CUSTOMERS: ["customer_id"],
-    ENROLLMENTS: ["product_id", "customer_id", "enrollment_date"],
-    TRANSACTIONS: ["transaction_id", "customer_id", "product_id", "transaction_date"],
-    INTERACTIONS: ["interaction_id", "customer_id", "interaction_date"],
-}
-PAST_COLUMNS = {
-    CUSTOMERS: ["date_of_birth", "signup_date"],
-    ENROLLMENTS: ["enrollment_date"],
-    TRANSACTIONS: ["transaction_date"],
-    INTERACTIONS: ["interaction_date"],
-}
-
-# Full files carry no load time, so their newest record stands in for one.
-FRESHNESS_COLUMNS = {**RECORD_DATES, TRANSACTIONS: "landed_at", INTERACTIONS: "landed_at"}
-WARN_AFTER = timedelta(hours=12)
-ERROR_AFTER = timedelta(hours=48)
-
 
 def staging_test_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the declared tests of the four staging models and store the report."""
@@ -74,145 +32,91 @@ def staging_test_report(spark: SparkSession, data_dir: str, settings: Settings =
 def dimension_test_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the declared tests of the five dimensions and store the report."""
     star = Star(spark, data_dir, settings)
-    dim_customer, dim_product, dim_interactions = concurrently(
-        spark,
-        [
-            lambda: materialize(star.dim_customer.select("customer_id", "valid_from", "is_current")),
-            lambda: materialize(star.dim_product.select("enrollment_pk", "product_id", "is_current")),
-            lambda: materialize(dimensions.dim_interactions(star.staged_interactions)),
-        ],
-    )
-    tables = {
-        "dim_customer": dim_customer,
-        "dim_product": dim_product,
-        "dim_interactions": dim_interactions,
-        "dim_date": dimensions.dim_date(spark),
-        "dim_time": dimensions.dim_time(spark),
-    }
+    tables = {**_dimensions(star), "dim_interactions": dimensions.dim_interactions(star.staged_interactions)}
     return _store_report(star.warehouse, "dimension", tables, suites.DIMENSION_SUITE)
 
 
 def fact_and_mart_test_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the declared key, vocabulary and relationship tests of the facts and the mart, and store the report."""
     star = Star(spark, data_dir, settings)
-
-    # Several tests read each model, so whatever comes out of a history is computed only once.
-    def products() -> tuple[DataFrame, DataFrame]:
-        dimension = materialize(star.dim_product)
-        return dimension, materialize(facts.fact_product_enrollments(star.staged_enrollments, dimension))
-
-    (dim_product, enrollments), dim_customer, interactions = concurrently(
-        spark, [products, lambda: materialize(star.dim_customer), lambda: star.fact_interactions]
-    )
-    metrics = [
-        mart.transaction_metrics(star.fact_transactions, settings.window),
-        mart.interaction_activity(interactions, settings.window),
-        mart.product_holdings(enrollments, dim_product),
-    ]
-    customer_360 = mart.customer_360(mart.customer_profiles(dim_customer, metrics))
-    tables = {
-        "dim_customer": dim_customer,
-        "dim_product": dim_product,
-        "dim_date": dimensions.dim_date(spark),
-        "dim_time": dimensions.dim_time(spark),
+    dims = _dimensions(star)
+    enrollments = materialize(facts.fact_product_enrollments(star.staged_enrollments, dims["dim_product"]))
+    fact_tables = {
         "fact_transactions": star.fact_transactions,
-        "fact_interactions": interactions,
+        "fact_interactions": star.fact_interactions,
         "fact_product_enrollments": enrollments,
-        "customer_360": materialize(customer_360.select("customer_id", "is_active90")),
     }
+    profiles = mart.customer_360(dims["dim_customer"], dims["dim_product"], **fact_tables, window=settings.window)
+    tables = {**dims, **fact_tables, "customer_360": materialize(profiles.select("customer_id", "is_active90"))}
     return _store_report(star.warehouse, "fact_and_mart", tables, suites.FACT_AND_MART_SUITE)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feed rows that lack a required value."""
-    return union_all(
-        checks.check_not_null(rows, REQUIRED_COLUMNS[feed]).select(
-            *_record(feed), day_of(RECORD_DATES[feed]).alias("record_date")
-        )
-        for feed, rows in Feeds(spark, data_dir).current().items()
-    )
+    feeds = Feeds(spark, data_dir).current()
+    return labelled("feed", {name: EXPECTATIONS[name].missing_values(rows) for name, rows in feeds.items()})
 
 
 def check_no_future_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the feed rows that are dated after the business date."""
-    return union_all(
-        checks.check_no_future_dates(rows, PAST_COLUMNS[feed], settings.business_date).select(
-            *_record(feed), "value_date", "days_ahead"
-        )
-        for feed, rows in Feeds(spark, data_dir).current().items()
-    )
+    feeds, today = Feeds(spark, data_dir).current(), settings.business_date
+    return labelled("feed", {name: EXPECTATIONS[name].future_dates(rows, today) for name, rows in feeds.items()})
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every repeated key in staging with its number of rows."""
     models = _staging_models(Feeds(spark, data_dir))
-    keys = [
-        ("stg_customer", "customer_id"),
-        ("stg_product_enrollments", "enrollment_pk"),
-        ("stg_product_enrollments", "product_id"),
-        ("stg_transaction_history", "transaction_pk"),
-        ("stg_crm_interactions", "interaction_id"),
-    ]
+
+    def repeats(model: str, column: str) -> DataFrame:
+        found = checks.check_unique(models[model], [column])
+        return found.select(*_checked(model, column), F.col(column).cast("string").alias("key_value"), "row_count")
+
     return union_all(
-        checks.check_unique(models[model], [column]).select(
-            *_checked(model, column), F.col(column).cast("string").alias("key_value"), "row_count"
-        )
-        for model, column in keys
+        [
+            repeats("stg_customer", "customer_id"),
+            repeats("stg_product_enrollments", "enrollment_pk"),
+            repeats("stg_product_enrollments", "product_id"),
+            repeats("stg_transaction_history", "transaction_pk"),
+            repeats("stg_crm_interactions", "interaction_id"),
+        ]
     )
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the genders and interaction types outside the controlled vocabularies."""
     models = _staging_models(Feeds(spark, data_dir))
-    vocabularies = [("stg_customer", "gender", GENDERS), ("stg_crm_interactions", "interaction_type", CHANNELS)]
-    return union_all(
-        checks.check_accepted_values(models[model], column, values).select(
-            *_checked(model, column), F.col(column).alias("bad_value"), "row_count"
-        )
-        for model, column, values in vocabularies
-    )
+
+    def strays(model: str, column: str, vocabulary: Sequence[str]) -> DataFrame:
+        found = checks.check_accepted_values(models[model], column, vocabulary)
+        return found.select(*_checked(model, column), F.col(column).alias("bad_value"), "row_count")
+
+    genders = strays("stg_customer", "gender", GENDERS)
+    return genders.unionByName(strays("stg_crm_interactions", "interaction_type", CHANNELS))
 
 
 def check_relationships(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the fact rows that name a customer or account which no dimension has ever held."""
     star = Star(spark, data_dir, settings)
-    customers, products, interactions = concurrently(
-        spark,
-        [
-            lambda: materialize(star.dim_customer.select("customer_id")),
-            lambda: materialize(star.dim_product),
-            lambda: star.fact_interactions,
-        ],
-    )
+    dims = _dimensions(star)
+    parents = {"customer_id": dims["dim_customer"], "product_id": dims["dim_product"]}
 
-    def listed(orphans: DataFrame, model: str, record_id: str, column: str) -> DataFrame:
-        return orphans.select(
-            *_checked(model, column), F.col(record_id).alias("record_id"), F.col(column).alias("missing_id")
-        )
-
-    unknown_customers, unknown_accounts, unknown_callers, unknown_holders = concurrently(
-        spark,
-        (
-            partial(checks.check_relationships, child, column, parent, column)
-            for child, column, parent in [
-                (star.fact_transactions.select("transaction_id", "customer_id"), "customer_id", customers),
-                (star.fact_transactions.select("transaction_id", "product_id"), "product_id", products),
-                (interactions.select("interaction_id", "customer_id"), "customer_id", customers),
-                (star.staged_enrollments, "customer_id", customers),
-            ]
-        ),
-    )
+    def orphans(fact: DataFrame, model: str, record_id: str, column: str) -> DataFrame:
+        references = fact.select(F.col(record_id).alias("record_id"), F.col(column).alias("missing_id"))
+        found = checks.check_relationships(references, "missing_id", parents[column], column)
+        return found.select(*_checked(model, column), "record_id", "missing_id")
+
+    # The enrollment fact pairs up an account's holders, so it is built only for those who will fail.
+    strangers = checks.check_relationships(star.staged_enrollments, "customer_id", dims["dim_customer"], "customer_id")
+    enrollments = facts.fact_product_enrollments(strangers, dims["dim_product"])
     return union_all(
         [
-            listed(unknown_customers, "fact_transactions", "transaction_id", "customer_id"),
-            listed(unknown_accounts, "fact_transactions", "transaction_id", "product_id"),
-            listed(unknown_callers, "fact_interactions", "interaction_id", "customer_id"),
-            # Only the enrollments that fail are expanded into their fact rows.
-            listed(
-                facts.fact_product_enrollments(unknown_holders, products),
-                "fact_product_enrollments",
-                "product_id",
-                "customer_id",
+            orphans(star.fact_transactions, "fact_transactions", "transaction_id", "customer_id"),
+            orphans(star.fact_transactions, "fact_transactions", "transaction_id", "product_id"),
+            orphans(star.fact_interactions, "fact_interactions", "interaction_id", "customer_id"),
+            enrollments.select(
+                *_checked("fact_product_enrollments", "customer_id"),
+                F.col("product_id").alias("record_id"),
+                F.col("customer_id").alias("missing_id"),
             ),
         ]
     )
@@ -228,9 +132,8 @@ def check_mobile_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_payable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the settled or pending transactions whose amount is zero or missing."""
-    unpaid = checks.check_payable_amounts(
-        Feeds(spark, data_dir).transactions, "transaction_amount", "status", PAYABLE_STATUSES
-    )
+    transactions = Feeds(spark, data_dir).transactions
+    unpaid = checks.check_payable_amounts(transactions, "transaction_amount", "status", PAYABLE_STATUSES)
     moment = F.col("transaction_date").alias("transaction_ts")
     return unpaid.select("transaction_id", "customer_id", "product_id", moment, "status", "transaction_amount")
 
@@ -242,20 +145,15 @@ def check_scd2_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_freshness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Grade each feed by the age of its newest row."""
-    return union_all(
-        checks.check_freshness(rows, FRESHNESS_COLUMNS[feed], settings.run_ts, WARN_AFTER, ERROR_AFTER).select(
-            F.lit(feed).alias("feed"), "*"
-        )
-        for feed, rows in Feeds(spark, data_dir).current().items()
-    )
+    feeds, now = Feeds(spark, data_dir).current(), settings.run_ts
+    return labelled("feed", {name: EXPECTATIONS[name].freshness(rows, now) for name, rows in feeds.items()})
 
 
 def check_account_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers who transacted on an account that no file has ever listed them as holding."""
     feeds = Feeds(spark, data_dir)
-    return reconciliation.foreign_account_use(
-        feeds.transactions, union_all([feeds.enrollments, feeds.read(ENROLLMENT_EXTRACTS)])
-    )
+    ever_listed = union_all([feeds.enrollments, feeds.read(ENROLLMENT_EXTRACTS)])
+    return reconciliation.foreign_account_use(feeds.transactions, ever_listed)
 
 
 def check_closed_account_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -266,13 +164,9 @@ def check_closed_account_activity(spark: SparkSession, data_dir: str, settings:
 
 def check_load_volumes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Grade every nightly load of the event feeds by its size, to catch missing, partial and doubled deliveries."""
-    feeds = Feeds(spark, data_dir)
-    return union_all(
-        checks.check_load_volumes(feeds.read(feed), "landed_at", settings.reported_days).select(
-            F.lit(feed).alias("feed"), "*"
-        )
-        for feed in (TRANSACTIONS, INTERACTIONS)
-    )
+    feeds, days = Feeds(spark, data_dir), settings.reported_days
+    grades = {name: checks.check_load_volumes(feeds.read(name), "landed_at", days) for name in EVENT_FEEDS}
+    return labelled("feed", grades)
 
 
 def mart_control_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -284,7 +178,7 @@ def mart_control_totals(spark: SparkSession, data_dir: str, settings: Settings =
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the four feeds for nulls, blanks, cardinality, skew and length."""
     feeds = Feeds(spark, data_dir).current()
-    return union_all(column_profile(rows).select(F.lit(feed).alias("feed"), "*") for feed, rows in feeds.items())
+    return labelled("feed", {name: column_profile(rows) for name, rows in feeds.items()})
 
 
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,17 +195,22 @@ def _staging_models(feeds: Feeds) -> Tables:
     }
 
 
-def _store_report(warehouse: Warehouse, subject: str, tables: Tables, suite: Sequence[Check]) -> DataFrame:
-    return warehouse.write_table(AUDIT, f"{subject}_test_report", run_checks(tables, suite))
+def _dimensions(star: Star) -> Tables:
+    """The dimensions that facts refer to. Several tests read each, so the histories are computed only once."""
+    spark = star.feeds.spark
+    customers, products = concurrently(
+        spark, [lambda: materialize(star.dim_customer), lambda: materialize(star.dim_product)]
+    )
+    return {
+        "dim_customer": customers,
+        "dim_product": products,
+        "dim_date": dimensions.dim_date(spark),
+        "dim_time": dimensions.dim_time(spark),
+    }
 
 
-def _record(feed: str) -> list[Column]:
-    return [
-        F.lit(feed).alias("feed"),
-        F.col("column_name"),
-        F.col(RECORD_IDS[feed]).alias("record_id"),
-        F.col("customer_id"),
-    ]
+def _store_report(warehouse: Warehouse, subject: str, tables: Tables, suite: Sequence[Check]) -> DataFrame:
+    return warehouse.write_table(AUDIT, f"{subject}_test_report", run_checks(tables, suite))
 
 
 def _checked(model: str, column: str) -> list[Column]:

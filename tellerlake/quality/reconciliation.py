@@ -102,15 +102,12 @@ def closed_account_use(transactions: DataFrame, dim_product: DataFrame) -> DataF
     """Totals for each period in which an account moved money although all of its enrollments had ended."""
     covered = flatten_overlaps(dim_product.withColumn("open", F.lit(True)), "product_id", "open", F.max)
     next_start = F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
-    closures = covered.select(
-        "product_id", F.col("valid_to").alias("closed_at"), next_start.alias("reopened_at")
-    ).where(
-        ~F.col("closed_at").eqNullSafe(F.col("reopened_at"))
-    )
+    gaps = covered.select("product_id", F.col("valid_to").alias("valid_from"), next_start.alias("valid_to"))
+    closures = gaps.where(~F.col("valid_from").eqNullSafe(F.col("valid_to")))
     moved = drop_zero_amounts(transactions, "transaction_amount").where(~folded("status").eqNullSafe(FAILED))
     while_closed = point_in_time_join(
         moved.select("product_id", "transaction_amount", whole_seconds("transaction_date").alias("moment")),
-        closures.toDF("product_id", "valid_from", "valid_to"),
+        closures,
         "product_id",
         "moment",
         {"closed_at": "valid_from", "reopened_at": "valid_to"},

@@ -2,7 +2,11 @@
 -- uses: keyed_transactions
 WITH accounts AS (
     SELECT product_id, list(customer_id) AS holders
-    FROM (SELECT product_id, customer_id FROM product_enrollments UNION SELECT product_id, customer_id FROM enrollment_extracts)
+    FROM (
+        SELECT product_id, customer_id FROM product_enrollments
+        UNION
+        SELECT product_id, customer_id FROM enrollment_extracts
+    )
     WHERE customer_id IS NOT NULL
     GROUP BY ALL
 )

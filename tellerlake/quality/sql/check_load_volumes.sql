@@ -3,7 +3,8 @@ WITH days AS (
     SELECT range::DATE AS load_date FROM range(DATE '2024-01-01', DATE '2025-09-23', INTERVAL 1 DAY)
 ),
 loads (feed, load_date, row_count) AS (
-    SELECT 'transaction_history', load_date, (SELECT count(*) FROM transaction_history WHERE landed_at::DATE = load_date)
+    SELECT
+        'transaction_history', load_date, (SELECT count(*) FROM transaction_history WHERE landed_at::DATE = load_date)
     FROM days
     UNION ALL
     SELECT 'crm_interactions', load_date, (SELECT count(*) FROM crm_interactions WHERE landed_at::DATE = load_date)

@@ -15,7 +15,8 @@ WITH records (feed, record_id, customer_id, record_date, missing) AS (
     FROM transaction_history
     UNION ALL
     SELECT 'crm_interactions', interaction_id, customer_id, interaction_date, MAP {
-        'interaction_id': interaction_id IS NULL, 'customer_id': customer_id IS NULL, 'interaction_date': interaction_date IS NULL
+        'interaction_id': interaction_id IS NULL, 'customer_id': customer_id IS NULL,
+        'interaction_date': interaction_date IS NULL
     }
     FROM crm_interactions
 )

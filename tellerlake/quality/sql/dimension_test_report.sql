@@ -26,7 +26,9 @@ records AS (
     UNION ALL SELECT 'dim_time', to_json(dim_time) FROM dim_time
 ),
 tallies AS (
-    SELECT tests.*, record ->> column_name AS value, count(record) AS times FROM tests NATURAL LEFT JOIN records GROUP BY ALL
+    SELECT tests.*, record ->> column_name AS value, count(record) AS times
+    FROM tests NATURAL LEFT JOIN records
+    GROUP BY ALL
 )
 SELECT model, column_name, test, coalesce(sum(CASE
     WHEN test = 'not_null' AND value IS NULL THEN times

@@ -3,9 +3,12 @@
 WITH declared (model, test, columns) AS (
     VALUES
         ('fact_transactions', 'not_null', [
-            'transaction_pk', 'transaction_id', 'transaction_date_pk', 'transaction_time_pk', 'customer_id', 'product_id'
+            'transaction_pk', 'transaction_id', 'transaction_date_pk', 'transaction_time_pk', 'customer_id',
+            'product_id'
+        ]),
+        ('fact_transactions', 'relationships', [
+            'transaction_date_pk', 'transaction_time_pk', 'customer_id', 'product_id'
         ]),
-        ('fact_transactions', 'relationships', ['transaction_date_pk', 'transaction_time_pk', 'customer_id', 'product_id']),
         ('fact_transactions', 'unique', ['transaction_pk']),
         ('fact_interactions', 'not_null', ['interaction_pk', 'interaction_date_pk', 'customer_id']),
         ('fact_interactions', 'relationships', ['interaction_date_pk', 'customer_id']),
@@ -33,7 +36,9 @@ parents (column_name, value) AS (
     UNION SELECT 'product_enrollment_pk', enrollment_pk FROM dim_product
 ),
 tallies AS (
-    SELECT tests.*, record ->> column_name AS value, count(record) AS times FROM tests NATURAL LEFT JOIN records GROUP BY ALL
+    SELECT tests.*, record ->> column_name AS value, count(record) AS times
+    FROM tests NATURAL LEFT JOIN records
+    GROUP BY ALL
 )
 SELECT model, column_name, test, coalesce(sum(CASE
     WHEN test = 'not_null' AND value IS NULL THEN times

@@ -13,7 +13,8 @@ WITH sorted AS (
     FROM keyed_transactions
 )
 SELECT bucket, count(reason) AS row_count, coalesce(sum(sorted.amount), 0)::DECIMAL(28, 2) AS amount
-FROM unnest(['no_customer_id', 'unknown_customer', 'no_date', 'after_window', 'before_window', 'zero_amount', 'counted'])
-    AS buckets (bucket)
+FROM unnest([
+    'no_customer_id', 'unknown_customer', 'no_date', 'after_window', 'before_window', 'zero_amount', 'counted'
+]) AS buckets (bucket)
 LEFT JOIN sorted ON reason = bucket
 GROUP BY bucket

@@ -11,7 +11,9 @@ WITH declared (model, test, columns) AS (
         ('stg_crm_interactions', 'accepted_values', ['interaction_type']),
         ('stg_product_enrollments', 'not_null', ['enrollment_pk', 'product_id', 'customer_id', 'enrollment_date']),
         ('stg_product_enrollments', 'unique', ['enrollment_pk']),
-        ('stg_transaction_history', 'not_null', ['transaction_pk', 'transaction_id', 'customer_id', 'product_id', 'transaction_ts']),
+        ('stg_transaction_history', 'not_null', [
+            'transaction_pk', 'transaction_id', 'customer_id', 'product_id', 'transaction_ts'
+        ]),
         ('stg_transaction_history', 'unique', ['transaction_pk'])
 ),
 tests AS (
@@ -24,7 +26,9 @@ records AS (
     UNION ALL SELECT 'stg_transaction_history', to_json(stg_transaction_history) FROM stg_transaction_history
 ),
 tallies AS (
-    SELECT tests.*, record ->> column_name AS value, count(record) AS times FROM tests NATURAL LEFT JOIN records GROUP BY ALL
+    SELECT tests.*, record ->> column_name AS value, count(record) AS times
+    FROM tests NATURAL LEFT JOIN records
+    GROUP BY ALL
 )
 SELECT model, column_name, test, coalesce(sum(CASE
     WHEN test = 'not_null' AND value IS NULL THEN times

@@ -61,6 +61,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFr
     """Every line under a folder, with its delivery's ``file_name`` and the file split it came from."""
     path = F.col("_metadata.file_path")
     laid_out = F.nullif(F.regexp_extract(path, r"/file=([^/]+)/piece=\d+/[^/]+$", 1), F.lit(""))
+    # Paths come percent-encoded, and a laid-out name was already encoded once to make its folder name.
     name = F.coalesce(_unescape(laid_out), F.substring_index(path, "/", -1))
     start = F.col("_metadata.file_block_start")
     return reader.text(folder, recursiveFileLookup=True).select(
@@ -77,11 +78,10 @@ def mark_headers(scanned: DataFrame) -> DataFrame:
     The window is over one file split, never a whole file. Its shuffle also packs the many small
     files of a landing folder into tasks, and so into output files, of a useful size.
     """
-    first_of_split = F.col("read_order") == F.first("read_order").over(
-        Window.partitionBy("split", "file_name").orderBy("read_order")
-    )
+    in_split = Window.partitionBy("split", "file_name").orderBy("read_order")
+    is_header = F.col("first_split") & (F.row_number().over(in_split) == 1)
     numbered = scanned.withColumn("read_order", F.monotonically_increasing_id())
-    return numbered.select("file_name", (F.col("first_split") & first_of_split).alias("is_header"), "line_text")
+    return numbered.select("file_name", is_header.alias("is_header"), "line_text")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,8 +92,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def split_fields(line: Column, sep: str = SEPARATOR) -> Column:
     """A line's fields, split outside double quotes and without those quotes."""
     escaped = re.escape(sep)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(rf'("?)((?<=")[^"]*|[^{escaped}]*)\1{escaped}'), 2)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, escaped))
+    # Up to the closing quote if the field opens with one, otherwise up to the next separator.
+    field = rf'("?)((?<=")[^"]*|[^{escaped}]*)\1{escaped}'
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field), 2)
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, escaped))
 
 
 def parse_lines(lines: DataFrame, layout: Mapping[str, str], sep: str = SEPARATOR) -> DataFrame:
@@ -128,9 +130,8 @@ def infer_types(lines: DataFrame, file_columns: list[str], sep: str = SEPARATOR)
     they meet their header, so only summaries are shuffled.
     """
     split = lines.select(*file_columns, "is_header", split_fields(F.col("line_text"), sep).alias("fields"))
-    cells = split.withColumn("width", F.size("fields")).select(
-        *file_columns, "is_header", "width", F.posexplode("fields").alias("index", "text")
-    )
+    each_field = F.posexplode("fields").alias("index", "text")
+    cells = split.withColumn("width", F.size("fields")).select(*file_columns, "is_header", "width", each_field)
     column = [*file_columns, "width", "index"]
     fits = (
         cells.where(~F.col("is_header"))
@@ -171,12 +172,10 @@ def _fitting_types(text: Column) -> Column:
 
 
 def _declared_value(text: Column, kind: str) -> Column:
-    return F.when(text != "", text) if kind == "string" else _strict_cast(text, kind, DECLARED_FORMATS[kind])
-
-
-def _strict_cast(text: Column, kind: str, pattern: str) -> Column:
-    """The value if it is written as ``pattern`` says and exists in the type, else null."""
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(kind))
+    """A field's value; null if it is empty, is written in another form, or doesn't exist in its type."""
+    if kind == "string":
+        return F.when(text != "", text)
+    return F.when(text.rlike(rf"\A{DECLARED_FORMATS[kind]}\z"), text.try_cast(kind))
 
 
 def _unescape(path_text: Column) -> Column:

@@ -11,6 +11,7 @@ CUSTOMERS = "customer_raw"
 ENROLLMENTS = "product_enrollments"
 TRANSACTIONS = "transaction_history"
 INTERACTIONS = "crm_interactions"
+EVENT_FEEDS = (TRANSACTIONS, INTERACTIONS)
 
 CUSTOMER_EXTRACTS = "customer_extracts"
 ENROLLMENT_EXTRACTS = "enrollment_extracts"

@@ -1,11 +1,15 @@
 -- For every header field, the first type that fits all of the file's values.
 -- uses: landing_fields
 WITH cells AS (
-    SELECT feed, file_name, line_no, len(fields) AS width, generate_subscripts(fields, 1)::INT AS position, unnest(fields) AS text
+    SELECT
+        feed, file_name, line_no, len(fields) AS width, generate_subscripts(fields, 1)::INT AS position,
+        unnest(fields) AS text
     FROM landing_fields
 ),
 matched AS (
-    SELECT feed, file_name, position, header.text AS column_name, nullif(body.text, '') AS value, body.text = '' AS is_empty
+    SELECT
+        feed, file_name, position, header.text AS column_name, nullif(body.text, '') AS value,
+        body.text = '' AS is_empty
     FROM (FROM cells WHERE line_no = 1) AS header
     LEFT JOIN (FROM cells WHERE line_no > 1) AS body USING (feed, file_name, width, position)
 )

@@ -141,6 +141,13 @@ class Table:
         self._pointers.create_text(_pointer_name(version.number), json.dumps(pointer))
         self._latest = version
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite each part that appends have scattered over more folders than this. Rows and tags stay the same."""
+        for name, folders in self.latest().contents.parts.items():
+            if len(folders) > max_folders:
+                merged = self.stage(self.read([name]).hint("rebalance"), F.lit(name))
+                self.publish(self.latest().contents.without([name]).plus(merged), **self.latest().tags)
+
     def unused_folders(self) -> list[str]:
         """Paths of superseded or abandoned writes, for a retention policy to expire."""
         in_use = {name.partition("/")[0] for name in self.latest().contents.folders}

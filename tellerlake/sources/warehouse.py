@@ -33,7 +33,7 @@ class Warehouse:
         return self._tables.setdefault((layer, name), Table(self.root / layer / name, self.file_format))
 
     def path(self, kind: str, name: str) -> str:
-        """Where something other than a table lives, such as a stream's progress or a model."""
+        """Where something other than a table lives, such as landing files."""
         return (self.root / kind / name).path
 
     def write_table(self, layer: str, name: str, df: DataFrame, part: Column | None = None) -> DataFrame:
@@ -52,22 +52,28 @@ class Warehouse:
 
     def expose(self, layer: str, name: str) -> str:
         """Point a catalog view at the table's latest version for SQL readers, and return its name."""
-        table = self.table(layer, name)
-        contents = table.latest().contents
-        if contents.folders:
-            columns = ", ".join(f"`{column}`" for column in contents.schema.names)
-            location = f"{table.folder.path}/{{{','.join(contents.folders)}}}".replace("`", "``")
-            query = f"SELECT {columns} FROM {self.file_format}.`{location}`"
-        else:
-            columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in contents.schema)
-            query = f"SELECT {columns} WHERE false"
-        view = f"`{self.namespace(layer)}`.`{name}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return view
+        database = f"`{self.namespace(layer)}`"
+        # The database gets a folder of its own, so that dropping it can't take any table along.
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", {"folder": self.path("catalog", layer)}
+        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {_as_query(self.table(layer, name))}")
+        return f"{database}.`{name}`"
 
 
 def create_view(df: DataFrame, name: str) -> DataFrame:
     """Give ``df`` a name for SQL in this session, storing nothing, and return the view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def _as_query(table: Table) -> str:
+    contents = table.latest().contents
+    if not contents.folders:
+        nulls = ", ".join(
+            f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in contents.schema
+        )
+        return f"SELECT {nulls} WHERE false"
+    columns = ", ".join(f"`{name}`" for name in contents.schema.names)
+    pattern = f"{table.folder.path}/{{{','.join(contents.folders)}}}".replace("`", "``")
+    return f"SELECT {columns} FROM {table.file_format}.`{pattern}`"

@@ -11,10 +11,9 @@ from datetime import datetime
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerlake.functions.dates import instant_label, timestamp_literal
+from tellerlake.functions.dates import INSTANT_LABEL, instant_label
 from tellerlake.models.snapshots import StoredHistory
 from tellerlake.operators.scd2 import extract_sizes
 from tellerlake.sources.tables import Table
@@ -37,12 +36,12 @@ def follow_extracts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         received = inbox.latest().contents.plus(inbox.stage(batch, instant_label("extract_ts")))
-        last_run = history.last_run()
-        waiting = inbox.scan(received).where(F.col("extract_ts") > timestamp_literal(last_run))
+        waiting, last_run = inbox.scan(received), history.last_run()
         sizes, totals = extract_sizes(waiting), control_totals()
         pending = sorted(moment for moment in {*sizes, *totals} if moment > last_run)
         history.merge(waiting, list(takewhile(lambda moment: sizes.get(moment, 0) == totals.get(moment), pending)))
-        # The inbox is published last. If the batch comes again, its merged runs are no longer pending.
-        inbox.publish(received, batch_id=batch_id)
+        # The inbox is published last, without the merged runs. If the batch comes again, they are no longer pending.
+        merged = [moment.strftime(INSTANT_LABEL) for moment in sizes if moment <= history.last_run()]
+        inbox.publish(received.without(merged), batch_id=batch_id)
 
     return start_stream(arriving, inbox, write, every=every)

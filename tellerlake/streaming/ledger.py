@@ -13,7 +13,7 @@ from tellerlake.functions.money import AMOUNT, exact
 from tellerlake.models.facts import fact_transactions
 from tellerlake.models.staging import stg_transaction_history
 from tellerlake.models.vocabulary import CREDIT_CARD
-from tellerlake.operators.joins import point_in_time_join
+from tellerlake.operators.joins import point_in_time_join, possible_matches
 from tellerlake.operators.rows import drop_missing
 from tellerlake.operators.versions import flatten_overlaps
 from tellerlake.sources.feeds import FEED_LAYOUTS, TRANSACTIONS
@@ -40,8 +40,9 @@ def append_deliveries(
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if fact.exists():
-            stored = fact.read(part_names(batch, period("transaction_date")))
-            fresh = fresh.subtract(stored.withColumnRenamed(DELIVERED_TS, "transaction_date").select(*delivered))
+            touched = fact.read(part_names(batch, period("transaction_date")))
+            stored = touched.withColumnRenamed(DELIVERED_TS, "transaction_date").select(*delivered)
+            fresh = fresh.subtract(possible_matches(stored, batch, delivered))
         extra = ["status", DELIVERED_TS]
         staged = stg_transaction_history(fresh.withColumn(DELIVERED_TS, F.col("transaction_date")), keep=extra)
         fact.append(fact_transactions(staged, keep=extra), period(DELIVERED_TS), batch_id=batch_id)

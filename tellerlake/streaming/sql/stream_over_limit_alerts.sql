@@ -1,7 +1,8 @@
 -- The debits that leave more owed than the greatest card limit then valid.
 -- uses: keyed_transactions, snp_product_enrollments
 WITH debits AS (
-    SELECT transaction_id, customer_id, product_id, moment AS transaction_ts, -closing_balance::DECIMAL(18, 2) AS owed, (
+    SELECT
+        transaction_id, customer_id, product_id, moment AS transaction_ts, -closing_balance::DECIMAL(18, 2) AS owed, (
         SELECT max(credit_limit)::DECIMAL(18, 2) FROM snp_product_enrollments
         WHERE product_id = ledger.product_id AND product_type = 'CREDIT CARD'
             AND valid_from <= moment AND moment < coalesce(valid_to, 'infinity')

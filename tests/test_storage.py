@@ -60,6 +60,16 @@ def test_replacing_parts_keeps_the_others_and_can_empty_one(spark, table):
         table.replace_parts(spark.range(2), part, ["0"])
 
 
+def test_compaction_merges_only_scattered_parts_and_keeps_progress(spark, table):
+    for batch_id, rows in enumerate([2, 1, 1]):
+        table.append(spark.range(rows), F.col("id"), batch_id=batch_id)
+    tidy_part = table.latest().contents.parts["1"]
+    table.compact(max_folders=2)
+    parts = table.latest().contents.parts
+    assert (len(parts["0"]), parts["1"]) == (1, tidy_part)
+    assert (ids(table.read()), table.latest().tags) == ([0, 0, 0, 1], {"batch_id": 2})
+
+
 def test_a_version_number_is_taken_only_once(table):
     table.folder.create_text("pointer", "first")
     with pytest.raises(FileExistsError):
