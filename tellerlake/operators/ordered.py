@@ -91,46 +91,47 @@ class SlicedWindow:
             group, nothing = Window.partitionBy(*self.keys).orderBy(*self.order), F.lit(None)
             return df.withColumns({name: f.combine(f.over(f.value, group), nothing) for name, f in functions.items()})
 
-        sliced = df.withColumn("_slice", self._slice)
-        within = Window.partitionBy("_slice").orderBy(*self.order)
-        across = Window.partitionBy("_slice.group").orderBy("_slice.number")
-        position = F.struct(*self.order)
+        sliced, slice_keys = df.withColumn("_slice", self._slice), [*self.keys, "_slice"]
+        within = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        inside = sliced.withColumns({name: f.over(f.value, within) for name, f in functions.items()})
+
         summaries = (
             sliced.where(self.hot.include(self.keys))
-            .groupBy("_slice")
-            .agg(*(f.summary(f.value, position).alias(name) for name, f in functions.items()))
+            .groupBy(*slice_keys)
+            .agg(*(f.summary(f.value, F.struct(*self.order)).alias(name) for name, f in functions.items()))
         )
+        across = Window.partitionBy(*self.keys).orderBy("_slice")
         outside = summaries.select(
-            "_slice", *(f.over(F.col(name), across).alias(f"_outside_{name}") for name, f in functions.items())
+            F.struct(*slice_keys).alias("_summarized"),
+            *(f.over(F.col(name), across).alias(f"_outside_{name}") for name, f in functions.items()),
         )
-        inside = sliced.withColumns({name: f.over(f.value, within) for name, f in functions.items()})
         # One row per slice of a hot group: at most the cuts plus the hot keys, whatever the data size.
-        return inside.join(F.broadcast(outside), "_slice", "left").select(
+        return inside.join(F.broadcast(outside), F.struct(*slice_keys) == F.col("_summarized"), "left").select(
             *df.columns,
             *(f.combine(F.col(name), F.col(f"_outside_{name}")).alias(name) for name, f in functions.items()),
         )
 
     def _choose_slices(self, like: DataFrame) -> Column:
-        """An expression for a row's group and slice. Cuts are constants, so retries agree on them."""
+        """An expression for a row's slice within its group. Cuts are constants, so retries agree on them."""
         slices = min(sum(self.hot.pieces.values()), _MAX_SLICES)
         rate = min(1.0, slices * _SAMPLED_ROWS_PER_SLICE / self.hot.rows)
-        stride = max(1, int(self.hot.rows * rate / slices))
+        stride = max(1, round(self.hot.rows * rate / slices))
 
         # The sample has a few rows per slice, however large the groups are.
-        is_hot = self.hot.include(self.keys)
-        position = F.struct(*self.keys, *self.order)
-        sample = like.where(is_hot).select(position.alias("position")).sample(rate, seed=2)
+        is_hot, position = self.hot.include(self.keys), F.struct(*self.keys, *self.order)
+        sample = like.where(is_hot).sample(rate, seed=2).select(position.alias("position"))
         every_nth = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % stride == stride - 1)
         (cuts_json,) = sample.agg(F.to_json(every_nth, EXACT_TEXT_TIMES)).first()
         cuts_type = ArrayType(sample.schema["position"].dataType)
         cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts_type, EXACT_TEXT_TIMES))
-
-        number = F.when(is_hot, _count_at_most(cuts, position, 2 * slices)).otherwise(0)
-        return F.struct(F.struct(F.lit(0), *self.keys).alias("group"), number.alias("number"))
+        return F.when(is_hot, _count_at_most(cuts, position, 2 * slices)).otherwise(0)
 
 
 def _count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
-    """Binary search: how many elements of a sorted array don't exceed ``value``."""
+    """Binary search: how many elements of a sorted array don't exceed ``value``.
+
+    It is one fold because the optimizer expands a chain of dependent columns exponentially.
+    """
     steps = F.lit([2**bit for bit in reversed(range(max_length.bit_length()))])
     return F.aggregate(
         steps,

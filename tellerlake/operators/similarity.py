@@ -23,6 +23,8 @@ from tellerlake.operators.skew import salted_join, shuffle_width
 from tellerlake.sources.folders import materialize
 
 _KEPT_SEGMENTS = 3
+# A remainder up to this length is resolved by one more split.
+_SHORT_REMAINDER = 8
 
 
 def similar_texts(df: DataFrame, block: Sequence[str], text: str, max_edits: int, crowd: int = 100) -> DataFrame:
@@ -30,14 +32,13 @@ def similar_texts(df: DataFrame, block: Sequence[str], text: str, max_edits: int
 
     Args:
         block: Non-null columns on which a pair must agree.
-        crowd: A bucket with more originals than this is split again instead of being compared.
+        crowd: A bucket with more originals than this is split again instead of being compared. The
+            bar is higher for long remainders, which cost more to split.
 
     Returns:
         One row per pair: the block, ``text_a``, ``text_b`` and their ``distance`` in code points.
     """
     texts = df.select(F.struct(*block).alias("block"), F.col(text).alias("text")).distinct()
-    # A text makes dozens of entries, which Spark can't foresee when it merges small partitions.
-    texts = texts.repartition(shuffle_width(df.sparkSession), F.xxhash64("block", "text"))
     # Each text takes part twice: as the original of a pair, and as the edited one.
     entries = texts.withColumns(
         {"bucket": F.xxhash64("block"), "rest": F.col("text"), "edited": F.explode(F.lit([False, True]))}
@@ -51,7 +52,8 @@ def similar_texts(df: DataFrame, block: Sequence[str], text: str, max_edits: int
             return union_all([*pairs, _compare(entries, max_edits)]).distinct()
         marked = materialize(salted_join(entries, crowded, ["bucket"], "left"))
         pairs.append(_compare(marked.where(F.col("crowded").isNull()), max_edits))
-        entries = marked.where("crowded").drop("crowded")
+        # In a repetitive text, many alignments leave the same remainder.
+        entries = marked.where("crowded").drop("crowded").distinct()
 
 
 def _alignments(max_edits: int) -> Column:
@@ -77,7 +79,9 @@ def _alignments(max_edits: int) -> Column:
 
 def _split_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
     """Put each entry in one sub-bucket per alignment, and take the matched segments out of ``rest``."""
-    aligned = entries.select(
+    # An entry makes dozens more, which Spark can't foresee when it merges small partitions.
+    spread = entries.repartition(shuffle_width(entries.sparkSession), "bucket", "text")
+    aligned = spread.select(
         "block", "text", "bucket", "rest", "edited", F.length("rest").alias("length"), F.inline(_alignments(max_edits))
     )
     original = F.col("length") - F.col("growth")
@@ -94,13 +98,15 @@ def _split_buckets(entries: DataFrame, max_edits: int) -> DataFrame:
     matched = F.concat(*pieces(starts, ends))
     rest = F.concat(*pieces([F.lit(0), *ends], [*starts, F.col("length")]))
     return aligned.where((F.col("edited") | ~F.col("moved")) & (original >= 0)).select(
-        "block", "text", "edited", F.xxhash64("bucket", original, "kept", matched).alias("bucket"), rest.alias("rest")
+        "block", "text", "edited", F.xxhash64("bucket", original, matched).alias("bucket"), rest.alias("rest")
     )
 
 
 def _crowded_buckets(entries: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    """The buckets in which comparing would cost a text more than splitting, which doesn't depend on their size."""
     splittable = entries.where(~F.col("edited") & (F.length("rest") > max_edits))
-    return splittable.groupBy("bucket").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
+    cost_of_splitting = crowd * F.greatest((F.max(F.length("rest")) / _SHORT_REMAINDER) ** 1.5, F.lit(1.0))
+    return splittable.groupBy("bucket").agg((F.count("*") > cost_of_splitting).alias("crowded")).where("crowded")
 
 
 def _compare(entries: DataFrame, max_edits: int) -> DataFrame:

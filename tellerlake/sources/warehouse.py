@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ QUARANTINE = "quarantine"
 AUDIT = "audit"
 MODELS = "models"
 
+# Jobs that share a session may define views of the same name, and each must get back its own.
+_VIEW_LOCK = Lock()
+
 
 class Warehouse:
     """Tables under ``<root>/<layer>/<name>``. Without a root, a new one in the scratch folder."""
@@ -63,8 +67,9 @@ class Warehouse:
 
 def create_view(df: DataFrame, name: str) -> DataFrame:
     """Give ``df`` a name for SQL in this session, storing nothing, and return the view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+    with _VIEW_LOCK:
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
 
 
 def _as_query(table: Table) -> str:

@@ -5,11 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from tellerlake.operators.skew import HOT_ROWS_SETTING
 from tellerlake.session import build_session
 from tellerlake.sources.warehouse import Warehouse
 from tests.awkward import awkward_feeds
-from tests.support import session_settings, write_feeds
+from tests.support import CLUSTER_ROUTES, session_settings, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +16,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "tellerlake-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -53,6 +52,5 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small data take the routes of large data: keys turn hot, and nothing is small enough to broadcast."""
-    with session_settings(spark, {HOT_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, CLUSTER_ROUTES):
         yield

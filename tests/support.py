@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tellerlake.operators.rows import constant_rows
+from tellerlake.operators.skew import HOT_ROWS_SETTING
 from tellerlake.sources.feeds import TABLE_COLUMNS
 from tellerlake.sources.tables import Table
 from tellerlake.specifications import specification
@@ -26,6 +27,9 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# Small data takes the routes of large data: keys turn hot, and nothing is small enough to broadcast.
+CLUSTER_ROUTES = {HOT_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 class SimulatedStop(Exception):
     """Stands in for a run that is killed."""

@@ -60,6 +60,15 @@ def test_similar_texts_finds_every_pair(spark, max_edits, crowd):
     ]
 
 
+def test_a_crowd_with_one_long_repetitive_surname_is_resolved(spark):
+    chance = random.Random(1)
+    first_names = {"".join(chance.choices("abcdef", k=6)) for _ in range(300)}
+    rows = frame(spark, "block int, text string", [(1, name + "x" * 200) for name in first_names])
+    found = similar_texts(rows, ["block"], "text", max_edits=2, crowd=5).collect()
+    close = [pair for pair in combinations(sorted(first_names), 2) if edit_distance(*pair) <= 2]
+    assert sorted((row.text_a[:6], row.text_b[:6]) for row in found) == close
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_components_of_a_long_chain_a_hub_and_odd_links(spark):
     chain = random.Random(1).sample(range(300), 300)

@@ -90,6 +90,13 @@ def test_a_sliced_window_equals_the_plain_one(skewed, keys):
     assert largest_task_share(sliced) < 0.2
 
 
+def test_thousands_of_slices_as_on_a_wide_cluster(spark, skewed):
+    wide = {"spark.sql.shuffle.partitions": "4000", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, wide):
+        ranked = SlicedWindow(skewed, [], ["id"]).add(skewed, rank=total_before(F.lit(1)))
+        assert sorted(row.rank for row in ranked.collect() if row.rank == row.id) == list(range(9000))
+
+
 def test_slices_left_empty_by_a_filter_are_bridged(skewed):
     sparse = skewed.where(F.col("id") % 999 == 0)
     linked = SlicedWindow(skewed, ["key"], ["id"]).add(sparse, before=previous_row("id"))

@@ -7,24 +7,35 @@ from pyspark.sql import functions as F
 
 from tellerlake.catalog import all_jobs, run_job
 from tellerlake.models.dimensions import dim_date, dim_time
+from tellerlake.session import background
 from tellerlake.specifications import specified_names
-from tests.support import assert_matches_specification, plan_of, session_settings
+from tests.support import CLUSTER_ROUTES, assert_matches_specification, plan_of, session_settings
 
 SPECIFIED_JOBS = [name for name in all_jobs() if name in specified_names()]
 
 
-@pytest.mark.parametrize("name", SPECIFIED_JOBS)
-def test_on_the_sample_feeds(spark, sample_dir, name):
-    assert_matches_specification(run_job(name, spark, sample_dir), name, sample_dir)
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"])
+def comparisons(request, spark):
+    """The outcome of each selected job. Small jobs mostly wait on planning, so several run at a time.
 
+    The awkward feeds run with every hot-key route forced on, in a time zone with daylight saving.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    harsh = {**CLUSTER_ROUTES, "spark.sql.session.timeZone": "America/New_York"}
 
-@pytest.mark.parametrize("name", SPECIFIED_JOBS)
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_on_awkward_feeds_with_hot_keys_in_another_time_zone(spark, awkward_dir, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        result = run_job(name, spark, awkward_dir)
+    def compare(name):
+        result = run_job(name, spark, data_dir)
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan_of(result))
-        assert_matches_specification(result, name, awkward_dir)
+        assert_matches_specification(result, name, data_dir)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with session_settings(spark, harsh if request.param == "awkward_dir" else {}), background(spark, 4) as start:
+        return {name: start(compare, name) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", SPECIFIED_JOBS)
+def test_a_job_matches_its_specification(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("dimension", [dim_date, dim_time])
