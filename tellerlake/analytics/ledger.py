@@ -21,31 +21,7 @@ def transaction_rollup(transactions: DataFrame, dim_product: DataFrame, days: Da
     period at the month that has no earlier one of theirs in it. So the subtotals are taken over a
     table sized by the calendar, and customers are not shuffled again for each of them.
     """
-    monthly = (
-        _typed_movements(transactions.where(days.contains("transaction_date")), dim_product)
-        .groupBy("customer_id", "product_type", "month")
-        .agg(
-            F.count("*").alias("rows"),
-            subtotal(credit("amount")).alias("credits"),
-            subtotal(debit("amount")).alias("debits"),
-        )
-    )
-    earlier = {
-        "earlier_of_type": F.lag("month").over(Window.partitionBy("customer_id", "product_type").orderBy("month")),
-        "earlier_of_any": F.lag("month").over(Window.partitionBy("customer_id").orderBy("month")),
-    }
-    cells = (
-        monthly.repartition("customer_id")
-        .withColumns(earlier)
-        .groupBy("month", "product_type", *earlier, F.col("customer_id").isNotNull().alias("identified"))
-        .agg(
-            F.count("*").alias("customers"),
-            F.sum("rows").alias("rows"),
-            add_subtotals("credits").alias("credits"),
-            add_subtotals("debits").alias("debits"),
-        )
-    )
-
+    cells = _monthly_cells(_typed_movements(transactions.where(days.contains("transaction_date")), dim_product))
     year = F.year("month").cast("string")
     periods = each_of(
         {"period": month_label("month"), "period_start": "month"},
@@ -112,3 +88,30 @@ def _typed_movements(transactions: DataFrame, dim_product: DataFrame) -> DataFra
     )
     typed = point_in_time_join(events, types, "product_id", "moment", {"product_type": "product_type"})
     return typed.fillna({"product_type": "unknown"})
+
+
+def _monthly_cells(movements: DataFrame) -> DataFrame:
+    """Totals by month and type, split by when the customer last used that type, and any type."""
+    monthly = (
+        movements.groupBy("customer_id", "product_type", "month")
+        .agg(
+            F.count("*").alias("rows"),
+            subtotal(credit("amount")).alias("credits"),
+            subtotal(debit("amount")).alias("debits"),
+        )
+    )
+    earlier = {
+        "earlier_of_type": F.lag("month").over(Window.partitionBy("customer_id", "product_type").orderBy("month")),
+        "earlier_of_any": F.lag("month").over(Window.partitionBy("customer_id").orderBy("month")),
+    }
+    return (
+        monthly.repartition("customer_id")
+        .withColumns(earlier)
+        .groupBy("month", "product_type", *earlier, F.col("customer_id").isNotNull().alias("identified"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("rows").alias("rows"),
+            add_subtotals("credits").alias("credits"),
+            add_subtotals("debits").alias("debits"),
+        )
+    )

@@ -12,12 +12,13 @@ from pyspark.sql import SparkSession
 
 from tellerlake import catalog
 from tellerlake.models.snapshots import StaleRunError
-from tellerlake.plans.refresh import FailedTestsError, Refresh
+from tellerlake.plans.refresh import FailedTestsError, Refresh, SelectionError
 from tellerlake.session import build_session
 from tellerlake.settings import DEFAULTS, Settings
 from tellerlake.sources.bronze import load_bronze
 from tellerlake.sources.feeds import Feeds
 from tellerlake.sources.warehouse import STAGING, Warehouse
+from tellerlake.streaming.ingest import update_bronze
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     try:
         args.action(build_session(), args, settings)
-    except (FailedTestsError, StaleRunError) as refusal:
+    except (FailedTestsError, SelectionError, StaleRunError) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -57,7 +58,12 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     warehouse = Warehouse(spark, settings.warehouse_dir)
-    sources = load_bronze(warehouse, args.landing) if args.landing else Feeds(spark, args.data).with_archives()
+    if args.data:
+        sources = Feeds(spark, args.data).with_archives()
+    elif args.landing:
+        sources = load_bronze(warehouse, args.landing)
+    else:
+        sources = update_bronze(warehouse, args.new_files)
     refresh = Refresh(warehouse, sources, settings, args.strict)
     for model, layer, row_count in sorted(refresh.run(args.select).collect()):
         print(f"{layer:10}{model:28}{row_count:>16,}")
@@ -107,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of the input tables")
     source.add_argument("--landing", help="folder with one folder of delimited files per feed")
+    source.add_argument("--new-files", help="like --landing, but each event file is loaded only once")
     refresh.add_argument("--select", nargs="+", metavar="MODEL", help="refresh only these models")
     refresh.add_argument("--strict", action="store_true", help="let a failed test block the models that depend on it")
     refresh.add_argument("--catalog", action="store_true", help="point SQL catalog views at the refreshed tables")

@@ -32,19 +32,16 @@ def identity_clusters(staged: DataFrame) -> DataFrame:
     given by millions makes as many links as it has users.
     """
     customers = drop_missing(staged, "customer_id")
-    details = drop_missing(
-        customers.select("customer_id", F.explode(F.array(usable_email(), usable_mobile())).alias("detail")), "detail"
-    )
+    each_detail = F.explode(F.array(usable_email(), usable_mobile())).alias("detail")
+    details = drop_missing(customers.select("customer_id", each_detail), "detail")
     links = with_group_totals(details, ["detail"], {"first_user": F.min("customer_id")})
     components = connected_components(links, "customer_id", "first_user").toDF("customer_id", "cluster_id")
 
     ids = customers.select("customer_id").distinct()
-    labelled = ids.join(components, "customer_id", "left").withColumn(
-        "cluster_id", F.coalesce("cluster_id", "customer_id")
-    )
-    return with_group_totals(
-        labelled, ["cluster_id"], {"cluster_size": F.count("*")}, HotKeys.find(components, ["cluster_id"])
-    )
+    cluster_id = F.coalesce("cluster_id", "customer_id")
+    members = ids.join(components, "customer_id", "left").withColumn("cluster_id", cluster_id)
+    huge_clusters = HotKeys.find(components, ["cluster_id"])
+    return with_group_totals(members, ["cluster_id"], {"cluster_size": F.count("*")}, huge_clusters)
 
 
 def cluster_profiles(

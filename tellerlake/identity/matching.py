@@ -37,9 +37,8 @@ def duplicate_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
 
     shared = people.groupBy(*person).count().where(F.col("count") > 1)
     same = shared.select(*person, F.col("name").alias("other_name"), F.lit(0).alias("distance"))
-    near = similar_texts(rows, ["date_of_birth"], "name", max_edits).withColumnsRenamed(
-        {"text_a": "name", "text_b": "other_name"}
-    )
+    similar = similar_texts(rows, ["date_of_birth"], "name", max_edits)
+    near = similar.withColumnsRenamed({"text_a": "name", "text_b": "other_name"})
 
     hot = HotKeys.find(rows, person)
     one_side = salted_join(people, same.unionByName(near), person, hot=hot).select(

@@ -11,13 +11,13 @@ on_file AS (
 changed AS (
     SELECT * FROM agreed EXCEPT SELECT * FROM on_file
 ),
-judged AS (
+assessed AS (
     SELECT *, valid_to IS NULL AND customer_id IN (SELECT customer_id FROM changed) AS closes
     FROM legacy_customer_history
 )
 SELECT
     * EXCLUDE (closes) REPLACE (if(closes, TIMESTAMP '2025-09-22 23:00', valid_to) AS valid_to),
     if(closes, 'closed', 'kept') AS action
-FROM judged
+FROM assessed
 UNION ALL
 SELECT *, TIMESTAMP '2025-09-22 23:00', NULL, 'inserted' FROM changed

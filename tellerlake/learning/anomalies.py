@@ -1,7 +1,7 @@
 """Scoring each transaction against its own customer's habits.
 
 Amount, hour and pace each get a surprise in nats: roughly, the log of how much less likely the
-transaction is than an ordinary one. A customer with a short history is judged mostly by the habits
+transaction is than an ordinary one. A customer with a short history is measured mostly against the habits
 of the whole bank.
 """
 

@@ -36,12 +36,11 @@ def behaviour(events: DataFrame, horizon: DayRange, training_windows: int = 2) -
         One row per customer and ``windows_back``, which is 0 at the real cutoff. Only the ``next_``
         columns look beyond a row's own cutoff.
     """
-    length = horizon.days
-    snapshots = events.where(F.col("day") <= horizon.last).withColumn(
-        "windows_back", F.explode(F.lit(list(range(training_windows + 1))))
-    )
-    aged = snapshots.withColumn(
-        "age", F.datediff(F.lit(horizon.previous().last), "day") - F.col("windows_back") * length
+    length, cutoff = horizon.days, horizon.previous().last
+    aged = (
+        events.where(F.col("day") <= horizon.last)
+        .withColumn("windows_back", F.explode(F.lit(list(range(training_windows + 1)))))
+        .withColumn("age", F.datediff(F.lit(cutoff), "day") - F.col("windows_back") * length)
     )
 
     age, amount = F.col("age"), F.col("amount")

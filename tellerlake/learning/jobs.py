@@ -1,7 +1,7 @@
 """Jobs that train a model, store it, and score with the stored copy.
 
 The forecasts are backtests: they stop learning where the activity window begins, and are compared
-with what happened in it.
+with what happened in it. To forecast the coming window, set the business date to its last day.
 """
 
 from __future__ import annotations
@@ -28,9 +28,8 @@ from tellerlake.sources.warehouse import AUDIT, GOLD, MODELS, Warehouse
 def churn_prediction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn which active customers will lapse in the next window, and backtest the scores."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
-    snapshots = materialize(
-        forecasts.behaviour(activity_events(feeds.transactions, feeds.interactions), settings.window)
-    )
+    events = activity_events(feeds.transactions, feeds.interactions)
+    snapshots = materialize(forecasts.behaviour(events, settings.window))
     save_model(warehouse, "churn", forecasts.train_churn(snapshots))
     scores = forecasts.score_churn(snapshots, load_model(warehouse, "churn", forecasts.Model))
     return _store_with_backtest(warehouse, "churn_scores", scores, forecasts.churn_backtest)
@@ -65,16 +64,14 @@ def next_product_recommendation(spark: SparkSession, data_dir: str, settings: Se
         spark, (partial(warehouse.write_table, MODELS, f"recommender_{name}", rows) for name, rows in learned.items())
     )
     offers = recommendations.recommend(held, recommendations.Recommender(*stored))
-    judged = recommendations.mark_taken(offers, holdings.where(this_year.contains("enrollment_date")))
-    return _store_with_backtest(warehouse, "product_offers", judged, recommendations.offer_backtest)
+    assessed = recommendations.mark_taken(offers, holdings.where(this_year.contains("enrollment_date")))
+    return _store_with_backtest(warehouse, "product_offers", assessed, recommendations.offer_backtest)
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn each customer's usual amounts, hours and pace, and score every transaction by how unusual it is."""
-    transactions = Feeds(spark, data_dir).transactions
-    habits = Warehouse(spark, settings.warehouse_dir).write_table(
-        MODELS, "customer_habits", anomalies.learn_habits(transactions)
-    )
+    transactions, warehouse = Feeds(spark, data_dir).transactions, Warehouse(spark, settings.warehouse_dir)
+    habits = warehouse.write_table(MODELS, "customer_habits", anomalies.learn_habits(transactions))
     return anomalies.score_transactions(transactions, habits)
 
 

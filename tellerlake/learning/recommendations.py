@@ -75,10 +75,11 @@ def recommend(baskets: DataFrame, model: Recommender, offers: int = 3) -> DataFr
     evidence = union_all(
         [
             held.join(model.weights, "held_type"),
-            top_ranks.join(model.types, "rank"),
+            salted_join(top_ranks, model.types, ["rank"]),
             held.select("basket_key", F.col("held_type").alias("product_type"), F.lit(True).alias("owned")),
         ]
     )
+    # Rounding keeps the order in which weights are added from deciding a tie.
     scored = (
         evidence.groupBy("basket_key", "product_type")
         .agg(F.round(F.max("prior") + zero_if_null(F.sum("weight")), 9).alias("score"), F.count("owned").alias("owned"))
@@ -86,9 +87,8 @@ def recommend(baskets: DataFrame, model: Recommender, offers: int = 3) -> DataFr
     )
     position = F.row_number().over(Window.partitionBy("basket_key").orderBy(F.desc("score"), "product_type"))
     best = scored.withColumn("position", position).where(F.col("position") <= offers)
-    return salted_join(customers.drop("basket"), best, ["basket_key"]).select(
-        "customer_id", "position", "product_type", "score"
-    )
+    offered = salted_join(customers.drop("basket"), best, ["basket_key"])
+    return offered.select("customer_id", "position", "product_type", "score")
 
 
 def mark_taken(offers: DataFrame, later_holdings: DataFrame) -> DataFrame:

@@ -123,21 +123,21 @@ def scd2_merge(history: DataFrame, extract: DataFrame, tracking: Tracking, run_t
 
     # No verdict means that the key is absent from the extract.
     closes = F.coalesce("changed", F.lit(tracking.close_deleted))
-    judged = salted_join(open_rows, verdicts.select(key, "changed"), [key], "left").withColumns(
+    assessed = salted_join(open_rows, verdicts.select(key, "changed"), [key], "left").withColumns(
         {"valid_to": F.when(closes, now), "action": F.when(closes, "closed").otherwise("kept")}
     )
     inserted = verdicts.where("changed").select(
         key, "row.*", now.alias("valid_from"), F.lit("inserted").alias("action")
     )
     untouched = history.where(~is_open()).withColumn("action", F.lit("kept"))
-    return union_all([untouched, judged, inserted]).select(*tracking.columns, "valid_from", "valid_to", "action")
+    return union_all([untouched, assessed, inserted]).select(*tracking.columns, "valid_from", "valid_to", "action")
 
 
 def scd2_close_deleted(history: DataFrame, extract: DataFrame, key: str, run_ts: datetime) -> DataFrame:
     """Close the open versions whose key is absent from a full extract, and change nothing else."""
     present = extract.select(key, F.lit(True).alias("_present")).distinct()
-    judged = salted_join(current_rows(history), present, [key], "left")
-    ended = judged.withColumn("valid_to", F.when(F.col("_present").isNull(), timestamp_literal(run_ts)))
+    assessed = salted_join(current_rows(history), present, [key], "left")
+    ended = assessed.withColumn("valid_to", F.when(F.col("_present").isNull(), timestamp_literal(run_ts)))
     return history.where(~is_open()).unionByName(ended.drop("_present"))
 
 

@@ -53,8 +53,8 @@ def publish_runs(files: DataFrame, key: str, run_times: Sequence[datetime], tabl
         files: The candidates, told apart by ``extract_ts``.
     """
     progress = verdicts.latest().tags
-    judged_until = datetime.fromisoformat(progress.get("run_ts", datetime.min.isoformat()))
-    pending = sorted(moment for moment in run_times if moment > judged_until)
+    tested_until = datetime.fromisoformat(progress.get("run_ts", datetime.min.isoformat()))
+    pending = sorted(moment for moment in run_times if moment > tested_until)
     if not pending:
         return
     candidates = table.stage(files.where(is_one_of("extract_ts", pending)), instant_label("extract_ts"))

@@ -31,6 +31,10 @@ from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, SNAPSHOT, STAGING,
 log = logging.getLogger(__name__)
 
 
+class SelectionError(ValueError):
+    """The selected models can't be refreshed by themselves."""
+
+
 class FailedTestsError(RuntimeError):
     """A strict refresh met failed tests. Whatever didn't depend on them has been refreshed."""
 
@@ -116,14 +120,13 @@ class Refresh:
             The ``model``, ``layer`` and stored ``row_count`` of each.
 
         Raises:
+            SelectionError: A model is unknown, or needs one that is neither selected nor stored.
             StaleRunError: The warehouse has seen a later run. Nothing is changed.
             FailedTestsError: In strict mode, once everything that could be refreshed has been.
         """
-        if unknown := set(select or ()) - self._models.keys():
-            raise ValueError(f"unknown models: {sorted(unknown)}")
+        models = self._selected(set(select or self._models))
         for history in self._histories.values():
             history.refuse_older(self.settings.run_ts)
-        models = [model for model in self._models.values() if not select or model.name in select]
 
         # A model's outcome is true if it is usable, false if its tests failed, and None if it was blocked.
         outcomes: dict[str, Future] = {}
@@ -157,6 +160,16 @@ class Refresh:
             self._views[name] = create_view(self._build(model), name)
         return self._views[name]
 
+    def _selected(self, names: set[str]) -> list[Model]:
+        if unknown := names - self._models.keys():
+            raise SelectionError(f"unknown models: {sorted(unknown)}")
+        models = [model for model in self._models.values() if model.name in names]
+        needed = {name for model in models for name in (*model.inputs, *parents_of(self._tests_of(model)))} - names
+        stored = (model for model in self._models.values() if model.name in needed and model.layer != STAGING)
+        if missing := [model.name for model in stored if not self._table_of(model).exists()]:
+            raise SelectionError(f"the selection needs {missing}, which have never been built")
+        return models
+
     def _publish(self, model: Model) -> bool:
         if model.layer == STAGING:
             self.relation(model.name)

@@ -14,9 +14,9 @@ verdicts AS (
         ) AS repeated_ids
     FROM runs
 ),
-judged AS (
+assessed AS (
     SELECT *, null_ids + repeated_ids = 0 AS published FROM verdicts
 )
-SELECT judged.*, live.run_ts AS live_run_ts, coalesce(live.row_count, 0) AS live_rows
-FROM judged
-ASOF LEFT JOIN (FROM judged WHERE published) AS live ON judged.run_ts >= live.run_ts
+SELECT assessed.*, live.run_ts AS live_run_ts, coalesce(live.row_count, 0) AS live_rows
+FROM assessed
+ASOF LEFT JOIN (FROM assessed WHERE published) AS live ON assessed.run_ts >= live.run_ts

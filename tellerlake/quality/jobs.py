@@ -101,8 +101,8 @@ def check_relationships(spark: SparkSession, data_dir: str, settings: Settings =
     parents = {"customer_id": dims["dim_customer"], "product_id": dims["dim_product"]}
 
     def orphans(fact: DataFrame, model: str, record_id: str, column: str) -> DataFrame:
-        references = fact.select(F.col(record_id).alias("record_id"), F.col(column).alias("missing_id"))
-        found = checks.check_relationships(references, "missing_id", parents[column], column)
+        links = fact.select(F.col(record_id).alias("record_id"), F.col(column).alias("missing_id"))
+        found = checks.check_relationships(links, "missing_id", parents[column], column)
         return found.select(*_checked(model, column), "record_id", "missing_id")
 
     # The enrollment fact pairs up an account's holders, so it is built only for those who will fail.

@@ -110,8 +110,8 @@ def parse_lines(lines: DataFrame, layout: Mapping[str, str], sep: str = SEPARATO
     typed = split.withColumns({name: _declared_value(texts[name], kind) for name, kind in layout.items()})
 
     readable = ((texts[name] == "") | F.col(name).isNotNull() for name in layout)
-    judged = typed.withColumn("good", reduce(operator.and_, readable, F.size("fields") == len(layout)))
-    return judged.select(
+    assessed = typed.withColumn("good", reduce(operator.and_, readable, F.size("fields") == len(layout)))
+    return assessed.select(
         "file_name",
         *(F.when(F.col("good"), F.col(name)).alias(name) for name in layout),
         F.when(~F.col("good"), F.col("line_text")).alias("bad_line"),

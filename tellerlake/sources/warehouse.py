@@ -80,5 +80,6 @@ def _as_query(table: Table) -> str:
         )
         return f"SELECT {nulls} WHERE false"
     columns = ", ".join(f"`{name}`" for name in contents.schema.names)
-    pattern = f"{table.folder.path}/{{{','.join(contents.folders)}}}".replace("`", "``")
-    return f"SELECT {columns} FROM {table.file_format}.`{pattern}`"
+    folders = contents.folders[0] if len(contents.folders) == 1 else "{" + ",".join(contents.folders) + "}"
+    location = (table.folder / folders).path.replace("`", "``")
+    return f"SELECT {columns} FROM {table.file_format}.`{location}`"

@@ -6,6 +6,7 @@ key in the other half, so rows wait in an inbox until their number reaches the e
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
 from itertools import takewhile
@@ -19,6 +20,8 @@ from tellerlake.operators.scd2 import extract_sizes
 from tellerlake.sources.tables import Table
 from tellerlake.streaming.sinks import start_stream
 
+log = logging.getLogger(__name__)
+
 
 def follow_extracts(
     arriving: DataFrame,
@@ -40,8 +43,12 @@ def follow_extracts(
         sizes, totals = extract_sizes(waiting), control_totals()
         pending = sorted(moment for moment in {*sizes, *totals} if moment > last_run)
         history.merge(waiting, list(takewhile(lambda moment: sizes.get(moment, 0) == totals.get(moment), pending)))
-        # The inbox is published last, without the merged runs. If the batch comes again, they are no longer pending.
-        merged = [moment.strftime(INSTANT_LABEL) for moment in sizes if moment <= history.last_run()]
-        inbox.publish(received.without(merged), batch_id=batch_id)
+
+        # The inbox is published last. If the batch comes again, its merged runs are no longer pending.
+        cleared_until = datetime.fromisoformat(inbox.latest().tags.get("cleared_until", datetime.min.isoformat()))
+        if too_late := [str(moment) for moment in sizes if moment <= cleared_until]:
+            log.warning("rows of runs %s came after the history had moved on; they stay in the inbox", too_late)
+        merged = [moment.strftime(INSTANT_LABEL) for moment in sizes if cleared_until < moment <= history.last_run()]
+        inbox.publish(received.without(merged), batch_id=batch_id, cleared_until=history.last_run().isoformat())
 
     return start_stream(arriving, inbox, write, every=every)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tellerlake.sources.bronze import stage_records
+from tellerlake.session import concurrently
+from tellerlake.sources.bronze import load_feed, stage_records
 from tellerlake.sources.delimited import mark_headers, parse_lines, scan_text
-from tellerlake.sources.feeds import FEED_LAYOUTS, as_ddl, file_stream
+from tellerlake.sources.feeds import EVENT_FEEDS, FEED_LAYOUTS, as_ddl, file_stream
 from tellerlake.sources.tables import Table
+from tellerlake.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 from tellerlake.streaming.sinks import holds_batch, start_stream
 
 
@@ -24,3 +28,17 @@ def ingest_files(folder: str, feed: str, bronze: Table, quarantine: Table, every
 
     bronze.create(StructType.fromDDL(as_ddl({"file_name": "string", **FEED_LAYOUTS[feed]})))
     return start_stream(scan_text(file_stream(bronze.folder.spark), folder), bronze, write, every=every)
+
+
+def update_bronze(warehouse: Warehouse, landing_dir: str) -> dict[str, DataFrame]:
+    """Replace the two full files' bronze tables, add only new files to the event feeds', and return all four."""
+
+    def update(feed: str) -> None:
+        if feed in EVENT_FEEDS:
+            tables = (warehouse.table(layer, feed) for layer in (BRONZE, QUARANTINE))
+            ingest_files(f"{landing_dir}/{feed}", feed, *tables).awaitTermination()
+        else:
+            load_feed(warehouse, landing_dir, feed)
+
+    concurrently(warehouse.spark, (partial(update, feed) for feed in FEED_LAYOUTS))
+    return {feed: warehouse.read_source(feed) for feed in FEED_LAYOUTS}

@@ -39,6 +39,8 @@ def start_stream(
         every: An interval such as ``1 minute`` to keep running. Without one, the stream stops when
             it has caught up.
     """
+    if table.latest().contents.folders and not holds_batch(table, 0):
+        raise ValueError(f"{table.folder.path} was last written by a batch job, whose rows a stream would repeat")
 
     def once(batch: DataFrame, batch_id: int) -> None:
         if not holds_batch(table, batch_id):
@@ -86,12 +88,12 @@ class KeyedTable:
     def _upsert(self, changes: DataFrame, batch_id: int) -> None:
         changes = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self._deltas() < self.max_deltas:
-            self.table.append(changes, batch_id=batch_id)
+            self.table.append(changes, batch_id=batch_id, deltas=self._deltas() + 1)
         else:
-            self.table.replace(self._latest(self.table.read().unionByName(changes)), batch_id=batch_id)
+            self.table.replace(self._latest(self.table.read().unionByName(changes)), batch_id=batch_id, deltas=1)
 
     def _deltas(self) -> int:
-        return len(self.table.latest().contents.folders)
+        return self.table.latest().tags.get("deltas", 0)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))

@@ -4,7 +4,8 @@ import pytest
 
 from tellerlake.catalog import all_jobs
 from tellerlake.cli import main
-from tellerlake.sources.feeds import FEED_LAYOUTS
+from tellerlake.sources.feeds import FEED_LAYOUTS, INTERACTIONS
+from tellerlake.sources.warehouse import SILVER
 from tests.small_bank import FEEDS
 from tests.support import write_feeds
 
@@ -22,19 +23,27 @@ def test_a_job_takes_its_business_date_and_window(spark, tmp_path):
     assert [row[:3] for row in spark.read.parquet(output).collect()] == [(1, 2, -9.75)]
 
 
-def test_a_refresh_from_landing_files_can_be_queried_with_sql(spark, tmp_path, capsys):
+@pytest.fixture
+def landing(tmp_path):
     for feed, layout in FEED_LAYOUTS.items():
-        lines = [
-            layout,
-            *(["" if value is None else str(value) for value in row[: len(layout)]] for row in FEEDS[feed]),
-        ]
+        records = (["" if value is None else str(value) for value in row[: len(layout)]] for row in FEEDS[feed])
         (tmp_path / "landing" / feed).mkdir(parents=True)
-        (tmp_path / "landing" / feed / "today.csv").write_text("\n".join(map("|".join, lines)))
-    assert main(
-        ["refresh", "--landing", str(tmp_path / "landing"), "--warehouse", str(tmp_path / "retail"), "--catalog"]
-    ) == 0
+        (tmp_path / "landing" / feed / "today.csv").write_text("\n".join(map("|".join, [layout, *records])))
+    return tmp_path / "landing"
+
+
+def test_a_refresh_from_landing_files_can_be_queried_with_sql(spark, tmp_path, landing, capsys):
+    assert main(["refresh", "--landing", str(landing), "--warehouse", str(tmp_path / "retail"), "--catalog"]) == 0
     assert "failed: mobile_format on stg_customer.mobile (1)" in capsys.readouterr().out
-    assert sorted(row.customer_id for row in spark.sql("SELECT * FROM retail_gold.customer_360").collect()) == [1, 2, 5]
+    assert sorted(row.customer_id for row in spark.table("retail_gold.customer_360").collect()) == [1, 2, 5]
+
+
+def test_a_nightly_refresh_adds_only_new_event_files(landing, warehouse):
+    command = ["refresh", "--new-files", str(landing), "--warehouse", warehouse.root.path]
+    assert main(command) == 0
+    (landing / INTERACTIONS / "tomorrow.csv").write_text("header\n10|3|call|2025-09-23\n")
+    assert main([*command, "--run-ts", "2025-09-23 23:00"]) == 0
+    assert warehouse.table(SILVER, "fact_interactions").read().count() == len(FEEDS[INTERACTIONS]) + 1
 
 
 @pytest.mark.usefixtures("spark")

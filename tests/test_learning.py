@@ -63,14 +63,19 @@ def test_spend_forecasts_beat_the_mean(spark, data_dir, warehouse, settings):
     assert warehouse.table(AUDIT, "spend_forecasts_backtest").read().first().log_error == pytest.approx(error)
 
 
-def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, data_dir, warehouse, settings):
-    result = jobs.customer_segmentation(spark, data_dir, settings)
-    rows, year = result.collect(), "day BETWEEN '2024-09-23' AND '2025-09-22'"
+def exact_measures(data_dir):
+    year = "day BETWEEN '2024-09-23' AND '2025-09-22'"
     measures = f"""(
         count(amount) FILTER ({year}), count(*) FILTER (is_contact AND {year}),
         coalesce(avg(abs(amount)) FILTER ({year}), 0), DATE '2025-09-22' - max(day) FILTER ({year})
     )"""
-    assert {row.customer_id: pytest.approx(row[1:5]) for row in rows} == per_customer(data_dir, measures, year)
+    return per_customer(data_dir, measures, year)
+
+
+def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, data_dir, warehouse, settings):
+    result = jobs.customer_segmentation(spark, data_dir, settings)
+    rows = result.collect()
+    assert {row.customer_id: pytest.approx(row[1:5]) for row in rows} == exact_measures(data_dir)
 
     logs, labels = np.log1p([[row[name] for name in MEASURES] for row in rows]), np.array([row.segment for row in rows])
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
@@ -83,6 +88,12 @@ def test_segments_are_tight_and_can_be_assigned_from_the_stored_model(spark, dat
     assert bag(assign_segments(few.drop("segment"), warehouse.table(MODELS, "segments").read())) == bag(few)
 
 
+def test_awkward_customers_who_behave_alike_share_a_segment(spark, awkward_dir):
+    rows = jobs.customer_segmentation(spark, awkward_dir).collect()
+    assert {row.customer_id: pytest.approx(row[1:5]) for row in rows} == exact_measures(awkward_dir)
+    assert len({row[1:5] for row in rows}) == len({row[1:] for row in rows})
+
+
 def check_offers(offers, data_dir):
     """Every holder gets valid offers. Returns how many were taken, and how many by popularity would have been."""
     held, later = {}, set()

@@ -9,7 +9,7 @@ from tellerlake import Settings
 from tellerlake.models.jobs import dim_customer
 from tellerlake.models.snapshots import StaleRunError
 from tellerlake.plans import jobs
-from tellerlake.plans.refresh import FailedTestsError
+from tellerlake.plans.refresh import FailedTestsError, SelectionError
 from tellerlake.quality.suites import WAREHOUSE_SUITE
 from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, SNAPSHOT
 from tests.small_bank import CLEAN_FEEDS, CUSTOMERS, ENROLLMENTS, FEEDS, FIRST_RUN, TRANSACTIONS
@@ -131,9 +131,11 @@ def test_a_failed_staging_test_keeps_a_file_out_of_the_history(spark, tmp_path,
     assert not warehouse.table(SNAPSHOT, "snp_customer").exists()
 
 
-def test_an_unknown_model_is_refused(spark, tmp_path, today):
-    with pytest.raises(ValueError, match="dim_typo"):
-        jobs.warehouse_refresh(spark, write_feeds(tmp_path / "feeds"), today, select=["dim_typo"])
+@pytest.mark.parametrize(("model", "complaint"), [("dim_typo", "unknown"), ("fact_interactions", "dim_customer")])
+def test_an_impossible_selection_is_refused_before_any_work(spark, tmp_path, warehouse, today, model, complaint):
+    with pytest.raises(SelectionError, match=complaint):
+        jobs.warehouse_refresh(spark, write_feeds(tmp_path / "feeds"), today, select=[model])
+    assert versions(warehouse) == {}
 
 
 def test_readers_keep_the_last_good_customer_file_across_a_stop(spark, tmp_path, warehouse, today):

@@ -74,6 +74,21 @@ def test_a_running_stream_compacts_its_deltas(spark, tmp_path, warehouse):
         query.stop()
 
 
+def test_compacting_a_keyed_table_brings_back_no_stale_row(spark, tmp_path, warehouse):
+    table = KeyedTable(warehouse.table(GOLD, "counts"), ["customer_id"])
+    for folder in arriving_in_waves(tmp_path / "feeds", 2):
+        table.follow(Feeds(spark, folder).stream(INTERACTIONS).groupBy("customer_id").count()).awaitTermination()
+    table.table.compact(max_folders=1)
+    assert bag(table.read()) == bag(Feeds(spark, folder).interactions.groupBy("customer_id").count())
+
+
+def test_a_stream_refuses_a_table_that_a_batch_job_filled(spark, tmp_path, warehouse):
+    bronze = warehouse.table(BRONZE, INTERACTIONS)
+    bronze.replace(spark.range(1))
+    with pytest.raises(ValueError, match="batch job"):
+        ingest_files(str(tmp_path), INTERACTIONS, bronze, warehouse.table(QUARANTINE, INTERACTIONS))
+
+
 def test_each_landed_file_is_loaded_once(tmp_path, warehouse):
     bronze, quarantine = warehouse.table(BRONZE, INTERACTIONS), warehouse.table(QUARANTINE, INTERACTIONS)
     landing = tmp_path / "landing"
@@ -111,4 +126,8 @@ def test_half_an_extract_closes_no_key_and_holds_back_later_ones(spark, tmp_path
     with stopping_at("bronze/inbox"):
         deliver(second[20:])
     deliver([row for extract in rest for row in extract])
+    assert warehouse.table(BRONZE, "inbox").read().isEmpty()
+
+    deliver(first[:5])
+    assert warehouse.table(BRONZE, "inbox").read().count() == 5
     assert_matches_specification(history.read(), "stream_enrollment_history", str(tmp_path / "feeds"))
