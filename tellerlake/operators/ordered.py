@@ -124,10 +124,10 @@ class SlicedWindow:
         (cuts_json,) = sample.agg(F.to_json(every_nth, EXACT_TEXT_TIMES)).first()
         cuts_type = ArrayType(sample.schema["position"].dataType)
         cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts_type, EXACT_TEXT_TIMES))
-        return F.when(is_hot, _count_at_most(cuts, position, 2 * slices)).otherwise(0)
+        return F.when(is_hot, count_at_most(cuts, position, 2 * slices)).otherwise(0)
 
 
-def _count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
+def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
     """Binary search: how many elements of a sorted array don't exceed ``value``.
 
     It is one fold because the optimizer expands a chain of dependent columns exponentially.
