@@ -73,14 +73,17 @@ class LabelModel:
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """Estimate the model from the distinct rows of votes and the number of documents that have each."""
-        model = cls(0.5, *np.full((2, patterns.shape[1]), _PRIOR_ACCURACY))
+        """Estimate the model from the distinct rows of votes and the number of documents that have each.
+
+        The first guess is that any objection makes a document bad. Junk comes in kinds that each offend
+        only a few rules, and from a majority vote the estimate would settle on just one of those kinds.
+        """
 
         def accuracy(documents: np.ndarray, right_vote: int) -> np.ndarray:
             right, cast = documents @ (patterns == right_vote), documents @ (patterns != ABSTAIN)
             return (right + _PRIOR_ACCURACY * _PRIOR_DOCUMENTS) / (cast + _PRIOR_DOCUMENTS)
 
-        posterior = model.posterior(patterns)
+        posterior = (patterns != BAD).all(axis=1).astype(float)
         for _ in range(_MAX_ITERATIONS):
             good = counts * posterior
             model = cls((good.sum() + 1) / (counts.sum() + 2), accuracy(good, GOOD), accuracy(counts - good, BAD))
