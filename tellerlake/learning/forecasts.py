@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -24,19 +25,23 @@ log = logging.getLogger(__name__)
 Model = GeneralizedLinearRegressionModel
 
 _RIDGE = 0.003
+_DESCRIBING_WINDOWS = 2
 
 
-def behaviour(events: DataFrame, horizon: DayRange, training_windows: int = 2) -> DataFrame:
+def behaviour(events: DataFrame, horizon: DayRange, history_start: date) -> DataFrame:
     """Each customer's past and following window, at the cutoff and at earlier ones, from one scan.
 
     Args:
         horizon: The days to forecast. The cutoff is the day before them.
+        history_start: The day from which the feeds are complete. Cutoffs go back a window at a time
+            for as long as the two windows that describe a customer lie after it, and at least once.
 
     Returns:
         One row per customer and ``windows_back``, which is 0 at the real cutoff. Only the ``next_``
         columns look beyond a row's own cutoff.
     """
     length, cutoff = horizon.days, horizon.previous().last
+    training_windows = max(1, DayRange(history_start, cutoff).days // length - _DESCRIBING_WINDOWS)
     aged = (
         events.where(F.col("day") <= horizon.last)
         .withColumn("windows_back", F.explode(F.lit(list(range(training_windows + 1)))))

@@ -29,7 +29,7 @@ def churn_prediction(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Learn which active customers will lapse in the next window, and backtest the scores."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
     events = activity_events(feeds.transactions, feeds.interactions)
-    snapshots = materialize(forecasts.behaviour(events, settings.window))
+    snapshots = materialize(forecasts.behaviour(events, settings.window, settings.report_start))
     save_model(warehouse, "churn", forecasts.train_churn(snapshots))
     scores = forecasts.score_churn(snapshots, load_model(warehouse, "churn", forecasts.Model))
     return _store_with_backtest(warehouse, "churn_scores", scores, forecasts.churn_backtest)
@@ -38,7 +38,8 @@ def churn_prediction(spark: SparkSession, data_dir: str, settings: Settings = DE
 def future_spend_prediction(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn how much each customer will spend in the next window, and backtest the forecast."""
     warehouse = Warehouse(spark, settings.warehouse_dir)
-    snapshots = materialize(forecasts.behaviour(movements(Feeds(spark, data_dir).transactions), settings.window))
+    events = movements(Feeds(spark, data_dir).transactions)
+    snapshots = materialize(forecasts.behaviour(events, settings.window, settings.report_start))
     save_model(warehouse, "spend", forecasts.train_spend(snapshots))
     scores = forecasts.score_spend(snapshots, load_model(warehouse, "spend", forecasts.Model))
     return _store_with_backtest(warehouse, "spend_forecasts", scores, forecasts.spend_backtest)

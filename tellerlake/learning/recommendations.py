@@ -19,8 +19,6 @@ from tellerlake.operators.skew import salted_join
 
 # Rates among a type's holders are pulled towards the overall rate as if by this many average holders.
 _PRIOR_HOLDERS = 20
-# Types with a smaller share of all holdings are misspellings and notes, and are scored by popularity alone.
-_CATALOGUE_SHARE = 0.001
 
 
 class Recommender(NamedTuple):
@@ -43,14 +41,12 @@ def learn_recommender(baskets: DataFrame) -> Recommender:
     ranked = SlicedWindow(by_rarity, [], ["rarity", "product_type"]).add(by_rarity, ahead=total_before(F.lit(1)))
     prior = F.log(F.col("count") / max(holders, 1)).alias("prior")
 
-    # The share bounds the catalogue at a thousand types.
-    catalogue = counts.where(F.col("count") >= holdings * _CATALOGUE_SHARE)
-    listed = F.array_intersect("basket", catalogue.agg(F.collect_list("product_type")).scalar())
     together = (
-        baskets.select(listed.alias("basket"))
-        .groupBy("basket")
+        baskets.groupBy("basket")
         .agg(F.count("*").alias("holders"))
         .withColumn("held_type", F.explode("basket"))
+        # The pairs of one very large basket are shared out among the tasks.
+        .repartition("basket", "held_type")
         .withColumn("product_type", F.explode(F.array_remove("basket", F.col("held_type"))))
         .groupBy("held_type", "product_type")
         .agg(F.sum("holders").alias("both"))
@@ -58,7 +54,7 @@ def learn_recommender(baskets: DataFrame) -> Recommender:
     weight = F.log1p(F.col("both") / F.col("count") * holders / _PRIOR_HOLDERS)
     return Recommender(
         ranked.select("product_type", prior, (F.col("ahead") + 1).alias("rank")),
-        together.join(catalogue, "product_type").select("held_type", "product_type", prior, weight.alias("weight")),
+        together.join(counts, "product_type").select("held_type", "product_type", prior, weight.alias("weight")),
     )
 
 
