@@ -6,7 +6,6 @@ moves times that fall in a daylight-saving gap. The expressions here use arithme
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from tellerlake.functions import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
-INSTANT_LABEL = "%Y%m%d%H%M%S%f"
 
 # Options for JSON and CSV, which would otherwise cut timestamps to milliseconds.
 EXACT_TEXT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -43,9 +41,9 @@ class DayRange:
         """The range of the same length that ends the day before this one starts."""
         return DayRange.trailing(self.first - timedelta(days=1), self.days)
 
-    def month_numbers(self) -> list[str]:
-        """Every month that the range touches, as ``yyyyMM``."""
-        return sorted({f"{self.first + timedelta(days=offset):%Y%m}" for offset in range(self.days)})
+    def months(self) -> list[date]:
+        """The first day of every month that the range touches."""
+        return sorted({(self.first + timedelta(days=offset)).replace(day=1) for offset in range(self.days)})
 
     def contains(self, moment: ColumnOrName) -> Column:
         """Whether a date or timestamp lies in the range. The test can be pushed into a scan."""
@@ -57,11 +55,6 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
 
 
-def is_one_of(moment: ColumnOrName, instants: Iterable[datetime]) -> Column:
-    """Whether a timestamp is among the given ones. The test can be pushed into a scan."""
-    return as_column(moment).isin([timestamp_literal(instant) for instant in instants])
-
-
 def day_of(moment: ColumnOrName) -> Column:
     """The calendar day of a date or timestamp."""
     return as_column(moment).cast("date")
@@ -104,26 +97,21 @@ def second_stamp(moment: ColumnOrName) -> Column:
     return F.lpad((day_number(moment) * 1_000_000 + clock).cast("string"), 14, "0")
 
 
-def instant_label(moment: ColumnOrName) -> Column:
-    """A timestamp written in the ``INSTANT_LABEL`` format, for use as a folder name."""
-    return F.rpad(F.translate(as_column(moment).cast("string"), "-: .", ""), 20, "0")
-
-
 def is_weekend(day_of_week: ColumnOrName) -> Column:
     """Whether a weekday, numbered from Sunday as 1, is Saturday or Sunday."""
     return as_column(day_of_week).isin(1, 7)
 
 
+def week_start(moment: ColumnOrName) -> Column:
+    """The Monday of the week of a date or timestamp."""
+    return F.trunc(day_of(moment), "week")
+
+
 def month_start(moment: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(day_of(moment), "month")
 
 
-def month_number(moment: ColumnOrName) -> Column:
-    """A month as the number ``yyyyMM``."""
-    return F.year(moment) * 100 + F.month(moment)
-
-
 def month_label(moment: ColumnOrName) -> Column:
     """A month as the text ``yyyy-MM``."""
     return F.substring_index(day_of(moment).cast("string"), "-", 2)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import activity_flag, conditional_sum, zero_if_null
-from tellerlake.functions.dates import DayRange, midnight, month_number, month_start, months_covered
+from tellerlake.functions.dates import DayRange, midnight, month_start, months_covered
 from tellerlake.functions.money import add_subtotals, as_total, subtotal, whole_units
 from tellerlake.models.events import is_contact
 from tellerlake.models.vocabulary import CREDIT_CARD
@@ -62,7 +64,8 @@ def month_end_profiles(
 
 def store_profiles(table: Table, profiles: DataFrame, months: DayRange) -> None:
     """Replace the stored profiles of the given month ends, and no others."""
-    table.replace_parts(profiles, month_number("as_of"), months.month_numbers())
+    month_ends = [month.replace(day=monthrange(month.year, month.month)[1]) for month in months.months()]
+    table.replace_partitions(profiles, "as_of", month_ends)
 
 
 def _event_spans(events: DataFrame, months: DayRange, window_days: int) -> DataFrame:

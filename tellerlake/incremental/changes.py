@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.sources.folders import materialize
 from tellerlake.sources.tables import Table
 
-APPLIED_CHANGES = ("insert", "update", "delete")
-
 
 def compare_states(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Per key of either state: its ``change`` and its new values, which are null for a delete."""
@@ -31,14 +30,10 @@ def merge_state(table: Table, change_feed: Table, new: DataFrame, key: str) -> D
     """
     version = table.latest().number + 1
     old = table.read() if table.exists() else new.limit(0)
-    staged = change_feed.stage(
-        compare_states(old, new, key).withColumn("table_version", F.lit(version)),
-        F.concat_ws("_", "table_version", "change"),
-    )
-    compared = change_feed.scan(staged).drop("table_version")
-    applied = [f"{version}_{change}" for change in APPLIED_CHANGES]
-    if staged.only(applied).parts or not table.exists():
+    compared = materialize(compare_states(old, new, key))
+    changes = compared.where(F.col("change") != "unchanged")
+    if not (table.exists() and changes.isEmpty()):
         # A merge that stops between these two lines later replaces its own entries in the feed.
-        change_feed.publish(change_feed.latest().contents.without(applied).plus(staged.only(applied)))
+        change_feed.replace_partitions(changes.withColumn("table_version", F.lit(version)), "table_version", [version])
         table.replace(compared.where(F.col("change") != "delete").drop("change"))
     return compared

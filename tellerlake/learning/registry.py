@@ -17,7 +17,7 @@ def save_model(warehouse: Warehouse, name: str, model: MLWritable) -> None:
     """Store ``model`` as the latest of its name."""
     slot, folder = warehouse.table(MODELS, name), uuid4().hex[:16]
     model.save((slot.folder / folder).path)
-    slot.publish(Contents(parts={"model": [folder]}))
+    slot.publish(Contents(folders=[folder]))
 
 
 def load_model(warehouse: Warehouse, name: str, kind: type[M]) -> M:

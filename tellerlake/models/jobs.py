@@ -61,9 +61,10 @@ def dim_interactions(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def fact_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Replace the transaction fact, with calendar and time-of-day keys."""
+    """Replace the transaction fact, with calendar and time-of-day keys, partitioned by month."""
     star = Star(spark, data_dir, settings)
-    return star.warehouse.write_table(SILVER, "fact_transactions", star.fact_transactions)
+    fact, month = facts.with_month(star.fact_transactions), facts.TRANSACTION_MONTH
+    return star.warehouse.write_table(SILVER, "fact_transactions", fact, month).drop(month)
 
 
 def fact_interactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

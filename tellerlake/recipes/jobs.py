@@ -34,11 +34,11 @@ def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the contact feed as ORC in one part per year, and read it back."""
-    store = warehouse.Warehouse(spark, file_format="orc")
-    return store.write_table(
-        warehouse.BRONZE, INTERACTIONS, Feeds(spark, data_dir).interactions, F.year("interaction_date")
-    )
+    """Store the contact feed as an ORC table partitioned by year, and read it back by its catalog name."""
+    store = warehouse.Warehouse(spark, file_format="orc", listed=True)
+    contacts = Feeds(spark, data_dir).interactions.withColumn("year", F.year("interaction_date"))
+    store.write_table(warehouse.BRONZE, INTERACTIONS, contacts, "year")
+    return spark.table(store.catalog_name(warehouse.BRONZE, INTERACTIONS)).drop("year")
 
 
 def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +132,9 @@ def rows_after_high_water(spark: SparkSession, data_dir: str, settings: Settings
 
 def lookup_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every transaction's keys in the calendar and the time-of-day dimension."""
-    timed = split_timestamp(spark, data_dir)
-    dated = joins.lookup_key(timed, dimensions.dim_date(spark), {"event_date": "date"}, "date_pk", "event_date_pk")
-    return joins.lookup_key(dated, dimensions.dim_time(spark), {"event_time": "time_label"}, "time_pk", "event_time_pk")
+    timed, calendar, clock = split_timestamp(spark, data_dir), dimensions.dim_date(spark), dimensions.dim_time(spark)
+    dated = joins.lookup_key(timed, calendar, {"event_date": "date"}, "date_pk", "event_date_pk", fixed_size=True)
+    return joins.lookup_key(dated, clock, {"event_time": "time_label"}, "time_pk", "event_time_pk", fixed_size=True)
 
 
 def resolve_event_date(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,8 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tellerlake.sources.folders import Folder
+from tellerlake.sources.warehouse import files_in_sql
+
 CUSTOMERS = "customer_raw"
 ENROLLMENTS = "product_enrollments"
 TRANSACTIONS = "transaction_history"
@@ -54,6 +58,9 @@ FEED_LAYOUTS = {
     },
 }
 
+# Where a file's header differs from the layout.
+FIELD_OF_HEADER = {"limit": "limit_amount"}
+
 TABLE_COLUMNS = {
     CUSTOMERS: FEED_LAYOUTS[CUSTOMERS],
     ENROLLMENTS: FEED_LAYOUTS[ENROLLMENTS],
@@ -65,10 +72,18 @@ TABLE_COLUMNS = {
     LANDING_LINES: {"file_name": "string", "feed": "string", "line_no": "bigint", "line_text": "string"},
 }
 
+_TOTALS_SCHEMA = "extract_ts timestamp_ntz, row_count bigint"
+
 # How much a stream takes in per micro-batch, so that a long backlog is worked off in steps.
 MAX_BATCH_BYTES = 256 * 2**30
 
 
+def header_layout(feed: str) -> dict[str, str]:
+    """A feed's fields and types under the names that its files' headers give them."""
+    headers = {field: header for header, field in FIELD_OF_HEADER.items()}
+    return {headers.get(field, field): kind for field, kind in FEED_LAYOUTS[feed].items()}
+
+
 def as_ddl(columns: Mapping[str, str]) -> str:
     """Columns and their types as a schema string."""
     return ", ".join(f"{column} {kind}" for column, kind in columns.items())
@@ -90,6 +105,26 @@ class Feeds:
         """One table, with its declared schema."""
         return self.spark.read.schema(as_ddl(TABLE_COLUMNS[name])).parquet(f"{self.data_dir}/{name}.parquet")
 
+    def in_sql(self, name: str) -> str:
+        """What stands after ``FROM`` to read one table."""
+        return files_in_sql("parquet", Folder(self.spark, f"{self.data_dir}/{name}.parquet").qualified())
+
+    def control_totals(self, archive: str) -> DataFrame:
+        """The ``extract_ts`` and ``row_count`` of each extract in an archive that is known to be whole.
+
+        A sender seals extracts by listing them in ``<archive>_totals.parquet``. Without that table, a
+        ``_SUCCESS`` marker seals the files that are no newer than it, and an archive of one file is whole.
+        """
+        folder = Folder(self.spark, self.data_dir)
+        if folder.holds(supplied := f"{archive}_totals.parquet"):
+            totals = self.spark.read.schema(_TOTALS_SCHEMA).parquet((folder / supplied).path)
+            return totals.groupBy("extract_ts").agg(F.max("row_count").alias("row_count"))
+        files = folder / f"{archive}.parquet"
+        is_sealed = F.lit(files.is_file())
+        if not files.is_file() and files.holds("_SUCCESS"):
+            is_sealed = F.unix_millis("_metadata.file_modification_time") <= (files / "_SUCCESS").modified_millis()
+        return self.read(archive).where(is_sealed).groupBy("extract_ts").agg(F.count("*").alias("row_count"))
+
     def stream(self, name: str) -> DataFrame:
         """One table as a stream of its files."""
         # A pattern matches a single file as well as a folder; a plain path would have to be a folder.

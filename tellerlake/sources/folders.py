@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_GLOB_SYNTAX = re.compile(r"[][{}*?\\]")
 
 
 class Folder:
@@ -31,6 +38,26 @@ class Folder:
         system, path = (self / name)._locate()
         return system.exists(path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to a reader with another working folder."""
+        system, path = self._locate()
+        return system.makeQualified(path).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path is in fact a single file."""
+        system, path = self._locate()
+        return system.getFileStatus(path).isFile()
+
+    def modified_millis(self) -> int:
+        """When the path was last written, in milliseconds since 1970."""
+        system, path = self._locate()
+        return system.getFileStatus(path).getModificationTime()
+
+    def make(self) -> None:
+        """Create the folder unless it exists."""
+        system, path = self._locate()
+        system.mkdirs(path)
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         system, path = (self / name)._locate()
@@ -83,3 +110,18 @@ def materialize(df: DataFrame) -> DataFrame:
     system, path = folder._locate()
     system.deleteOnExit(path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)
+
+
+def input_digests(frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """For each frame a number that changes when a file that it reads is added, removed or rewritten.
+
+    One small job looks at names, sizes and times; no file is opened. A frame without files is known by its plan.
+    """
+    identity = F.xxhash64("path", "length", "modificationTime").alias("file")
+    listings = [
+        frame.sparkSession.read.load(files, "binaryFile").select(F.lit(name).alias("name"), identity)
+        for name, frame in frames.items()
+        if (files := [_GLOB_SYNTAX.sub(r"\\\g<0>", unquote(file)) for file in frame.inputFiles()])
+    ]
+    found = dict(reduce(DataFrame.union, listings).groupBy("name").agg(F.bit_xor("file")).collect()) if listings else {}
+    return {name: found[name] if name in found else frame.semanticHash() for name, frame in frames.items()}

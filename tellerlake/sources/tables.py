@@ -1,63 +1,43 @@
 """Tables that change all at once.
 
 Spark cannot overwrite a plain Parquet table that it is reading, and a failed overwrite loses the
-old rows. So every write goes to a new folder, and a small numbered pointer file, created last,
-names the folders that make up the table. A run that stops earlier leaves readers with the previous
-version. Nothing is overwritten or deleted. A table has one writer at a time.
+old rows. So every write goes to a new folder, and a small pointer file, created last, switches
+readers to it. A run that stops earlier leaves them with the previous rows. Partitions are Spark's
+own, and so is their pruning. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
-from dataclasses import dataclass, field, replace
-from urllib.parse import unquote
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerlake.functions import ColumnOrName
 from tellerlake.functions.dates import EXACT_TEXT_TIMES
 from tellerlake.sources.folders import Folder
 
-WHOLE_TABLE = "all"
-NULL_PART = "none"
-
-_PART_COLUMN = "table_part"
-
 Tag = str | int | None
 
 
 @dataclass(frozen=True)
 class Contents:
-    """Written folders, grouped into named parts such as months."""
+    """Written rows: their schema, and their folders relative to the table."""
 
     schema: StructType = field(default_factory=StructType)
-    parts: dict[str, list[str]] = field(default_factory=dict)
-
-    def only(self, names: Collection[str]) -> Contents:
-        """The named parts."""
-        return replace(self, parts={name: self.parts[name] for name in self.parts if name in names})
-
-    def without(self, names: Collection[str]) -> Contents:
-        """All but the named parts."""
-        return self.only(self.parts.keys() - set(names))
+    folders: list[str] = field(default_factory=list)
 
-    def plus(self, newer: Contents) -> Contents:
-        """The folders of both, under the newer schema."""
-        names = sorted(self.parts.keys() | newer.parts.keys())
-        return replace(newer, parts={name: self.parts.get(name, []) + newer.parts.get(name, []) for name in names})
-
-    @property
-    def folders(self) -> list[str]:
-        """Every folder, relative to the table."""
-        return [folder for folders in self.parts.values() for folder in folders]
+    def __add__(self, newer: Contents) -> Contents:
+        return Contents(newer.schema, self.folders + newer.folders)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is a table that was never written.
+    """What the pointer says. Number 0 is a table that was never written.
 
     ``tags`` record how far the writer had come, such as a run time or a micro-batch number. They
     are published with the rows, which is what lets a restarted job skip finished work.
@@ -69,11 +49,14 @@ class Version:
 
 
 class Table:
-    """A stored table in any of Spark's file formats."""
+    """A stored table in any of Spark's file formats. ``announce`` is called after every switch."""
 
-    def __init__(self, folder: Folder, file_format: str = "parquet") -> None:
+    def __init__(
+        self, folder: Folder, file_format: str = "parquet", announce: Callable[[], None] = lambda: None
+    ) -> None:
         self.folder = folder
         self.file_format = file_format
+        self.announce = announce
         self._pointers = folder / "_versions"
         self._latest: Version | None = None
 
@@ -93,76 +76,76 @@ class Table:
         if not self.exists():
             self.publish(Contents(schema))
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The published rows, optionally of some parts only. Later writes don't affect the result."""
+    def read(self) -> DataFrame:
+        """The published rows. Later writes don't affect the result."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.folder.path}")
-        contents = self.latest().contents
-        return self.scan(contents if parts is None else contents.only(parts))
+        return self.scan(self.latest().contents)
 
-    def replace(self, df: DataFrame, part: Column | None = None, **tags: Tag) -> None:
+    def replace(self, df: DataFrame, partition_by: str | None = None, **tags: Tag) -> None:
         """Make ``df`` the whole table."""
-        self.publish(self.stage(df, part), **tags)
+        self.publish(self.stage(df, partition_by), **tags)
 
-    def append(self, df: DataFrame, part: Column | None = None, **tags: Tag) -> None:
+    def append(self, df: DataFrame, partition_by: str | None = None, **tags: Tag) -> None:
         """Add rows without rewriting earlier ones."""
-        self.publish(self.latest().contents.plus(self.stage(df, part)), **tags)
-
-    def replace_parts(self, df: DataFrame, part: Column, names: Collection[str], **tags: Tag) -> None:
-        """Replace the named parts by ``df``, even those for which it has no row, and keep the others."""
-        staged = self.stage(df, part)
-        if strays := staged.without(names).parts:
-            raise ValueError(f"rows fall outside the parts being replaced: {sorted(strays)}")
-        self.publish(self.latest().contents.without(names).plus(staged), **tags)
-
-    def stage(self, df: DataFrame, part: Column | None = None) -> Contents:
-        """Write rows where readers can't see them yet, in one folder per value of ``part``."""
-        name = uuid4().hex[:16]
-        target = self.folder / name
-        if part is None:
-            df.write.save(target.path, self.file_format, **EXACT_TEXT_TIMES)
-            return Contents(df.schema, {WHOLE_TABLE: [name]})
-        labelled = df.withColumn(_PART_COLUMN, F.coalesce(part.cast("string"), F.lit(NULL_PART)))
-        labelled.write.save(target.path, self.file_format, partitionBy=_PART_COLUMN, **EXACT_TEXT_TIMES)
-        return Contents(df.schema, {unquote(sub.partition("=")[2]): [f"{name}/{sub}"] for sub in target.names()})
+        self.publish(self.latest().contents + self.stage(df, partition_by), **tags)
+
+    def replace_partitions(self, df: DataFrame, partition_by: str, values: Collection[object], **tags: Tag) -> None:
+        """Add ``df`` in place of the partitions with these values, even those for which it has no row."""
+        _, others = self.split(self.latest().contents, values)
+        self.publish(others + self.stage(df, partition_by), **tags)
+
+    def stage(self, df: DataFrame, partition_by: str | None = None, rebalance: bool = True) -> Contents:
+        """Write rows where readers can't see them yet.
+
+        Args:
+            rebalance: Whether to shuffle by the partition column first, so that the number of files
+                follows the size of the data. It isn't worth it for two or three partitions.
+        """
+        # Named like a partition, so that Spark reads several writes as one partitioned table.
+        name = f"write=w{uuid4().hex[:16]}"
+        rows = df.hint("rebalance", partition_by) if partition_by and rebalance else df
+        rows.write.save((self.folder / name).path, self.file_format, partitionBy=partition_by, **EXACT_TEXT_TIMES)
+        return Contents(df.schema, [name] if (self.folder / name).names() else [])
 
     def scan(self, contents: Contents) -> DataFrame:
         """The rows of staged or published contents."""
-        spark = self.folder.spark
+        spark, schema = self.folder.spark, contents.schema
         if not contents.folders:
-            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in contents.schema))
+            return spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
         paths = [(self.folder / name).path for name in contents.folders]
-        return spark.read.load(paths, self.file_format, contents.schema, **EXACT_TEXT_TIMES)
+        rows = spark.read.load(paths, self.file_format, schema, basePath=self.folder.path, **EXACT_TEXT_TIMES)
+        return rows.select(*schema.names)
+
+    def split(self, contents: Contents, values: Collection[object]) -> tuple[Contents, Contents]:
+        """Partitioned contents as two: the partitions with these values, and the others."""
+        endings = tuple(f"={value}" for value in values)
+        partitions = [
+            partition
+            for name in contents.folders
+            for partition in ([name] if "/" in name else [f"{name}/{each}" for each in (self.folder / name).names()])
+        ]
+        chosen = [name for name in partitions if name.endswith(endings)]
+        others = [name for name in partitions if not name.endswith(endings)]
+        return Contents(contents.schema, chosen), Contents(contents.schema, others)
 
     def publish(self, contents: Contents, **tags: Tag) -> None:
         """Switch readers to ``contents``."""
         version = Version(self.latest().number + 1, contents, tags)
-        pointer = {"schema": contents.schema.jsonValue(), "parts": contents.parts, "tags": tags}
+        pointer = {"schema": contents.schema.jsonValue(), "folders": contents.folders, "tags": tags}
         self._pointers.create_text(_pointer_name(version.number), json.dumps(pointer))
         self._latest = version
-
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite each part that appends have scattered over more folders than this. Rows and tags stay the same."""
-        for name, folders in self.latest().contents.parts.items():
-            if len(folders) > max_folders:
-                merged = self.stage(self.read([name]).hint("rebalance"), F.lit(name))
-                self.publish(self.latest().contents.without([name]).plus(merged), **self.latest().tags)
-
-    def unused_folders(self) -> list[str]:
-        """Paths of superseded or abandoned writes, for a retention policy to expire."""
-        in_use = {name.partition("/")[0] for name in self.latest().contents.folders}
-        return [(self.folder / name).path for name in self.folder.names() if name not in in_use]
+        self.announce()
 
     def _load(self, name: str) -> Version:
         pointer = json.loads(self._pointers.read_text(name))
-        contents = Contents(StructType.fromJson(pointer["schema"]), pointer["parts"])
+        contents = Contents(StructType.fromJson(pointer["schema"]), pointer["folders"])
         return Version(int(name.removesuffix(".json")), contents, pointer["tags"])
 
 
-def part_names(df: DataFrame, part: Column) -> set[str]:
-    """The parts that the rows of ``df`` belong to. ``part`` is a calendar period, so they are few."""
-    names = df.select(F.coalesce(part.cast("string"), F.lit(NULL_PART))).distinct()
-    return {name for (name,) in names.collect()}
+def periods_of(df: DataFrame, period: ColumnOrName) -> list[object]:
+    """The partitions that the rows of ``df`` belong to. ``period`` is a calendar period, so they are few."""
+    return [value for (value,) in df.select(period).distinct().collect()]
 
 
 def _pointer_name(number: int) -> str:

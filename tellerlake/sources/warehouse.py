@@ -1,11 +1,12 @@
-"""The warehouse: one folder of tables per layer, optionally listed in the SQL catalog."""
+"""The warehouse: one folder of tables per layer, and one catalog namespace per layer for SQL readers."""
 
 from __future__ import annotations
 
 import re
+from functools import partial
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.sources.folders import Folder, scratch_folder
 from tellerlake.sources.tables import Table
@@ -19,31 +20,43 @@ QUARANTINE = "quarantine"
 AUDIT = "audit"
 MODELS = "models"
 
+# The tag of a table in which a row supersedes those with the same values of these columns and a lower batch_id.
+UPSERT_KEYS = "upsert_keys"
+
 # Jobs that share a session may define views of the same name, and each must get back its own.
 _VIEW_LOCK = Lock()
 
 
 class Warehouse:
-    """Tables under ``<root>/<layer>/<name>``. Without a root, a new one in the scratch folder."""
+    """Tables under ``<root>/<layer>/<name>``. Without a root, a new one in the scratch folder.
+
+    Args:
+        listed: Whether every table that is published is also a view in the session catalog, which
+            then follows each switch. By default it is, unless the warehouse is a scratch one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, file_format: str = "parquet") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, file_format: str = "parquet", listed: bool | None = None
+    ) -> None:
         self.spark = spark
         self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
         self.file_format = file_format
+        self.listed = bool(root) if listed is None else listed
         self._tables: dict[tuple[str, str], Table] = {}
 
     def table(self, layer: str, name: str) -> Table:
         """The named table, which need not exist yet."""
-        return self._tables.setdefault((layer, name), Table(self.root / layer / name, self.file_format))
+        table = Table(self.root / layer / name, self.file_format, partial(self._announce, layer, name))
+        return self._tables.setdefault((layer, name), table)
 
     def path(self, kind: str, name: str) -> str:
         """Where something other than a table lives, such as landing files."""
         return (self.root / kind / name).path
 
-    def write_table(self, layer: str, name: str, df: DataFrame, part: Column | None = None) -> DataFrame:
+    def write_table(self, layer: str, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and return its rows as stored."""
         table = self.table(layer, name)
-        table.replace(df, part)
+        table.replace(df, partition_by)
         return table.read()
 
     def read_source(self, feed: str) -> DataFrame:
@@ -54,15 +67,26 @@ class Warehouse:
         """The catalog database of a layer: the root folder's name, then the layer's."""
         return re.sub(r"\W", "_", f"{self.root.path.rpartition('/')[2]}_{layer}", flags=re.ASCII).lower()
 
-    def expose(self, layer: str, name: str) -> str:
-        """Point a catalog view at the table's latest version for SQL readers, and return its name."""
-        database = f"`{self.namespace(layer)}`"
+    def catalog_name(self, layer: str, name: str) -> str:
+        """The name under which SQL finds a table or view."""
+        return f"`{self.namespace(layer)}`.`{name}`"
+
+    def define_view(self, layer: str, name: str, query: str) -> None:
+        """Make or redefine a catalog view, which outlives the session."""
+        view = self.catalog_name(layer, name)
+        if self.spark.catalog.tableExists(view):
+            # Unlike replacing a view, altering it leaves no moment at which the name is unknown.
+            self.spark.sql(f"ALTER VIEW {view} AS {query}")
+            return
         # The database gets a folder of its own, so that dropping it can't take any table along.
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", {"folder": self.path("catalog", layer)}
-        )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.`{name}` AS {_as_query(self.table(layer, name))}")
-        return f"{database}.`{name}`"
+        location = _quoted(self.path("catalog", layer))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}` LOCATION {location}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+
+    def _announce(self, layer: str, name: str) -> None:
+        table = self.table(layer, name)
+        if self.listed and table.latest().contents.schema.fields:
+            self.define_view(layer, name, _as_query(table))
 
 
 def create_view(df: DataFrame, name: str) -> DataFrame:
@@ -72,14 +96,25 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
         return df.sparkSession.table(name)
 
 
+def files_in_sql(file_format: str, path: str) -> str:
+    """What stands after ``FROM`` to read a path."""
+    return f"{file_format}.`{path.replace('`', '``')}`"
+
+
 def _as_query(table: Table) -> str:
-    contents = table.latest().contents
-    if not contents.folders:
-        nulls = ", ".join(
-            f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in contents.schema
-        )
-        return f"SELECT {nulls} WHERE false"
-    columns = ", ".join(f"`{name}`" for name in contents.schema.names)
-    folders = contents.folders[0] if len(contents.folders) == 1 else "{" + ",".join(contents.folders) + "}"
-    location = (table.folder / folders).path.replace("`", "``")
-    return f"SELECT {columns} FROM {table.file_format}.`{location}`"
+    version = table.latest()
+    folders = version.contents.folders
+    types = {each.name: each.dataType.simpleString() for each in version.contents.schema}
+    if not folders:
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in types.items())} WHERE false"
+    base = table.folder.qualified()
+    pattern = base + "/{" + ",".join(folders) + "}"
+    source = f"{files_in_sql(table.file_format, pattern)} WITH (basePath = {_quoted(base)})"
+    if keys := version.tags.get(UPSERT_KEYS):
+        age = f"row_number() OVER (PARTITION BY {keys} ORDER BY batch_id DESC)"
+        source = f"(SELECT *, {age} AS _age FROM {source}) WHERE _age = 1"
+    return f"SELECT {', '.join(f'CAST(`{name}` AS {kind}) AS `{name}`' for name, kind in types.items())} FROM {source}"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
