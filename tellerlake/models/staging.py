@@ -1,4 +1,7 @@
-"""Staging: each feed typed, cleaned and keyed, with one row out for every row in."""
+"""Staging: each feed typed, cleaned and keyed, with one row out for every row in.
+
+The raw rows may have the declared types, inferred ones or only text; see ``sources.casts``.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +15,9 @@ from tellerlake.functions.dates import second_stamp
 from tellerlake.functions.keys import surrogate_key
 from tellerlake.functions.text import clean_phone, folded, localize_phone, normalize_text
 from tellerlake.operators.ordered import sequence_duplicates
-from tellerlake.operators.rows import cast_columns, split_timestamp
-from tellerlake.sources.feeds import FEED_LAYOUTS, INTERACTIONS
+from tellerlake.operators.rows import split_timestamp
+from tellerlake.sources.casts import conform
+from tellerlake.sources.feeds import CUSTOMERS, ENROLLMENTS, FEED_LAYOUTS, INTERACTIONS, TRANSACTIONS
 
 
 def local_mobile(raw_mobile: ColumnOrName) -> Column:
@@ -32,7 +36,7 @@ def stg_customer(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Args:
         keep: Further columns to pass through.
     """
-    return raw.select(
+    return conform(raw, CUSTOMERS).select(
         "customer_id",
         normalize_text("first_name").alias("first_name"),
         normalize_text("last_name").alias("last_name"),
@@ -47,7 +51,7 @@ def stg_customer(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def stg_crm_interactions(raw: DataFrame) -> DataFrame:
     """Give every contact its own key. Source ids repeat, so the key includes a number within the id."""
-    contacts = cast_columns(raw, FEED_LAYOUTS[INTERACTIONS])
+    contacts = conform(raw, INTERACTIONS).select(*FEED_LAYOUTS[INTERACTIONS])
     staged_type = normalize_text("interaction_type", trim=False, case="lower")
     order = ["interaction_date", "customer_id", normalize_text("interaction_type", case="upper"), staged_type]
     return sequence_duplicates(contacts, "interaction_id", order).select(
@@ -65,7 +69,7 @@ def stg_product_enrollments(raw: DataFrame, keep: Sequence[str] = ()) -> DataFra
     Args:
         keep: Further columns to pass through.
     """
-    return raw.select(
+    return conform(raw, ENROLLMENTS).select(
         surrogate_key("product_id", "customer_id", "product_type").alias("enrollment_pk"),
         "product_id",
         "customer_id",
@@ -82,7 +86,7 @@ def stg_transaction_history(raw: DataFrame, keep: Sequence[str] = ()) -> DataFra
     Args:
         keep: Further columns to pass through.
     """
-    keyed = raw.select(
+    keyed = conform(raw, TRANSACTIONS).select(
         transaction_key("transaction_date"),
         "transaction_id",
         "customer_id",
@@ -93,3 +97,12 @@ def stg_transaction_history(raw: DataFrame, keep: Sequence[str] = ()) -> DataFra
         *keep,
     )
     return split_timestamp(keyed, "transaction_ts", "transaction_date", "transaction_time")
+
+
+# Each feed's staging model, which has the name of its function.
+STAGING_MODELS = {
+    CUSTOMERS: stg_customer,
+    INTERACTIONS: stg_crm_interactions,
+    ENROLLMENTS: stg_product_enrollments,
+    TRANSACTIONS: stg_transaction_history,
+}

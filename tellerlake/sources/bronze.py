@@ -2,55 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tellerlake.operators.rows import union_all
 from tellerlake.session import concurrently
-from tellerlake.sources.delimited import lay_out_files, read_delimited
-from tellerlake.sources.feeds import FEED_LAYOUTS
-from tellerlake.sources.folders import scratch_folder
+from tellerlake.sources.delimited import lay_out_files, parse_inferred, parse_lines, read_lines
+from tellerlake.sources.feeds import FEED_LAYOUTS, header_layout
+from tellerlake.sources.folders import Folder, input_digests, scratch_folder
 from tellerlake.sources.tables import Contents, Table
 from tellerlake.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 
 
-def restore_landing(lines: DataFrame, feeds: Iterable[str] = FEED_LAYOUTS) -> str:
+def restore_landing(lines: DataFrame, feeds: Collection[str] = tuple(FEED_LAYOUTS)) -> str:
     """Lay out an archive of lines as files in a new scratch folder, with one folder per feed, and return it."""
     landing = scratch_folder(lines.sparkSession, "landing")
-    concurrently(
-        lines.sparkSession,
-        (partial(lay_out_files, lines.where(F.col("feed") == feed), (landing / feed).path) for feed in feeds),
-    )
+    lay_out_files(lines.where(F.col("feed").isin(*feeds)), landing.path, by=["feed"])
+    for feed in feeds:
+        (landing / f"feed={feed}").make()
     return landing.path
 
 
+def feed_folder(landing: Folder, feed: str) -> str:
+    """Where a feed's files land: in a folder of its name, or in ``feed=<name>`` as Spark writes it."""
+    return (landing / (f"feed={feed}" if landing.holds(f"feed={feed}") else feed)).path
+
+
 def stage_records(parsed: DataFrame, bronze: Table) -> tuple[Contents, DataFrame]:
     """Write parsed lines in one pass. Returns the good rows, ready to publish, and the bad lines."""
-    staged = bronze.stage(parsed, F.when(F.col("bad_line").isNull(), "loaded").otherwise("rejected"))
-    fields = StructType([field for field in staged.schema if field.name != "bad_line"])
-    rejected = bronze.scan(staged.only(["rejected"])).select("file_name", "bad_line")
-    return Contents(fields, staged.only(["loaded"]).parts), rejected
+    outcome = F.when(F.col("bad_line").isNull(), "loaded").otherwise("rejected")
+    staged = bronze.stage(parsed.withColumn("outcome", outcome), "outcome", rebalance=False)
+    loaded, rejected = bronze.split(staged, ["loaded"])
+    bad_lines = bronze.scan(rejected).select("file_name", "bad_line")
+    return Contents(parsed.drop("bad_line").schema, loaded.folders), bad_lines
 
 
-def load_feed(warehouse: Warehouse, landing_dir: str, feed: str) -> None:
-    """Replace a feed's bronze table and its quarantine with what lies in its landing folder."""
+def load_feed(warehouse: Warehouse, landing_dir: str, feed: str, infer: bool = False) -> None:
+    """Replace a feed's bronze table and its quarantine with what lies in its landing folder.
+
+    If the table was loaded from the very same files, it is left as it is.
+
+    Args:
+        infer: Whether to infer the columns' types, and so reject only lines with a wrong number of fields.
+    """
     bronze = warehouse.table(BRONZE, feed)
-    loaded, rejected = stage_records(
-        read_delimited(warehouse.spark, f"{landing_dir}/{feed}", FEED_LAYOUTS[feed]), bronze
-    )
+    lines = read_lines(warehouse.spark, feed_folder(Folder(warehouse.spark, landing_dir), feed))
+    origin = f"{input_digests({feed: lines})[feed]} {'inferred' if infer else 'declared'}"
+    if bronze.latest().tags.get("origin") == origin:
+        bronze.announce()
+        return
+    if infer:
+        parsed = parse_inferred(lines, list(header_layout(feed)), as_text=["mobile"])
+    else:
+        parsed = parse_lines(lines, FEED_LAYOUTS[feed])
+    loaded, rejected = stage_records(parsed, bronze)
     warehouse.table(QUARANTINE, feed).replace(rejected)
-    bronze.publish(loaded)
+    bronze.publish(loaded, origin=origin)
 
 
-def load_bronze(warehouse: Warehouse, landing_dir: str) -> dict[str, DataFrame]:
-    """Load all four feeds, list them in the bronze namespace, which is created if missing, and return them."""
-    concurrently(warehouse.spark, (partial(load_feed, warehouse, landing_dir, feed) for feed in FEED_LAYOUTS))
-    for feed in FEED_LAYOUTS:
-        warehouse.expose(BRONZE, feed)
+def load_bronze(warehouse: Warehouse, landing_dir: str, infer: bool = False) -> dict[str, DataFrame]:
+    """Load all four feeds, see ``load_feed``, and return their tables."""
+    concurrently(warehouse.spark, (partial(load_feed, warehouse, landing_dir, feed, infer) for feed in FEED_LAYOUTS))
     return {feed: warehouse.read_source(feed) for feed in FEED_LAYOUTS}
 
 

@@ -8,80 +8,84 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tellerlake.functions.aggregates import zero_if_null
+from tellerlake.sources.casts import DAY, DECLARED_FORMATS, TIME
 
 SEPARATOR = "|"
 
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r" ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-
-# How a value of each declared type must be written. Doubles are money.
-DECLARED_FORMATS = {
-    "bigint": r"-?\d+",
-    "double": r"-?\d{1,12}(\.\d{1,2})?",
-    "date": _DAY,
-    "timestamp_ntz": rf"{_DAY}{_TIME}(\.\d{{1,6}})?",
-}
-
 # The types that can be inferred, in order of preference. A column that fits none is a string.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
 
 
-def lay_out_files(lines: DataFrame, folder: str, piece_lines: int = 100_000) -> None:
+def lay_out_files(lines: DataFrame, folder: str, piece_lines: int = 100_000, by: Sequence[str] = ()) -> None:
     """Add archived lines (``file_name``, ``line_no``, ``line_text``) to a landing folder as files.
 
     A delivery becomes ``file=<name>/piece=<n>/``, each piece starting with the header, so that no
     task has to write a long one alone.
+
+    Args:
+        by: Columns whose values each get a folder of their own, above the deliveries.
     """
-    pieces = lines.select(
-        F.col("file_name").alias("file"), F.floor(F.col("line_no") / piece_lines).alias("piece"), "line_no", "line_text"
-    )
+    piece = F.floor(F.col("line_no") / piece_lines).alias("piece")
+    pieces = lines.select(*by, F.col("file_name").alias("file"), piece, "line_no", "line_text")
     header = F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))), F.lit(""))
     headers = (
-        pieces.groupBy("file")
+        pieces.groupBy(*by, "file")
         .agg(F.collect_set("piece").alias("pieces"), header.alias("line_text"))
-        .select("file", F.explode("pieces").alias("piece"), F.lit(1).alias("line_no"), "line_text")
+        .select(*by, "file", F.explode("pieces").alias("piece"), F.lit(1).alias("line_no"), "line_text")
     )
+    folders = [*by, "file", "piece"]
     ordered = (
         headers.unionByName(pieces.where(F.col("line_no") > 1))
-        .repartition("file", "piece")
-        .sortWithinPartitions("file", "piece", "line_no")
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, "line_no")
     )
-    ordered.drop("line_no").write.mode("append").partitionBy("file", "piece").text(folder)
+    ordered.drop("line_no").write.mode("append").partitionBy(*folders).text(folder)
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line under a folder, with its delivery's ``file_name`` and the file split it came from."""
-    path = F.col("_metadata.file_path")
-    laid_out = F.nullif(F.regexp_extract(path, r"/file=([^/]+)/piece=\d+/[^/]+$", 1), F.lit(""))
-    # Paths come percent-encoded, and a laid-out name was already encoded once to make its folder name.
-    name = F.coalesce(_unescape(laid_out), F.substring_index(path, "/", -1))
-    start = F.col("_metadata.file_block_start")
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     return reader.text(folder, recursiveFileLookup=True).select(
-        _unescape(name).alias("file_name"),
+        _delivery_name(path),
         F.xxhash64(path, start).alias("split"),
         (start == 0).alias("first_split"),
         F.col("value").alias("line_text"),
     )
 
 
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every delivery under a folder. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(_delivery_name(F.col("_metadata.file_path"))).distinct()
+
+
 def mark_headers(scanned: DataFrame) -> DataFrame:
     """Flag the first line of every file from ``scan_text``, by position and whatever it says.
 
-    The window is over one file split, never a whole file. Its shuffle also packs the many small
-    files of a landing folder into tasks, and so into output files, of a useful size.
+    A task reads its splits one after another, so a header is where a file's first split begins. No
+    built-in function can look at the previous row without a shuffle, hence one pass over Arrow batches.
     """
-    in_split = Window.partitionBy("split", "file_name").orderBy("read_order")
-    is_header = F.col("first_split") & (F.row_number().over(in_split) == 1)
-    numbered = scanned.withColumn("read_order", F.monotonically_increasing_id())
-    return numbered.select("file_name", is_header.alias("is_header"), "line_text")
+
+    def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in batches:
+            splits = batch["split"].to_numpy()
+            begins = np.append(splits[0] != previous, splits[1:] != splits[:-1])
+            previous = splits[-1]
+            is_header = begins & batch["first_split"].to_numpy(zero_copy_only=False)
+            yield batch.select(["file_name", "line_text"]).add_column(1, "is_header", pa.array(is_header))
+
+    return scanned.mapInArrow(flag, "file_name string, is_header boolean, line_text string")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,23 +108,37 @@ def parse_lines(lines: DataFrame, layout: Mapping[str, str], sep: str = SEPARATO
     Empty fields are null and text is kept as it is. A line with the wrong number of fields or an
     invalid value has all fields null and its text in ``bad_line``.
     """
-    records = lines.where(~F.col("is_header") & (F.trim("line_text") != ""))
-    split = records.withColumn("fields", split_fields(F.col("line_text"), sep))
-    texts = {name: F.get("fields", index) for index, name in enumerate(layout)}
-    typed = split.withColumns({name: _declared_value(texts[name], kind) for name, kind in layout.items()})
+    return _parse(lines, layout, sep, _declared_value)
 
-    readable = ((texts[name] == "") | F.col(name).isNotNull() for name in layout)
-    assessed = typed.withColumn("good", reduce(operator.and_, readable, F.size("fields") == len(layout)))
-    return assessed.select(
-        "file_name",
-        *(F.when(F.col("good"), F.col(name)).alias(name) for name in layout),
-        F.when(~F.col("good"), F.col("line_text")).alias("bad_line"),
-    )
 
+def parse_inferred(
+    lines: DataFrame, names: Sequence[str] | None = None, as_text: Collection[str] = (), sep: str = SEPARATOR
+) -> DataFrame:
+    """Like ``parse_lines``, but each column gets the narrowest type that fits its values in all files together.
 
-def read_delimited(spark: SparkSession, folder: str, layout: Mapping[str, str], sep: str = SEPARATOR) -> DataFrame:
-    """Read every file under a folder with a declared layout; see ``parse_lines``."""
-    return parse_lines(read_lines(spark, folder), layout, sep)
+    Args:
+        names: The columns. By default they are read from the header, which all files must share.
+        as_text: Columns that stay text however they look, such as phone numbers with a leading zero.
+    """
+    if names is None:
+        headers = lines.where("is_header").select(split_fields(F.col("line_text"), sep)).distinct().take(2)
+        if len(headers) != 1:
+            raise ValueError(f"columns can only be named from files with one common header, not from {headers}")
+        names = headers[0][0]
+    complete = _records(lines, sep).where(F.size("fields") == len(names))
+    fits = (F.bit_and(_fitting_types(F.get("fields", index))) for index in range(len(names)))
+    found = complete.agg(*map(_narrowest, fits)).first()
+    layout = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in zip(names, found)}
+    layout |= {name: "string" for name in as_text if name in layout}
+    return _parse(lines, layout, sep, lambda text, kind: F.when(text != "", text.try_cast(kind)))
+
+
+def read_delimited(
+    spark: SparkSession, folder: str, layout: Mapping[str, str] | None = None, sep: str = SEPARATOR
+) -> DataFrame:
+    """Read every file under a folder: by ``parse_lines`` with a declared layout, by ``parse_inferred`` without."""
+    lines = read_lines(spark, folder)
+    return parse_lines(lines, layout, sep) if layout else parse_inferred(lines, sep=sep)
 
 
 def infer_types(lines: DataFrame, file_columns: list[str], sep: str = SEPARATOR) -> DataFrame:
@@ -138,16 +156,37 @@ def infer_types(lines: DataFrame, file_columns: list[str], sep: str = SEPARATOR)
         .groupBy(*column)
         .agg(F.bit_and(_fitting_types(F.col("text"))).alias("types"), F.count_if(F.col("text") == "").alias("empty"))
     )
-    preferred = (F.when(F.bit_get("types", F.lit(bit)) == 1, name) for bit, name in enumerate(INFERRED_TYPES))
     return cells.where("is_header").join(fits, column, "left").select(
         *file_columns,
         (F.col("index") + 1).alias("position"),
         F.col("text").alias("column_name"),
-        F.coalesce(*preferred, F.lit("string")).alias("inferred_type"),
+        _narrowest(F.col("types")).alias("inferred_type"),
         zero_if_null("empty").alias("empty_count"),
     )
 
 
+def _records(lines: DataFrame, sep: str) -> DataFrame:
+    records = lines.where(~F.col("is_header") & (F.trim("line_text") != ""))
+    return records.withColumn("fields", split_fields(F.col("line_text"), sep))
+
+
+def _parse(lines: DataFrame, layout: Mapping[str, str], sep: str, value: Callable[[Column, str], Column]) -> DataFrame:
+    texts = [F.get("fields", index) for index in range(len(layout))]
+    values = {f"value_{index}": value(texts[index], kind) for index, kind in enumerate(layout.values())}
+    readable = ((text == "") | F.col(name).isNotNull() for text, name in zip(texts, values))
+    is_good = reduce(operator.and_, readable, F.size("fields") == len(layout))
+    return _records(lines, sep).withColumns(values).withColumn("good", is_good).select(
+        "file_name",
+        *(F.when(F.col("good"), F.col(typed)).alias(name) for typed, name in zip(values, layout)),
+        F.when(~F.col("good"), F.col("line_text")).alias("bad_line"),
+    )
+
+
+def _narrowest(fitting_types: Column) -> Column:
+    preferred = (F.when(F.bit_get(fitting_types, F.lit(bit)) == 1, name) for bit, name in enumerate(INFERRED_TYPES))
+    return F.coalesce(*preferred, F.lit("string"))
+
+
 def _fitting_types(text: Column) -> Column:
     """One bit for each of ``INFERRED_TYPES`` that a value fits; null for an empty one."""
 
@@ -165,7 +204,7 @@ def _fitting_types(text: Column) -> Column:
     return (
         F.when(text == "", None)
         .when(text.rlike(r"\A[+-]?\d+(\.\d+)?\z"), F.when(text.contains("."), bits("double")).otherwise(integer))
-        .when(~text.rlike(rf"\A{_DAY}({_TIME}(\.\d+)?)?\z") | ~real_day, bits())
+        .when(~text.rlike(rf"\A{DAY}({TIME}(\.\d+)?)?\z") | ~real_day, bits())
         .when(F.length(text) == 10, bits("date", "timestamp"))
         .otherwise(bits("timestamp"))
     )
@@ -178,5 +217,11 @@ def _declared_value(text: Column, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{DECLARED_FORMATS[kind]}\z"), text.try_cast(kind))
 
 
+def _delivery_name(path: Column) -> Column:
+    laid_out = F.nullif(F.regexp_extract(path, r"/file=([^/]+)/piece=\d+/[^/]+$", 1), F.lit(""))
+    # Paths come percent-encoded, and a laid-out name was already encoded once to make its folder name.
+    return _unescape(F.coalesce(_unescape(laid_out), F.substring_index(path, "/", -1))).alias("file_name")
+
+
 def _unescape(path_text: Column) -> Column:
     return F.url_decode(F.replace(path_text, F.lit("+"), F.lit("%2B")))

@@ -14,7 +14,7 @@ from tellerlake.sources.warehouse import Warehouse
 def load_bronze(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the four bronze tables from the landing files, and report loaded and rejected rows per file."""
     lines = Feeds(spark, data_dir).read(LANDING_LINES)
-    warehouse = Warehouse(spark, settings.warehouse_dir)
+    warehouse = Warehouse(spark, settings.warehouse_dir, listed=True)
     bronze.load_bronze(warehouse, bronze.restore_landing(lines))
     return bronze.load_report(warehouse, lines)
 
