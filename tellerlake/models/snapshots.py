@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.functions.dates import instant_label, is_one_of, timestamp_literal
+from tellerlake.functions.dates import timestamp_literal
 from tellerlake.models.staging import stg_customer, stg_product_enrollments
-from tellerlake.operators.scd2 import Tracking, extract_sizes, scd2_advance, unusable_rows
+from tellerlake.operators.rows import union_all
+from tellerlake.operators.scd2 import Tracking, scd2_advance, scd2_advance_with_conflicts, unusable_rows
 from tellerlake.operators.versions import is_open
 from tellerlake.session import concurrently
 from tellerlake.sources import feeds
-from tellerlake.sources.warehouse import QUARANTINE, SNAPSHOT, Warehouse
+from tellerlake.sources.folders import materialize
+from tellerlake.sources.tables import Tag
+from tellerlake.sources.warehouse import AUDIT, QUARANTINE, SNAPSHOT, Warehouse
+
+# The columns by which a stored history and its quarantine are partitioned.
+STATE = "state"
+MERGE_NO = "merge_no"
 
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "mobile", "gender", "date_of_birth", "signup_date")
 
@@ -40,15 +47,26 @@ class Snapshot:
     stage: Callable[[DataFrame], DataFrame]
     tracking: Tracking
 
-    def staged_runs(self, earlier: DataFrame, today: DataFrame, run_ts: datetime) -> tuple[DataFrame, list[datetime]]:
-        """The cleaned files of all runs up to today's, and the times of those runs."""
+    def staged_runs(self, earlier: DataFrame, today: DataFrame, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
+        """The cleaned files of all runs up to today's, and the distinct ``extract_ts`` of those runs."""
         earlier = earlier.where(F.col("extract_ts") < timestamp_literal(run_ts))
-        return self.stage(earlier.unionByName(received_at(today, run_ts))), [*extract_sizes(earlier), run_ts]
+        runs = earlier.select("extract_ts").distinct().union(one_run(today.sparkSession, run_ts))
+        return self.stage(earlier).unionByName(self.stage(received_at(today, run_ts))), runs
 
     def replay(self, earlier: DataFrame, today: DataFrame, run_ts: datetime) -> DataFrame:
         """The whole history up to ``run_ts``, computed from the raw files in one pass and not stored."""
-        extracts, run_times = self.staged_runs(earlier, today, run_ts)
-        return scd2_advance(None, extracts, self.tracking, run_times)
+        extracts, runs = self.staged_runs(earlier, today, run_ts)
+        return scd2_advance(None, extracts, self.tracking, runs)
+
+
+def one_run(spark: SparkSession, run_ts: datetime) -> DataFrame:
+    """A list of runs that has just this one."""
+    return spark.range(1, numPartitions=1).select(timestamp_literal(run_ts).alias("extract_ts"))
+
+
+def with_state(versions: DataFrame) -> DataFrame:
+    """Add the partition that each version is stored in."""
+    return versions.withColumn(STATE, F.when(is_open(), "open").otherwise("closed"))
 
 
 def received_at(file: DataFrame, run_ts: datetime) -> DataFrame:
@@ -87,6 +105,8 @@ SNP_PRODUCT_ENROLLMENTS = Snapshot(
     ),
 )
 
+SNAPSHOTS = (SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS)
+
 
 class StoredHistory:
     """A snapshot's table. Open and closed versions lie apart, so a run rewrites only the open ones."""
@@ -95,64 +115,93 @@ class StoredHistory:
         self.snapshot = snapshot
         self.table = warehouse.table(SNAPSHOT, snapshot.name)
         self.quarantine = warehouse.table(QUARANTINE, snapshot.name)
+        self.run_log = warehouse.table(AUDIT, f"{snapshot.name}_runs")
 
     def last_run(self) -> datetime:
         """The time of the latest merged run; ``datetime.min`` before the first."""
         return datetime.fromisoformat(self.table.latest().tags.get("run_ts", datetime.min.isoformat()))
 
+    def lacks_run(self) -> Column:
+        """Whether a row's ``extract_ts`` is later than the history."""
+        return F.col("extract_ts") > timestamp_literal(self.last_run())
+
     def read(self) -> DataFrame:
         """Every version."""
-        return self.table.read()
+        return self.table.read().drop(STATE)
 
     def refuse_older(self, run_ts: datetime) -> None:
         """Raise ``StaleRunError`` if the history has already gone past ``run_ts``."""
         if run_ts < self.last_run():
             raise StaleRunError(f"{self.snapshot.name} is already at {self.last_run()}, after {run_ts}")
 
-    def catch_up(self, earlier: DataFrame | None, today: DataFrame, run_ts: datetime) -> None:
-        """Store the earlier runs that the history lacks, then merge today's raw file into it."""
-        if earlier is not None:
-            last_run = self.last_run()
-            self.merge(earlier, [moment for moment in extract_sizes(earlier) if last_run < moment < run_ts])
-        self.merge(received_at(today, run_ts), [run_ts])
+    def catch_up(self, earlier: DataFrame | None, today: DataFrame, run_ts: datetime, **tags: Tag) -> None:
+        """Store the earlier runs that the history lacks, then merge today's raw file into it.
 
-    def merge(self, files: DataFrame, run_times: Sequence[datetime]) -> None:
-        """Merge the raw files of some runs, and quarantine their unusable rows.
+        Today's run may be repeated, which changes nothing.
 
-        The latest run may be replayed, which changes nothing.
+        Raises:
+            StaleRunError: Today's run is older than the history or is repeated with another file, or
+                the archive has gained a run that the history has passed.
+        """
+        self.refuse_older(run_ts)
+        if earlier is not None:
+            earlier = earlier.where(F.col("extract_ts") < timestamp_literal(run_ts))
+            self.merge(earlier, earlier.select("extract_ts").distinct())
+        if run_ts == self.last_run():
+            self.confirm_replay(today)
+        else:
+            self._apply(received_at(today, run_ts), one_run(today.sparkSession, run_ts), run_ts, tags)
+
+    def merge(self, files: DataFrame, runs: DataFrame) -> None:
+        """Merge the raw files of any number of ``runs``, skipping those merged before. Later files are left out.
 
         Raises:
-            StaleRunError: A run is older than the history, or is replayed with different content.
+            StaleRunError: A run was never merged, and the history has gone past it.
         """
-        last_run, tracking = self.last_run(), self.snapshot.tracking
-        self.refuse_older(min(run_times, default=last_run))
-        if last_run in run_times:
-            self._confirm_replay(files, last_run)
-        new_runs = [moment for moment in run_times if moment > last_run]
-        if not new_runs:
-            self.table.create(tracking.history_schema(self.snapshot.stage(files).schema))
+        if self.run_log.exists():
+            runs = runs.join(self.run_log.read().where(~self.lacks_run()), "extract_ts", "left_anti")
+        runs = materialize(runs)
+        oldest, newest = runs.agg(F.min("extract_ts"), F.max("extract_ts")).first()
+        if oldest is None:
+            schema = self.snapshot.tracking.history_schema(self.snapshot.stage(files).schema)
+            self.table.create(schema.add(STATE, "string"))
             return
-
-        extracts = self.snapshot.stage(files.where(is_one_of("extract_ts", new_runs)))
-        state = F.when(is_open(), "open").otherwise("closed")
-        merged, set_aside = concurrently(
+        self.refuse_older(oldest)
+        is_due = F.col("extract_ts").between(timestamp_literal(oldest), timestamp_literal(newest))
+        self._apply(files.where(is_due), runs, newest, {})
+
+    def confirm_replay(self, file: DataFrame) -> None:
+        """Raise ``StaleRunError`` if a raw file, offered for the latest run again, would change the history."""
+        just_after = self.last_run() + timedelta(microseconds=1)
+        again, runs = self.snapshot.stage(received_at(file, just_after)), one_run(file.sparkSession, just_after)
+        versions = scd2_advance(self._open_versions(), again, self.snapshot.tracking, runs)
+        if not versions.where(timestamp_literal(just_after).isin(F.col("valid_from"), F.col("valid_to"))).isEmpty():
+            raise StaleRunError(f"{self.snapshot.name} already holds a different file for {self.last_run()}")
+
+    def _apply(self, files: DataFrame, runs: DataFrame, newest: datetime, tags: dict[str, Tag]) -> None:
+        """The history is published last, so a merge that stops is done again and replaces its own traces."""
+        tracking, extracts, stored = self.snapshot.tracking, self.snapshot.stage(files), self.table.latest()
+        advanced = with_state(scd2_advance_with_conflicts(self._open_versions(), extracts, tracking, runs))
+        state = F.when(F.col("is_conflict"), "conflict").otherwise(F.col(STATE))
+        logged = [self.run_log.read().where(~self.lacks_run())] if self.run_log.exists() else []
+        staged, _ = concurrently(
             files.sparkSession,
             [
-                lambda: self.table.stage(scd2_advance(self._open_versions(), extracts, tracking, new_runs), state),
-                lambda: self.quarantine.stage(unusable_rows(extracts, tracking), instant_label("extract_ts")),
+                lambda: self.table.stage(advanced.withColumn(STATE, state).drop("is_conflict"), STATE, rebalance=False),
+                lambda: self.run_log.replace(union_all([*logged, runs])),
             ],
         )
-        # The history is published last, so a run that stops in between is simply done again.
-        self.quarantine.publish(self.quarantine.latest().contents.without(set_aside.parts).plus(set_aside))
-        closed = self.table.latest().contents.without(["open"])
-        self.table.publish(closed.plus(merged), run_ts=max(new_runs).isoformat())
+        conflicts, versions = self.table.split(staged, ["conflict"])
+        keys = self.table.scan(conflicts).select(tracking.key, F.col("valid_from").alias("extract_ts"))
+        self._set_aside(unusable_rows(extracts, keys, tracking.key), stored.number + 1)
+        _, closed = self.table.split(stored.contents, ["open"])
+        self.table.publish(closed + versions, **{**stored.tags, **tags, "run_ts": newest.isoformat()})
+
+    def _set_aside(self, rows: DataFrame, merge_no: int) -> None:
+        stored = self.quarantine.latest()
+        _, of_other_merges = self.quarantine.split(stored.contents, [merge_no])
+        staged = self.quarantine.stage(rows.withColumn(MERGE_NO, F.lit(merge_no)), MERGE_NO, rebalance=False)
+        self.quarantine.publish(of_other_merges + staged, **stored.tags)
 
     def _open_versions(self) -> DataFrame | None:
-        return self.table.read(["open"]) if self.table.exists() else None
-
-    def _confirm_replay(self, files: DataFrame, last_run: datetime) -> None:
-        just_after = last_run + timedelta(microseconds=1)
-        again = self.snapshot.stage(received_at(files.where(is_one_of("extract_ts", [last_run])), just_after))
-        versions = scd2_advance(self._open_versions(), again, self.snapshot.tracking, [just_after])
-        if not versions.where(timestamp_literal(just_after).isin(F.col("valid_from"), F.col("valid_to"))).isEmpty():
-            raise StaleRunError(f"{self.snapshot.name} already holds a different file for {last_run}")
+        return self.table.read().where(F.col(STATE) == "open") if self.table.exists() else None

@@ -19,8 +19,9 @@ from tellerlake.sources.warehouse import Warehouse
 class Star:
     """Histories, dimensions and facts over the feeds in ``data_dir``.
 
-    A history is read from the warehouse if a refresh has already brought it to this run. Otherwise
-    it is replayed from the archived files.
+    A named warehouse's stored history is first advanced by the runs that it lacks, and a run older
+    than it is refused. A scratch warehouse has no past and no future, so there the files are
+    replayed in one pass and nothing is stored.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
@@ -99,7 +100,9 @@ class Star:
         return mart.customer_profiles(customers, [*transactions, interactions, holdings])
 
     def _history(self, snapshot: Snapshot) -> DataFrame:
+        files = self.feeds.read(snapshot.archive), self.feeds.read(snapshot.feed)
+        if not self.settings.warehouse_dir:
+            return snapshot.replay(*files, self.settings.run_ts)
         stored = StoredHistory(self.warehouse, snapshot)
-        if stored.last_run() == self.settings.run_ts:
-            return stored.read()
-        return snapshot.replay(self.feeds.read(snapshot.archive), self.feeds.read(snapshot.feed), self.settings.run_ts)
+        stored.catch_up(*files, self.settings.run_ts)
+        return stored.read()

@@ -10,17 +10,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerlake.functions import each_of
-from tellerlake.functions.dates import is_one_of, timestamp_literal
-from tellerlake.operators.rows import drop_missing, labelled, union_all
-from tellerlake.operators.skew import colocate, salted_join, with_group_totals
+from tellerlake.functions.dates import timestamp_literal
+from tellerlake.operators.rows import drop_missing, union_all
+from tellerlake.operators.skew import colocate, salted_join
 from tellerlake.operators.versions import current_rows, is_open
-
-_MAX_RUNS = 10_000
+from tellerlake.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -54,27 +53,29 @@ class Tracking:
         )
 
 
-def extract_sizes(extracts: DataFrame) -> dict[datetime, int]:
-    """The number of rows of each run's extract, by ``extract_ts`` in ascending order."""
-    rows = extracts.groupBy("extract_ts").count().orderBy("extract_ts").limit(_MAX_RUNS + 1).collect()
-    if len(rows) > _MAX_RUNS:
-        raise ValueError(f"extract_ts has over {_MAX_RUNS} values; it must be the time of the run, not of the row")
-    return dict(rows)
+def in_run_order() -> WindowSpec:
+    """A window over a list of runs. It has one partition, as such a list grows with time and not with the data."""
+    return Window.partitionBy(F.col("extract_ts").isNull()).orderBy("extract_ts")
 
 
-def unusable_rows(extracts: DataFrame, tracking: Tracking) -> DataFrame:
-    """The rows that change nothing, with the ``reason``: ``null_key`` or ``conflicting_rows``."""
-    row, per_run = F.struct(*tracking.attributes), [tracking.key, "extract_ts"]
-    extremes = {"_least": F.min(row), "_greatest": F.max(row)}
-    compared = with_group_totals(drop_missing(extracts, tracking.key), per_run, extremes)
-    conflicting = compared.where(F.col("_least") != F.col("_greatest")).drop(*extremes)
-    return labelled(
-        "reason", {"null_key": extracts.where(F.col(tracking.key).isNull()), "conflicting_rows": conflicting}
-    )
+def conflicting_keys(extracts: DataFrame, tracking: Tracking) -> DataFrame:
+    """The key and ``extract_ts`` of every key whose rows differ within an extract."""
+    agreed = _agreed(extracts, [tracking.key, "extract_ts"], tracking.attributes)
+    return agreed.where(F.col("row").isNull()).drop("row")
+
+
+def unusable_rows(extracts: DataFrame, conflicts: DataFrame, key: str) -> DataFrame:
+    """The rows that change nothing, with the ``reason``: ``null_key``, or ``conflicting_rows`` for the given keys.
+
+    Pass stored ``conflicts``: Spark then knows that they are few, and fetches their rows without a shuffle.
+    """
+    marked = extracts.join(conflicts.withColumn("reason", F.lit("conflicting_rows")), [key, "extract_ts"], "left")
+    reason = F.when(F.col(key).isNull(), "null_key").otherwise(F.col("reason")).alias("reason")
+    return drop_missing(marked.select(reason, *extracts.columns), "reason")
 
 
 def scd2_advance(
-    open_versions: DataFrame | None, extracts: DataFrame, tracking: Tracking, run_times: Sequence[datetime]
+    open_versions: DataFrame | None, extracts: DataFrame, tracking: Tracking, runs: DataFrame
 ) -> DataFrame:
     """Apply any number of runs in one pass, with the same result as merging them one by one.
 
@@ -83,26 +84,28 @@ def scd2_advance(
 
     Args:
         open_versions: The history's open versions, at most one per key; ``None`` at the first load.
-        extracts: The full extracts, told apart by ``extract_ts``.
-        run_times: The runs to apply, all later than the history. A run may have no rows.
+        extracts: The full extracts of the runs, told apart by ``extract_ts``.
+        runs: The distinct ``extract_ts`` of the runs, all later than the history. A run may have no rows.
 
     Returns:
         The given versions, closed where needed, and every new one.
     """
-    key, runs = tracking.key, sorted(run_times)
-    rows = extracts.where(is_one_of("extract_ts", runs)).select(
-        *tracking.columns, F.col("extract_ts").alias("valid_from")
-    )
-    if open_versions is not None:
-        rows = rows.unionByName(open_versions.select(*rows.columns))
-    sightings = _agreed(colocate(drop_missing(rows, key), [key]), [key, "valid_from"], tracking.attributes)
-    states = _with_absences(sightings, key, runs) if tracking.close_deleted else drop_missing(sightings, "row")
+    rows = colocate(_observations(open_versions, extracts, tracking, runs), [tracking.key])
+    return _versions(_sightings(rows, tracking), tracking)
 
-    in_time = Window.partitionBy(key).orderBy("valid_from")
-    checked = F.when(F.col("row").isNotNull(), _fields("row", tracking.checked))
-    changes = states.withColumn("same", checked.eqNullSafe(F.lag(checked).over(in_time))).where(~F.col("same"))
-    versions = drop_missing(changes.withColumn("valid_to", F.lead("valid_from").over(in_time)), "row")
-    return versions.select(key, "row.*", "valid_from", "valid_to").select(*tracking.columns, "valid_from", "valid_to")
+
+def scd2_advance_with_conflicts(
+    open_versions: DataFrame | None, extracts: DataFrame, tracking: Tracking, runs: DataFrame
+) -> DataFrame:
+    """``scd2_advance`` and ``conflicting_keys`` from one scan, told apart by ``is_conflict``.
+
+    A conflict's row has its key, and its run as ``valid_from``. Rows are combined before they are
+    shuffled, so hot keys need not be looked for.
+    """
+    sightings = _sightings(_observations(open_versions, extracts, tracking, runs), tracking)
+    conflicts = sightings.where(F.col("row").isNull()).select(tracking.key, "valid_from")
+    parts = {False: _versions(sightings, tracking), True: conflicts}
+    return union_all(rows.withColumn("is_conflict", F.lit(flag)) for flag, rows in parts.items())
 
 
 def scd2_merge(history: DataFrame, extract: DataFrame, tracking: Tracking, run_ts: datetime) -> DataFrame:
@@ -141,20 +144,45 @@ def scd2_close_deleted(history: DataFrame, extract: DataFrame, key: str, run_ts:
     return history.where(~is_open()).unionByName(ended.drop("_present"))
 
 
-def _with_absences(sightings: DataFrame, key: str, run_times: Sequence[datetime]) -> DataFrame:
+def _observations(
+    open_versions: DataFrame | None, extracts: DataFrame, tracking: Tracking, runs: DataFrame
+) -> DataFrame:
+    """Every keyed row, with its time as ``valid_from`` and, where absence closes a key, the ``next_run`` after it."""
+    rows = extracts.select(*tracking.columns, F.col("extract_ts").alias("valid_from"), "extract_ts")
+    if open_versions is not None:
+        rows = union_all([rows, open_versions.select(*tracking.columns, "valid_from")])
+    if tracking.close_deleted:
+        # The first run follows a null, which is the extract_ts of the stored versions. Written out, the
+        # list of runs has a known size and is broadcast.
+        run = F.lag("extract_ts").over(in_run_order())
+        successors = materialize(runs.select(run.alias("run"), F.col("extract_ts").alias("next_run")))
+        rows = rows.join(successors, F.col("extract_ts").eqNullSafe(F.col("run")), "left")
+    return drop_missing(rows.drop("extract_ts", "run"), tracking.key)
+
+
+def _sightings(observations: DataFrame, tracking: Tracking) -> DataFrame:
+    times = observations.drop(*tracking.columns).columns
+    return _agreed(observations, [tracking.key, *times], tracking.attributes)
+
+
+def _versions(sightings: DataFrame, tracking: Tracking) -> DataFrame:
+    key = tracking.key
+    states = _with_absences(sightings, key) if tracking.close_deleted else drop_missing(sightings, "row")
+    in_time = Window.partitionBy(key).orderBy("valid_from")
+    checked = F.when(F.col("row").isNotNull(), _fields("row", tracking.checked))
+    changes = states.withColumn("same", checked.eqNullSafe(F.lag(checked).over(in_time))).where(~F.col("same"))
+    versions = drop_missing(changes.withColumn("valid_to", F.lead("valid_from").over(in_time)), "row")
+    return versions.select(key, "row.*", "valid_from", "valid_to").select(*tracking.columns, "valid_from", "valid_to")
+
+
+def _with_absences(sightings: DataFrame, key: str) -> DataFrame:
     """The agreed sightings that say something new, and a null ``row`` at each run where a key goes missing."""
-    runs = F.array(*map(timestamp_literal, run_times))
-    # A stored version is from none of these runs, which makes the first of them its next.
-    timed = sightings.withColumn("next_run", F.get(runs, F.array_position(runs, F.col("valid_from")).cast("int")))
     in_time = Window.partitionBy(key).orderBy("valid_from")
-    repeats = (
-        F.col("valid_from")
-        .eqNullSafe(F.lag("next_run").over(in_time)) & F.col("row")
-        .eqNullSafe(F.lag("row").over(in_time))
-    )
+    follows_on = F.col("valid_from").eqNullSafe(F.lag("next_run").over(in_time))
+    repeats = follows_on & F.col("row").eqNullSafe(F.lag("row").over(in_time))
     vanishes = F.col("next_run").isNotNull() & ~F.col("next_run").eqNullSafe(F.lead("valid_from").over(in_time))
     is_news = F.col("row").isNotNull() & ~repeats
-    marked = timed.withColumns({"is_news": is_news, "vanishes": vanishes}).where("is_news OR vanishes")
+    marked = sightings.withColumns({"is_news": is_news, "vanishes": vanishes}).where("is_news OR vanishes")
 
     seen = {"valid_from": F.when(F.col("is_news"), F.col("valid_from")), "row": "row"}
     missed = {"valid_from": F.when(F.col("vanishes"), F.col("next_run")), "row": F.lit(None)}
@@ -162,9 +190,9 @@ def _with_absences(sightings: DataFrame, key: str, run_times: Sequence[datetime]
 
 
 def _agreed(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key: ``row`` holds the columns if all its rows agree on them, else null."""
+    """One row per group whose first key is not null: ``row`` holds the columns if all its rows agree, else null."""
     row = F.struct(*columns)
-    return drop_missing(df, *keys).groupBy(*keys).agg(F.when(F.min(row) == F.max(row), F.min(row)).alias("row"))
+    return drop_missing(df, keys[0]).groupBy(*keys).agg(F.when(F.min(row) == F.max(row), F.min(row)).alias("row"))
 
 
 def _fields(struct: str, names: Sequence[str]) -> Column:

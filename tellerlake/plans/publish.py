@@ -9,16 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import conditional_sum
-from tellerlake.functions.dates import INSTANT_LABEL, instant_label, is_one_of
-from tellerlake.operators.rows import constant_rows
+from tellerlake.functions.dates import timestamp_literal
+from tellerlake.operators.scd2 import in_run_order
 from tellerlake.quality.rules import Check, ReportTable, Tables, model_of
 from tellerlake.sources.tables import Table
 
-VERDICT_SCHEMA = (
-    "run_ts timestamp_ntz, row_count bigint, null_ids bigint, repeated_ids bigint, "
-    "published boolean, live_run_ts timestamp_ntz, live_rows bigint"
-)
-
 
 def publish_checked(
     df: DataFrame,
@@ -27,6 +22,7 @@ def publish_checked(
     report: ReportTable,
     parents: Tables | None = None,
     stamp: str | None = None,
+    partition_by: str | None = None,
 ) -> bool:
     """Replace ``table`` by ``df`` only if it passes every blocking test, and record the results either way.
 
@@ -35,7 +31,7 @@ def publish_checked(
         parents: The tables that its relationship tests refer to.
         stamp: Identifies the candidate; it is stored with the table and with the results.
     """
-    model, candidate = model_of(suite), table.stage(df)
+    model, candidate = model_of(suite), table.stage(df, partition_by)
     report.record({**(parents or {}), model: table.scan(candidate)}, suite, stamp)
     passed = report.passed(suite)
     if passed:
@@ -43,42 +39,46 @@ def publish_checked(
     return passed
 
 
-def publish_runs(files: DataFrame, key: str, run_times: Sequence[datetime], table: Table, verdicts: Table) -> None:
+def publish_runs(files: DataFrame, key: str, runs: DataFrame, table: Table, verdicts: Table) -> None:
     """Offer each run's full file in turn. It replaces ``table`` if ``key`` is never null and never repeats.
 
-    A backlog of any length is written in one pass and tested in another. Runs that already have a
-    verdict are skipped.
+    A backlog of any length is tested in one pass, and only its last good file is written, since that
+    one would replace the others at once. Runs that already have a verdict are skipped.
 
     Args:
         files: The candidates, told apart by ``extract_ts``.
+        runs: The distinct ``extract_ts`` of the runs. A run may have no rows.
     """
     progress = verdicts.latest().tags
     tested_until = datetime.fromisoformat(progress.get("run_ts", datetime.min.isoformat()))
-    pending = sorted(moment for moment in run_times if moment > tested_until)
-    if not pending:
-        return
-    candidates = table.stage(files.where(is_one_of("extract_ts", pending)), instant_label("extract_ts"))
-    results = {row.extract_ts: row[1:] for row in _key_tests(table.scan(candidates), key).collect()}
+    is_pending = F.col("extract_ts") > timestamp_literal(tested_until)
+    tested = runs.where(is_pending).join(_key_tests(files.where(is_pending), key), "extract_ts", "left").fillna(0)
 
-    live = {"live_run_ts": progress.get("live_run_ts"), "live_rows": progress.get("live_rows", 0)}
-    log = []
-    for run_ts in pending:
-        row_count, null_ids, repeated_ids = results.get(run_ts, (0, 0, 0))
-        published = null_ids == repeated_ids == 0
-        if published:
-            live = {"live_run_ts": run_ts.isoformat(), "live_rows": row_count}
-            # After a stop, the table can be ahead of the verdicts. It must not be taken back.
-            if run_ts.isoformat() > table.latest().tags.get("live_run_ts", ""):
-                table.publish(candidates.only([run_ts.strftime(INSTANT_LABEL)]), **live)
-        counts = {"row_count": row_count, "null_ids": null_ids, "repeated_ids": repeated_ids}
-        log.append({"run_ts": run_ts.isoformat(), **counts, "published": published, **live})
-    verdicts.append(constant_rows(files.sparkSession, log, VERDICT_SCHEMA), run_ts=pending[-1].isoformat(), **live)
+    passed = F.col("null_ids") + F.col("repeated_ids") == 0
+    live = F.max(F.when(passed, F.struct("extract_ts", "row_count"))).over(in_run_order())
+    live_before = F.lit(progress.get("live_run_ts")).cast("timestamp_ntz")
+    staged = verdicts.stage(
+        tested.withColumns({"published": passed, "live": live}).select(
+            F.col("extract_ts").alias("run_ts"),
+            *("row_count", "null_ids", "repeated_ids", "published"),
+            F.coalesce("live.extract_ts", live_before).alias("live_run_ts"),
+            F.coalesce("live.row_count", F.lit(progress.get("live_rows", 0))).alias("live_rows"),
+        )
+    )
+    last = verdicts.scan(staged).orderBy(F.desc("run_ts")).first()
+    if last is None:
+        return
+    now_live = {"live_run_ts": last.live_run_ts and last.live_run_ts.isoformat(), "live_rows": last.live_rows}
+    # After a stop, the table can be ahead of the verdicts. It must not be taken back.
+    if last.live_run_ts and now_live["live_run_ts"] > table.latest().tags.get("live_run_ts", ""):
+        table.replace(files.where(F.col("extract_ts") == timestamp_literal(last.live_run_ts)), **now_live)
+    verdicts.publish(verdicts.latest().contents + staged, run_ts=last.run_ts.isoformat(), **now_live)
 
 
 def _key_tests(files: DataFrame, key: str) -> DataFrame:
     per_key = files.groupBy("extract_ts", key).count()
     return per_key.groupBy("extract_ts").agg(
-        F.sum("count"),
-        conditional_sum("count", F.col(key).isNull()),
-        F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)),
+        F.sum("count").alias("row_count"),
+        conditional_sum("count", F.col(key).isNull()).alias("null_ids"),
+        F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("repeated_ids"),
     )
