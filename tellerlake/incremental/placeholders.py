@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.dates import midnight, whole_seconds
 from tellerlake.operators.rows import drop_missing
-from tellerlake.operators.skew import salted_join
+from tellerlake.sources.folders import materialize
 
 
 def placeholder_members(transactions: DataFrame, interactions: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """For each customer with uncovered events, the version that would cover exactly those.
 
-    Its ``kind`` is ``early`` if a real version follows it, and ``unknown`` if none does.
+    Its ``kind`` is ``early`` if a real version follows it, and ``unknown`` if none does. Such customers
+    are found from each one's earliest event, and written out. They are usually few enough for Spark
+    to broadcast, so the events are counted without being shuffled.
     """
     payments = drop_missing(transactions, "customer_id", "transaction_date").select(
         "customer_id", whole_seconds("transaction_date").alias("moment"), F.lit(True).alias("is_transaction")
@@ -22,10 +24,13 @@ def placeholder_members(transactions: DataFrame, interactions: DataFrame, dim_cu
         "customer_id", midnight("interaction_date").alias("moment"), F.lit(False).alias("is_transaction")
     )
     first_versions = dim_customer.groupBy("customer_id").agg(F.min("valid_from").alias("known_since"))
-    events = salted_join(payments.unionByName(contacts), first_versions, ["customer_id"], "left")
-    known_since = F.col("known_since")
+    events, known_since = payments.unionByName(contacts), F.col("known_since")
+    is_uncovered = known_since.isNull() | (F.col("moment") < known_since)
+    earliest = events.groupBy("customer_id").agg(F.min("moment").alias("moment"))
+    uncovered = materialize(earliest.join(first_versions, "customer_id", "left").where(is_uncovered).drop("moment"))
     return (
-        events.where(known_since.isNull() | (F.col("moment") < known_since))
+        events.join(uncovered, "customer_id")
+        .where(is_uncovered)
         .groupBy("customer_id")
         .agg(
             F.when(F.min(known_since).isNull(), "unknown").otherwise("early").alias("kind"),

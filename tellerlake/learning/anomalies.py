@@ -29,10 +29,13 @@ _SLOTS = range(24 // _SLOT_HOURS)
 def learn_habits(transactions: DataFrame) -> DataFrame:
     """Per customer: moments of the log ``size`` and of the daily ``pace``, and counts by time of day."""
     rows = _described(drop_missing(transactions, "customer_id"))
-    slots = F.array(*(F.count_if(F.col("slot") == slot) for slot in _SLOTS))
-    by_row = rows.groupBy("customer_id").agg(_moments("log_size").alias("size"), slots.alias("slots"))
-    days = drop_missing(rows, "day").groupBy("customer_id", "day").agg(F.count("*").cast("double").alias("rows"))
-    return by_row.join(days.groupBy("customer_id").agg(_moments("rows").alias("pace")), "customer_id", "left")
+    days = rows.groupBy("customer_id", "day").agg(
+        _moments("log_size").alias("size"),
+        F.array(*(F.count_if(F.col("slot") == slot) for slot in _SLOTS)).alias("slots"),
+        F.when(F.col("day").isNotNull(), F.count("*").cast("double")).alias("rows"),
+    )
+    slots = F.array(*(F.sum(F.col("slots")[slot]) for slot in _SLOTS))
+    return days.groupBy("customer_id").agg(_added("size"), slots.alias("slots"), _moments("rows").alias("pace"))
 
 
 def score_transactions(transactions: DataFrame, habits: DataFrame) -> DataFrame:
@@ -42,8 +45,9 @@ def score_transactions(transactions: DataFrame, habits: DataFrame) -> DataFrame:
     """
     bank = _bank_habits(habits)
     rows = _described(transactions).withColumn("customer_day", F.struct("customer_id", "day"))
-    paced = with_group_totals(rows, ["customer_day"], {"same_day": F.count("*")})
-    known = salted_join(paced, habits, ["customer_id"], "left", hot=HotKeys.find(rows, ["customer_id"]))
+    hot_days, hot_customers = HotKeys.find_each(rows, [["customer_day"], ["customer_id"]])
+    paced = with_group_totals(rows, ["customer_day"], {"same_day": F.count("*")}, hot_days)
+    known = salted_join(paced, habits, ["customer_id"], "left", hot=hot_customers)
 
     surprises = {
         "amount": _amount_surprise(bank.size),
@@ -86,15 +90,15 @@ def _moments(name: str) -> Column:
     return F.struct(F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"))
 
 
-def _bank_habits(habits: DataFrame) -> Row:
-    """All customers' habits added up. Each slot counts one extra, so that none is impossible."""
+def _added(moments: str) -> Column:
+    parts = (zero_if_null(F.sum(F.col(moments)[part])).alias(part) for part in ("n", "total", "squares"))
+    return F.struct(*parts).alias(moments)
 
-    def added(name: str) -> Column:
-        parts = (zero_if_null(F.sum(F.col(name)[part])).alias(part) for part in ("n", "total", "squares"))
-        return F.struct(*parts).alias(name)
 
+def _bank_habits(habits: DataFrame) -> Row:
+    """All customers' habits added up. Each slot counts one extra, so that none is impossible."""
     slots = F.array(*(zero_if_null(F.sum(F.col("slots")[slot])) + 1 for slot in _SLOTS))
-    return habits.agg(added("size"), added("pace"), slots.alias("slots")).first()
+    return habits.agg(_added("size"), _added("pace"), slots.alias("slots")).first()
 
 
 def _blend(own_total: Column, own_count: Column, bank_mean: Column | float) -> Column:

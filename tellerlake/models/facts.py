@@ -1,7 +1,7 @@
 """The three facts, and their events with the versions that were valid at the time.
 
 Calendar and time keys are computed with the dimensions' own key functions instead of being looked
-up, so the largest table goes from feed to fact without a join or a shuffle.
+up, so the largest table goes from feed to fact without a join.
 """
 
 from __future__ import annotations
@@ -11,11 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.dates import DayRange, midnight, second_of_day, whole_seconds
+from tellerlake.functions.dates import DayRange, midnight, month_start, second_of_day, whole_seconds
 from tellerlake.functions.keys import CALENDAR, date_key, time_key
 from tellerlake.functions.money import exact
 from tellerlake.operators.joins import point_in_time_join
-from tellerlake.operators.skew import HotKeys
+from tellerlake.operators.skew import HotKeys, salted_join
+
+# The column by which the stored transaction fact is partitioned.
+TRANSACTION_MONTH = "transaction_month"
 
 
 def fact_transactions(staged: DataFrame, calendar: DayRange = CALENDAR, keep: Sequence[str] = ()) -> DataFrame:
@@ -38,6 +41,11 @@ def fact_transactions(staged: DataFrame, calendar: DayRange = CALENDAR, keep: Se
     )
 
 
+def with_month(fact: DataFrame) -> DataFrame:
+    """The transaction fact as it is stored: with the first day of each row's month."""
+    return fact.withColumn(TRANSACTION_MONTH, month_start("transaction_ts"))
+
+
 def fact_interactions(staged: DataFrame, calendar: DayRange = CALENDAR) -> DataFrame:
     """One row per staged interaction, typed or not."""
     return staged.select(
@@ -73,6 +81,7 @@ def counted_enrollments(staged: DataFrame, dim_product: DataFrame) -> DataFrame:
     spans = dim_product.groupBy("product_id", "valid_from", "valid_to").count()
     matched = point_in_time_join(staged, spans, "product_id", midnight("enrollment_date"), {"versions": "count"})
     return matched.select(
+        date_key("enrollment_date").alias("enrollment_date_pk"),
         "product_id",
         "customer_id",
         exact("credit_limit").alias("credit_limit"),
@@ -80,11 +89,21 @@ def counted_enrollments(staged: DataFrame, dim_product: DataFrame) -> DataFrame:
     )
 
 
+def counted_versions(staged: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The other side of ``counted_enrollments``: each version in the enrollment fact once, with its ``fact_rows``."""
+    versions = dim_product.withColumn("span", F.struct("product_id", "valid_from", "valid_to"))
+    spans = versions.select("span", "span.*").distinct()
+    matched = point_in_time_join(staged, spans, "product_id", midnight("enrollment_date"), {"span": "span"}, "inner")
+    counted = salted_join(versions, matched.groupBy("span").agg(F.count("*").alias("fact_rows")), ["span"])
+    return counted.select(F.col("enrollment_pk").alias("product_enrollment_pk"), "fact_rows")
+
+
 def transactions_with_versions(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Every transaction with its customer's version, once for each valid version of its account."""
     events = fact.select("transaction_pk", "customer_id", "product_id", "transaction_amount", "transaction_ts")
+    hot_customers, hot_accounts = HotKeys.find_each(events, [["customer_id"], ["product_id"]])
     with_customer = point_in_time_join(
-        events, dim_customer, "customer_id", "transaction_ts", {"customer_valid_from": "valid_from"}
+        events, dim_customer, "customer_id", "transaction_ts", {"customer_valid_from": "valid_from"}, hot=hot_customers
     )
     return point_in_time_join(
         with_customer,
@@ -92,7 +111,7 @@ def transactions_with_versions(fact: DataFrame, dim_customer: DataFrame, dim_pro
         "product_id",
         "transaction_ts",
         {"enrollment_pk": "enrollment_pk", "product_type": "product_type", "product_valid_from": "valid_from"},
-        hot=HotKeys.find(events, ["product_id"]),
+        hot=hot_accounts,
     )
 
 

@@ -9,26 +9,37 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions import ColumnOrName, as_column
 from tellerlake.functions.aggregates import zero_if_null
+from tellerlake.functions.dates import timestamp_literal
 from tellerlake.operators.skew import HotKeys, salted_join
 from tellerlake.operators.versions import current_rows, valid_at
 from tellerlake.sources.folders import materialize
 
 
 def lookup_key(
-    df: DataFrame, dim: DataFrame, on: Mapping[str, str], key: str, alias: str, how: str = "left"
+    df: DataFrame,
+    dim: DataFrame,
+    on: Mapping[str, str],
+    key: str,
+    alias: str,
+    how: str = "left",
+    fixed_size: bool = False,
 ) -> DataFrame:
     """Add a dimension's ``key`` column as ``alias``. By default a miss keeps the row with a null.
 
     Args:
         on: Columns of ``df``, each with the dimension column that it must equal.
+        fixed_size: Whether the dimension is generated, like the calendar's 32,871 days or the clock's
+            86,400 seconds. It is then broadcast, and ``df`` need not be searched for hot keys.
     """
     members = dim.select(*(F.col(theirs).alias(ours) for ours, theirs in on.items()), F.col(key).alias(alias))
+    if fixed_size:
+        return df.join(F.broadcast(members), list(on), how).select(*df.columns, alias)
     return salted_join(df, members, list(on), how)
 
 
 def resolve_event_date(fact: DataFrame, dim_date: DataFrame, date_key: str) -> DataFrame:
     """Add the day of a calendar key as ``event_date``, dropping rows that have none."""
-    return lookup_key(fact, dim_date, {date_key: "date_pk"}, "date", "event_date", how="inner")
+    return lookup_key(fact, dim_date, {date_key: "date_pk"}, "date", "event_date", "inner", fixed_size=True)
 
 
 def point_in_time_join(
@@ -69,6 +80,21 @@ def attach_metrics(base: DataFrame, metrics: Iterable[DataFrame], key: str, zero
     return base.withColumns({name: zero_if_null(name) for name in zero})
 
 
+def rows_at_times_of(stored: DataFrame, arriving: DataFrame, moment: str, period: str) -> DataFrame:
+    """The stored rows that could have the same ``moment`` as an arriving one, a null moment included.
+
+    ``period`` is a calendar period of the moment, by which ``stored`` is partitioned. The arriving
+    periods and time range become constants, so the scan skips partitions and row groups.
+    """
+    periods, first, last, has_undated = arriving.agg(
+        F.collect_set(period), F.min(moment), F.max(moment), F.bool_or(F.col(moment).isNull())
+    ).first()
+    is_near = F.lit(False)
+    if periods:
+        is_near = F.col(period).isin(periods) & F.col(moment).between(timestamp_literal(first), timestamp_literal(last))
+    return stored.where(is_near | (F.col(period).isNull() & F.col(moment).isNull()) if has_undated else is_near)
+
+
 def possible_matches(stored: DataFrame, arriving: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The stored rows whose columns hash like an arriving row's. They include every exact match.
 

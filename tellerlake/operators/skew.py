@@ -54,14 +54,26 @@ class HotKeys:
 
         Without keys, all rows form one group, which is hot whatever its size.
         """
-        least, width = min_hot_rows(df.sparkSession) if keys else 1, shuffle_width(df.sparkSession)
+        return cls.find_each(df, [keys])[0]
+
+    @classmethod
+    def find_each(cls, df: DataFrame, key_sets: Sequence[Sequence[ColumnOrName]]) -> list[HotKeys]:
+        """``find`` for several sets of keys, still with one pass over ``df``."""
+        least, width = min_hot_rows(df.sparkSession) if all(key_sets) else 1, shuffle_width(df.sparkSession)
         rate = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / least)
-        sample = df.sample(rate, seed=1).select(_fingerprint(keys).alias("key"))
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(width + 1).collect())
-        share = max(least * rate, counts.pop(None, 0) / width)
-        hot = {key: count for key, count in counts.items() if count > share}
-        pieces = {key: math.ceil(count / share * _PIECES_PER_SHARE) for key, count in hot.items()}
-        return cls(pieces, math.ceil(sum(hot.values()) / rate))
+        sample = df.sample(rate, seed=1).select(F.posexplode(F.array(*map(_fingerprint, key_sets))).alias("set", "key"))
+        # Every set has the same total and fewer than ``width`` hot keys, so these rows hold all of them.
+        largest = sample.rollup("set", "key").count().orderBy(F.desc("count")).limit((width + 1) * len(key_sets) + 1)
+        counts = {(number, key): count for number, key, count in largest.collect()}
+        share = max(least * rate, counts.get((0, None), 0) / width)
+
+        def hot_keys(wanted: int) -> HotKeys:
+            own = {key: count for (number, key), count in counts.items() if number == wanted and key is not None}
+            hot = {key: count for key, count in own.items() if count > share}
+            pieces = {key: math.ceil(count / share * _PIECES_PER_SHARE) for key, count in hot.items()}
+            return cls(pieces, math.ceil(sum(hot.values()) / rate))
+
+        return [hot_keys(number) for number in range(len(key_sets))]
 
     def __bool__(self) -> bool:
         return bool(self.pieces)

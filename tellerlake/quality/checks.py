@@ -14,7 +14,7 @@ from tellerlake.functions.aggregates import zero_if_null
 from tellerlake.functions.dates import DayRange, day_of, timestamp_literal
 from tellerlake.functions.text import folded
 from tellerlake.operators.rows import date_spine, drop_missing
-from tellerlake.operators.skew import salted_join
+from tellerlake.sources.folders import materialize
 
 
 def not_local_mobile(column: str) -> Column:
@@ -52,10 +52,13 @@ def orphaned_keys(child: DataFrame, column: str, parent: DataFrame, field: str)
 
 
 def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """The child rows whose non-null value no parent row has."""
-    return salted_join(
-        drop_missing(child, column), parent.select(F.col(field).alias(column)).distinct(), [column], "left_anti"
-    )
+    """The child rows whose non-null value no parent row has.
+
+    The missing keys are found from counts and written out first. They are usually few enough for
+    Spark to broadcast, so the child's rows are fetched without being shuffled.
+    """
+    missing = materialize(orphaned_keys(child, column, parent, field).select(column))
+    return child.join(missing, column, "left_semi").select(*child.columns)
 
 
 def check_mobile_format(df: DataFrame, column: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tellerlake.operators.rows import labelled, union_all
 from tellerlake.quality import checks, reconciliation, suites
 from tellerlake.quality.feed_checks import EXPECTATIONS
 from tellerlake.quality.profile import column_profile
-from tellerlake.quality.rules import Check, Tables, run_checks
+from tellerlake.quality.rules import Tables, run_checks
 from tellerlake.session import concurrently
 from tellerlake.settings import DEFAULTS, Settings
 from tellerlake.sources.feeds import ENROLLMENT_EXTRACTS, EVENT_FEEDS, LEGACY_HISTORY, Feeds
@@ -25,30 +25,38 @@ from tellerlake.sources.warehouse import AUDIT, Warehouse
 
 def staging_test_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the declared tests of the four staging models and store the report."""
-    tables = _staging_models(Feeds(spark, data_dir))
-    return _store_report(Warehouse(spark, settings.warehouse_dir), "staging", tables, suites.STAGING_SUITE)
+    report = run_checks(_staging_models(Feeds(spark, data_dir)), suites.STAGING_SUITE)
+    return Warehouse(spark, settings.warehouse_dir).write_table(AUDIT, "staging_test_report", report)
 
 
 def dimension_test_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the declared tests of the five dimensions and store the report."""
     star = Star(spark, data_dir, settings)
     tables = {**_dimensions(star), "dim_interactions": dimensions.dim_interactions(star.staged_interactions)}
-    return _store_report(star.warehouse, "dimension", tables, suites.DIMENSION_SUITE)
+    return star.warehouse.write_table(AUDIT, "dimension_test_report", run_checks(tables, suites.DIMENSION_SUITE))
 
 
 def fact_and_mart_test_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the declared key, vocabulary and relationship tests of the facts and the mart, and store the report."""
     star = Star(spark, data_dir, settings)
     dims = _dimensions(star)
-    enrollments = materialize(facts.fact_product_enrollments(star.staged_enrollments, dims["dim_product"]))
-    fact_tables = {
+    # The enrollment fact pairs up an account's holders. Its two sides are tested as counted rows instead.
+    enrollments = materialize(facts.counted_enrollments(star.staged_enrollments, dims["dim_product"]))
+    versions = facts.counted_versions(star.staged_enrollments, dims["dim_product"])
+    metrics = [
+        mart.transaction_metrics(star.fact_transactions, settings.window),
+        mart.interaction_activity(star.fact_interactions, settings.window),
+        mart.product_holdings(enrollments, dims["dim_product"], "fact_rows"),
+    ]
+    tables = {
+        **dims,
         "fact_transactions": star.fact_transactions,
         "fact_interactions": star.fact_interactions,
-        "fact_product_enrollments": enrollments,
+        "fact_product_enrollments": union_all([enrollments, versions]),
+        "customer_360": mart.active_profiles(mart.customer_profiles(dims["dim_customer"], metrics)),
     }
-    profiles = mart.customer_360(dims["dim_customer"], dims["dim_product"], **fact_tables, window=settings.window)
-    tables = {**dims, **fact_tables, "customer_360": materialize(profiles.select("customer_id", "is_active90"))}
-    return _store_report(star.warehouse, "fact_and_mart", tables, suites.FACT_AND_MART_SUITE)
+    report = run_checks(tables, suites.FACT_AND_MART_SUITE, weights={"fact_product_enrollments": "fact_rows"})
+    return star.warehouse.write_table(AUDIT, "fact_and_mart_test_report", report)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,9 +217,5 @@ def _dimensions(star: Star) -> Tables:
     }
 
 
-def _store_report(warehouse: Warehouse, subject: str, tables: Tables, suite: Sequence[Check]) -> DataFrame:
-    return warehouse.write_table(AUDIT, f"{subject}_test_report", run_checks(tables, suite))
-
-
 def _checked(model: str, column: str) -> list[Column]:
     return [F.lit(model).alias("model"), F.lit(column).alias("column_name")]

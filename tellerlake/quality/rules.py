@@ -8,8 +8,10 @@ from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType
 
-from tellerlake.operators.rows import union_all
+from tellerlake.functions import each_of
+from tellerlake.operators.rows import constant_rows, drop_missing, union_all
 from tellerlake.quality import checks
 from tellerlake.sources.tables import Table
 
@@ -25,9 +27,27 @@ class RowRule:
     blocking: bool = True
 
 
+@dataclass(frozen=True)
+class ValueRule:
+    """A rule on each distinct non-null value of a column. All of a model's share one scan.
+
+    Attributes:
+        failures: Gets a value's number of rows and whether the parent has it, and gives its failures.
+        value: Gets the column's name, and gives what is counted; null for rows that can't fail.
+        parent, field: The model and column that the values are looked up in.
+    """
+
+    name: str
+    failures: Callable[[Column, Column], Column]
+    value: Callable[[str], Column] = F.col
+    parent: str | None = None
+    field: str | None = None
+    blocking: bool = True
+
+
 @dataclass(frozen=True)
 class TableRule:
-    """A rule that looks at many rows.
+    """A rule of one's own that looks at many rows, with a scan of its own.
 
     Attributes:
         violations: Gets the model, the column's name and all tables, and returns what is wrong.
@@ -42,40 +62,50 @@ class TableRule:
     blocking: bool = True
 
 
+Rule = RowRule | ValueRule | TableRule
+
+
 @dataclass(frozen=True)
 class Check:
     """One declared test."""
 
     model: str
     column: str
-    rule: RowRule | TableRule
+    rule: Rule
 
 
 NOT_NULL = RowRule("not_null", F.isnull)
 MOBILE_FORMAT = RowRule("mobile_format", checks.not_local_mobile)
-UNIQUE = TableRule("unique", lambda df, column, _tables: checks.check_unique(df, [column]))
+UNIQUE = ValueRule("unique", lambda rows, _in_parent: (rows > 1).cast("bigint"))
+# For keys that are hex digests: their bytes tell them apart just as well, at half the size.
+UNIQUE_DIGEST = replace(UNIQUE, value=F.unhex)
 
 
-def accepted_values(*values: object) -> TableRule:
-    """One failure per distinct non-null value outside the list."""
-    return TableRule("accepted_values", lambda df, column, _tables: checks.check_accepted_values(df, column, values))
+def unique_with(*others: str) -> ValueRule:
+    """One failure per repeated combination of the column and some others."""
+    return replace(UNIQUE, name=f"unique_with_{'_'.join(others)}", value=lambda column: F.struct(column, *others))
 
 
-def refers_to(parent: str, field: str) -> TableRule:
-    """One failure per row whose non-null value is in no row of the parent model."""
+def accepted_values(*values: object) -> ValueRule:
+    """One failure per distinct non-null value outside the list."""
+    return ValueRule(
+        "accepted_values",
+        lambda _rows, _in_parent: F.lit(1),
+        lambda column: F.when(~F.col(column).isin(*values), F.col(column)),
+    )
 
-    def orphans(df: DataFrame, column: str, tables: Tables) -> DataFrame:
-        return checks.orphaned_keys(df, column, tables[parent], field)
 
-    return TableRule("relationships", orphans, weight="row_count", parent=parent)
+def refers_to(parent: str, field: str) -> ValueRule:
+    """One failure per row whose non-null value is in no row of the parent model."""
+    return ValueRule("relationships", lambda rows, in_parent: F.when(~in_parent, rows), parent=parent, field=field)
 
 
-def advisory(rule: RowRule | TableRule) -> RowRule | TableRule:
+def advisory(rule: Rule) -> Rule:
     """The same rule, reported as usual but never holding a table back."""
     return replace(rule, blocking=False)
 
 
-def declare(model: str, **columns: Sequence[RowRule | TableRule]) -> list[Check]:
+def declare(model: str, **columns: Sequence[Rule]) -> list[Check]:
     """The tests of one model, given as the rules for each of its columns."""
     return [Check(model, column, rule) for column, rules in columns.items() for rule in rules]
 
@@ -88,29 +118,38 @@ def model_of(suite: Sequence[Check]) -> str:
 
 def parents_of(suite: Sequence[Check]) -> set[str]:
     """The other models that a suite's rules read."""
-    return {check.rule.parent for check in suite if isinstance(check.rule, TableRule) and check.rule.parent}
+    return {check.rule.parent for check in suite if not isinstance(check.rule, RowRule) and check.rule.parent}
 
 
-def run_checks(tables: Tables, suite: Sequence[Check]) -> DataFrame:
+def run_checks(tables: Tables, suite: Sequence[Check], weights: Mapping[str, str] | None = None) -> DataFrame:
     """One row per test: ``model``, ``column_name``, ``test``, its ``failures`` and whether it ``passed``.
 
-    A model's row rules share one scan, and every other rule reads only its own column.
+    Each model is scanned once for all of its row and value rules. Their values, and the keys of the
+    parents, then meet in a single aggregate, so no test needs a join.
+
+    Args:
+        weights: For some models, a column that says how many rows each row stands for.
     """
-    tallies = []
-    for model in dict.fromkeys(check.model for check in suite):
-        df = tables[model]
-        declared = [check for check in suite if check.model == model]
-        # This aggregate also gives every table rule a zero, so that a test without violations is reported.
-        counts = F.array(*(F.struct(*_labels(check), _row_failures(check).alias("failures")) for check in declared))
-        tallies.append(df.agg(counts.alias("counts")).select(F.inline("counts")))
-        for check in declared:
-            if isinstance(check.rule, TableRule):
-                weight = F.col(check.rule.weight) if check.rule.weight else F.lit(1)
-                tallies.append(
-                    check.rule.violations(df, check.column, tables).select(*_labels(check), weight.alias("failures"))
-                )
-    report = union_all(tallies).groupBy("model", "column_name", "test").agg(F.sum("failures").alias("failures"))
-    return report.withColumn("passed", F.col("failures") == 0)
+    numbered = dict(enumerate(suite))
+    counted = {number: check for number, check in numbered.items() if not isinstance(check.rule, TableRule)}
+    tallies = [_value_failures(tables, counted, weights or {})] if counted else []
+    for number, check in numbered.items():
+        if number not in counted:
+            violations = check.rule.violations(tables[check.model], check.column, tables)
+            weight = F.col(check.rule.weight) if check.rule.weight else F.lit(1)
+            tallies.append(violations.select(F.lit(number).alias("check_no"), weight.alias("failures")))
+
+    labels = [
+        {"check_no": number, "model": check.model, "column_name": check.column, "test": check.rule.name, "failures": 0}
+        for number, check in numbered.items()
+    ]
+    schema = "check_no int, model string, column_name string, test string, failures bigint"
+    declared = constant_rows(next(iter(tables.values())).sparkSession, labels, schema)
+    totals = [union_all(tallies).groupBy("check_no").agg(F.sum("failures").alias("failures"))] if tallies else []
+    report = union_all([declared, *totals]).groupBy("check_no").agg(
+        *(F.max(name).alias(name) for name in ("model", "column_name", "test")), F.sum("failures").alias("failures")
+    )
+    return report.drop("check_no").withColumn("passed", F.col("failures") == 0)
 
 
 class ReportTable:
@@ -123,28 +162,61 @@ class ReportTable:
     def record(self, tables: Tables, suite: Sequence[Check], stamp: str | None = None) -> None:
         """Run one model's tests and replace its results. ``stamp`` says which data was tested."""
         model = model_of(suite)
-        results = self.table.stage(run_checks(tables, suite), F.col("model"))
+        results = self.table.stage(run_checks(tables, suite), "model", rebalance=False)
         with self._lock:
             stored = self.table.latest()
-            self.table.publish(stored.contents.without([model]).plus(results), **{**stored.tags, model: stamp})
+            _, of_others = self.table.split(stored.contents, [model])
+            self.table.publish(of_others + results, **{**stored.tags, model: _tested(suite, stamp)})
 
-    def stamp_of(self, model: str) -> str | None:
-        """The stamp that the model's results were recorded with."""
-        return self.table.latest().tags.get(model)
+    def covers(self, suite: Sequence[Check], stamp: str | None) -> bool:
+        """Whether one model's recorded results are of these tests, on the data with this stamp."""
+        return self.table.latest().tags.get(model_of(suite)) == _tested(suite, stamp)
 
     def passed(self, suite: Sequence[Check]) -> bool:
         """Whether none of one model's blocking tests is recorded as failed."""
-        failed = {(row.column_name, row.test) for row in self.table.read([model_of(suite)]).collect() if not row.passed}
+        results = self.table.read().where((F.col("model") == model_of(suite)) & ~F.col("passed"))
+        failed = set(map(tuple, results.select("column_name", "test").collect()))
         return not any(check.rule.blocking and (check.column, check.rule.name) in failed for check in suite)
 
 
-def _labels(check: Check) -> list[Column]:
-    return [
-        F.lit(check.model).alias("model"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.rule.name).alias("test"),
-    ]
-
-
-def _row_failures(check: Check) -> Column:
-    return F.count_if(check.rule.fails(check.column)) if isinstance(check.rule, RowRule) else F.lit(0).cast("bigint")
+def _tested(suite: Sequence[Check], stamp: str | None) -> str:
+    return f"{stamp}: {', '.join(f'{check.column} {check.rule.name}' for check in suite)}"
+
+
+def _value_failures(tables: Tables, numbered: Mapping[int, Check], weights: Mapping[str, str]) -> DataFrame:
+    """The ``failures`` of each value that a numbered row or value rule counts."""
+    values = []
+    for model in dict.fromkeys(check.model for check in numbered.values()):
+        df, own = tables[model], {number: check for number, check in numbered.items() if check.model == model}
+        columns = {number: _counted_value(check) for number, check in own.items()}
+        kinds = dict(zip(own, (field.dataType for field in df.select(*columns.values()).schema)))
+        entries = ({"check_no": F.lit(number), "value": _as_bytes(columns[number], kinds[number])} for number in own)
+        weight = F.col(weights[model]) if model in weights else F.lit(1)
+        values.append(df.select(each_of(*entries), weight.alias("rows")))
+        for number, check in own.items():
+            if isinstance(check.rule, ValueRule) and check.rule.parent:
+                key = _as_bytes(F.col(check.rule.field).try_cast(kinds[number]), kinds[number])
+                values.append(tables[check.rule.parent].select(F.lit(number).alias("check_no"), key.alias("value")))
+
+    distinct = (
+        drop_missing(union_all(values), "value")
+        .groupBy("check_no", "value")
+        .agg(F.sum("rows").alias("total"), F.bool_or(F.col("rows").isNull()).alias("in_parent"))
+    )
+    rows, in_parent = F.col("total"), F.col("in_parent")
+    failures = (
+        F.when(F.col("check_no") == number, rows if isinstance(rule, RowRule) else rule.failures(rows, in_parent))
+        for number, rule in ((number, check.rule) for number, check in numbered.items())
+    )
+    return distinct.select("check_no", F.coalesce(*failures).alias("failures"))
+
+
+def _counted_value(check: Check) -> Column:
+    """All rows that fail a row rule count as one value."""
+    if isinstance(check.rule, RowRule):
+        return F.when(check.rule.fails(check.column), "")
+    return check.rule.value(check.column)
+
+
+def _as_bytes(value: Column, kind: DataType) -> Column:
+    return value if kind == BinaryType() else value.cast("string").cast("binary")

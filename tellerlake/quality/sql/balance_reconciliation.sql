@@ -10,7 +10,8 @@ WITH entries AS (
 )
 SELECT
     product_id, transaction_id, transaction_date AS transaction_ts, balance AS closing_balance,
-    amount + lag(balance) OVER (PARTITION BY product_id ORDER BY transaction_date, transaction_id) AS expected_balance,
-    balance - expected_balance AS difference
+    (amount + lag(balance) OVER account)::DECIMAL(18, 2) AS expected_balance,
+    (balance - expected_balance)::DECIMAL(18, 2) AS difference
 FROM entries
+WINDOW account AS (PARTITION BY product_id ORDER BY transaction_date, transaction_id)
 QUALIFY difference <> 0

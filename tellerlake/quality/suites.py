@@ -1,9 +1,20 @@
 """The data tests declared for the warehouse's models."""
 
 from tellerlake.models.vocabulary import CHANNELS, GENDERS
-from tellerlake.quality.rules import MOBILE_FORMAT, NOT_NULL, UNIQUE, accepted_values, advisory, declare, refers_to
+from tellerlake.quality.rules import (
+    MOBILE_FORMAT,
+    NOT_NULL,
+    UNIQUE,
+    UNIQUE_DIGEST,
+    accepted_values,
+    advisory,
+    declare,
+    refers_to,
+    unique_with,
+)
 
 KEY = [NOT_NULL, UNIQUE]
+HASHED_KEY = [NOT_NULL, UNIQUE_DIGEST]
 REQUIRED = [NOT_NULL]
 FLAG = [NOT_NULL, accepted_values(True, False)]
 
@@ -15,7 +26,7 @@ STAGING_SUITE = [
     *declare("stg_customer", customer_id=KEY, gender=[accepted_values(*GENDERS)], mobile=[MOBILE_FORMAT]),
     *declare(
         "stg_crm_interactions",
-        interaction_pk=KEY,
+        interaction_pk=HASHED_KEY,
         interaction_id=REQUIRED,
         customer_id=REQUIRED,
         interaction_type=[A_CHANNEL],
@@ -23,14 +34,14 @@ STAGING_SUITE = [
     ),
     *declare(
         "stg_product_enrollments",
-        enrollment_pk=KEY,
+        enrollment_pk=HASHED_KEY,
         product_id=REQUIRED,
         customer_id=REQUIRED,
         enrollment_date=REQUIRED,
     ),
     *declare(
         "stg_transaction_history",
-        transaction_pk=KEY,
+        transaction_pk=HASHED_KEY,
         transaction_id=REQUIRED,
         customer_id=REQUIRED,
         product_id=REQUIRED,
@@ -42,7 +53,9 @@ DIMENSION_SUITE = [
     *declare("dim_customer", customer_id=REQUIRED, valid_from=REQUIRED, is_current=FLAG),
     # Every limit change gives an enrollment a second version, so this uniqueness test only counts them.
     *declare("dim_product", enrollment_pk=[NOT_NULL, advisory(UNIQUE)], product_id=REQUIRED, is_current=FLAG),
-    *declare("dim_interactions", interaction_pk=KEY, interaction_id=REQUIRED, interaction_type=[NOT_NULL, A_CHANNEL]),
+    *declare(
+        "dim_interactions", interaction_pk=HASHED_KEY, interaction_id=REQUIRED, interaction_type=[NOT_NULL, A_CHANNEL]
+    ),
     *declare("dim_date", date_pk=KEY, date=KEY),
     *declare("dim_time", time_pk=KEY, second_of_day=KEY),
 ]
@@ -50,7 +63,7 @@ DIMENSION_SUITE = [
 FACT_AND_MART_SUITE = [
     *declare(
         "fact_transactions",
-        transaction_pk=KEY,
+        transaction_pk=HASHED_KEY,
         transaction_id=REQUIRED,
         transaction_date_pk=[NOT_NULL, A_CALENDAR_DAY],
         transaction_time_pk=[NOT_NULL, refers_to("dim_time", "time_pk")],
@@ -59,7 +72,7 @@ FACT_AND_MART_SUITE = [
     ),
     *declare(
         "fact_interactions",
-        interaction_pk=KEY,
+        interaction_pk=HASHED_KEY,
         interaction_date_pk=[NOT_NULL, A_CALENDAR_DAY],
         customer_id=[NOT_NULL, A_CUSTOMER],
         interaction_type=[A_CHANNEL],
@@ -74,3 +87,6 @@ FACT_AND_MART_SUITE = [
 ]
 
 WAREHOUSE_SUITE = [*STAGING_SUITE, *DIMENSION_SUITE, *FACT_AND_MART_SUITE]
+
+# In a strict refresh, a repeated version blocks in place of the advisory test on enrollment_pk.
+STRICT_SUITE = [*WAREHOUSE_SUITE, *declare("dim_product", enrollment_pk=[unique_with("valid_from")])]
