@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions.dates import timestamp_literal
 from tellerlake.functions.money import money_sum, or_zero
 from tellerlake.sources.tables import Table
 
@@ -21,29 +24,45 @@ def rows_after_high_water(source: DataFrame, target: DataFrame, column: str) ->
 def append_new_rows(target: Table, source: DataFrame, column: str) -> None:
     """Append what the target lacks, marked with the next ``load_no``.
 
-    Each load is one part of the table and lies wholly beyond those before it, so the mark is read
-    from the latest part alone.
+    Each load is one partition and lies wholly beyond those before it, so the mark is read from the
+    latest one that has rows.
     """
     stored = target.latest()
-    if stored.contents.parts:
-        source = rows_after_high_water(source, target.read([max(stored.contents.parts, key=int)]), column)
-    target.append(source.withColumn("load_no", F.lit(stored.number + 1)), F.col("load_no"))
+    load_no, last_filled = stored.number + 1, stored.tags.get("last_filled_load")
+    if last_filled:
+        source = rows_after_high_water(source, target.read().where(F.col("load_no") == last_filled), column)
+    added = target.stage(source.withColumn("load_no", F.lit(load_no)), "load_no", rebalance=False)
+    target.publish(stored.contents + added, last_filled_load=load_no if added.folders else last_filled)
 
 
 def accumulate_values(totals: Table, transactions: DataFrame) -> None:
-    """Add the loads beyond the table's high-water mark to each customer's exact ``value``.
+    """Bring each customer's exact ``value`` up to date with the whole feed, summing only its latest loads.
 
-    Lifetime value is the one measure of the mart that needs all of history. With it kept here, a
-    nightly run reads only new loads and the activity window.
+    Lifetime value is the one measure of the mart that needs all of history. The newest load may
+    still be arriving, so what came before it is kept apart as ``earlier_value``, and that load is
+    summed afresh by the next run. Should an older load gain rows, which a count of ``landed_at``
+    alone shows, everything is summed again.
     """
-    if totals.exists():
-        transactions = rows_after_high_water(transactions, totals.read(), "landed_at")
-    newest_load = F.max("landed_at").alias("landed_at")
-    added = transactions.groupBy("customer_id").agg(money_sum("transaction_amount").alias("value"), newest_load)
-    if totals.exists():
-        added = (
-            added.unionByName(totals.read())
-            .groupBy("customer_id")
-            .agg(or_zero(F.sum("value")).alias("value"), newest_load)
-        )
-    totals.replace(added)
+    landed_at, progress = F.col("landed_at"), totals.latest().tags
+    mark = datetime.fromisoformat(progress.get("newest_load", datetime.min.isoformat()))
+    loads = transactions.groupBy(landed_at).count()
+    newest, newest_rows, all_rows, rows_before_mark = loads.agg(
+        F.max(landed_at),
+        F.max_by("count", landed_at),
+        F.sum("count"),
+        F.sum(F.when(landed_at < timestamp_literal(mark), F.col("count")).otherwise(0)),
+    ).first()
+    newest = newest or datetime.min
+    can_build_on = totals.exists() and newest >= mark and rows_before_mark == progress.get("earlier_rows")
+
+    amount = F.col("transaction_amount")
+    unsummed = transactions.where(landed_at >= timestamp_literal(mark)) if can_build_on else transactions
+    summed = unsummed.groupBy("customer_id").agg(
+        money_sum(amount).alias("value"),
+        money_sum(F.when(landed_at < timestamp_literal(newest), amount)).alias("earlier_value"),
+    )
+    if can_build_on:
+        carried = totals.read().withColumn("value", F.col("earlier_value"))
+        both = summed.unionByName(carried).groupBy("customer_id")
+        summed = both.agg(*(or_zero(F.sum(name)).alias(name) for name in ("value", "earlier_value")))
+    totals.replace(summed, newest_load=newest.isoformat(), earlier_rows=(all_rows or 0) - (newest_rows or 0))

@@ -8,21 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import greatest_row
-from tellerlake.functions.dates import month_number, whole_seconds
+from tellerlake.functions.dates import week_start, whole_seconds
 from tellerlake.models.staging import transaction_key
-from tellerlake.operators.joins import possible_matches
+from tellerlake.operators.joins import possible_matches, rows_at_times_of
 from tellerlake.operators.skew import salted_join
 from tellerlake.session import concurrently
-from tellerlake.sources.tables import Table, part_names
+from tellerlake.sources.tables import Table, periods_of
 
 # A delivery beats another of the same transaction on the first of these in which it is greater.
 PRECEDENCE = ("landed_at", "status", "transaction_amount", "closing_balance", "customer_id", "product_id")
 
+# The column by which the table is partitioned.
+PERIOD = "period"
+
 _KEY = ["transaction_id", "transaction_ts"]
 
 
 def upsert_transactions(
-    target: Table, quarantine: Table, loads: DataFrame, period: Callable[[str], Column] = month_number
+    target: Table, quarantine: Table, loads: DataFrame, period: Callable[[str], Column] = week_start
 ) -> None:
     """Merge whole loads into the target, and set aside their rows without an id or a time.
 
@@ -30,7 +33,7 @@ def upsert_transactions(
     reordered and replayed freely.
 
     Args:
-        period: Gives the part of the table that an event time belongs to. Every delivery of a
+        period: Gives the partition that an event time belongs to. Every delivery of a
             transaction has the same time, so only the periods in ``loads`` are searched, and only
             those that hold one of its keys are rewritten.
     """
@@ -50,15 +53,15 @@ def upsert_transactions(
     )
 
 
-def _merge(target: Table, deliveries: DataFrame, part: Column) -> None:
-    if not target.exists():
-        target.replace(_winners(deliveries), part)
-        return
-    # Late rows reach many old periods, but most are new keys, which can simply be added there.
-    touched = target.read(part_names(deliveries, part))
-    corrected = part_names(possible_matches(touched, deliveries, _KEY), part)
-    merged = _winners(deliveries.unionByName(target.read(corrected).select(*deliveries.columns)))
-    target.publish(target.latest().contents.without(corrected).plus(target.stage(merged, part)))
+def _merge(target: Table, deliveries: DataFrame, period: Column) -> None:
+    corrected = []
+    if target.exists():
+        # Late rows reach many old periods, but most are new keys, which can simply be added there.
+        touched = rows_at_times_of(target.read(), deliveries.withColumn(PERIOD, period), "transaction_ts", PERIOD)
+        corrected = periods_of(possible_matches(touched, deliveries, _KEY), PERIOD)
+        rewritten = target.read().where(F.col(PERIOD).isin(corrected))
+        deliveries = deliveries.unionByName(rewritten.select(*deliveries.columns))
+    target.replace_partitions(_winners(deliveries).withColumn(PERIOD, period), PERIOD, corrected)
 
 
 def _winners(deliveries: DataFrame) -> DataFrame:

@@ -7,13 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.functions.aggregates import activity_flag
-from tellerlake.functions.dates import DayRange, day_of, hour_start
-from tellerlake.functions.money import credit, debit, money_sum, moves_money, whole_units
+from tellerlake.functions.dates import day_of, hour_start
+from tellerlake.functions.money import credit, debit, money_sum
 from tellerlake.functions.text import folded
 from tellerlake.models.events import balance_rows, latest_entry
 from tellerlake.models.vocabulary import FAILED
-from tellerlake.operators.rows import drop_missing, union_all
+from tellerlake.operators.rows import drop_missing
 
 
 def hourly_totals(transactions: DataFrame) -> DataFrame:
@@ -33,26 +32,6 @@ def hourly_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
-def customer_activity(transactions: DataFrame, interactions: DataFrame, window: DayRange) -> DataFrame:
-    """The mart's activity and value columns for every customer in either feed."""
-    amount = F.col("transaction_amount")
-    moved = moves_money(amount) & window.contains("transaction_date")
-    contacted = window.contains("interaction_date")
-    return (
-        drop_missing(union_all([transactions, interactions]), "customer_id")
-        .groupBy("customer_id")
-        .agg(
-            activity_flag(F.count_if(moved), F.count_if(contacted)).alias("is_active90"),
-            F.count_if(moved).alias("txn_count_90d"),
-            money_sum(F.when(moved, amount)).cast("double").alias("txn_amount_90d"),
-            F.max(F.when(moved, day_of("transaction_date"))).alias("last_transaction_date"),
-            F.count_if(contacted).alias("interactions_90d"),
-            F.max(F.when(contacted, F.col("interaction_date"))).alias("last_interaction_date"),
-            whole_units(money_sum(amount)).cast("double").alias("total_txn_value_lifetime"),
-        )
-    )
-
-
 def latest_entries(transactions: DataFrame, as_of: date) -> DataFrame:
     """Each account's latest ledger row up to ``as_of``, and its latest one on every later day.
 
@@ -66,26 +45,3 @@ def latest_entries(transactions: DataFrame, as_of: date) -> DataFrame:
         .agg(latest_entry().alias("latest"))
     )
     return latest.select("product_id", "held_until", "latest.*")
-
-
-def contacts_after_failures(transactions: DataFrame, interactions: DataFrame, follow_up_days: int = 2) -> DataFrame:
-    """Per customer and day with a failed transaction, their contacts on that day and the next ones.
-
-    Each contact is credited to every day that it could follow, which turns the join of two streams
-    into one aggregate. It keeps counts instead of rows, and either side may arrive first.
-    """
-    failures = transactions.where(folded("status") == FAILED).select(
-        "customer_id", day_of("transaction_date").alias("failure_date")
-    )
-    days_served = F.array(*(F.date_sub("interaction_date", back) for back in range(follow_up_days + 1)))
-    contacts = interactions.select("customer_id", F.explode(days_served).alias("failure_date"), "interaction_date")
-    return (
-        drop_missing(union_all([failures, contacts]), "customer_id", "failure_date")
-        .groupBy("customer_id", "failure_date")
-        .agg(
-            F.count_if(F.col("interaction_date").isNull()).alias("failed_count"),
-            F.count("interaction_date").alias("contacts"),
-            F.min("interaction_date").alias("first_contact_date"),
-        )
-        .where(F.col("failed_count") > 0)
-    )

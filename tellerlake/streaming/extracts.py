@@ -6,49 +6,62 @@ key in the other half, so rows wait in an inbox until their number reaches the e
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping
-from datetime import datetime
-from itertools import takewhile
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerlake.functions.dates import INSTANT_LABEL, instant_label
-from tellerlake.models.snapshots import StoredHistory
-from tellerlake.operators.scd2 import extract_sizes
+from tellerlake.functions.dates import timestamp_literal
+from tellerlake.models.snapshots import StaleRunError, StoredHistory
 from tellerlake.sources.tables import Table
-from tellerlake.streaming.sinks import start_stream
+from tellerlake.streaming.sinks import holds_batch, start_stream
 
-log = logging.getLogger(__name__)
 
+@dataclass(frozen=True)
+class ExtractInbox:
+    """Holds arriving extracts until they are complete, and merges them in time order.
 
-def follow_extracts(
-    arriving: DataFrame,
-    control_totals: Callable[[], Mapping[datetime, int]],
-    inbox: Table,
-    history: StoredHistory,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Merge complete extracts into the history in time order. An incomplete one holds back those after it.
-
-    Args:
-        arriving: A stream of raw rows with their ``extract_ts``.
-        control_totals: Gives the number of rows of every extract announced so far.
+    Attributes:
+        waiting: The rows that are not merged yet.
+        too_late: Rows that came for a run which the history had already passed.
+        control_totals: Gives the ``extract_ts`` and ``row_count`` of every extract that its sender has sealed.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        received = inbox.latest().contents.plus(inbox.stage(batch, instant_label("extract_ts")))
-        waiting, last_run = inbox.scan(received), history.last_run()
-        sizes, totals = extract_sizes(waiting), control_totals()
-        pending = sorted(moment for moment in {*sizes, *totals} if moment > last_run)
-        history.merge(waiting, list(takewhile(lambda moment: sizes.get(moment, 0) == totals.get(moment), pending)))
-
-        # The inbox is published last. If the batch comes again, its merged runs are no longer pending.
-        cleared_until = datetime.fromisoformat(inbox.latest().tags.get("cleared_until", datetime.min.isoformat()))
-        if too_late := [str(moment) for moment in sizes if moment <= cleared_until]:
-            log.warning("rows of runs %s came after the history had moved on; they stay in the inbox", too_late)
-        merged = [moment.strftime(INSTANT_LABEL) for moment in sizes if cleared_until < moment <= history.last_run()]
-        inbox.publish(received.without(merged), batch_id=batch_id, cleared_until=history.last_run().isoformat())
-
-    return start_stream(arriving, inbox, write, every=every)
+    history: StoredHistory
+    waiting: Table
+    too_late: Table
+    control_totals: Callable[[], DataFrame]
+
+    def follow(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Take in a stream of raw rows with their ``extract_ts``.
+
+        Rows for a merged run show that it was sealed too early. They are set aside and the stream
+        fails with ``StaleRunError``; started again, it carries on after them.
+        """
+        self.waiting.create(arriving.schema)
+        return start_stream(arriving, self.waiting, self._receive, every=every)
+
+    def merge_sealed(self) -> None:
+        """Merge the complete extracts. An incomplete or unsealed one holds back those after it."""
+        sizes = self.waiting.read().groupBy("extract_ts").count()
+        pending = sizes.join(self.control_totals(), "extract_ts", "full").where(self.history.lacks_run())
+        is_complete = F.coalesce("count", F.lit(0)).eqNullSafe(F.col("row_count"))
+        (held_from,) = pending.where(~is_complete).agg(F.min("extract_ts")).first()
+        sealed = pending.where(F.col("extract_ts") < timestamp_literal(held_from)) if held_from else pending
+        self.history.merge(self.waiting.read(), sealed.select("extract_ts"))
+
+        # After a stop just here, the merged rows are no longer pending, and go the next time.
+        if not self.waiting.read().where(~self.history.lacks_run()).isEmpty():
+            self.waiting.replace(self.waiting.read().where(self.history.lacks_run()), **self.waiting.latest().tags)
+
+    def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        in_time = self.history.lacks_run()
+        (late_run,) = batch.where(~in_time).agg(F.min("extract_ts")).first()
+        if late_run and not holds_batch(self.too_late, batch_id):
+            self.too_late.append(batch.where(~in_time), batch_id=batch_id)
+        self.waiting.append(batch.where(in_time), batch_id=batch_id)
+        if late_run:
+            raise StaleRunError(f"rows came for the run of {late_run}, which {self.history.snapshot.name} has passed")
+        self.merge_sealed()

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tellerlake.session import concurrently
-from tellerlake.sources.bronze import load_feed, stage_records
+from tellerlake.sources.bronze import feed_folder, load_feed, stage_records
 from tellerlake.sources.delimited import mark_headers, parse_lines, scan_text
 from tellerlake.sources.feeds import EVENT_FEEDS, FEED_LAYOUTS, as_ddl, file_stream
+from tellerlake.sources.folders import Folder
 from tellerlake.sources.tables import Table
 from tellerlake.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 from tellerlake.streaming.sinks import holds_batch, start_stream
@@ -24,7 +25,7 @@ def ingest_files(folder: str, feed: str, bronze: Table, quarantine: Table, every
         loaded, rejected = stage_records(parse_lines(mark_headers(lines), FEED_LAYOUTS[feed]), bronze)
         if not holds_batch(quarantine, batch_id):
             quarantine.append(rejected, batch_id=batch_id)
-        bronze.publish(bronze.latest().contents.plus(loaded), batch_id=batch_id)
+        bronze.publish(bronze.latest().contents + loaded, batch_id=batch_id)
 
     bronze.create(StructType.fromDDL(as_ddl({"file_name": "string", **FEED_LAYOUTS[feed]})))
     return start_stream(scan_text(file_stream(bronze.folder.spark), folder), bronze, write, every=every)
@@ -36,7 +37,7 @@ def update_bronze(warehouse: Warehouse, landing_dir: str) -> dict[str, DataFrame
     def update(feed: str) -> None:
         if feed in EVENT_FEEDS:
             tables = (warehouse.table(layer, feed) for layer in (BRONZE, QUARANTINE))
-            ingest_files(f"{landing_dir}/{feed}", feed, *tables).awaitTermination()
+            ingest_files(feed_folder(Folder(warehouse.spark, landing_dir), feed), feed, *tables).awaitTermination()
         else:
             load_feed(warehouse, landing_dir, feed)
 

@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.analytics.accounts import current_balances
-from tellerlake.models.snapshots import SNP_PRODUCT_ENROLLMENTS, StoredHistory
+from tellerlake.models.snapshots import SNP_PRODUCT_ENROLLMENTS, StaleRunError, StoredHistory
 from tellerlake.models.star import Star
-from tellerlake.operators.scd2 import extract_sizes
 from tellerlake.settings import DEFAULTS, Settings
-from tellerlake.sources.delimited import lay_out_files
+from tellerlake.sources.delimited import landed_files, lay_out_files
 from tellerlake.sources.feeds import ENROLLMENT_EXTRACTS, INTERACTIONS, LANDING_LINES, TRANSACTIONS, Feeds
+from tellerlake.sources.folders import Folder, materialize
 from tellerlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER, Warehouse
-from tellerlake.streaming import aggregates, ledger
-from tellerlake.streaming.extracts import follow_extracts
+from tellerlake.streaming import aggregates, daily, ledger
+from tellerlake.streaming.extracts import ExtractInbox
 from tellerlake.streaming.ingest import ingest_files
 from tellerlake.streaming.sinks import KeyedTable
 
 
-def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archived transaction files into a new bronze table: the backlog, and after a restart the newest."""
+def ingest_incremental(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Land the archive's new transaction files and append each to bronze once: the backlog, then the newest."""
     lines = Feeds(spark, data_dir).read(LANDING_LINES).where(F.col("feed") == TRANSACTIONS)
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, settings.warehouse_dir)
     landing = warehouse.path("landing", TRANSACTIONS)
+    Folder(spark, landing).make()
     bronze, quarantine = (warehouse.table(layer, TRANSACTIONS) for layer in (BRONZE, QUARANTINE))
-    is_newest = F.col("file_name") == lines.agg(F.max("file_name")).first()[0]
+    new_files = materialize(lines.select("file_name").subtract(landed_files(spark, landing)))
+    is_newest = F.col("file_name") == new_files.agg(F.max("file_name")).first()[0]
     for wave in (~is_newest, is_newest):
-        lay_out_files(lines.where(wave), landing)
+        lay_out_files(lines.join(new_files.where(wave), "file_name", "left_semi"), landing)
         ingest_files(landing, TRANSACTIONS, bronze, quarantine).awaitTermination()
     return bronze.read()
 
@@ -38,42 +38,52 @@ def stream_fact_transactions(spark: SparkSession, data_dir: str, settings: Setti
     """Feed the transaction fact from the stream, dropping re-delivered copies."""
     fact = Warehouse(spark, settings.warehouse_dir).table(SILVER, "live_fact_transactions")
     ledger.append_deliveries(Feeds(spark, data_dir).stream(TRANSACTIONS), fact).awaitTermination()
-    return fact.read().drop(ledger.DELIVERED_TS)
+    return fact.read().drop(ledger.DELIVERED_TS, ledger.PERIOD)
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep hourly volumes and failure counts by event time, corrected as late rows arrive."""
-    totals = aggregates.hourly_totals(Feeds(spark, data_dir).stream(TRANSACTIONS))
-    return _catch_up(totals, "live_hourly_totals", ["hour_start"], settings)
+    totals = KeyedTable(Warehouse(spark, settings.warehouse_dir).table(GOLD, "live_hourly_totals"), ["hour_start"])
+    totals.follow(aggregates.hourly_totals(Feeds(spark, data_dir).stream(TRANSACTIONS))).awaitTermination()
+    return totals.read()
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the mart's activity and value columns current from the transaction and contact streams.
 
-    The stream's state holds counts for one window, so each window has a table of its own.
+    The business date and the window's length may change from run to run; no input is read twice.
     """
-    feeds, window = Feeds(spark, data_dir), settings.window
-    activity = aggregates.customer_activity(feeds.stream(TRANSACTIONS), feeds.stream(INTERACTIONS), window)
-    return _catch_up(
-        activity, f"live_customer_activity_{window.first:%Y%m%d}_{window.last:%Y%m%d}", ["customer_id"], settings
-    )
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
+    totals = warehouse.table(SILVER, "daily_customer_activity")
+    customers = KeyedTable(warehouse.table(GOLD, "live_customer_activity"), ["customer_id"])
+    streams = feeds.stream(TRANSACTIONS), feeds.stream(INTERACTIONS)
+    daily.follow_customer_activity(*streams, settings.window, totals, customers).awaitTermination()
+    return daily.as_mart_columns(customers.read())
 
 
 def stream_account_balances(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every account's balance, unharmed by late, repeated or future-dated rows.
 
-    From one run to the next, the business date may move forward but not back.
+    Raises:
+        StaleRunError: The business date has moved back. The stream keeps no balances from before its date.
     """
-    entries = aggregates.latest_entries(Feeds(spark, data_dir).stream(TRANSACTIONS), settings.business_date)
-    stored = _catch_up(entries, "live_account_balances", ["product_id", "held_until"], settings)
-    return current_balances(stored, settings.business_date)
+    table, today = Warehouse(spark, settings.warehouse_dir).table(GOLD, "live_account_balances"), settings.business_date
+    if (reached := table.latest().tags.get("business_date", "")) > today.isoformat():
+        raise StaleRunError(f"the balances are already as of {reached}, after {today}")
+    entries = KeyedTable(table, ["product_id", "held_until"])
+    latest = aggregates.latest_entries(Feeds(spark, data_dir).stream(TRANSACTIONS), today)
+    entries.follow(latest, business_date=today.isoformat()).awaitTermination()
+    return current_balances(entries.read(), today)
 
 
 def stream_contact_after_failure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Match failed transactions with the contacts that follow them, to find customers still awaiting help."""
-    feeds = Feeds(spark, data_dir)
-    matches = aggregates.contacts_after_failures(feeds.stream(TRANSACTIONS), feeds.stream(INTERACTIONS))
-    return _catch_up(matches, "live_contacts_after_failures", ["customer_id", "failure_date"], settings)
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
+    totals = warehouse.table(SILVER, "daily_failures_and_contacts")
+    matches = KeyedTable(warehouse.table(GOLD, "live_contacts_after_failures"), ["customer_id", "failure_date"])
+    streams = feeds.stream(TRANSACTIONS), feeds.stream(INTERACTIONS)
+    daily.follow_contacts_after_failures(*streams, totals, matches).awaitTermination()
+    return matches.read()
 
 
 def stream_over_limit_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,20 +98,16 @@ def stream_over_limit_alerts(spark: SparkSession, data_dir: str, settings: Setti
 def stream_enrollment_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Advance the enrollment history with every extract that has arrived in full.
 
-    The archive only ever gains whole extracts, so its row counts serve as the control totals.
+    ``Feeds.control_totals`` says how a sender marks an extract as whole.
     """
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
-    history = StoredHistory(warehouse, SNP_PRODUCT_ENROLLMENTS)
-    follow_extracts(
-        feeds.stream(ENROLLMENT_EXTRACTS),
-        lambda: extract_sizes(feeds.read(ENROLLMENT_EXTRACTS)),
-        warehouse.table(BRONZE, ENROLLMENT_EXTRACTS),
-        history,
-    ).awaitTermination()
-    return history.read()
-
-
-def _catch_up(aggregate: DataFrame, name: str, keys: Sequence[str], settings: Settings) -> DataFrame:
-    table = KeyedTable(Warehouse(aggregate.sparkSession, settings.warehouse_dir).table(GOLD, name), keys)
-    table.follow(aggregate).awaitTermination()
-    return table.read()
+    inbox = ExtractInbox(
+        StoredHistory(warehouse, SNP_PRODUCT_ENROLLMENTS),
+        waiting=warehouse.table(BRONZE, ENROLLMENT_EXTRACTS),
+        too_late=warehouse.table(QUARANTINE, ENROLLMENT_EXTRACTS),
+        control_totals=lambda: feeds.control_totals(ENROLLMENT_EXTRACTS),
+    )
+    inbox.follow(feeds.stream(ENROLLMENT_EXTRACTS)).awaitTermination()
+    # A seal that comes after an extract's last file starts no micro-batch.
+    inbox.merge_sealed()
+    return inbox.history.read()

@@ -8,44 +8,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerlake.functions.dates import month_number, whole_seconds
+from tellerlake.functions.dates import week_start, whole_seconds
 from tellerlake.functions.money import AMOUNT, exact
 from tellerlake.models.facts import fact_transactions
 from tellerlake.models.staging import stg_transaction_history
 from tellerlake.models.vocabulary import CREDIT_CARD
-from tellerlake.operators.joins import point_in_time_join, possible_matches
+from tellerlake.operators.joins import point_in_time_join, possible_matches, rows_at_times_of
 from tellerlake.operators.rows import drop_missing
 from tellerlake.operators.versions import flatten_overlaps
 from tellerlake.sources.feeds import FEED_LAYOUTS, TRANSACTIONS
-from tellerlake.sources.tables import Table, part_names
+from tellerlake.sources.tables import Table
 from tellerlake.streaming.sinks import start_stream
 
 # The fact's time is cut to seconds. Telling copies apart takes the time as it was delivered.
 DELIVERED_TS = "delivered_ts"
+# The column by which the fact is partitioned.
+PERIOD = "period"
 
 
 def append_deliveries(
-    transactions: DataFrame, fact: Table, every: str | None = None, period: Callable[[str], Column] = month_number
+    transactions: DataFrame, fact: Table, every: str | None = None, period: Callable[[str], Column] = week_start
 ) -> StreamingQuery:
     """Append each distinct delivery to the fact once, however far apart its copies arrive.
 
-    Copies share their event time, so a batch is compared only with the stored periods that it
-    touches. Remembering every row in streaming state would double the largest table instead.
+    Copies share their event time, so a batch is compared only with the stored periods and the
+    time range that it touches. Remembering every row in streaming state would double the largest table.
 
     Args:
-        period: Gives the part of the table that an event time belongs to.
+        period: Gives the partition that an event time belongs to.
     """
     delivered = list(FEED_LAYOUTS[TRANSACTIONS])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if fact.exists():
-            touched = fact.read(part_names(batch, period("transaction_date")))
-            stored = touched.withColumnRenamed(DELIVERED_TS, "transaction_date").select(*delivered)
-            fresh = fresh.subtract(possible_matches(stored, batch, delivered))
+            stored = fact.read().withColumnRenamed(DELIVERED_TS, "transaction_date")
+            arriving = batch.withColumn(PERIOD, period("transaction_date"))
+            touched = rows_at_times_of(stored, arriving, "transaction_date", PERIOD).select(*delivered)
+            fresh = fresh.subtract(possible_matches(touched, batch, delivered))
         extra = ["status", DELIVERED_TS]
         staged = stg_transaction_history(fresh.withColumn(DELIVERED_TS, F.col("transaction_date")), keep=extra)
-        fact.append(fact_transactions(staged, keep=extra), period(DELIVERED_TS), batch_id=batch_id)
+        rows = fact_transactions(staged, keep=extra).withColumn(PERIOD, period(DELIVERED_TS))
+        fact.append(rows, PERIOD, batch_id=batch_id)
 
     return start_stream(transactions.select(*delivered), fact, write, every=every)
 

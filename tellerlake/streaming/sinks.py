@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerlake.sources.tables import Table
+from tellerlake.sources.tables import Table, Tag
+from tellerlake.sources.warehouse import UPSERT_KEYS
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -64,7 +66,7 @@ def holds_batch(table: Table, batch_id: int) -> bool:
 
 
 class KeyedTable:
-    """A table with one row per key, fed by a streaming aggregate.
+    """A table with one row per key, fed by a stream.
 
     A batch appends only the rows that it changed, and reading keeps each key's latest. Once
     ``max_deltas`` batches have piled up, the next one rewrites the table, which also bounds the
@@ -76,21 +78,30 @@ class KeyedTable:
         self.keys = keys
         self.max_deltas = max_deltas
 
-    def follow(self, aggregate: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, aggregate: DataFrame, every: str | None = None, **tags: Tag) -> StreamingQuery:
         """Upsert every change of a streaming aggregate; see ``start_stream``."""
-        return start_stream(aggregate, self.table, self._upsert, "update", every)
+        return start_stream(aggregate, self.table, partial(self.upsert, **tags), "update", every)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self.table.read()
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or only of the keys in ``like``."""
+        rows = self.table.read() if like is None else self.table.read().join(like, list(self.keys), "left_semi")
         return (rows if self._deltas() <= 1 else self._latest(rows)).drop("batch_id")
 
-    def _upsert(self, changes: DataFrame, batch_id: int) -> None:
-        changes = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def upsert(self, changes: DataFrame, batch_id: int, **tags: Tag) -> None:
+        """Make these the current rows of their keys."""
+        numbered = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self._deltas() < self.max_deltas:
-            self.table.append(changes, batch_id=batch_id, deltas=self._deltas() + 1)
+            self.table.append(numbered, **self._tags(batch_id, self._deltas() + 1), **tags)
         else:
-            self.table.replace(self._latest(self.table.read().unionByName(changes)), batch_id=batch_id, deltas=1)
+            self.replace(self._latest(self.table.read().unionByName(numbered)), batch_id, **tags)
+
+    def replace(self, rows: DataFrame, batch_id: int, **tags: Tag) -> None:
+        """Make these the only rows, as of a batch."""
+        numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.table.replace(numbered, **self._tags(batch_id, 1), **tags)
+
+    def _tags(self, batch_id: int, deltas: int) -> dict[str, Tag]:
+        return {"batch_id": batch_id, "deltas": deltas, UPSERT_KEYS: ", ".join(self.keys) if deltas > 1 else None}
 
     def _deltas(self) -> int:
         return self.table.latest().tags.get("deltas", 0)

@@ -10,4 +10,4 @@ WITH debits AS (
     FROM keyed_transactions AS ledger
     WHERE amount < 0
 )
-SELECT *, owed - credit_limit AS excess FROM debits WHERE excess > 0
+SELECT *, (owed - credit_limit)::DECIMAL(18, 2) AS excess FROM debits WHERE excess > 0
