@@ -11,13 +11,13 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tellerlake import catalog
-from tellerlake.models.snapshots import StaleRunError
+from tellerlake.models.snapshots import SNAPSHOTS, StaleRunError, StoredHistory
 from tellerlake.plans.refresh import FailedTestsError, Refresh, SelectionError
 from tellerlake.session import build_session
 from tellerlake.settings import DEFAULTS, Settings
 from tellerlake.sources.bronze import load_bronze
-from tellerlake.sources.feeds import Feeds
-from tellerlake.sources.warehouse import STAGING, Warehouse
+from tellerlake.sources.feeds import FEED_LAYOUTS, Feeds
+from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.ingest import update_bronze
 
 
@@ -58,17 +58,20 @@ def _run(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> N
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     warehouse = Warehouse(spark, settings.warehouse_dir)
+    in_sql = None
     if args.data:
-        sources = Feeds(spark, args.data).with_archives()
-    elif args.landing:
-        sources = load_bronze(warehouse, args.landing)
+        feeds = Feeds(spark, args.data)
+        sources, in_sql = feeds.with_archives(), {feed: feeds.in_sql(feed) for feed in FEED_LAYOUTS}
     else:
-        sources = update_bronze(warehouse, args.new_files)
-    refresh = Refresh(warehouse, sources, settings, args.strict)
+        for snapshot in SNAPSHOTS:
+            StoredHistory(warehouse, snapshot).refuse_older(settings.run_ts)
+        if args.landing:
+            sources = load_bronze(warehouse, args.landing, args.infer_types)
+        else:
+            sources = update_bronze(warehouse, args.new_files)
+    refresh = Refresh(warehouse, sources, settings, args.strict, in_sql=in_sql)
     for model, layer, row_count in sorted(refresh.run(args.select).collect()):
         print(f"{layer:10}{model:28}{row_count:>16,}")
-        if args.catalog and layer != STAGING:
-            warehouse.expose(layer, model)
     if refresh.report.table.exists():
         for model, column, test, failures, _ in sorted(refresh.report.table.read().where("NOT passed").collect()):
             print(f"failed: {test} on {model}.{column} ({failures:,})")
@@ -77,12 +80,6 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", help="folder of the stored tables (default: a new one in the scratch folder)")
-    shared.add_argument(
-        "--run-ts",
-        type=datetime.fromisoformat,
-        default=DEFAULTS.run_ts,
-        help="UTC time of today's files (default: %(default)s)",
-    )
     shared.add_argument(
         "--business-date", type=date.fromisoformat, help="last day that counts as past (default: the day of the run)"
     )
@@ -99,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         help="first reported day (default: %(default)s)",
     )
 
+    run_ts = {"type": datetime.fromisoformat, "metavar": "TIME"}
     parser = argparse.ArgumentParser(prog="tellerlake", description="A retail-bank customer warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and what they are for")
@@ -106,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=catalog.all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--run-ts", **run_ts, default=DEFAULTS.run_ts, help="UTC time of the run (default: %(default)s)")
     run.add_argument("--output", help="new folder for the result as Parquet (default: show its first rows)")
     run.set_defaults(action=_run)
 
@@ -114,8 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder of the input tables")
     source.add_argument("--landing", help="folder with one folder of delimited files per feed")
     source.add_argument("--new-files", help="like --landing, but each event file is loaded only once")
+    refresh.add_argument("--run-ts", **run_ts, required=True, help="UTC time of today's files")
+    refresh.add_argument("--infer-types", action="store_true", help="with --landing: keep lines with unreadable values")
     refresh.add_argument("--select", nargs="+", metavar="MODEL", help="refresh only these models")
     refresh.add_argument("--strict", action="store_true", help="let a failed test block the models that depend on it")
-    refresh.add_argument("--catalog", action="store_true", help="point SQL catalog views at the refreshed tables")
     refresh.set_defaults(action=_refresh)
     return parser

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tellerlake.models.snapshots import SNP_CUSTOMER
+from tellerlake.functions.dates import timestamp_literal
+from tellerlake.models.snapshots import SNAPSHOTS, SNP_CUSTOMER
+from tellerlake.models.staging import STAGING_MODELS
+from tellerlake.models.staging_views import staging_query
+from tellerlake.operators.rows import labelled
+from tellerlake.plans.cast_audit import cast_report, failed_casts
 from tellerlake.plans.publish import publish_runs
 from tellerlake.plans.refresh import Refresh
+from tellerlake.plans.schedule import published_totals, run_once
 from tellerlake.settings import DEFAULTS, Settings
 from tellerlake.sources import bronze
-from tellerlake.sources.feeds import CUSTOMER_EXTRACTS, LANDING_LINES, Feeds
-from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, Warehouse
+from tellerlake.sources.feeds import CUSTOMER_EXTRACTS, FEED_LAYOUTS, LANDING_LINES, Feeds
+from tellerlake.sources.warehouse import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, STAGING, Warehouse
 
 
 def warehouse_refresh(
@@ -23,8 +31,53 @@ def warehouse_refresh(
     strict: bool = False,
 ) -> DataFrame:
     """Refresh and test staging, histories, dimensions, facts and the mart in one restartable run."""
-    sources = Feeds(spark, data_dir).with_archives()
-    return Refresh(Warehouse(spark, settings.warehouse_dir), sources, settings, strict).run(select)
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
+    in_sql = {feed: feeds.in_sql(feed) for feed in FEED_LAYOUTS}
+    return Refresh(warehouse, feeds.with_archives(), settings, strict, in_sql=in_sql).run(select)
+
+
+def scheduled_warehouse_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Do every archived run that is still due and then today's, logging what SQL readers see after each.
+
+    The data tests run once, on today's tables, as their report keeps only the latest results.
+    """
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir, listed=True)
+    run_log, reader = warehouse.table(AUDIT, "published_totals"), spark.newSession()
+    archives = {snapshot.feed: feeds.read(snapshot.archive) for snapshot in SNAPSHOTS}
+
+    def log_totals(run_ts: datetime) -> None:
+        seen = published_totals(reader, warehouse).select(timestamp_literal(run_ts).alias("run_ts"), "*")
+        row = run_log.scan(run_log.stage(seen))
+        if run_log.exists():
+            row = row.unionByName(run_log.read().where(F.col("run_ts") < timestamp_literal(run_ts)))
+        run_log.replace(row, run_ts=run_ts.isoformat())
+
+    logged_until = datetime.fromisoformat(run_log.latest().tags.get("run_ts", datetime.min.isoformat()))
+    moment = F.col("extract_ts")
+    due = labelled("feed", {feed: rows.select(moment) for feed, rows in archives.items()}).where(
+        (moment > timestamp_literal(logged_until)) & (moment < timestamp_literal(settings.run_ts))
+    )
+    for run_ts, delivered in due.groupBy(moment).agg(F.collect_set("feed")).orderBy(moment).collect():
+        is_of_run = moment == timestamp_literal(run_ts)
+        files = {feed: archives[feed].where(is_of_run).drop("extract_ts") for feed in delivered}
+        run_once(warehouse, run_ts, files, feeds, window_days=settings.window_days, suite=[])
+        log_totals(run_ts)
+    today = {feed: feeds.read(feed) for feed in archives}
+    run_once(warehouse, settings.run_ts, today, feeds, settings.business_date, settings.window_days)
+    log_totals(settings.run_ts)
+    return run_log.read()
+
+
+def inferred_landing_to_staging(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load the landing files with inferred types, stage them in the declared ones, and report what the casts lose."""
+    warehouse = Warehouse(spark, settings.warehouse_dir, listed=True)
+    landing = bronze.restore_landing(Feeds(spark, data_dir).read(LANDING_LINES))
+    loaded = bronze.load_bronze(warehouse, landing, infer=True)
+    for feed, stage in STAGING_MODELS.items():
+        query = staging_query(feed, warehouse.catalog_name(BRONZE, feed), dict(loaded[feed].dtypes))
+        warehouse.define_view(STAGING, stage.__name__, query)
+    failures = warehouse.write_table(QUARANTINE, "failed_casts", failed_casts(loaded))
+    return cast_report(loaded, {feed: stage(loaded[feed]) for feed, stage in STAGING_MODELS.items()}, failures)
 
 
 def landing_to_customer_360(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -38,7 +91,7 @@ def landing_to_customer_360(spark: SparkSession, data_dir: str, settings: Settin
 def publish_checked(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each customer file only if its key tests pass, and return every run's verdict."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
-    files, run_times = SNP_CUSTOMER.staged_runs(feeds.read(CUSTOMER_EXTRACTS), feeds.customers, settings.run_ts)
+    files, runs = SNP_CUSTOMER.staged_runs(feeds.read(CUSTOMER_EXTRACTS), feeds.customers, settings.run_ts)
     verdicts = warehouse.table(AUDIT, "customer_file_verdicts")
-    publish_runs(files, "customer_id", run_times, warehouse.table(SILVER, "published_customers"), verdicts)
+    publish_runs(files, "customer_id", runs, warehouse.table(SILVER, "published_customers"), verdicts)
     return verdicts.read()

@@ -1,7 +1,7 @@
 """One restartable refresh of the whole warehouse, from the feeds to the mart.
 
-Every table and test report is published with a stamp that names the run and the versions of its
-inputs. A refresh that is started again skips whatever already carries its stamp.
+Every table and test report is published with a stamp that names the run, the files of its feeds and
+the versions of its inputs. A refresh that is started again skips whatever already carries its stamp.
 """
 
 from __future__ import annotations
@@ -11,22 +11,25 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import zero_if_null
 from tellerlake.models import dimensions, facts, mart, staging
-from tellerlake.models.snapshots import SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS, StoredHistory
+from tellerlake.models.snapshots import SNAPSHOTS, StoredHistory
+from tellerlake.models.staging_views import staging_query
 from tellerlake.operators.rows import constant_rows, labelled
 from tellerlake.plans.publish import publish_checked
 from tellerlake.quality.rules import Check, ReportTable, parents_of
-from tellerlake.quality.suites import WAREHOUSE_SUITE
+from tellerlake.quality.suites import STRICT_SUITE, WAREHOUSE_SUITE
 from tellerlake.session import background
 from tellerlake.settings import Settings
 from tellerlake.sources.feeds import CUSTOMERS, ENROLLMENTS, INTERACTIONS, TRANSACTIONS
+from tellerlake.sources.folders import input_digests, materialize
 from tellerlake.sources.tables import Table
-from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, SNAPSHOT, STAGING, Warehouse, create_view
+from tellerlake.sources.warehouse import AUDIT, BRONZE, GOLD, SILVER, SNAPSHOT, STAGING, Warehouse, create_view
 
 log = logging.getLogger(__name__)
 
@@ -46,12 +49,18 @@ class FailedTestsError(RuntimeError):
 
 @dataclass(frozen=True)
 class Model:
-    """A relation of the warehouse. ``build`` takes its inputs in order. A snapshot is merged, not built."""
+    """A relation of the warehouse. ``build`` takes its inputs in order. A snapshot is merged, not built.
+
+    Attributes:
+        computed_once: Whether a staging view costs a shuffle, so that its readers had better share one result.
+    """
 
     name: str
     layer: str
     inputs: Sequence[str] = ()
     build: Callable[..., DataFrame] | None = None
+    partition_by: str | None = None
+    computed_once: bool = False
 
 
 def warehouse_models(spark: SparkSession, settings: Settings) -> list[Model]:
@@ -59,7 +68,7 @@ def warehouse_models(spark: SparkSession, settings: Settings) -> list[Model]:
     mart_inputs = ["dim_customer", "dim_product", "fact_transactions", "fact_interactions", "fact_product_enrollments"]
     return [
         Model("stg_customer", STAGING, [CUSTOMERS], staging.stg_customer),
-        Model("stg_crm_interactions", STAGING, [INTERACTIONS], staging.stg_crm_interactions),
+        Model("stg_crm_interactions", STAGING, [INTERACTIONS], staging.stg_crm_interactions, computed_once=True),
         Model("stg_product_enrollments", STAGING, [ENROLLMENTS], staging.stg_product_enrollments),
         Model("stg_transaction_history", STAGING, [TRANSACTIONS], staging.stg_transaction_history),
         Model("snp_customer", SNAPSHOT, ["stg_customer"]),
@@ -69,7 +78,13 @@ def warehouse_models(spark: SparkSession, settings: Settings) -> list[Model]:
         Model("dim_customer", SILVER, ["snp_customer"], dimensions.dim_customer),
         Model("dim_product", SILVER, ["snp_product_enrollments"], dimensions.dim_product),
         Model("dim_interactions", SILVER, ["stg_crm_interactions"], dimensions.dim_interactions),
-        Model("fact_transactions", SILVER, ["stg_transaction_history"], facts.fact_transactions),
+        Model(
+            "fact_transactions",
+            SILVER,
+            ["stg_transaction_history"],
+            lambda staged: facts.with_month(facts.fact_transactions(staged)),
+            facts.TRANSACTION_MONTH,
+        ),
         Model("fact_interactions", SILVER, ["stg_crm_interactions"], facts.fact_interactions),
         Model(
             "fact_product_enrollments",
@@ -88,7 +103,8 @@ class Refresh:
         sources: The four feeds by name, and optionally the two archives of earlier files.
         strict: Whether a failed test keeps a model, and all that depend on it, at the last good
             version. Otherwise failures are only recorded in the ``test_report`` table.
-        suite: The declared tests. A model's tests may refer only to models listed before it.
+        suite: Tests in place of the declared ones. A model's tests may refer only to models listed before it.
+        in_sql: What the staging views of the catalog read, for each feed that doesn't come from its bronze table.
     """
 
     def __init__(
@@ -97,36 +113,44 @@ class Refresh:
         sources: Mapping[str, DataFrame],
         settings: Settings,
         strict: bool = False,
-        suite: Sequence[Check] = WAREHOUSE_SUITE,
+        suite: Sequence[Check] | None = None,
+        in_sql: Mapping[str, str] | None = None,
     ) -> None:
         self.warehouse = warehouse
         self.sources = sources
         self.settings = settings
         self.strict = strict
-        self.suite = suite
+        self.suite = (STRICT_SUITE if strict else WAREHOUSE_SUITE) if suite is None else suite
+        self.in_sql = in_sql or {}
         self.report = ReportTable(warehouse.table(AUDIT, "test_report"))
         self._models = {model.name: model for model in warehouse_models(warehouse.spark, settings)}
-        self._histories = {
-            each.name: StoredHistory(warehouse, each) for each in (SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS)
-        }
-        self._views: dict[str, DataFrame] = {}
+        self._histories = {each.name: StoredHistory(warehouse, each) for each in SNAPSHOTS}
+        self._digests = input_digests(sources)
+        self._staged: dict[str, DataFrame] = {}
+        self._staging_locks = {name: Lock() for name in self._models}
 
     def run(self, select: Collection[str] | None = None) -> DataFrame:
-        """Build and test the selected models, by default all. Their other inputs are read as stored.
+        """``build`` the selected models, and return the ``model``, ``layer`` and stored ``row_count`` of each."""
+        return self._row_counts(self.build(select))
 
-        Each starts as soon as its own inputs are ready, so the largest fact doesn't wait for the histories.
+    def build(self, select: Collection[str] | None = None) -> list[Model]:
+        """Build and test the selected models, by default all. Their other inputs are read as stored.
 
-        Returns:
-            The ``model``, ``layer`` and stored ``row_count`` of each.
+        Each starts as soon as its own inputs are ready, so the largest fact doesn't wait for the
+        histories. In strict mode the other inputs must have passed their tests as well, and are
+        tested now if they haven't been.
 
         Raises:
             SelectionError: A model is unknown, or needs one that is neither selected nor stored.
-            StaleRunError: The warehouse has seen a later run. Nothing is changed.
+            StaleRunError: The warehouse has seen a later run, in which case nothing is changed, or a
+                history is offered another file for a run that it has merged or passed.
             FailedTestsError: In strict mode, once everything that could be refreshed has been.
         """
         models = self._selected(set(select or self._models))
         for history in self._histories.values():
             history.refuse_older(self.settings.run_ts)
+        unselected = {name for model in models for name in model.inputs} - {model.name for model in models}
+        gates = [model for model in self._models.values() if self.strict and model.name in unselected]
 
         # A model's outcome is true if it is usable, false if its tests failed, and None if it was blocked.
         outcomes: dict[str, Future] = {}
@@ -135,7 +159,8 @@ class Refresh:
         def after(needed: Collection[str], step: Callable[[Model], bool | None], model: Model) -> bool | None:
             return step(model) if all(outcomes[name].result() for name in needed if name in outcomes) else None
 
-        with background(self.warehouse.spark, 2 * len(models)) as start:
+        with background(self.warehouse.spark, 2 * len(self._models)) as start:
+            outcomes |= {model.name: start(self._has_passed, model) for model in gates}
             for model in models:
                 parents = parents_of(self._tests_of(model))
                 if self.strict:
@@ -147,7 +172,7 @@ class Refresh:
             future.result()
         if failed := [name for name, outcome in outcomes.items() if outcome.result() is False]:
             raise FailedTestsError(failed, [name for name, outcome in outcomes.items() if outcome.result() is None])
-        return self._row_counts(models)
+        return models
 
     def relation(self, name: str) -> DataFrame:
         """A feed, a staging view or a stored table."""
@@ -155,10 +180,12 @@ class Refresh:
             return self.sources[name]
         model = self._models[name]
         if model.layer != STAGING:
-            return self._table_of(model).read()
-        if name not in self._views:
-            self._views[name] = create_view(self._build(model), name)
-        return self._views[name]
+            return (self._histories[name] if model.layer == SNAPSHOT else self._table_of(model)).read()
+        with self._staging_locks[name]:
+            if name not in self._staged:
+                view = create_view(self._build(model), name)
+                self._staged[name] = materialize(view) if model.computed_once else view
+            return self._staged[name]
 
     def _selected(self, names: set[str]) -> list[Model]:
         if unknown := names - self._models.keys():
@@ -173,45 +200,75 @@ class Refresh:
     def _publish(self, model: Model) -> bool:
         if model.layer == STAGING:
             self.relation(model.name)
+            self._list_view(model)
         elif self._is_done(model):
+            # A run may have stopped between the switch and the catalog, or this may be a new catalog.
+            self._table_of(model).announce()
             log.info("%s is up to date", model.name)
         elif model.layer == SNAPSHOT:
             history = self._histories[model.name]
             earlier, today = self.sources.get(history.snapshot.archive), self.sources[history.snapshot.feed]
-            history.catch_up(earlier, today, self.settings.run_ts)
+            history.catch_up(earlier, today, self.settings.run_ts, stamp=self._stamp(model))
             log.info("advanced %s", model.name)
         else:
-            self._table_of(model).replace(self._build(model), stamp=self._stamp(model))
+            self._table_of(model).replace(self._build(model), model.partition_by, stamp=self._stamp(model))
             log.info("replaced %s", model.name)
         return True
 
+    def _list_view(self, model: Model) -> None:
+        (feed,) = model.inputs
+        bronze = self.warehouse.table(BRONZE, feed)
+        if self.warehouse.listed and (feed in self.in_sql or bronze.exists()):
+            relation = self.in_sql.get(feed) or self.warehouse.catalog_name(BRONZE, feed)
+            if feed not in self.in_sql and not self.warehouse.spark.catalog.tableExists(relation):
+                bronze.announce()
+            query = staging_query(feed, relation, dict(self.sources[feed].dtypes))
+            self.warehouse.define_view(STAGING, model.name, query)
+
     def _audit(self, model: Model) -> None:
-        tests, stamp = self._tests_of(model), self._stamp(model)
-        if tests and self.report.stamp_of(model.name) != stamp:
+        """Test a model as it is stored, unless that has been done."""
+        tests = self._tests_of(model)
+        stamp = self._stamp(model) if model.layer == STAGING else self._stored_stamp(model)
+        if tests and not self.report.covers(tests, stamp):
             self.report.record(self._relations({model.name, *parents_of(tests)}), tests, stamp)
 
+    def _has_passed(self, model: Model) -> bool:
+        """The verdict on this run's candidate if there was one, and otherwise on what is stored."""
+        tests = self._tests_of(model)
+        if tests and not self.report.covers(tests, self._stamp(model)):
+            self._audit(model)
+        return not tests or self.report.passed(tests)
+
     def _publish_if_good(self, model: Model) -> bool:
-        tests, stamp = self._tests_of(model), self._stamp(model)
-        if not tests:
-            return self._publish(model)
-        parents = self._relations(parents_of(tests))
-        if model.layer in (SILVER, GOLD) and not self._is_done(model):
-            return publish_checked(self._build(model), self._table_of(model), tests, self.report, parents, stamp)
-        # There is no candidate to hold back. A recorded failure is tried again, as its feed may have been mended.
-        self._publish(model)
-        if self.report.stamp_of(model.name) != stamp or not self.report.passed(tests):
-            self.report.record({**parents, model.name: self.relation(model.name)}, tests, stamp)
-        return self.report.passed(tests)
+        tests = self._tests_of(model)
+        if tests and model.layer in (SILVER, GOLD) and not self._is_done(model):
+            candidate, parents = self._build(model), self._relations(parents_of(tests))
+            table, stamp = self._table_of(model), self._stamp(model)
+            return publish_checked(candidate, table, tests, self.report, parents, stamp, model.partition_by)
+        # There is no candidate to hold back.
+        return self._publish(model) and self._has_passed(model)
 
     def _is_done(self, model: Model) -> bool:
-        if model.layer == SNAPSHOT:
-            return self._histories[model.name].last_run() == self.settings.run_ts
-        return self._table_of(model).latest().tags.get("stamp") == self._stamp(model)
+        return self._stored_stamp(model) == self._stamp(model)
+
+    def _stored_stamp(self, model: Model) -> str:
+        version = self._table_of(model).latest()
+        return version.tags.get("stamp") or f"version {version.number}"
 
     def _stamp(self, model: Model) -> str:
-        versions = [self._table_of(self._models[name]).latest().number for name in model.inputs if name in self._models]
+        if not model.inputs:
+            return "generated"
+        archives = [self._histories[model.name].snapshot.archive] if model.layer == SNAPSHOT else []
+        versions = [self._version_of(name) for name in (*model.inputs, *archives)]
         return f"{self.settings.run_ts} {self.settings.business_date} {self.settings.window_days} {versions}"
 
+    def _version_of(self, name: str) -> int | None:
+        """A table's version number, or the digest of the files behind a feed or a staging view."""
+        if name not in self._models:
+            return self._digests.get(name)
+        model = self._models[name]
+        return self._version_of(*model.inputs) if model.layer == STAGING else self._table_of(model).latest().number
+
     def _build(self, model: Model) -> DataFrame:
         return model.build(*map(self.relation, model.inputs))
 
