@@ -10,20 +10,29 @@ from tellerlake.functions.dates import DayRange, day_of
 from tellerlake.functions.money import whole_units
 from tellerlake.incremental.backfill import month_end_profiles, store_profiles
 from tellerlake.incremental.changes import merge_state
+from tellerlake.incremental.erasure import (
+    Store,
+    erase_departed,
+    history_store,
+    list_superseded_copies,
+    present_customers,
+    with_erased_flag,
+)
 from tellerlake.incremental.high_water import accumulate_values, append_new_rows
+from tellerlake.incremental.inherited import merge_inherited
 from tellerlake.incremental.placeholders import placeholder_members
 from tellerlake.incremental.restatement import restate_daily_totals
-from tellerlake.incremental.upsert import upsert_transactions
+from tellerlake.incremental.upsert import PERIOD, upsert_transactions
 from tellerlake.models import mart
 from tellerlake.models.events import activity_events, window_activity
-from tellerlake.models.snapshots import CUSTOMER_ATTRIBUTES, SNP_CUSTOMER, received_at
+from tellerlake.models.snapshots import CUSTOMER_ATTRIBUTES, MERGE_NO, SNP_CUSTOMER, STATE, StoredHistory, received_at
 from tellerlake.models.star import Star
-from tellerlake.operators import scd2
 from tellerlake.operators.repair import repair_history
+from tellerlake.operators.rows import labelled
 from tellerlake.session import concurrently
 from tellerlake.settings import DEFAULTS, Settings
-from tellerlake.sources.feeds import LEGACY_HISTORY, Feeds
-from tellerlake.sources.warehouse import GOLD, QUARANTINE, SILVER, SNAPSHOT, Warehouse
+from tellerlake.sources.feeds import CUSTOMER_EXTRACTS, LEGACY_HISTORY, Feeds
+from tellerlake.sources.warehouse import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, SNAPSHOT, Warehouse
 
 
 def high_water_append(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -41,7 +50,7 @@ def fact_transactions_upsert(spark: SparkSession, data_dir: str, settings: Setti
     target, quarantine = (warehouse.table(layer, "current_transactions") for layer in (SILVER, QUARANTINE))
     for loads in _load_groups(Feeds(spark, data_dir).transactions, settings):
         upsert_transactions(target, quarantine, loads)
-    return target.read()
+    return target.read().drop(PERIOD)
 
 
 def late_arrival_restatement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,16 +82,34 @@ def scd2_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     """Merge today's customer file into the inherited history, without touching closed versions."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
     table, quarantine = (warehouse.table(layer, "inherited_customers") for layer in (SNAPSHOT, QUARANTINE))
-    history = table.read().drop("action") if table.exists() else feeds.read(LEGACY_HISTORY)
     extract = SNP_CUSTOMER.stage(received_at(feeds.customers, settings.run_ts))
-    concurrently(
-        spark,
-        [
-            lambda: quarantine.replace(scd2.unusable_rows(extract, SNP_CUSTOMER.tracking)),
-            lambda: table.replace(scd2.scd2_merge(history, extract, SNP_CUSTOMER.tracking, settings.run_ts)),
-        ],
-    )
-    return table.read()
+    inherited = feeds.read(LEGACY_HISTORY)
+    return merge_inherited(table, quarantine, inherited, extract, SNP_CUSTOMER.tracking, settings.run_ts)
+
+
+def erase_departed_customers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, retention_days: int = 365
+) -> DataFrame:
+    """Erase the personal data of customers not seen in the retention period, from the archive and both histories.
+
+    Folders that earlier runs wrote are never deleted here. Those that still hold erased values are
+    listed in the audit table ``folders_to_purge``.
+    """
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir)
+    history = StoredHistory(warehouse, SNP_CUSTOMER)
+    archives = CUSTOMER_EXTRACTS, LEGACY_HISTORY
+    stores = {name: Store(warehouse.table(BRONZE, name), feeds.read(name)) for name in archives}
+    stores[SNP_CUSTOMER.name] = history_store(history, feeds, settings.run_ts)
+    everywhere = list(stores.values())
+    if history.quarantine.exists():
+        everywhere.append(Store(history.quarantine, partition_by=MERGE_NO))
+
+    audit = warehouse.table(AUDIT, "erased_customers")
+    retained = DayRange.trailing(settings.business_date, retention_days)
+    erase_departed(everywhere, present_customers(feeds, retained.first), audit, settings.business_date)
+    list_superseded_copies(everywhere, warehouse.table(AUDIT, "folders_to_purge"))
+    rows = {name: store.rows().withColumnRenamed("extract_ts", "valid_from") for name, store in stores.items()}
+    return with_erased_flag(labelled("store", rows).drop(STATE), audit.read())
 
 
 def repair_scd2_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
