@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.functions.aggregates import conditional_sum
 from tellerlake.functions.dates import DayRange, day_of, months_covered
-from tellerlake.functions.money import cents, exact
+from tellerlake.functions.money import cents, exact, from_cents
 from tellerlake.functions.text import folded
 from tellerlake.models.events import activity_events, balance_rows, latest_entry
 from tellerlake.models.vocabulary import CREDIT_CARD
@@ -31,6 +32,30 @@ def current_balances(transactions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def net_positions(enrollments: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
+    """What each holder has and owes. A joint balance is split in whole cents, and the smallest id gets the rest."""
+    held = drop_missing(enrollments, "product_id", "customer_id")
+    holdings = held.select("product_id", "customer_id").distinct()
+    balances = current_balances(transactions, as_of).select("product_id", cents("balance").alias("cents"))
+    accounts = (
+        holdings.groupBy("product_id")
+        .agg(F.count("*").alias("holders"), F.min("customer_id").alias("first_holder"))
+        .join(balances, "product_id", "left")
+    )
+    remainder = F.when(F.col("customer_id") == F.col("first_holder"), F.col("cents") % F.col("holders")).otherwise(0)
+    share = (F.expr("cents DIV holders") + remainder).cast("decimal(18,0)")
+    deposits, debts = conditional_sum(share, share > 0), conditional_sum(-share, share < 0)
+    shares = salted_join(holdings, accounts, ["product_id"], hot=HotKeys.find(held, ["product_id"]))
+    return shares.groupBy("customer_id").agg(
+        F.count("*").alias("accounts"),
+        F.count_if(F.col("holders") > 1).alias("joint_accounts"),
+        F.count_if(F.col("cents").isNull()).alias("accounts_without_balance"),
+        from_cents(deposits).alias("deposits"),
+        from_cents(debts).alias("debts"),
+        from_cents(deposits - debts).alias("net_position"),
+    )
+
+
 def credit_utilization(enrollments: DataFrame, transactions: DataFrame, as_of: date) -> DataFrame:
     """What is owed on each credit card, against the greatest limit on file for it."""
     cards = (

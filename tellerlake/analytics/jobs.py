@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.analytics import accounts, audit, contacts, engagement, ledger, products, sketches, timeline, value
-from tellerlake.functions.dates import DayRange, month_number
+from tellerlake.analytics import (
+    accounts,
+    audit,
+    contacts,
+    engagement,
+    ledger,
+    onboarding,
+    products,
+    settlement,
+    sketches,
+    timeline,
+    value,
+)
+from tellerlake.functions.dates import DayRange
 from tellerlake.functions.keys import CALENDAR
 from tellerlake.models.events import activity_events, movements
 from tellerlake.models.snapshots import CUSTOMER_ATTRIBUTES
@@ -41,6 +53,14 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str, settings: Settin
     )
 
 
+def onboarding_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Follow each month's new customers to a first account, a first transaction and a further account."""
+    feeds = Feeds(spark, data_dir)
+    return onboarding.onboarding_funnel(
+        feeds.customers, feeds.enrollments, movements(feeds.transactions), settings.reported_days
+    )
+
+
 def repeat_contact_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how often a contact is followed by another within a week, by month and channel."""
     return contacts.repeat_contact_rate(Feeds(spark, data_dir).interactions, settings.business_date)
@@ -76,9 +96,19 @@ def credit_utilization(spark: SparkSession, data_dir: str, settings: Settings =
 def monthly_account_balances(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store a monthly balance snapshot per account, carried across quiet days."""
     snapshot = accounts.monthly_balances(Feeds(spark, data_dir).transactions, settings.closed_months)
-    return Warehouse(spark, settings.warehouse_dir).write_table(
-        GOLD, "monthly_account_balances", snapshot, month_number("month_start")
-    )
+    warehouse = Warehouse(spark, settings.warehouse_dir)
+    return warehouse.write_table(GOLD, "monthly_account_balances", snapshot, "month_start")
+
+
+def customer_net_position(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show what each customer has with the bank and owes to it, sharing joint accounts between their holders."""
+    feeds = Feeds(spark, data_dir)
+    return accounts.net_positions(feeds.enrollments, feeds.transactions, settings.business_date)
+
+
+def pending_settlement_lag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how long pending transactions take to settle, and list those that never do."""
+    return settlement.settlement_lags(Feeds(spark, data_dir).transactions, settings.business_date)
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -134,7 +164,9 @@ def customer_timeline_export(spark: SparkSession, data_dir: str, settings: Setti
     documents = timeline.timeline_documents(
         feeds.transactions, feeds.interactions, feeds.enrollments, settings.business_date
     )
-    stored = Warehouse(spark, settings.warehouse_dir, "json").write_table(GOLD, "customer_timelines", documents)
+    # A catalog view would make every reader infer the schema from all of the JSON.
+    exports = Warehouse(spark, settings.warehouse_dir, "json", listed=False)
+    stored = exports.write_table(GOLD, "customer_timelines", documents)
     return stored.select("customer_id", F.inline("events"))
 
 

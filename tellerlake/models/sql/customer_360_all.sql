@@ -5,12 +5,12 @@ SELECT
     customer_id IN (SELECT customer_id FROM window_events) AS is_active90,
     last_transaction_date,
     last_interaction_date,
-    ifnull(txn_count_90d, 0) AS txn_count_90d,
-    ifnull(txn_amount_90d, 0) AS txn_amount_90d,
-    ifnull(total_txn_value_lifetime, 0) AS total_txn_value_lifetime,
-    ifnull(products_held_count, 0) AS products_held_count,
+    coalesce(txn_count_90d, 0) AS txn_count_90d,
+    coalesce(txn_amount_90d, 0) AS txn_amount_90d,
+    coalesce(total_txn_value_lifetime, 0) AS total_txn_value_lifetime,
+    coalesce(products_held_count, 0) AS products_held_count,
     product_types_held,
-    ifnull(total_credit_limit_current, 0) AS total_credit_limit_current,
+    coalesce(total_credit_limit_current, 0) AS total_credit_limit_current,
     TIMESTAMP '2025-09-22 23:00' AS built_at
 FROM dim_customer
 NATURAL LEFT JOIN transaction_activity

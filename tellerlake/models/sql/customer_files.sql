@@ -8,7 +8,7 @@ SELECT * REPLACE (
     trim(first_name, ' ') AS first_name,
     trim(last_name, ' ') AS last_name,
     lower(trim(email, ' ')) AS email,
-    nullif(regexp_replace(regexp_replace(mobile, '[^+0-9]', '', 'g'), '^[+]?63', '0'), '') AS mobile,
+    nullif(regexp_replace(regexp_replace(mobile, '[^0-9+]', '', 'g'), '^[+]?63', '0'), '') AS mobile,
     lower(trim(gender, ' ')) AS gender
 )
 FROM received

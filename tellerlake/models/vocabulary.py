@@ -6,8 +6,9 @@ GENDERS = ("male", "female")
 CHANNELS = ("call", "email", "chat")
 
 SETTLED = "settled"
+PENDING = "pending"
 FAILED = "failed"
-PAYABLE_STATUSES = (SETTLED, "pending")
+PAYABLE_STATUSES = (SETTLED, PENDING)
 
 CREDIT_CARD = "credit card"
 
