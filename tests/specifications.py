@@ -1,9 +1,9 @@
 """Plain SQL statements of what the jobs return.
 
-Each package keeps them in its ``sql`` folder, one file per relation. They are written for DuckDB,
-for clarity and with no regard for scale, and the tests hold the Spark jobs to them. A file that
-builds on others names them in a ``-- uses:`` line. An ``-- include:`` line stands for another
-relation's whole query, which then reads whatever tables are defined around it.
+Each package keeps them in its ``sql`` folder, one file per relation; they are not installed with it.
+They are written for DuckDB, for clarity and with no regard for scale, and the tests hold the Spark
+jobs to them. A file that builds on others names them in a ``-- uses:`` line. An ``-- include:`` line
+stands for another relation's whole query, which then reads whatever tables are defined around it.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+import tellerlake
+
 
 def specified_names() -> set[str]:
     """The relations that have a specification."""
@@ -26,7 +28,7 @@ def specification(name: str) -> str:
 
 @cache
 def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    return {path.stem: path for path in Path(tellerlake.__file__).parent.glob("*/sql/*.sql")}
 
 
 def _text(name: str) -> str:

@@ -1,6 +1,7 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import re
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -17,7 +18,7 @@ from tellerlake.operators.rows import constant_rows
 from tellerlake.operators.skew import HOT_ROWS_SETTING
 from tellerlake.sources.feeds import TABLE_COLUMNS
 from tellerlake.sources.tables import Table
-from tellerlake.specifications import specification
+from tests.specifications import specification
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -27,6 +28,8 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+SQL_TYPES = {"INTEGER": "int", "HUGEINT": "bigint", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
+
 # Small data takes the routes of large data: keys turn hot, and nothing is small enough to broadcast.
 CLUSTER_ROUTES = {HOT_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -53,8 +56,8 @@ def plan_of(df):
     return text.getvalue()
 
 
-def write_feeds(folder, **tables):
-    """Add one Parquet file of tuples to each named input table, and create the others empty."""
+def write_feeds(folder, sealed=True, **tables):
+    """Add one Parquet file of tuples to each named input table, and create the others empty. A marker seals each."""
     for name, columns in TABLE_COLUMNS.items():
         target = Path(folder) / f"{name}.parquet"
         if name in tables or not target.exists():
@@ -65,9 +68,32 @@ def write_feeds(folder, **tables):
                 for index, kind in enumerate(columns.values())
             ]
             pq.write_table(pa.table(arrays, names=list(columns)), target / f"{uuid4().hex}.parquet")
+            if sealed:
+                (target / "_SUCCESS").touch()
     return str(folder)
 
 
+@contextmanager
+def counting_scans(spark, path_part):
+    """Give a list that, after the block, holds the columns of each Parquet scan of files whose path has this part."""
+    executions, scans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def listed():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return executions.executionsList()
+
+    last_id = listed().last().executionId() if listed().nonEmpty() else -1
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield scans
+    newest_first = listed().reverseIterator()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_id:
+        nodes = executions.planGraph(execution.executionId()).allNodes().iterator()
+        while nodes.hasNext():
+            kind, _, details = nodes.next().desc().partition("Location:")
+            if kind.startswith("FileScan parquet") and path_part in details:
+                scans.extend(re.findall(r"ReadSchema: struct<(.+)>", details))
+
+
 def connect(data_dir):
     """An in-process DuckDB connection with a view on every input table."""
     connection = duckdb.connect()
@@ -78,10 +104,12 @@ def connect(data_dir):
 
 
 def assert_matches_specification(df, name, data_dir):
-    """The result has the columns and rows that the SQL states. Only quotients may differ, in their last digits."""
+    """The result has the columns, types and rows that the SQL states. Only quotients may differ, in the last digit."""
     with connect(data_dir) as connection:
         expected = connection.sql(specification(name))
         assert df.columns == expected.columns, f"{df.columns} != {expected.columns}"
+        for (column, kind), stated in zip(df.dtypes, map(str, expected.types)):
+            assert kind == SQL_TYPES.get(stated, stated.lower()), f"{column} is {kind}, not {stated}"
         wanted = sorted(expected.fetchall(), key=_sort_key)
     found = sorted(map(tuple, df.collect()), key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"

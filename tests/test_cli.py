@@ -9,6 +9,8 @@ from tellerlake.sources.warehouse import SILVER
 from tests.small_bank import FEEDS
 from tests.support import write_feeds
 
+REFRESH = ["refresh", "--run-ts", "2025-09-22 23:00"]
+
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
@@ -32,14 +34,16 @@ def landing(tmp_path):
     return tmp_path / "landing"
 
 
-def test_a_refresh_from_landing_files_can_be_queried_with_sql(spark, tmp_path, landing, capsys):
-    assert main(["refresh", "--landing", str(landing), "--warehouse", str(tmp_path / "retail"), "--catalog"]) == 0
+@pytest.mark.parametrize("options", [[], ["--infer-types"]])
+def test_a_refresh_from_landing_files_can_be_queried_with_sql(spark, tmp_path, landing, capsys, options):
+    assert main([*REFRESH, "--landing", str(landing), "--warehouse", str(tmp_path / "retail"), *options]) == 0
+    assert spark.table("retail_staging.stg_customer").count() == 5
     assert "failed: mobile_format on stg_customer.mobile (1)" in capsys.readouterr().out
     assert sorted(row.customer_id for row in spark.table("retail_gold.customer_360").collect()) == [1, 2, 5]
 
 
 def test_a_nightly_refresh_adds_only_new_event_files(landing, warehouse):
-    command = ["refresh", "--new-files", str(landing), "--warehouse", warehouse.root.path]
+    command = [*REFRESH, "--new-files", str(landing), "--warehouse", warehouse.root.path]
     assert main(command) == 0
     (landing / INTERACTIONS / "tomorrow.csv").write_text("header\n10|3|call|2025-09-23\n")
     assert main([*command, "--run-ts", "2025-09-23 23:00"]) == 0
@@ -48,5 +52,11 @@ def test_a_nightly_refresh_adds_only_new_event_files(landing, warehouse):
 
 @pytest.mark.usefixtures("spark")
 def test_a_blocked_refresh_exits_with_an_error(tmp_path, capsys):
-    assert main(["refresh", "--data", write_feeds(tmp_path, **FEEDS), "--strict", "--select", "stg_customer"]) == 1
+    assert main([*REFRESH, "--data", write_feeds(tmp_path, **FEEDS), "--strict", "--select", "stg_customer"]) == 1
     assert "tests failed on ['stg_customer']" in capsys.readouterr().err
+
+
+def test_a_refresh_must_be_given_its_run_time(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["refresh", "--data", str(tmp_path)])
+    assert "required: --run-ts" in capsys.readouterr().err

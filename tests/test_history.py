@@ -2,10 +2,13 @@
 
 import random
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from tellerlake import Settings
+from tellerlake.catalog import run_job
 from tellerlake.models.snapshots import (
     CUSTOMER_ATTRIBUTES,
     SNP_CUSTOMER,
@@ -17,7 +20,8 @@ from tellerlake.operators.repair import overlapping_versions, repair_history
 from tellerlake.operators.scd2 import Tracking, scd2_advance, scd2_merge
 from tellerlake.sources.feeds import CUSTOMERS, ENROLLMENTS, FEED_LAYOUTS, LEGACY_HISTORY, Feeds, as_ddl
 from tellerlake.sources.folders import materialize
-from tests.support import bag, frame, stopping_at
+from tests import small_bank
+from tests.support import bag, frame, stopping_at, write_feeds
 
 RUNS = [datetime(2024, month, 1) for month in range(1, 8)]
 EXTRACT_SCHEMA = "key int, checked string, unchecked int, extract_ts timestamp_ntz"
@@ -54,6 +58,11 @@ def as_frame(spark, rows):
     return frame(spark, EXTRACT_SCHEMA, [(*row[:3], row[3].isoformat()) for row in rows])
 
 
+def advanced(spark, open_versions, rows, tracking, runs):
+    listed = frame(spark, "extract_ts timestamp_ntz", [(run.isoformat(),) for run in runs])
+    return scd2_advance(open_versions, as_frame(spark, [row for row in rows if row[3] in runs]), tracking, listed)
+
+
 @pytest.fixture(params=[False, True], ids=["keep_absent", "close_absent"])
 def tracking(request):
     return Tracking("key", ("key", "checked", "unchecked"), ("checked",), close_deleted=request.param)
@@ -61,15 +70,13 @@ def tracking(request):
 
 def test_many_runs_in_one_pass(spark, tracking):
     rows = random_extracts()
-    assert bag(scd2_advance(None, as_frame(spark, rows), tracking, RUNS)) == merged_row_by_row(
-        rows, tracking.close_deleted
-    )
+    assert bag(advanced(spark, None, rows, tracking, RUNS)) == merged_row_by_row(rows, tracking.close_deleted)
 
 
 def test_later_runs_on_top_of_open_versions(spark, tracking):
     rows = random_extracts()
-    first = scd2_advance(None, as_frame(spark, rows), tracking, RUNS[:2])
-    rest = scd2_advance(first.where("valid_to IS NULL"), as_frame(spark, rows), tracking, RUNS[2:])
+    first = advanced(spark, None, rows, tracking, RUNS[:2])
+    rest = advanced(spark, first.where("valid_to IS NULL"), rows, tracking, RUNS[2:])
     assert bag(first.where("valid_to IS NOT NULL")) + bag(rest) == merged_row_by_row(rows, tracking.close_deleted)
 
 
@@ -123,10 +130,56 @@ def test_closed_versions_are_never_rewritten(spark, cards):
     cards.catch_up(None, card_file(spark), RUNS[2])
     (closed,) = cards.table.latest().contents.folders
     cards.catch_up(None, card_file(spark, card1=100), RUNS[3])
-    assert cards.table.latest().contents.parts["closed"] == [closed]
+    assert [name for name in cards.table.latest().contents.folders if name.endswith("closed")] == [closed]
     assert cards.read().count() == 3
 
 
+def test_any_number_of_runs(spark, tmp_path):
+    hours = [datetime(2024, 1, 1) + timedelta(hours=hour) for hour in range(10_001)]
+    steady, fleeting = small_bank.ENROLLMENTS[:2]
+    archive = [(*steady, str(hour)) for hour in hours] + [(*fleeting, str(hour)) for hour in hours[::2]]
+    customers = [(*small_bank.CUSTOMERS[0], str(hour)) for hour in hours]
+    tables = {"enrollment_extracts": archive, "product_enrollments": [steady], "customer_extracts": customers}
+    feeds = write_feeds(tmp_path, **tables)
+    ends = [*hours[1::2], Settings().run_ts]
+    enrollments = run_job("snp_product_enrollments", spark, feeds)
+    assert bag(enrollments.select("product_id", "valid_from", "valid_to")) == Counter(
+        [(10, hours[0], None), *((11, start, end) for start, end in zip(hours[::2], ends))]
+    )
+    assert bag(run_job("snp_customer", spark, feeds).select("valid_from", "valid_to")) == {(hours[0], None): 1}
+    assert run_job("publish_checked", spark, feeds).where("published").count() == 10_002
+
+
+def test_an_extract_that_reaches_the_archive_too_late_is_refused(spark, cards):
+    def archive(*runs):
+        stamps = F.lit([run.isoformat() for run in runs]).cast("array<timestamp_ntz>")
+        return card_file(spark, card1=100, card2=200).withColumn("extract_ts", F.explode(stamps))
+
+    cards.catch_up(archive(RUNS[1], RUNS[3]), card_file(spark, card1=100), RUNS[4])
+    before = cards.table.latest()
+    with pytest.raises(StaleRunError, match=str(RUNS[2])):
+        cards.catch_up(archive(*RUNS[1:5]), card_file(spark, card1=100), RUNS[5])
+    assert cards.table.latest() == before
+
+
+def test_dimensions_and_marts_build_on_the_stored_history(spark, tmp_path, warehouse):
+    today = Settings(warehouse_dir=warehouse.root.path)
+    tomorrow = Settings(datetime(2025, 9, 23, 23), date(2025, 9, 23), warehouse_dir=warehouse.root.path)
+    first = write_feeds(tmp_path / "first", **small_bank.CLEAN_FEEDS)
+    renamed = (1, "Anita", *small_bank.CUSTOMERS[0][2:])
+    changes = {"customer_raw": [renamed], "product_enrollments": small_bank.ENROLLMENTS[1:]}
+    second = write_feeds(tmp_path / "second", **{**small_bank.CLEAN_FEEDS, **changes})
+
+    run_job("customer_360", spark, first, today)
+    customers = run_job("dim_customer", spark, second, tomorrow).select("first_name", "is_current")
+    assert bag(customers) == Counter([("Ana", False), ("Anita", True), ("Ben", True)])
+    products = run_job("dim_product", spark, second, tomorrow).select("product_id", "is_current")
+    assert bag(products) == Counter([(10, False), (11, True), (12, True), (20, True)])
+    assert bag(run_job("customer_360", spark, second, tomorrow).select("first_name")) == {("Anita",): 1, ("Ben",): 1}
+    with pytest.raises(StaleRunError):
+        run_job("dim_customer", spark, first, today)
+
+
 def test_null_and_conflicting_ids_are_quarantined(spark, warehouse):
     # The customers are made up for the test.
     names = [(1, "Ana"), (1, " Ana "), (2, "Ben"), (2, "Benny"), (None, "Cy")]

@@ -1,7 +1,8 @@
 """Incremental loads end at the same table however they are grouped, ordered, replayed or interrupted."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from tellerlake.functions.dates import DayRange
 from tellerlake.incremental import jobs
 from tellerlake.incremental.high_water import accumulate_values, append_new_rows
 from tellerlake.incremental.restatement import restate_daily_totals
-from tellerlake.incremental.upsert import upsert_transactions
+from tellerlake.incremental.upsert import PERIOD, upsert_transactions
+from tellerlake.models.jobs import snp_customer
+from tellerlake.models.snapshots import StaleRunError
 from tellerlake.sources.feeds import Feeds
-from tellerlake.sources.warehouse import GOLD, QUARANTINE, SILVER
+from tellerlake.sources.warehouse import AUDIT, GOLD, QUARANTINE, SILVER
+from tests.small_bank import CUSTOMERS, FEEDS, FIRST_RUN, LOAD
 from tests.support import assert_matches_specification, bag, stopping_at, write_feeds
 
 
@@ -40,14 +44,14 @@ def test_upserts_in_any_order(warehouse, awkward_dir, transactions, jumbled_load
         upsert_transactions(target, quarantine, jumbled_loads[0])
     for loads in jumbled_loads:
         upsert_transactions(target, quarantine, loads)
-    assert_matches_specification(target.read(), "fact_transactions_upsert", awkward_dir)
+    assert_matches_specification(target.read().drop(PERIOD), "fact_transactions_upsert", awkward_dir)
     assert bag(quarantine.read()) == bag(transactions.where("transaction_id IS NULL OR transaction_date IS NULL"))
 
 
-def test_an_upsert_rewrites_only_the_months_that_it_corrects(warehouse, transactions):
+def test_an_upsert_rewrites_only_the_weeks_that_it_corrects(warehouse, transactions):
     target, quarantine = warehouse.table(SILVER, "current"), warehouse.table(QUARANTINE, "current")
     upsert_transactions(target, quarantine, transactions)
-    before = target.latest().contents.parts
+    before = set(target.read().inputFiles())
 
     corrections = transactions.where("to_date(transaction_date) = '2025-06-25'").withColumn(
         "status", F.lit("written off")
@@ -56,9 +60,9 @@ def test_an_upsert_rewrites_only_the_months_that_it_corrects(warehouse, transact
         "transaction_id", F.lit(10**12)
     )
     upsert_transactions(target, quarantine, corrections.unionByName(newcomers))
-    after = target.latest().contents.parts
-    assert {month for month in before if before[month] != after[month]} == {"202402", "202506"}
-    assert {month for month in before if before[month][0] not in after[month]} == {"202506"}
+    after = set(target.read().inputFiles())
+    assert {Path(file).parent.name for file in after - before} == {"period=2024-02-26", "period=2025-06-23"}
+    assert {Path(file).parent.name for file in before - after} == {"period=2025-06-23"}
 
 
 def test_restatements_in_any_order(warehouse, awkward_dir, jumbled_loads):
@@ -90,6 +94,20 @@ def test_the_mart_from_running_totals(spark, warehouse, awkward_dir, settings, t
     )
 
 
+def test_a_load_that_comes_in_several_files_counts_in_full(spark, tmp_path, settings):
+    feeds = write_feeds(tmp_path / "feeds", **FEEDS)
+
+    def lifetime_value():
+        mart = jobs.customer_360_incremental(spark, feeds, settings)
+        return mart.where("customer_id = 1").first().total_txn_value_lifetime
+
+    assert lifetime_value() == 91
+    for number, load in enumerate([LOAD, "2025-09-22 22:30:00", LOAD], start=1):
+        payment = (200 + number, 1, 10, 1000.0, 0.0, "2025-09-20 10:00:00", "settled", load)
+        write_feeds(feeds, transaction_history=[payment])
+        assert lifetime_value() == 91 + 1000 * number
+
+
 def test_a_repeated_activity_merge_changes_nothing(spark, warehouse, awkward_dir, settings):
     table, change_feed = warehouse.table(GOLD, "customer_activity"), warehouse.table(GOLD, "customer_activity_changes")
     with stopping_at("customer_activity_changes", after_publishing=True):
@@ -108,11 +126,55 @@ def test_merging_the_same_customer_file_again_changes_no_row(spark, awkward_dir,
     assert bag(again) == bag(merged.withColumn("action", F.lit("kept")))
 
 
+def test_the_inherited_history_refuses_older_runs_and_leaves_closed_rows_where_they_are(
+    spark, tmp_path, awkward_dir, settings
+):
+    closed = {file for file in jobs.scd2_merge(spark, awkward_dir, settings).inputFiles() if "is_final=true" in file}
+    renamed = write_feeds(tmp_path / "feeds", customer_raw=[(1, "Anita", *CUSTOMERS[0][2:])])
+    for run_ts in (datetime(2025, 9, 1), settings.run_ts):
+        with pytest.raises(StaleRunError):
+            jobs.scd2_merge(spark, renamed, replace(settings, run_ts=run_ts))
+    later = jobs.scd2_merge(spark, renamed, replace(settings, run_ts=datetime(2025, 9, 23)))
+    assert closed and closed <= set(later.inputFiles())
+    assert set(bag(later.where("action <> 'kept'").select("customer_id"))) == {(1,)}
+
+
+def test_an_interrupted_erasure_is_finished_and_leaves_no_copy(spark, tmp_path, warehouse, settings):
+    # The departed customer is made up for the test.
+    gone = (9, "Zeferino", "Quux", "zq@example.com", "09170000009", "male", "1950-05-05", "2019-01-01")
+    archives = {"customer_extracts": [(*gone, FIRST_RUN)], "legacy_customer_history": [(*gone, FIRST_RUN, None)] * 2}
+    feeds = write_feeds(write_feeds(tmp_path / "feeds", **FEEDS), **archives)
+    with stopping_at("snapshot/snp_customer"):
+        jobs.erase_departed_customers(spark, feeds, settings)
+    rows = jobs.erase_departed_customers(spark, feeds, settings)
+    assert bag(rows.where("erased").select("store", "customer_id", "email", "signup_date")) == {
+        (store, 9, None, date(2019, 1, 1)): count
+        for store, count in [("customer_extracts", 1), ("legacy_customer_history", 2), ("snp_customer", 1)]
+    }
+    assert bag(warehouse.table(AUDIT, "erased_customers").read()) == {(9, settings.business_date, 1): 1}
+    every_file = spark.read.schema("first_name string").parquet(warehouse.root.path, recursiveFileLookup=True)
+    assert {"Ana", "Zeferino"} & {name for (name,) in every_file.collect()} == {"Ana"}
+    assert set(jobs.erase_departed_customers(spark, feeds, settings).inputFiles()) >= {
+        file for file in rows.inputFiles() if "interim" not in file
+    }
+
+
+def test_a_later_erasure_lists_the_folders_that_still_hold_the_values(spark, tmp_path, warehouse, settings):
+    feeds = write_feeds(tmp_path / "feeds", **{**FEEDS, "customer_raw": CUSTOMERS[:3]})
+    snp_customer(spark, feeds, settings)
+    rows = jobs.erase_departed_customers(spark, feeds, settings, retention_days=90)
+    assert set(bag(rows.where("erased").select("customer_id"))) == {(4,)}
+    assert bag(snp_customer(spark, feeds, settings).where("last_name IS NULL").select("customer_id")) == {(4,): 1}
+    ((folder,), *_) = warehouse.table(AUDIT, "folders_to_purge").read().where("contains(folder, 'snapshot')").collect()
+    assert Path(folder).is_dir()
+
+
 def test_rebuilding_one_month_end_replaces_only_that_one(spark, tmp_path, awkward_dir, settings):
     march = DayRange(date(2025, 3, 1), date(2025, 3, 31))
     everything = jobs.customer_360_backfill(spark, awkward_dir, settings)
     assert bag(jobs.customer_360_backfill(spark, awkward_dir, settings, march)) == bag(everything)
-    emptied = jobs.customer_360_backfill(spark, write_feeds(tmp_path / "empty"), settings, march)
+    next_run = replace(settings, run_ts=datetime(2025, 9, 23))
+    emptied = jobs.customer_360_backfill(spark, write_feeds(tmp_path / "empty"), next_run, march)
     assert bag(emptied) == bag(everything.where("as_of <> '2025-03-31'")) != bag(everything)
 
 

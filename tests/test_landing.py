@@ -1,13 +1,18 @@
 """Reading real delimited files. The records and their corruptions are made up for the tests."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
+import pytest
+
+from tellerlake.models.staging import STAGING_MODELS
 from tellerlake.sources.bronze import load_bronze
+from tellerlake.sources.casts import cast_sql
 from tellerlake.sources.delimited import infer_types, lay_out_files, read_delimited, read_lines
-from tellerlake.sources.feeds import FEED_LAYOUTS, INTERACTIONS
+from tellerlake.sources.feeds import FEED_LAYOUTS, INTERACTIONS, Feeds, header_layout
 from tellerlake.sources.warehouse import QUARANTINE
-from tests.support import bag, frame, session_settings
+from tests.small_bank import FEEDS
+from tests.support import bag, frame, session_settings, write_feeds
 
 LAYOUT = {"id": "bigint", "mobile": "string", "day": "date"}
 
@@ -76,3 +81,41 @@ def test_loading_again_replaces_bronze_and_its_quarantine(spark, tmp_path, wareh
     assert bag(spark.table(f"bank_bronze.{INTERACTIONS}")) == {("first.csv", 1, 2, "call", date(2025, 1, 1)): 1}
     assert bag(warehouse.table(QUARANTINE, INTERACTIONS).read()) == {("first.csv", "broken"): 1}
     assert spark.table("bank_bronze.customer_raw").isEmpty()
+
+
+def test_without_a_layout_names_and_types_come_from_all_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id|amount|when\n1|2|2025-01-01\nshort\n")
+    (tmp_path / "b.csv").write_text("id|amount|when\n+2|2.5|2025-01-01 10:00:00\n")
+    rows = read_delimited(spark, str(tmp_path)).drop("file_name")
+    assert rows.dtypes == [("id", "int"), ("amount", "double"), ("when", "timestamp_ntz"), ("bad_line", "string")]
+    assert bag(rows) == Counter(
+        [(1, 2.0, datetime(2025, 1, 1), None), (2, 2.5, datetime(2025, 1, 1, 10), None), (None, None, None, "short")]
+    )
+    (tmp_path / "c.csv").write_text("another|header\n")
+    with pytest.raises(ValueError, match="common header"):
+        read_delimited(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("feed", FEED_LAYOUTS)
+def test_all_text_bronze_is_staged_in_the_declared_types(spark, tmp_path, feed):
+    typed = Feeds(spark, write_feeds(tmp_path, **FEEDS)).read(feed).select(*FEED_LAYOUTS[feed])
+    as_text = typed.select(*(typed[name].cast("string") for name in typed.columns)).toDF(*header_layout(feed))
+    staged, wanted = STAGING_MODELS[feed](as_text), STAGING_MODELS[feed](typed)
+    assert staged.dtypes == wanted.dtypes and bag(staged) == bag(wanted)
+
+
+@pytest.mark.parametrize(
+    ("stored", "declared", "casts"),
+    [
+        ("string", "bigint", {"-7": -7, " 7": None, "+7": None, "9" * 20: None}),
+        ("string", "date", {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-1-1": None}),
+        ("double", "bigint", {7.0: 7, 7.5: None, 1e30: None}),
+        ("int", "date", {20250101: None}),
+        ("date", "timestamp_ntz", {"2025-01-01": datetime(2025, 1, 1)}),
+        ("timestamp_ntz", "date", {"2025-01-01T00:00:00": date(2025, 1, 1), "2025-01-01T10:00:00": None}),
+    ],
+)
+def test_a_value_that_its_type_cannot_hold_becomes_null(spark, stored, declared, casts):
+    values = frame(spark, f"value {stored}", [(value,) for value in casts])
+    converted = values.selectExpr(cast_sql("value", stored, declared))
+    assert [value for (value,) in converted.collect()] == list(casts.values())

@@ -3,20 +3,22 @@
 import math
 import random
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tellerlake import Settings
 from tellerlake.learning import jobs
+from tellerlake.learning.forecasts import behaviour
+from tellerlake.learning.recommendations import learn_recommender, recommend
 from tellerlake.learning.segments import MEASURES, assign_segments
 from tellerlake.sources.feeds import ENROLLMENTS, INTERACTIONS, TRANSACTIONS
 from tellerlake.sources.warehouse import AUDIT, MODELS
-from tellerlake.specifications import specification
 from tests.awkward import awkward_feeds
 from tests.small_bank import FEEDS, LOAD
-from tests.support import bag, connect, write_feeds
+from tests.specifications import specification
+from tests.support import bag, connect, frame, write_feeds
 
 
 @pytest.fixture
@@ -127,6 +129,25 @@ def test_offers_beat_the_most_popular_types(spark, data_dir):
     assert taken > popular_taken
 
 
+def test_a_rare_type_is_offered_to_holders_of_its_companion(spark):
+    basket = "if(id = 0, array('mooring'), if(id < 9, array('mooring', 'yacht'), array('savings')))"
+    baskets = spark.range(20_000).selectExpr("id AS customer_id", f"{basket} AS basket")
+    model = learn_recommender(baskets)
+    assert {row[:2] for row in model.weights.collect()} == {("mooring", "yacht"), ("yacht", "mooring")}
+    offers = recommend(baskets, model).where("product_type = 'yacht' AND customer_id IN (0, 9)")
+    scores = dict(offers.select("customer_id", "score").collect())
+    assert scores[0] > scores[9] + 5
+
+
+@pytest.mark.parametrize(
+    ("history_start", "windows"), [(date(2024, 1, 1), 4), (date(2022, 1, 1), 12), (date(2025, 6, 1), 1)]
+)
+def test_forecasts_learn_from_every_complete_window(spark, history_start, windows):
+    events = frame(spark, "customer_id bigint, day date, amount double", [(1, "2020-01-01", -5.0)])
+    found = behaviour(events, Settings().window, history_start).select("windows_back").collect()
+    assert sorted(back for (back,) in found) == list(range(windows + 1))
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_offers_when_few_types_are_left(spark, awkward_dir):
     check_offers(jobs.next_product_recommendation(spark, awkward_dir).collect(), awkward_dir)

@@ -8,7 +8,7 @@ from tellerlake import Settings
 from tellerlake.analytics.timeline import timeline_documents
 from tellerlake.catalog import run_job
 from tellerlake.models.star import Star
-from tests.support import plan_of
+from tests.support import counting_scans, plan_of, session_settings
 
 
 @pytest.fixture
@@ -53,3 +53,32 @@ def test_timelines_are_cut_to_length_before_the_shuffle(star):
     )
     assert "row_number(), 20, Partial" in plan_of(documents)
     assert shuffles(documents) == 1
+
+
+def test_landing_lines_are_read_without_a_shuffle(spark, sample_dir):
+    assert shuffles(run_job("read_delimited", spark, sample_dir)) == 0
+
+
+@pytest.mark.parametrize(
+    ("job", "path_part", "most"),
+    [
+        ("warehouse_refresh", "transaction", 4),
+        ("warehouse_refresh", "crm_interactions.parquet", 2),
+        ("snp_customer", "customer_extracts", 3),
+        ("snp_product_enrollments", "enrollment_extracts", 3),
+        ("transactions_with_versions", "transaction_history", 2),
+        ("transaction_anomaly_scores", "transaction_history", 3),
+        ("load_bronze", "landing_lines", 3),
+    ],
+)
+def test_passes_over_the_large_inputs(spark, sample_dir, job, path_part, most):
+    with counting_scans(spark, path_part) as scans:
+        run_job(job, spark, sample_dir).write.format("noop").mode("append").save()
+    assert 0 < len(scans) <= most, scans
+
+
+@pytest.mark.parametrize("job", ["check_relationships", "late_arriving_customers"])
+def test_exceptions_are_fetched_without_shuffling_events_to_a_large_dimension(spark, sample_dir, job):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        tree = plan_of(run_job(job, spark, sample_dir))
+    assert not re.search(r"Exchange\nInput \[\d+\]: \[[^\]]*(record_id|moment)", tree)

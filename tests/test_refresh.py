@@ -8,12 +8,15 @@ import pytest
 from tellerlake import Settings
 from tellerlake.models.jobs import dim_customer
 from tellerlake.models.snapshots import StaleRunError
+from tellerlake.models.staging import STAGING_MODELS
 from tellerlake.plans import jobs
 from tellerlake.plans.refresh import FailedTestsError, SelectionError
-from tellerlake.quality.suites import WAREHOUSE_SUITE
+from tellerlake.quality.rules import run_checks
+from tellerlake.quality.suites import STRICT_SUITE, WAREHOUSE_SUITE
+from tellerlake.sources.feeds import Feeds
 from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, SNAPSHOT
 from tests.small_bank import CLEAN_FEEDS, CUSTOMERS, ENROLLMENTS, FEEDS, FIRST_RUN, TRANSACTIONS
-from tests.support import bag, stopping_at, write_feeds
+from tests.support import bag, frame, plan_of, stopping_at, write_feeds
 
 
 @pytest.fixture
@@ -109,7 +112,12 @@ def test_strict_mode_keeps_the_last_good_tables_until_the_feed_is_mended(spark,
     with pytest.raises(FailedTestsError) as error:
         jobs.warehouse_refresh(spark, with_orphans, tomorrow, strict=True)
     assert (error.value.failed, error.value.blocked) == ({"fact_transactions"}, {"customer_360"})
-    assert before.keys() - changed_since(warehouse, before) == {"fact_transactions", "customer_360"}
+    assert before.keys() - changed_since(warehouse, before) == {
+        "dim_date",
+        "dim_time",
+        "fact_transactions",
+        "customer_360",
+    }
 
     jobs.warehouse_refresh(spark, write_feeds(tmp_path / "mended", **raised_limit), tomorrow, strict=True)
     assert (
@@ -131,6 +139,78 @@ def test_a_failed_staging_test_keeps_a_file_out_of_the_history(spark, tmp_path,
     assert not warehouse.table(SNAPSHOT, "snp_customer").exists()
 
 
+@pytest.mark.parametrize("tested_before", [False, True])
+def test_a_strict_selection_cannot_get_past_a_failed_input(spark, tmp_path, warehouse, today, tested_before):
+    repeated = write_feeds(tmp_path / "feeds", **{**CLEAN_FEEDS, "customer_raw": CUSTOMERS[:2] * 2})
+    if tested_before:
+        jobs.warehouse_refresh(spark, repeated, today, select=["stg_customer"])
+    downstream = {"snp_customer", "dim_customer"}
+    with pytest.raises(FailedTestsError) as error:
+        jobs.warehouse_refresh(spark, repeated, today, select=downstream, strict=True)
+    assert (error.value.failed, error.value.blocked) == ({"stg_customer"}, downstream)
+    assert not warehouse.table(SNAPSHOT, "snp_customer").exists()
+
+    jobs.warehouse_refresh(spark, write_feeds(tmp_path / "mended", **CLEAN_FEEDS), today, downstream, strict=True)
+    assert spark.table("bank_silver.dim_customer").count() == 2
+
+
+def test_in_strict_mode_only_a_repeated_product_version_blocks(spark):
+    versions = [("a", "2024-01-01T00:00:00"), ("a", "2025-01-01T00:00:00"), *[("b", "2024-01-01T00:00:00")] * 2]
+    tests = [check for check in STRICT_SUITE if check.model == "dim_product" and "unique" in check.rule.name]
+    dim_product = frame(spark, "enrollment_pk string, valid_from timestamp_ntz", versions)
+    report = run_checks({"dim_product": dim_product}, tests)
+    assert bag(report.select("test", "failures")) == {("unique", 2): 1, ("unique_with_valid_from", 1): 1}
+    assert [check.rule.blocking for check in tests] == [False, True]
+
+
+def test_a_feed_that_changes_within_a_run_is_rebuilt_or_refused(spark, tmp_path, warehouse, today):
+    feeds = write_feeds(tmp_path / "feeds", **CLEAN_FEEDS)
+    jobs.warehouse_refresh(spark, feeds, today)
+    before = versions(warehouse)
+    jobs.warehouse_refresh(spark, write_feeds(feeds, crm_interactions=[(9, 2, "call", "2025-09-01", FIRST_RUN)]), today)
+    assert changed_since(warehouse, before) == {"dim_interactions", "fact_interactions", "customer_360", "test_report"}
+    assert spark.table("bank_silver.dim_interactions").count() == 3
+
+    september = spark.table("bank_silver.fact_transactions").where("transaction_month = '2025-09-01'")
+    assert september.count() == 2 and "PartitionFilters: [isnotnull(transaction_month" in plan_of(september)
+
+    with pytest.raises(StaleRunError, match="different file"):
+        jobs.warehouse_refresh(spark, write_feeds(feeds, customer_raw=CUSTOMERS[2:3]), today)
+
+
+def test_the_staging_views_of_the_catalog_equal_the_staging_models(spark, awkward_dir, today):
+    jobs.warehouse_refresh(spark, awkward_dir, today, select=[stage.__name__ for stage in STAGING_MODELS.values()])
+    reader = spark.newSession()
+    for feed, stage in STAGING_MODELS.items():
+        view, model = reader.table(f"bank_staging.{stage.__name__}"), stage(Feeds(spark, awkward_dir).read(feed))
+        assert view.dtypes == model.dtypes and bag(view) == bag(model)
+
+
+def test_scheduled_runs_carry_the_state_forward(spark, tmp_path, warehouse, today):
+    second_run = "2025-07-01 00:00:00"
+    early_payment = (99, 2, 20, 3.5, 3.5, "2025-06-30 10:00:00", "settled", second_run)
+    tables = {
+        **FEEDS,
+        "customer_raw": CUSTOMERS[:1],
+        "customer_extracts": [(*row, FIRST_RUN) for row in [(1, "Anita", *CUSTOMERS[0][2:]), CUSTOMERS[1]]],
+        "enrollment_extracts": [(*row, second_run) for row in [*ENROLLMENTS[:2], (21, 2, "Credit Card", None, 7.0)]],
+        "transaction_history": [*TRANSACTIONS, early_payment],
+    }
+    feeds = write_feeds(tmp_path / "feeds", **tables)
+    wanted = [
+        (datetime(2025, 1, 1), 2, 2, 2, 0, 0, 0, 0, 0, 0, 0),
+        (datetime(2025, 7, 1), 2, 2, 2, 3, 3, 1, 1, 3.5, 4, 7),
+        (today.run_ts, 1, 3, 2, 5, 4, 9, 2, 83.75, 140, 50000),
+    ]
+    assert sorted(map(tuple, jobs.scheduled_warehouse_runs(spark, feeds, today).collect())) == wanted
+
+    before = versions(warehouse)
+    assert sorted(map(tuple, jobs.scheduled_warehouse_runs(spark, feeds, today).collect())) == wanted
+    with pytest.raises(StaleRunError):
+        jobs.scheduled_warehouse_runs(spark, feeds, replace(today, run_ts=datetime(2025, 8, 1)))
+    assert changed_since(warehouse, before) == {"published_totals"}
+
+
 @pytest.mark.parametrize(("model", "complaint"), [("dim_typo", "unknown"), ("fact_interactions", "dim_customer")])
 def test_an_impossible_selection_is_refused_before_any_work(spark, tmp_path, warehouse, today, model, complaint):
     with pytest.raises(SelectionError, match=complaint):

@@ -8,7 +8,7 @@ import pytest
 
 from tellerlake.analytics import jobs
 from tellerlake.sources.feeds import INTERACTIONS, TRANSACTIONS
-from tellerlake.specifications import specification
+from tests.specifications import specification
 from tests.support import connect, write_feeds
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerlake.catalog import all_jobs, run_job
 from tellerlake.models.dimensions import dim_date, dim_time
 from tellerlake.session import background
-from tellerlake.specifications import specified_names
+from tests.specifications import specified_names
 from tests.support import CLUSTER_ROUTES, assert_matches_specification, plan_of, session_settings
 
 SPECIFIED_JOBS = [name for name in all_jobs() if name in specified_names()]

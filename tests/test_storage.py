@@ -6,10 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tellerlake.sources.folders import materialize, scratch_folder
+from tellerlake.sources.folders import input_digests, materialize, scratch_folder
 from tellerlake.sources.tables import Table
 from tellerlake.sources.warehouse import GOLD, Warehouse
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of, session_settings
 
 
 @pytest.fixture
@@ -32,7 +32,6 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_being_read(spark, table
     table.replace(table.read().where("id > 0"))
     assert ids(table.read()) == [1, 2]
     assert ids(opened_earlier) == [0, 1, 2]
-    assert [Path(folder).is_dir() for folder in table.unused_folders()] == [True]
 
 
 def test_a_failed_write_is_never_seen(spark, table):
@@ -50,24 +49,26 @@ def test_another_handle_sees_new_versions_and_their_tags(spark, table):
     assert (ids(reader.read()), reader.latest().tags) == ([0, 0, 1], {"batch_id": 1})
 
 
-def test_replacing_parts_keeps_the_others_and_can_empty_one(spark, table):
-    part = F.col("id") % 3
-    table.replace(spark.range(6), part)
-    table.replace_parts(spark.range(9, 10), part, ["0", "1"])
-    assert ids(table.read()) == [2, 5, 9]
-    assert ids(table.read(["1"])) == []
-    with pytest.raises(ValueError, match="outside the parts"):
-        table.replace_parts(spark.range(2), part, ["0"])
+def test_replacing_partitions_keeps_the_others_and_can_empty_one(spark, table):
+    numbers = spark.range(10).withColumn("part", F.nullif(F.col("id") % 4, F.lit(3)))
+    table.replace(numbers.where("id < 8"), "part")
+    table.replace_partitions(numbers.where("id = 8"), "part", [0, 1])
+    assert bag(table.read()) == bag(spark.table("bank_gold.numbers")) == bag(numbers.where("id IN (2, 3, 6, 7, 8)"))
 
 
-def test_compaction_merges_only_scattered_parts_and_keeps_progress(spark, table):
-    for batch_id, rows in enumerate([2, 1, 1]):
-        table.append(spark.range(rows), F.col("id"), batch_id=batch_id)
-    tidy_part = table.latest().contents.parts["1"]
-    table.compact(max_folders=2)
-    parts = table.latest().contents.parts
-    assert (len(parts["0"]), parts["1"]) == (1, tidy_part)
-    assert (ids(table.read()), table.latest().tags) == ([0, 0, 0, 1], {"batch_id": 2})
+def test_spark_prunes_the_partitions_of_all_writes(spark, table):
+    for _ in range(2):
+        table.append(spark.range(6).withColumn("part", F.col("id") % 3), "part")
+    for rows in (table.read(), spark.table("bank_gold.numbers")):
+        assert ids(rows.where("part = 1")) == [1, 1, 4, 4]
+        assert "PartitionFilters: [isnotnull(part" in plan_of(rows.where("part = 1"))
+
+
+@pytest.mark.parametrize("width", [4, 32])
+def test_the_number_of_files_does_not_grow_with_the_shuffle_width(spark, table, width):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+        table.replace(spark.range(3000, numPartitions=width).withColumn("part", F.col("id") % 3), "part")
+    assert len(list(Path(table.folder.path).rglob("part-*"))) == 3
 
 
 def test_a_version_number_is_taken_only_once(table):
@@ -84,13 +85,26 @@ def test_formats_lose_no_precision_or_characters(spark, tmp_path, file_format):
     assert bag(Warehouse(spark, str(tmp_path), file_format).write_table(GOLD, "odd", rows)) == bag(rows)
 
 
-def test_a_catalog_view_follows_the_table_when_exposed_again(spark, warehouse, table):
-    table.replace(spark.range(4), F.col("id") % 2)
-    view = warehouse.expose(GOLD, "numbers")
-    assert view == "`bank_gold`.`numbers`"
-    table.replace(spark.range(0), F.col("id") % 2)
-    assert ids(spark.table(view)) == [0, 1, 2, 3]
-    assert ids(spark.table(warehouse.expose(GOLD, "numbers"))) == []
+def test_the_catalog_follows_every_switch_also_for_other_sessions(spark, table):
+    reader, numbers = spark.newSession(), spark.range(4).withColumn("part", F.col("id") % 2)
+    table.replace(numbers, "part")
+    assert ids(reader.table("bank_gold.numbers")) == [0, 1, 2, 3]
+    table.append(numbers.where("id = 3"), "part")
+    assert ids(reader.table("bank_gold.numbers")) == [0, 1, 2, 3, 3]
+    table.replace(numbers.limit(0), "part")
+    assert ids(reader.table("bank_gold.numbers")) == []
+    assert reader.table("bank_gold.numbers").dtypes == numbers.dtypes
+
+
+def test_a_digest_notices_new_and_rewritten_files(spark, tmp_path):
+    def digest():
+        return input_digests({"lines": spark.read.text(str(tmp_path))})["lines"]
+
+    seen = []
+    for name, text in [("a [1]+100%.txt", "x"), ("b.txt", "x"), ("b.txt", "longer")]:
+        (tmp_path / name).write_text(text)
+        seen += [digest(), digest()]
+    assert seen[::2] == seen[1::2] and len(set(seen)) == 3
 
 
 def test_interim_results_lie_in_the_shared_folder(spark):

@@ -3,25 +3,28 @@
 import random
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
 from tellerlake import Settings
 from tellerlake.catalog import run_job
-from tellerlake.models.snapshots import SNP_PRODUCT_ENROLLMENTS, StoredHistory
+from tellerlake.models.snapshots import StaleRunError
 from tellerlake.sources.feeds import ENROLLMENT_EXTRACTS, INTERACTIONS, TRANSACTIONS, Feeds
 from tellerlake.sources.warehouse import BRONZE, GOLD, QUARANTINE
-from tellerlake.streaming.extracts import follow_extracts
 from tellerlake.streaming.ingest import ingest_files
 from tellerlake.streaming.sinks import STATE_DEFAULTS, KeyedTable
 from tests.awkward import RUNS, awkward_feeds
-from tests.support import assert_matches_specification, bag, stopping_at, write_feeds
+from tests.small_bank import ENROLLMENTS, FIRST_RUN
+from tests.support import assert_matches_specification, bag, counting_scans, stopping_at, write_feeds
 
 TABLE_OF_JOB = {
     "stream_fact_transactions": "live_fact_transactions",
     "stream_hourly_totals": "live_hourly_totals",
-    "stream_customer_activity": "live_customer_activity_20250625_20250922",
+    "stream_customer_activity": "live_customer_activity",
     "stream_account_balances": "live_account_balances",
     "stream_contact_after_failure": "live_contacts_after_failures",
     "stream_over_limit_alerts": "over_limit_alerts",
@@ -57,6 +60,31 @@ def test_future_dated_balances_come_into_force_on_their_day(spark, tmp_path, war
     for day, folder in zip(days, arriving_in_waves(tmp_path / "feeds", 3)):
         balances = run_job("stream_account_balances", spark, folder, replace(settings, business_date=day))
     assert_matches_specification(balances, "stream_account_balances", folder)
+    with pytest.raises(StaleRunError):
+        run_job("stream_account_balances", spark, folder, replace(settings, business_date=days[1]))
+
+
+def test_moving_the_activity_window_reads_no_old_file(spark, tmp_path, warehouse):
+    job, waves = "stream_customer_activity", arriving_in_waves(tmp_path / "feeds", 2)
+    today = Settings(warehouse_dir=warehouse.root.path)
+    run_job(job, spark, next(waves), replace(today, business_date=date(2024, 6, 1)))
+    folder = next(waves)
+    with stopping_at(TABLE_OF_JOB[job]):
+        run_job(job, spark, folder, replace(today, business_date=date(2025, 3, 1)))
+    assert_matches_specification(run_job(job, spark, folder, today), job, folder)
+
+    batches = warehouse.table(GOLD, TABLE_OF_JOB[job]).latest().tags["batch_id"]
+    with counting_scans(spark, folder) as scans:
+        run_job(job, spark, folder, replace(today, window_days=7))
+        result = run_job(job, spark, folder, today)
+    assert not scans and warehouse.table(GOLD, TABLE_OF_JOB[job]).latest().tags["batch_id"] == batches
+    assert_matches_specification(result, job, folder)
+
+
+def test_matching_contacts_to_failures_keeps_no_streaming_state(spark, awkward_dir, warehouse):
+    run_job("stream_contact_after_failure", spark, awkward_dir, Settings(warehouse_dir=warehouse.root.path))
+    kept = {path.name for path in Path(warehouse.root.path).glob("*/*/_stream/*")}
+    assert "commits" in kept and "state" not in kept
 
 
 def test_a_running_stream_compacts_its_deltas(spark, tmp_path, warehouse):
@@ -69,19 +97,12 @@ def test_a_running_stream_compacts_its_deltas(spark, tmp_path, warehouse):
         for _ in arriving_in_waves(folder, 4):
             query.processAllAvailable()
             assert len(table.table.latest().contents.folders) <= 2
-            assert bag(table.read()) == bag(Feeds(spark, folder).interactions.groupBy("customer_id").count())
+            counts = bag(Feeds(spark, folder).interactions.groupBy("customer_id").count())
+            assert bag(table.read()) == bag(spark.table("bank_gold.counts").drop("batch_id")) == counts
     finally:
         query.stop()
 
 
-def test_compacting_a_keyed_table_brings_back_no_stale_row(spark, tmp_path, warehouse):
-    table = KeyedTable(warehouse.table(GOLD, "counts"), ["customer_id"])
-    for folder in arriving_in_waves(tmp_path / "feeds", 2):
-        table.follow(Feeds(spark, folder).stream(INTERACTIONS).groupBy("customer_id").count()).awaitTermination()
-    table.table.compact(max_folders=1)
-    assert bag(table.read()) == bag(Feeds(spark, folder).interactions.groupBy("customer_id").count())
-
-
 def test_a_stream_refuses_a_table_that_a_batch_job_filled(spark, tmp_path, warehouse):
     bronze = warehouse.table(BRONZE, INTERACTIONS)
     bronze.replace(spark.range(1))
@@ -110,24 +131,55 @@ def test_each_landed_file_is_loaded_once(tmp_path, warehouse):
     assert bag(quarantine.read()) == {("a.csv", "broken"): 1, ("b.csv", "broken"): 1}
 
 
-def test_half_an_extract_closes_no_key_and_holds_back_later_ones(spark, tmp_path, warehouse):
+def test_ingesting_the_archive_again_adds_only_new_files(spark, tmp_path, warehouse):
+    def delivery(name):
+        return [(name, TRANSACTIONS, 1, "header"), (name, TRANSACTIONS, 2, "1|2|3|4|5|2025-01-01 00:00:00|settled")]
+
+    settings, feeds = Settings(warehouse_dir=warehouse.root.path), tmp_path / "feeds"
+    for lines, names in [(delivery("b 1%.csv"), ["b 1%.csv"]), ([], ["b 1%.csv"]), (delivery("a"), ["a", "b 1%.csv"])]:
+        loaded = run_job("ingest_incremental", spark, write_feeds(feeds, landing_lines=lines), settings)
+        assert sorted(row.file_name for row in loaded.collect()) == names
+    assert spark.table(f"bank_bronze.{TRANSACTIONS}").count() == 2
+
+
+def test_half_an_extract_closes_no_key_until_a_marker_seals_it(spark, tmp_path, warehouse):
+    def deliver(rows, run, sealed):
+        feeds = write_feeds(tmp_path / "feeds", sealed, enrollment_extracts=[(*row, run) for row in rows])
+        history = run_job("stream_enrollment_history", spark, feeds, Settings(warehouse_dir=warehouse.root.path))
+        return sorted(row.product_id for row in history.where("valid_to IS NULL").collect())
+
+    second_run = "2025-04-01 00:00:00"
+    assert deliver(ENROLLMENTS, FIRST_RUN, sealed=True) == [10, 11, 12, 20]
+    assert deliver(ENROLLMENTS[:2], second_run, sealed=False) == [10, 11, 12, 20]
+    assert deliver(ENROLLMENTS[2:3], second_run, sealed=True) == [10, 11, 12]
+    with pytest.raises(StreamingQueryException, match="has passed"):
+        deliver(ENROLLMENTS[3:], second_run, sealed=True)
+    assert warehouse.table(QUARANTINE, ENROLLMENT_EXTRACTS).read().count() == 1
+    assert deliver(ENROLLMENTS[1:], "2025-07-01 00:00:00", sealed=True) == [11, 12, 20]
+
+
+def test_an_extract_short_of_its_control_total_holds_back_later_ones(spark, tmp_path, warehouse):
     rows = awkward_feeds(seed=2)[ENROLLMENT_EXTRACTS]
     first, second, third, *rest = extracts = [[row for row in rows if row[-1] == run] for run in RUNS]
-    totals = {datetime.fromisoformat(run): len(extract) for run, extract in zip(RUNS, extracts)}
-    history = StoredHistory(warehouse, SNP_PRODUCT_ENROLLMENTS)
+    feeds, settings = write_feeds(tmp_path / "feeds"), Settings(warehouse_dir=warehouse.root.path)
+
+    def announce(count):
+        runs, sizes = map(datetime.fromisoformat, RUNS[:count]), map(len, extracts[:count])
+        totals = {"extract_ts": list(runs), "row_count": list(sizes)}
+        pq.write_table(pa.table(totals), f"{feeds}/{ENROLLMENT_EXTRACTS}_totals.parquet")
 
     def deliver(arrived):
-        stream = Feeds(spark, write_feeds(tmp_path / "feeds", enrollment_extracts=arrived)).stream(ENROLLMENT_EXTRACTS)
-        follow_extracts(stream, lambda: totals, warehouse.table(BRONZE, "inbox"), history).awaitTermination()
+        return run_job("stream_enrollment_history", spark, write_feeds(feeds, enrollment_extracts=arrived), settings)
 
-    deliver(first + second[:20] + third)
-    assert history.last_run() == min(totals)
-    assert history.read().where(F.col("valid_to").isNotNull()).isEmpty()
-    with stopping_at("bronze/inbox"):
+    announce(3)
+    versions = deliver(first + second[:20] + third).select("valid_from", "valid_to")
+    assert set(bag(versions)) == {(datetime.fromisoformat(RUNS[0]), None)}
+    with stopping_at("snapshot/snp_product_enrollments", after_publishing=True):
         deliver(second[20:])
     deliver([row for extract in rest for row in extract])
-    assert warehouse.table(BRONZE, "inbox").read().isEmpty()
+    assert warehouse.table(BRONZE, ENROLLMENT_EXTRACTS).read().count() == sum(map(len, rest))
 
-    deliver(first[:5])
-    assert warehouse.table(BRONZE, "inbox").read().count() == 5
-    assert_matches_specification(history.read(), "stream_enrollment_history", str(tmp_path / "feeds"))
+    announce(len(RUNS))
+    history = run_job("stream_enrollment_history", spark, feeds, settings)
+    assert warehouse.table(BRONZE, ENROLLMENT_EXTRACTS).read().isEmpty()
+    assert_matches_specification(history, "stream_enrollment_history", feeds)
