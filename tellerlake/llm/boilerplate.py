@@ -68,7 +68,8 @@ def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataF
     filled = F.filter(F.split(text_or_empty("text"), "\n"), lambda line: line.rlike(WORD))
     # An outer explode, because Spark would compute the lines a second time to filter out pages without any.
     occurrences = pages.select("site", F.explode_outer(F.array_distinct(F.transform(filled, _line_hash))).alias("line"))
-    repeated = occurrences.groupBy("site", "line").agg(F.count("line").alias("pages")).where(F.col("pages") >= min_pages)
+    counts = occurrences.groupBy("site", "line").agg(F.count("line").alias("pages"))
+    repeated = counts.where(F.col("pages") >= min_pages)
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     return repeated.join(totals, "site").where(F.col("pages") / F.col("site_pages") > max_ratio).select("site", "line")
 

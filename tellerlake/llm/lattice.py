@@ -166,5 +166,6 @@ def _split_words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray
     is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
     is_bound[text_bounds] = True
     bounds = np.flatnonzero(is_bound)
-    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(joined)])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
     return words.dictionary_encode(), bounds.searchsorted(text_bounds)

@@ -86,7 +86,7 @@ def learn_lexicon(examples: DataFrame, max_terms: int, seeds: Lexicon = SEED_LEX
     base_rate = n_toxic / n_texts
     counts = examples.select(F.explode_outer(_terms(F.col("text"))).alias("term"), "label").groupBy("term")
     weight = (_wilson_lower_bound(F.sum("label"), F.count("*")) - base_rate) / (1 - base_rate)
-    terms = counts.agg(weight.alias("weight"), F.count_if(F.col("term").isNotNull() & (F.col("label") == 1)).alias("toxic"))
+    terms = counts.agg(weight.alias("weight"), F.count(F.when(F.col("label") == 1, F.col("term"))).alias("toxic"))
     telling = terms.where((F.col("toxic") >= max(_MIN_TEXTS, _MIN_SHARE * n_toxic)) & (F.col("weight") >= _MIN_WEIGHT))
 
     words, stems = dict(seeds.words), dict(seeds.stems)
@@ -102,7 +102,7 @@ def _terms(text: Column) -> Column:
     words = F.regexp_extract_all(F.replace(F.lower(text), F.lit("’"), F.lit("'")), F.lit(_LETTERS), 0)
 
     def with_stems(word: Column) -> Column:
-        stems = (F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit(_STEM_MARK))) for n in STEM_LENGTHS)
+        stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(_STEM_MARK))) for n in STEM_LENGTHS)
         return F.array(word, *stems)
 
     return F.array_compact(F.array_distinct(F.flatten(F.transform(F.array_distinct(words), with_stems))))

@@ -110,7 +110,7 @@ def _merge_headers(fresh: Column, stored: Column) -> Column:
     """The stored headers that aren't updated, then the updates. ``Connection`` can name further protected headers."""
 
     def without(headers: Column, names: Column) -> Column:
-        return bind(names, lambda bound: F.filter(headers, lambda each: ~F.array_contains(bound, F.lower(each["name"]))))
+        return bind(names, lambda left: F.filter(headers, lambda each: ~F.array_contains(left, F.lower(each["name"]))))
 
     def apply(updates: Column) -> Column:
         return F.concat(without(stored, F.transform(updates, lambda each: F.lower(each["name"]))), updates)

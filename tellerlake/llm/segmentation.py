@@ -166,7 +166,8 @@ class _Search:
         delays = self.random.standard_exponential(len(departures)) / masses.take(departures)
         for best in delays.argpartition(most)[:most] if len(delays) > most else range(len(delays)):
             step = departures[best]
-            choices = untaken if step == start else [e for e in self.lattice.edges_beside(path[step]) if e != path[step]]
+            siblings = untaken if step == start else self.lattice.edges_beside(path[step])
+            choices = [edge for edge in siblings if edge != path[step]]
             heapq.heappush(self._queue, _Branch(math.log(math.exp(branch.cost) + delays[best]), path[:step], choices))
 
 

@@ -28,7 +28,8 @@ def canonical_url(url: ColumnOrName) -> Column:
     """
     scheme, port, path = F.lower(_part(url, _SCHEME)), _part(url, _PORT), _part(url, _PATH)
     has_own_port = (port != "") & ~F.concat_ws(":", scheme, port).isin("http:80", "https:443")
-    parameters = F.filter(F.split(_part(url, _QUERY), "&"), lambda each: (each != "") & ~each.rlike(_TRACKING_PARAMETER))
+    listed = F.split(_part(url, _QUERY), "&")
+    parameters = F.filter(listed, lambda each: (each != "") & ~each.rlike(_TRACKING_PARAMETER))
     resource = F.concat(
         scheme,
         F.lit("://"),
