@@ -26,18 +26,27 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from tellerlake.operators.skew import shuffle_width
+from tellerlake.operators.skew import HotKeys, shuffle_width
 
 # One odd multiplier per row of the sketch. A row's counter is the top bits of the product with the address.
 _ROW_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 # With this many counters per row and entry, about one single window in a hundred looks repeated.
 _COUNTERS_PER_ENTRY = 4
 
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_CLEANED = pa.schema(
+    {
+        "id": pa.int64(),
+        "text": pa.binary(),
+        "n_words": pa.int64(),
+        "n_removed": pa.int64(),
+        "removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+    }
+)
 
 
 def remove_repeated_passages(
@@ -55,8 +64,8 @@ def remove_repeated_passages(
     compared as written, whatever the white space between them, and windows are judged on the input.
 
     Every input row is returned, and other columns are ignored. A null text stays null and has no
-    words; a text shorter than a window is never touched. Rows that share an id are ordered by their
-    text, so of two equal rows one stays whole and the other is its repeat. A row without an id has
+    words; a text shorter than a window is never touched. Rows that share an id are put in some order
+    too, so of equal rows one stays whole and the others are its repeats. A row without an id has
     no place in the order: it stays whole and removes nothing. An empty table gives an empty one.
 
     Args:
@@ -72,13 +81,11 @@ def remove_repeated_passages(
         raise ValueError("window_words, block_bytes and shard_bytes must be at least 1")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     (corpus_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    n_blocks, n_shards = (
-        max(shuffle_width(docs.sparkSession), math.ceil((corpus_bytes or 0) / size)) for size in (block_bytes, shard_bytes)
-    )
+    width = shuffle_width(docs.sparkSession)
+    n_blocks, n_shards = (max(width, math.ceil((corpus_bytes or 0) / size)) for size in (block_bytes, shard_bytes))
     steps = _BlockSteps(window_words, n_shards)
 
-    block = F.pmod(F.xxhash64(F.coalesce("id", F.xxhash64("text"))), F.lit(n_blocks))
-    blocks = texts.withColumn("block", block).groupBy("block")
+    blocks = texts.withColumn("block", _block_of(texts, n_blocks)).groupBy("block")
     route = "block bigint, shard bigint"
     sketches = blocks.applyInArrow(lambda rows: steps.sketch(rows), f"{route}, entries array<int>")
     estimates = sketches.groupBy("shard").applyInArrow(_merge_sketches, f"{route}, suspect array<boolean>")
@@ -88,8 +95,7 @@ def remove_repeated_passages(
     )
     repeats = suspects.groupBy("shard").applyInArrow(_group_exactly, "block bigint, repeats array<int>")
     cleaned = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        lambda rows, replies: steps.cut(rows, replies),
-        "id bigint, text binary, n_words bigint, n_removed bigint, removed_spans array<struct<start:bigint,end:bigint>>",
+        lambda rows, replies: steps.cut(rows, replies), from_arrow_schema(_CLEANED)
     )
     return cleaned.select(
         F.col("id").alias(id_col), F.col("text").cast("string").alias(text_col), "n_words", "n_removed", "removed_spans"
@@ -108,6 +114,13 @@ def count_min_estimates(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray
     return estimates
 
 
+def _block_of(texts: DataFrame, n_blocks: int) -> Column:
+    """A block by the hash of the id. The rows of an id that very many have, such as null, are spread by a salt."""
+    hot = HotKeys.find(texts, ["id"])
+    salts = [F.when(hot.include(["id"]), F.xxhash64("text", F.spark_partition_id()))] if hot else []
+    return F.pmod(F.xxhash64("id", *salts), F.lit(n_blocks))
+
+
 @dataclass(frozen=True)
 class _BlockSteps:
     """The steps that see a block's texts. Each sorts them alike, so all number the block's windows alike."""
@@ -153,10 +166,7 @@ class _BlockSteps:
             n_words.append(len(starts))
             first_window += n_windows
         n_removed = [sum(end - start for start, end in each) for each in spans]
-        return pa.table(
-            [rows["id"], pa.array(texts, pa.binary()), n_words, n_removed, pa.array(spans, _SPANS)],
-            names=["id", "text", "n_words", "n_removed", "removed_spans"],
-        )
+        return pa.table([rows["id"], texts, n_words, n_removed, spans], schema=_CLEANED)
 
     def _windows(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The digest of every window, as two numbers, and the id of its document."""
@@ -180,12 +190,15 @@ def _merge_sketches(parts: pa.Table) -> pa.Table:
 
 
 def _group_exactly(suspects: pa.Table) -> pa.Table:
+    """Of equal digests the one with the smallest id is the first, and of those the one from the smallest block."""
     kinds, _ = _number_distinct(_flatten(suspects["digests"]).reshape(-1, 2))
-    ids = _flatten(suspects["ids"])
-    smallest_id = np.full(len(kinds), np.iinfo(np.int64).max)
-    np.minimum.at(smallest_id, kinds, ids)
-    later = np.flatnonzero(ids > smallest_id[kinds])
-    found = pa.ListArray.from_arrays(later.searchsorted(_offsets(suspects["ids"])), _flatten(suspects["windows"])[later])
+    offsets, is_first = _offsets(suspects["ids"]), np.ones(len(kinds), bool)
+    for ranks in (_flatten(suspects["ids"]), suspects["block"].to_numpy().repeat(np.diff(offsets))):
+        smallest = np.full(len(kinds), ranks.max())
+        np.minimum.at(smallest, kinds[is_first], ranks[is_first])
+        is_first &= ranks == smallest[kinds]
+    later = np.flatnonzero(~is_first)
+    found = pa.ListArray.from_arrays(later.searchsorted(offsets), _flatten(suspects["windows"])[later])
     known = suspects.select(["block", "repeats"])
     return pa.concat_tables([known, pa.table([suspects["block"], found], schema=known.schema)])
 

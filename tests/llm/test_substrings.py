@@ -59,6 +59,13 @@ def test_against_brute_force_with_odd_rows(spark, width, sizes):
     assert [row.text for row in cleaned if row.doc_id == 100] == [None]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_of_very_many_equal_rows_in_several_blocks_one_stays_whole(spark):
+    rows = [(7, prose(1)), (None, prose(1)), (9, prose(1))] * 200 + [(8, prose(1, 60)), (1, prose(2))]
+    cleaned = remove_repeated_passages(documents(spark, rows), block_bytes=1000)
+    assert bag(cleaned.drop("text", "removed_spans")) == Counter(row[:3] for row in cleaned_by_hand(rows, 20))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "too short"), (None, None)]])
 def test_tables_without_any_window(spark, rows):
     assert bag(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")) == Counter(rows)
