@@ -7,6 +7,8 @@ stage turns an empty table into an empty one, and reads whole texts of any lengt
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tellerlake.llm.mixing import mix_sources
 from tellerlake.llm.quality_rules import judge_quality
 from tellerlake.llm.segmentation import sample_segmentations
 from tellerlake.llm.simhash import drop_near_duplicates
+from tellerlake.session import build_session
 from tellerlake.sources.folders import materialize
 
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = materialize(stage(spark, docs, sf_dir))
     _, last_stage = STAGES[-1]
     return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a table of documents into token ids for training.")
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
