@@ -35,7 +35,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     A revisit is a record of the server-not-modified profile, or a response with status 304. A full
     response has status 200 and is not truncated. The as-of join runs on headers alone, in slices if
-    one URL has very many captures, and payloads are shuffled once, afterwards.
+    one URL has very many captures, and payloads are joined on afterwards.
 
     Earlier is strict, and of simultaneous responses the one with the greatest record id counts. A
     response that is repeated counts once, and one without an id, URL or date not at all. Every
@@ -56,44 +56,40 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.coalesce("headers", F.array()).alias("headers"),
         *("warc_date", "record_id", "target_uri", "payload"),
     )
+    # Flat keys let the join reuse the shuffle that removes repeated responses.
     originals = (
         captures.where("is_full")
-        .groupBy(_capture_key().alias("original"))
+        .groupBy("url", F.col("warc_date").alias("original_date"), F.col("record_id").alias("original_id"))
         .agg(F.max(F.struct("headers", "payload")).alias("stored"))
     )
-    joined = salted_join(_with_latest_response(captures), originals, ["original"], "left")
+    joined = salted_join(_with_latest_response(captures), originals, ["url", "original_date", "original_id"], "left")
 
     fresh, stored = F.col("revisit.headers"), F.col("stored.headers")
     agree = _validators_agree(fresh, stored)
     outcome = (
-        F.when(F.col("original").isNull(), NO_EARLIER_RESPONSE)
+        F.when(F.col("original_id").isNull(), NO_EARLIER_RESPONSE)
         .when(agree.isNull(), NO_COMMON_VALIDATOR)
         .when(agree, RESOLVED)
         .otherwise(VALIDATOR_MISMATCH)
     )
     is_resolved = F.col("outcome") == RESOLVED
     return joined.withColumn("outcome", outcome).select(
-        *("record_id", "revisit.target_uri", "url", "warc_date", "outcome"),
-        F.col("original.record_id").alias("original_id"),
-        F.col("original.warc_date").alias("original_date"),
+        *("record_id", "revisit.target_uri", "url", "warc_date", "outcome", "original_id", "original_date"),
         F.when(is_resolved, _merge_headers(fresh, stored)).alias("headers"),
         F.when(is_resolved, F.col("stored.payload")).alias("payload"),
     )
 
 
-def _capture_key() -> Column:
-    return F.struct("warc_date", "record_id", F.xxhash64("url").alias("url_hash"))
-
-
 def _with_latest_response(captures: DataFrame) -> DataFrame:
-    """The revisits, each with the key of the latest earlier full response as ``original``."""
+    """The revisits, each with the ``original_date`` and ``original_id`` of the latest earlier full response."""
     details = F.when(~F.col("is_full"), F.struct("target_uri", "headers")).alias("revisit")
     index = materialize(captures.select("url", "warc_date", "is_full", "record_id", details))
     is_known = F.col("url").isNotNull() & F.col("warc_date").isNotNull() & F.col("record_id").isNotNull()
     # Revisits sort before the responses of the same instant, and so don't see them.
     timeline = SlicedWindow(index, ["url"], ["warc_date", "is_full", "record_id"])
-    matched = timeline.add(index, original=greatest_before(F.when(F.col("is_full") & is_known, _capture_key())))
-    return materialize(matched.where(~F.col("is_full")))
+    response = F.struct(F.col("warc_date").alias("original_date"), F.col("record_id").alias("original_id"))
+    matched = timeline.add(index, original=greatest_before(F.when(F.col("is_full") & is_known, response)))
+    return materialize(matched.where(~F.col("is_full")).select(*index.columns, "original.*"))
 
 
 def _validators_agree(fresh: Column, stored: Column) -> Column:
