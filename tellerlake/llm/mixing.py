@@ -96,7 +96,7 @@ def source_targets(sources: DataFrame, budget_share: float, max_epochs: float) -
     """Add each source's ``target``, given its ``source_size`` and ``weight``.
 
     Every source gets the same number of tokens per unit of weight, up to its cap. That level is
-    raised until no further source fills up, and each step brings one number to the driver.
+    raised until no further source fills up, and each step collects just one number.
     """
     size, weight = F.col("source_size"), F.col("weight")
     cap = size * float(max_epochs)

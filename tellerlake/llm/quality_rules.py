@@ -22,7 +22,7 @@ from tellerlake.sources.folders import materialize
 
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-# The driver gets one row per pattern of votes, so at most 3 to this power.
+# One row is collected per pattern of votes, so at most 3 to this power.
 MAX_RULES = 12
 
 # Before seeing data, every rule is taken to be this accurate, with the weight of so many documents.

@@ -75,7 +75,7 @@ def fit_toxicity(
     Args:
         labels: The ids and labels to learn from: 1 for toxic, 0 for clean.
         max_examples: At most this many labels are used, chosen by a hash of the id. It bounds what
-            is broadcast and what the driver holds.
+            is broadcast and what is collected.
         max_terms: The most words and stems to learn.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))

@@ -30,7 +30,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, model_path: str) -> Vocabulary:
-        """Read a model file on the driver.
+        """Read a local model file. Executors don't need it.
 
         A unigram model's scores are its log probabilities. A BPE model only ranks its pieces, so
         they get the probabilities that Zipf's law gives to those ranks. The model must be lossless:
