@@ -18,7 +18,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A refresh compiles far more than the default of 100 classes, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Ten years of months are listed sooner by the driver than by a job.
+    # Ten years of months are listed sooner one by one than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

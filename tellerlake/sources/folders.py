@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -94,8 +94,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     if not shared:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tellerlake-"))
-        shared = context.getCheckpointDir()
+        shared = _local_scratch()
     return Folder(spark, shared) / f"{label}_{uuid4().hex[:16]}"
 
 
@@ -125,3 +124,8 @@ def input_digests(frames: Mapping[str, DataFrame]) -> dict[str, int]:
     ]
     found = dict(reduce(DataFrame.union, listings).groupBy("name").agg(F.bit_xor("file")).collect()) if listings else {}
     return {name: found[name] if name in found else frame.semanticHash() for name, frame in frames.items()}
+
+
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="tellerlake-")
