@@ -28,7 +28,7 @@ TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;\n\"“”„«»]")
 # The same runs of letters, for Spark's regular expressions.
 _LETTERS = r"\p{L}+(?:'\p{L}+)?"
 
-# A stem stands for every word that begins with it, which covers inflections and compounds never seen in training.
+# A stem stands for every longer word that begins with it, which covers unseen inflections and compounds.
 STEM_LENGTHS = (7, 6, 5)
 _STEM_MARK = "*"
 
@@ -66,7 +66,8 @@ class Lexicon:
         distinct = set(tokens)
         found = {}
         for length in sorted(STEM_LENGTHS) if self.stems else ():
-            found |= {token: self.stems[token[:length]] for token in distinct if token[:length] in self.stems}
+            extended = (token for token in distinct if len(token) > length and token[:length] in self.stems)
+            found |= {token: self.stems[token[:length]] for token in extended}
         return found | {token: self.words[token] for token in self.words.keys() & distinct}
 
 
@@ -102,7 +103,7 @@ def _terms(text: Column) -> Column:
     words = F.regexp_extract_all(F.replace(F.lower(text), F.lit("’"), F.lit("'")), F.lit(_LETTERS), 0)
 
     def with_stems(word: Column) -> Column:
-        stems = (F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit(_STEM_MARK))) for n in STEM_LENGTHS)
+        stems = (F.when(F.length(word) > n, F.concat(word.substr(1, n), F.lit(_STEM_MARK))) for n in STEM_LENGTHS)
         return F.array(word, *stems)
 
     return F.array_compact(F.array_distinct(F.flatten(F.transform(F.array_distinct(words), with_stems))))
