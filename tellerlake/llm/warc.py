@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.functions import ColumnOrName, as_column
+from tellerlake.functions import ColumnOrName, as_column, each_of
 
 _BLANK_LINE = "\r\n\r\n"
 _VERSION = "WARC/1."
@@ -49,17 +49,19 @@ def parse_records(records: DataFrame, record_col: str = "record") -> DataFrame:
     is_http = F.substring("block", 1, 5) == F.lit(b"HTTP/")
     inner = sized.withColumn("head", F.when(is_http, _head("block")))
     is_whole = header("warc", "WARC-Truncated").isNull() & (F.length("block") == F.col("declared"))
-    return inner.select(
-        header("warc", "WARC-Record-ID").alias("record_id"),
-        F.lower(header("warc", "WARC-Type")).alias("warc_type"),
-        F.btrim(header("warc", "WARC-Target-URI"), F.lit("<>")).alias("target_uri"),
-        header("warc", "WARC-Date").try_cast("timestamp_ntz").alias("warc_date"),
-        F.btrim(header("warc", "WARC-Profile"), F.lit("<>")).alias("profile"),
-        (~F.coalesce(is_whole, F.lit(False))).alias("truncated"),
-        F.regexp_extract("head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int").alias("status"),
-        F.coalesce(_fields("head"), F.array()).alias("headers"),
-        F.coalesce(_after("block", "head"), "block").alias("payload"),
-    )
+    fields = {
+        "record_id": header("warc", "WARC-Record-ID"),
+        "warc_type": F.lower(header("warc", "WARC-Type")),
+        "target_uri": F.btrim(header("warc", "WARC-Target-URI"), F.lit("<>")),
+        "warc_date": header("warc", "WARC-Date").try_cast("timestamp_ntz"),
+        "profile": F.btrim(header("warc", "WARC-Profile"), F.lit("<>")),
+        "truncated": ~F.coalesce(is_whole, F.lit(False)),
+        "status": F.regexp_extract("head", r"^HTTP/\S+ +(\d{3})", 1).try_cast("int"),
+        "headers": F.coalesce(_fields("head"), F.array()),
+        "payload": F.coalesce(_after("block", "head"), "block"),
+    }
+    # Through a generator, since a filter pushed below a projection would parse the record again for every test.
+    return inner.select(each_of(fields))
 
 
 def header(headers: ColumnOrName, name: str) -> Column:
