@@ -50,13 +50,13 @@ def scheduled_warehouse_runs(spark: SparkSession, data_dir: str, settings: Setti
         row = run_log.scan(run_log.stage(seen))
         if run_log.exists():
             row = row.unionByName(run_log.read().where(F.col("run_ts") < timestamp_literal(run_ts)))
-        run_log.replace(row, run_ts=run_ts.isoformat())
+        run_log.replace(row)
 
-    logged_until = datetime.fromisoformat(run_log.latest().tags.get("run_ts", datetime.min.isoformat()))
     moment = F.col("extract_ts")
-    due = labelled("feed", {feed: rows.select(moment) for feed, rows in archives.items()}).where(
-        (moment > timestamp_literal(logged_until)) & (moment < timestamp_literal(settings.run_ts))
-    )
+    deliveries = labelled("feed", {feed: rows.select(moment).distinct() for feed, rows in archives.items()})
+    due = deliveries.where(moment < timestamp_literal(settings.run_ts))
+    if run_log.exists():
+        due = due.join(run_log.read(), moment == F.col("run_ts"), "left_anti")
     for run_ts, delivered in due.groupBy(moment).agg(F.collect_set("feed")).orderBy(moment).collect():
         is_of_run = moment == timestamp_literal(run_ts)
         files = {feed: archives[feed].where(is_of_run).drop("extract_ts") for feed in delivered}

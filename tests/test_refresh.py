@@ -15,7 +15,7 @@ from tellerlake.quality.rules import run_checks
 from tellerlake.quality.suites import STRICT_SUITE, WAREHOUSE_SUITE
 from tellerlake.sources.feeds import Feeds
 from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, SNAPSHOT
-from tests.small_bank import CLEAN_FEEDS, CUSTOMERS, ENROLLMENTS, FEEDS, FIRST_RUN, TRANSACTIONS
+from tests.small_bank import CLEAN_FEEDS, CUSTOMERS, ENROLLMENTS, FEEDS, FIRST_RUN, LOAD, TRANSACTIONS
 from tests.support import bag, frame, plan_of, stopping_at, write_feeds
 
 
@@ -208,6 +208,8 @@ def test_scheduled_runs_carry_the_state_forward(spark, tmp_path, warehouse, toda
     assert sorted(map(tuple, jobs.scheduled_warehouse_runs(spark, feeds, today).collect())) == wanted
     with pytest.raises(StaleRunError):
         jobs.scheduled_warehouse_runs(spark, feeds, replace(today, run_ts=datetime(2025, 8, 1)))
+    with pytest.raises(StaleRunError):
+        jobs.scheduled_warehouse_runs(spark, write_feeds(feeds, customer_extracts=[(*CUSTOMERS[0], LOAD)]), today)
     assert changed_since(warehouse, before) == {"published_totals"}
 
 
