@@ -21,7 +21,7 @@ from tellerlake.functions import ColumnOrName
 from tellerlake.llm.expressions import ROW, pack, text_or_empty, unpack
 from tellerlake.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tellerlake.operators.components import connected_components
-from tellerlake.operators.skew import salted_join, shuffle_width, with_group_totals
+from tellerlake.operators.skew import salted_join, shuffle_width
 from tellerlake.sources.folders import materialize
 
 HASH_SEED = 42
@@ -59,8 +59,7 @@ def near_duplicate_groups(
         The id, the ``fingerprint``, and ``component_id``: the smallest id in the group.
     """
     prints = materialize(docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle_words).alias("fingerprint")))
-    named = with_group_totals(_components(prints, max_distance), ["component"], {"component_id": F.min("first_id")})
-    labelled = salted_join(prints, named.select("fingerprint", "component_id"), ["fingerprint"])
+    labelled = salted_join(prints, _named_fingerprints(prints, max_distance).drop("first_id"), ["fingerprint"])
     return labelled.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
@@ -75,10 +74,11 @@ def drop_near_duplicates(
     text = F.col(text_col)
     rank = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text"))
     prints = materialize(docs.select(rank.alias("id"), simhash(text, shingle_words).alias("fingerprint")))
-    keepers = _components(prints, max_distance).groupBy("component").agg(F.min("first_id").alias("id"))
-    # Repeated rows collapse on the map side, and the join reuses that shuffle.
-    rows = pack(docs, id=rank).groupBy("id").agg(F.first(ROW).alias(ROW))
-    return unpack(rows.join(keepers, "id", "left_semi"))
+    named = _named_fingerprints(prints, max_distance)
+    keepers = named.where(F.col("first_id") == F.col("component_id")).select(F.to_json("first_id").alias("key"))
+    # Repeated rows collapse on the map side. With a flat key, unlike a struct, the join reuses that shuffle.
+    rows = pack(docs, key=F.to_json(rank)).groupBy("key").agg(F.first(ROW).alias(ROW))
+    return unpack(rows.join(keepers, "key", "left_semi"))
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, block_rows: int = 2048) -> DataFrame:
@@ -112,13 +112,17 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes), bitorder="little").tobytes(), "little", signed=True)
 
 
-def _components(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with its ``first_id`` and a label for its ``component``."""
+def _named_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its own smallest id, ``first_id``, and its group's, ``component_id``."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     linked = connected_components(fingerprint_links(distinct, max_distance), "one", "other")
-    return distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    # Most fingerprints have no link, and only the others go through the naming.
+    roots = linked.select(F.col("component").alias("node"), "component").distinct()
+    members = materialize(linked.unionByName(roots).toDF("fingerprint", "component").join(distinct, "fingerprint"))
+    names = materialize(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = salted_join(members, names, ["component"]).select("fingerprint", "component_id")
+    everyone = distinct.join(named, "fingerprint", "left")
+    return everyone.withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
 def _with_keys(fingerprints: DataFrame) -> DataFrame:
