@@ -26,7 +26,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     edges = edges.where(F.col("node") != F.col("neighbour"))
     while True:
         edges = materialize(edges.distinct())
-        find_hubs = partial(HotKeys.find, _both_ways(edges), ["node"])
+        find_hubs = partial(HotKeys.find_in_stored, _both_ways(edges), ["node"])
         settled, hot = concurrently(links.sparkSession, [_unsettled_nodes(edges).isEmpty, find_hubs])
         if settled:
             return edges.withColumnRenamed("neighbour", "component")

@@ -59,7 +59,21 @@ class HotKeys:
     @classmethod
     def find_each(cls, df: DataFrame, key_sets: Sequence[Sequence[ColumnOrName]]) -> list[HotKeys]:
         """``find`` for several sets of keys, still with one pass over ``df``."""
-        least, width = min_hot_rows(df.sparkSession) if all(key_sets) else 1, shuffle_width(df.sparkSession)
+        return cls._from_sample(df, key_sets, min_hot_rows(df.sparkSession) if all(key_sets) else 1)
+
+    @classmethod
+    def find_in_stored(cls, df: DataFrame, keys: Sequence[ColumnOrName]) -> HotKeys:
+        """``find`` for rows that are cheap to count, such as a written table's.
+
+        One task's share is then known beforehand, so the sample has the same size however many rows
+        there are, and no minimum is needed to keep it small.
+        """
+        share = df.count() // shuffle_width(df.sparkSession)
+        return cls._from_sample(df, [keys], max(share, 1))[0]
+
+    @classmethod
+    def _from_sample(cls, df: DataFrame, key_sets: Sequence[Sequence[ColumnOrName]], least: int) -> list[HotKeys]:
+        width = shuffle_width(df.sparkSession)
         rate = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / least)
         sample = df.sample(rate, seed=1).select(F.posexplode(F.array(*map(_fingerprint, key_sets))).alias("set", "key"))
         # Every set has the same total and fewer than ``width`` hot keys, so these rows hold all of them.

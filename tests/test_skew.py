@@ -50,6 +50,14 @@ def test_only_keys_above_a_fair_share_are_hot(skewed):
     assert not HotKeys.find(skewed.limit(0), ["key"])
 
 
+def test_stored_rows_need_no_minimum_and_several_keys_are_measured_at_once(spark, skewed):
+    by_key, by_id = HotKeys.find_each(skewed, [["key"], ["id"]])
+    assert len(by_key.pieces) == 2 and not by_id
+    with session_settings(spark, {HOT_ROWS_SETTING: "1000000"}):
+        assert not HotKeys.find(skewed, ["key"])
+        assert HotKeys.find_in_stored(skewed, ["key"]).pieces.keys() == by_key.pieces.keys()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
     narrower_keys = frame(spark, "key int, label string", [(7, "a"), (7, "b"), (1, "c"), (None, "d"), (9999, "e")])
