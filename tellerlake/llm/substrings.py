@@ -26,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
@@ -71,7 +71,8 @@ def remove_repeated_passages(
     Args:
         block_bytes: The mean amount of text in a block.
         shard_bytes: The mean amount of text whose windows one shard counts. These two bound the
-            memory of a task, and never change the result.
+            memory of a task, and never change the result. Every block sends every shard a row, so
+            beyond a terabyte raise both with the square root of the corpus, to keep those rows full.
 
     Returns:
         The id, what is left of the text, ``n_words`` before the removal, ``n_removed``, and
@@ -85,15 +86,19 @@ def remove_repeated_passages(
     n_blocks, n_shards = (max(width, math.ceil((corpus_bytes or 0) / size)) for size in (block_bytes, shard_bytes))
     steps = _BlockSteps(window_words, n_shards)
 
+    def by_shard(messages: DataFrame) -> GroupedData:
+        # Shards are all of one size, so dealing them out in turn is more even than by their hash.
+        return messages.repartitionById(width, "shard").groupBy("shard")
+
     blocks = texts.withColumn("block", _block_of(texts, n_blocks)).groupBy("block")
-    route = "block bigint, shard bigint"
+    route = "block bigint, shard int"
     sketches = blocks.applyInArrow(lambda rows: steps.sketch(rows), f"{route}, entries array<int>")
-    estimates = sketches.groupBy("shard").applyInArrow(_merge_sketches, f"{route}, suspect array<boolean>")
+    estimates = by_shard(sketches).applyInArrow(_merge_sketches, f"{route}, suspect array<boolean>")
     suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
         lambda rows, replies: steps.suspects(rows, replies),
         f"{route}, digests array<bigint>, ids array<bigint>, windows array<int>, repeats array<int>",
     )
-    repeats = suspects.groupBy("shard").applyInArrow(_group_exactly, "block bigint, repeats array<int>")
+    repeats = by_shard(suspects).applyInArrow(_group_exactly, "block bigint, repeats array<int>")
     cleaned = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
         lambda rows, replies: steps.cut(rows, replies), from_arrow_schema(_CLEANED)
     )
@@ -253,7 +258,7 @@ def _without_spans(text: bytes, spans: list[tuple[int, int]], starts: np.ndarray
 
 def _addressed(rows: pa.Table, shards: np.ndarray, **lists: pa.ListArray) -> pa.Table:
     """One row from the block of ``rows`` to each of the shards."""
-    return pa.table({"block": pa.repeat(rows["block"][0], len(shards)), "shard": shards.astype(np.int64), **lists})
+    return pa.table({"block": pa.repeat(rows["block"][0], len(shards)), "shard": shards.astype(np.int32), **lists})
 
 
 def _lists(values: np.ndarray, shards: np.ndarray, targets: np.ndarray) -> pa.ListArray:
