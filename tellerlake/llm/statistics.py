@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tellerlake.functions import ColumnOrName
-from tellerlake.llm.expressions import WORD, bind, shingles, text_or_empty, words
+from tellerlake.llm.expressions import WORD, bind, text_or_empty, words
 
 REPEAT_WINDOW = 3
+# Enough for any index into an array.
+_START_BITS = 31
 
 # The commonest function words of English, German, French and Spanish, one language to a line.
 STOP_WORDS = """
@@ -33,7 +37,7 @@ def text_statistics(text: ColumnOrName) -> Column:
     """
     text = text_or_empty(text)
 
-    def counts(tokens: Column, lines: Column) -> Column:
+    def counts(tokens: Column, lines: Column, unusual: Column) -> Column:
         fields = {
             "n_words": F.size(tokens),
             "n_distinct_words": F.size(F.array_distinct(tokens)),
@@ -41,17 +45,22 @@ def text_statistics(text: ColumnOrName) -> Column:
             "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
             "n_repeat_words": _repeat_words(tokens),
             "word_chars": F.length(F.concat_ws("", tokens)),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")),
+            "n_non_letters": F.regexp_count(unusual, F.lit(r"[^\p{L}\s\p{M}]")),
+            "n_capitals": F.regexp_count(unusual, F.lit(r"\p{Lu}")),
+            "n_symbols": F.regexp_count(unusual, F.lit(r"[#*$%&|<>]")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_unfinished_lines": F.size(F.filter(lines, lambda line: ~_ends_sentence(line))),
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in fields.items()))
 
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(words(text), lambda tokens: bind(filled_lines, lambda lines: counts(tokens, lines)))
+    parts = F.struct(
+        words(text).alias("tokens"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Prose is mostly these characters. Without them, the counts of all others have little left to read.
+        F.regexp_replace(text, "[a-z ]+", "").alias("unusual"),
+    )
+    return bind(parts, lambda bound: counts(bound["tokens"], bound["lines"], bound["unusual"]))
 
 
 def _ends_sentence(line: Column) -> Column:
@@ -59,19 +68,31 @@ def _ends_sentence(line: Column) -> Column:
 
 
 def _repeat_words(tokens: Column) -> Column:
-    """Sorting brings equal windows together, so a text of n words takes n log n steps."""
+    """Sorting brings equal windows together, so a text of n words takes n log n steps.
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(window: Column, index: Column) -> Column:
-            return window["text"].isin(F.get(windows, index - 1)["text"], F.get(windows, index + 1)["text"])
+    Numbers sort much faster than text. So the windows are first sorted as a hash above their start,
+    and only those whose hash recurs are then compared by their words.
+    """
 
-        return F.filter(windows, has_twin)
+    def window(start: Column) -> list[Column]:
+        return [F.get(tokens, start + offset) for offset in range(REPEAT_WINDOW)]
 
-    numbered = F.transform(
-        shingles(tokens, REPEAT_WINDOW), lambda text, start: F.struct(text.alias("text"), start.alias("start"))
-    )
-    covered = F.transform(
-        bind(F.sort_array(numbered), repeated),
-        lambda window: F.array(*(window["start"] + offset for offset in range(REPEAT_WINDOW))),
-    )
+    def spelled_out(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**_START_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (REPEAT_WINDOW - 1), F.lit(0)))
+    hashes = F.transform(firsts, lambda _, start: F.shiftleft(F.xxhash64(*window(start)), _START_BITS) + start)
+    suspects = _having_twins(hashes, lambda hashed: F.shiftright(hashed, _START_BITS))
+    repeated = _having_twins(F.transform(suspects, spelled_out), lambda each: each["text"])
+    covered = F.transform(repeated, lambda each: F.array(*(each["start"] + i for i in range(REPEAT_WINDOW))))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _having_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements whose key, which must lead their sort order, is also another's."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, at: key(own).isin(*(key(F.get(ordered, at + side)) for side in (-1, 1))))
+
+    return bind(F.sort_array(values), with_equal_neighbour)
