@@ -56,7 +56,7 @@ class Snapshot:
     def replay(self, earlier: DataFrame, today: DataFrame, run_ts: datetime) -> DataFrame:
         """The whole history up to ``run_ts``, computed from the raw files in one pass and not stored."""
         extracts, runs = self.staged_runs(earlier, today, run_ts)
-        return scd2_advance(None, extracts, self.tracking, runs)
+        return scd2_advance(None, extracts, self.tracking, materialize(runs) if self.tracking.close_deleted else runs)
 
 
 def one_run(spark: SparkSession, run_ts: datetime) -> DataFrame:

@@ -86,12 +86,13 @@ def scd2_advance(
         open_versions: The history's open versions, at most one per key; ``None`` at the first load.
         extracts: The full extracts of the runs, told apart by ``extract_ts``.
         runs: The distinct ``extract_ts`` of the runs, all later than the history. A run may have no rows.
+            Pass a stored list: Spark then knows that it is small, and broadcasts it.
 
     Returns:
         The given versions, closed where needed, and every new one.
     """
-    rows = colocate(_observations(open_versions, extracts, tracking, runs), [tracking.key])
-    return _versions(_sightings(rows, tracking), tracking)
+    rows = colocate(_observations(open_versions, extracts, tracking), [tracking.key])
+    return _versions(_sightings(rows, tracking, runs), tracking)
 
 
 def scd2_advance_with_conflicts(
@@ -102,7 +103,7 @@ def scd2_advance_with_conflicts(
     A conflict's row has its key, and its run as ``valid_from``. Rows are combined before they are
     shuffled, so hot keys need not be looked for.
     """
-    sightings = _sightings(_observations(open_versions, extracts, tracking, runs), tracking)
+    sightings = _sightings(_observations(open_versions, extracts, tracking), tracking, runs)
     conflicts = sightings.where(F.col("row").isNull()).select(tracking.key, "valid_from")
     parts = {False: _versions(sightings, tracking), True: conflicts}
     return union_all(rows.withColumn("is_conflict", F.lit(flag)) for flag, rows in parts.items())
@@ -144,25 +145,24 @@ def scd2_close_deleted(history: DataFrame, extract: DataFrame, key: str, run_ts:
     return history.where(~is_open()).unionByName(ended.drop("_present"))
 
 
-def _observations(
-    open_versions: DataFrame | None, extracts: DataFrame, tracking: Tracking, runs: DataFrame
-) -> DataFrame:
-    """Every keyed row, with its time as ``valid_from`` and, where absence closes a key, the ``next_run`` after it."""
+def _observations(open_versions: DataFrame | None, extracts: DataFrame, tracking: Tracking) -> DataFrame:
+    """Every keyed row, with its time as ``valid_from``. Stored versions have no ``extract_ts``."""
     rows = extracts.select(*tracking.columns, F.col("extract_ts").alias("valid_from"), "extract_ts")
     if open_versions is not None:
         rows = union_all([rows, open_versions.select(*tracking.columns, "valid_from")])
-    if tracking.close_deleted:
-        # The first run follows a null, which is the extract_ts of the stored versions. Written out, the
-        # list of runs has a known size and is broadcast.
-        run = F.lag("extract_ts").over(in_run_order())
-        successors = materialize(runs.select(run.alias("run"), F.col("extract_ts").alias("next_run")))
-        rows = rows.join(successors, F.col("extract_ts").eqNullSafe(F.col("run")), "left")
-    return drop_missing(rows.drop("extract_ts", "run"), tracking.key)
+    return drop_missing(rows, tracking.key)
 
 
-def _sightings(observations: DataFrame, tracking: Tracking) -> DataFrame:
-    times = observations.drop(*tracking.columns).columns
-    return _agreed(observations, [tracking.key, *times], tracking.attributes)
+def _sightings(observations: DataFrame, tracking: Tracking, runs: DataFrame) -> DataFrame:
+    """What each run says of each key and, where absence closes a key, which is the ``next_run`` after it."""
+    per_run = [tracking.key, "valid_from"]
+    if tracking.close_deleted:
+        # The first run follows a null, and so follows the stored versions.
+        run = F.lag("extract_ts").over(in_run_order())
+        successors = runs.coalesce(1).select(run.alias("run"), F.col("extract_ts").alias("next_run"))
+        observations = observations.join(successors, F.col("extract_ts").eqNullSafe(F.col("run")), "left")
+        per_run.append("next_run")
+    return _agreed(observations, per_run, tracking.attributes)
 
 
 def _versions(sightings: DataFrame, tracking: Tracking) -> DataFrame:

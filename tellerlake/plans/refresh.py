@@ -27,7 +27,7 @@ from tellerlake.quality.suites import STRICT_SUITE, WAREHOUSE_SUITE
 from tellerlake.session import background
 from tellerlake.settings import Settings
 from tellerlake.sources.feeds import CUSTOMERS, ENROLLMENTS, INTERACTIONS, TRANSACTIONS
-from tellerlake.sources.folders import input_digests, materialize
+from tellerlake.sources.folders import materialize
 from tellerlake.sources.tables import Table
 from tellerlake.sources.warehouse import AUDIT, BRONZE, GOLD, SILVER, SNAPSHOT, STAGING, Warehouse, create_view
 
@@ -125,7 +125,7 @@ class Refresh:
         self.report = ReportTable(warehouse.table(AUDIT, "test_report"))
         self._models = {model.name: model for model in warehouse_models(warehouse.spark, settings)}
         self._histories = {each.name: StoredHistory(warehouse, each) for each in SNAPSHOTS}
-        self._digests = input_digests(sources)
+        self._digests = warehouse.origins(sources)
         self._staged: dict[str, DataFrame] = {}
         self._staging_locks = {name: Lock() for name in self._models}
 

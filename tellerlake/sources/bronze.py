@@ -12,7 +12,7 @@ from tellerlake.operators.rows import union_all
 from tellerlake.session import concurrently
 from tellerlake.sources.delimited import lay_out_files, parse_inferred, parse_lines, read_lines
 from tellerlake.sources.feeds import FEED_LAYOUTS, header_layout
-from tellerlake.sources.folders import Folder, input_digests, scratch_folder
+from tellerlake.sources.folders import Folder, scratch_folder
 from tellerlake.sources.tables import Contents, Table
 from tellerlake.sources.warehouse import BRONZE, QUARANTINE, Warehouse
 
@@ -50,7 +50,7 @@ def load_feed(warehouse: Warehouse, landing_dir: str, feed: str, infer: bool = F
     """
     bronze = warehouse.table(BRONZE, feed)
     lines = read_lines(warehouse.spark, feed_folder(Folder(warehouse.spark, landing_dir), feed))
-    origin = f"{input_digests({feed: lines})[feed]} {'inferred' if infer else 'declared'}"
+    origin = f"{warehouse.origins({feed: lines})[feed]} {'inferred' if infer else 'declared'}"
     if bronze.latest().tags.get("origin") == origin:
         bronze.announce()
         return

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import partial
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlake.sources.folders import Folder, scratch_folder
+from tellerlake.sources.folders import Folder, input_digests, scratch_folder
 from tellerlake.sources.tables import Table
 
 BRONZE = "bronze"
@@ -42,6 +44,7 @@ class Warehouse:
         self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
         self.file_format = file_format
         self.listed = bool(root) if listed is None else listed
+        self._is_scratch = not root
         self._tables: dict[tuple[str, str], Table] = {}
 
     def table(self, layer: str, name: str) -> Table:
@@ -63,6 +66,10 @@ class Warehouse:
         """The bronze table of a feed."""
         return self.table(BRONZE, feed).read()
 
+    def origins(self, sources: Mapping[str, DataFrame]) -> dict[str, int]:
+        """The ``input_digests`` by which a later run knows the same input. Nothing resumes in a scratch warehouse."""
+        return dict.fromkeys(sources, uuid4().int) if self._is_scratch else input_digests(sources)
+
     def namespace(self, layer: str) -> str:
         """The catalog database of a layer: the root folder's name, then the layer's."""
         return re.sub(r"\W", "_", f"{self.root.path.rpartition('/')[2]}_{layer}", flags=re.ASCII).lower()
