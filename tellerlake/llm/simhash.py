@@ -21,7 +21,7 @@ from tellerlake.functions import ColumnOrName
 from tellerlake.llm.expressions import ROW, pack, text_or_empty, unpack
 from tellerlake.llm.golay import MAX_DISTANCE, fuzzy_keys
 from tellerlake.operators.components import connected_components
-from tellerlake.operators.skew import salted_join, shuffle_width
+from tellerlake.operators.skew import HotKeys, salted_join, shuffle_width
 from tellerlake.sources.folders import materialize
 
 HASH_SEED = 42
@@ -59,7 +59,8 @@ def near_duplicate_groups(
         The id, the ``fingerprint``, and ``component_id``: the smallest id in the group.
     """
     prints = materialize(docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle_words).alias("fingerprint")))
-    labelled = salted_join(prints, _named_fingerprints(prints, max_distance).drop("first_id"), ["fingerprint"])
+    named = _named_fingerprints(prints, max_distance).drop("first_id")
+    labelled = salted_join(prints, named, ["fingerprint"], hot=HotKeys.find_in_stored(prints, ["fingerprint"]))
     return labelled.select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
@@ -120,8 +121,8 @@ def _named_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     roots = linked.select(F.col("component").alias("node"), "component").distinct()
     members = materialize(linked.unionByName(roots).toDF("fingerprint", "component").join(distinct, "fingerprint"))
     names = materialize(members.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    named = salted_join(members, names, ["component"]).select("fingerprint", "component_id")
-    everyone = distinct.join(named, "fingerprint", "left")
+    named = salted_join(members, names, ["component"], hot=HotKeys.find_in_stored(members, ["component"]))
+    everyone = distinct.join(named.select("fingerprint", "component_id"), "fingerprint", "left")
     return everyone.withColumn("component_id", F.coalesce("component_id", "first_id"))
 
 
