@@ -28,8 +28,8 @@ from tellerlake.llm.vocabulary import Vocabulary
 
 _SAMPLE_COLUMNS = "sample_no int, ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
 
-# The text that shares one lattice, which takes about 70 times as much memory.
-_LATTICE_BYTES = 3 * 2**19
+# The text that shares one lattice, which takes about 120 times as much memory. More would save a little time.
+_LATTICE_BYTES = 2**18
 
 
 def sample_segmentations(
