@@ -36,9 +36,9 @@ class Sketcher:
     def sketch(self, text: ColumnOrName) -> Column:
         """The sorted, distinct retained hashes of a whole text, ignoring case and spacing.
 
-        It depends on that text alone, so equal texts have equal sketches whatever else the table
-        holds. A text with fewer words than a shingle is one shingle. The sketch is never null, but
-        empty for a null or blank text, and often for one of a few words.
+        It depends on that text alone, so equal texts and repeated rows have equal sketches, and other
+        columns play no part. A text with fewer words than a shingle is one shingle. The sketch is
+        never null, but empty for a null or blank text, and often for one of a few words.
         """
 
         def all_shingles(tokens: Column) -> Column:

@@ -70,7 +70,8 @@ def drop_near_duplicates(
     """Keep exactly one row, with all its columns, of each of the ``near_duplicate_groups``.
 
     That is the row with the smallest id, null last. A hash of the text decides between equal ids,
-    and of rows equal in id and text any one stays. Null and blank texts form one group.
+    and of rows equal in id and text any one stays. Null and blank texts form one group. Other columns
+    are kept as they are, whatever their names, and an empty table gives an empty one.
     """
     text = F.col(text_col)
     rank = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text).alias("text"))
