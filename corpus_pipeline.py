@@ -37,6 +37,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id, null last, of each group of near copies or repeated rows. Blank texts are one group."""
+    _use_small_arrow_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -48,9 +49,15 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row two sampled segmentations, the same for copies. A null or empty text gets one without ids."""
+    _use_small_arrow_batches(spark)
     return sample_segmentations(docs, load_vocabulary())
 
 
+def _use_small_arrow_batches(spark: SparkSession) -> None:
+    """A task holds its batch of texts several times over outside the heap, and Spark's default is 64 MB."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2 * 2**20))
+
+
 STAGES = [
     ("quality_rules", keep_good_documents),
     ("line_dedup", strip_boilerplate),
