@@ -148,14 +148,16 @@ class _BlockSteps:
         _, is_first = _number_distinct(digests)
         is_suspect = _flatten(estimates.sort_by("shard")["suspect"])
         windows, shards = (each[is_suspect] for each in self._by_shard(digests, np.flatnonzero(is_first)))
-        targets = np.unique(shards)
+        targets, repeats = np.unique(shards), np.flatnonzero(~is_first).astype(np.int32)
+        # Known repeats are only handed back. Spread evenly, those of a very frequent window burden no shard.
+        even_parts = np.linspace(0, len(repeats), len(targets) + 1, dtype=np.int32)
         return _addressed(
             rows,
             targets,
             digests=_lists(digests[windows].ravel(), shards.repeat(2), targets),
             ids=_lists(ids[windows], shards, targets),
             windows=_lists(windows, shards, targets),
-            repeats=_lists(*self._by_shard(digests, np.flatnonzero(~is_first)), targets),
+            repeats=pa.ListArray.from_arrays(even_parts, repeats),
         )
 
     def cut(self, rows: pa.Table, verdicts: pa.Table) -> pa.Table:
