@@ -1,6 +1,6 @@
 """Reports and checks on a few made-up rows, with results worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -152,6 +152,188 @@ def test_each_funnel_stage_needs_the_one_before(report):
     ]
 
 
+def test_each_lookback_window_includes_its_first_day(report):
+    amounts = {"2025-09-20": 0.0, "2025-09-16": 5.0, "2025-09-15": -2.0, "2024-09-23": 100.0, "2024-09-22": 1000.0}
+    ledger = [entry(1, 10, day, amount) for day, amount in amounts.items()]
+    tables = {"transaction_history": ledger, "crm_interactions": [contact(2, "2025-06-25", None)]}
+    columns = "customer_id", "window_days", "txn_count", "txn_amount", "interaction_count"
+    assert set(report("activity_windows", *columns, **tables)) == {
+        *((1, 7, 1, 5, 0), (1, 30, 2, 3, 0), (1, 90, 2, 3, 0), (1, 365, 3, 103, 0)),
+        *((2, 90, 0, 0, 1), (2, 365, 0, 0, 1)),
+    }
+
+
+def test_a_customer_lapses_ninety_days_after_their_last_activity(report):
+    tables = {"transaction_history": [entry(1, 10, "2024-01-10")] * 2, "crm_interactions": [contact(2, "2023-12-31")]}
+    days = {str(day): counts for day, *counts in report("daily_active_customers", **tables)}
+    assert len(days) == 366 + 265
+    assert [days[f"2024-{day}"] for day in ("01-01", "01-10", "01-30", "03-29", "03-30", "04-09")] == [
+        [0, 1, 1, 0, 0],
+        [1, 2, 2, 1, 0],
+        [0, 1, 2, 0, 0],
+        [0, 0, 2, 0, 0],
+        [0, 0, 1, 0, 1],
+        [0, 0, 0, 0, 1],
+    ]
+
+
+def test_a_cohort_is_followed_from_its_own_month(report):
+    days = [(1, "2025-08-05"), (1, "2025-09-01"), (2, "2025-08-31"), (3, None)]
+    signups = [(number, *CUSTOMERS[0][1:7], day) for number, day in days]
+    ledger = [entry(1, 10, "2025-09-02"), entry(2, 20, "2025-08-31", 0.0), entry(3, 30, "2025-09-02")]
+    tables = {"customer_raw": signups, "transaction_history": ledger, "crm_interactions": [contact(2, "2025-09-23")]}
+    assert report("signup_cohort_retention", **tables) == [
+        (date(2025, 8, 1), date(2025, 8, 1), 0, 2, 0, 0.0),
+        (date(2025, 8, 1), date(2025, 9, 1), 1, 2, 1, 0.5),
+    ]
+
+
+def test_a_contact_is_repeated_by_one_within_the_next_seven_days(report):
+    days = [("03-31", "call"), ("03-31", " CALL"), ("04-07", None), ("04-15", "chat"), ("04-15", "call")]
+    assert report("repeat_contact_rate", crm_interactions=[contact(1, f"2025-{day}", kind) for day, kind in days]) == [
+        (date(2025, 3, 1), "call", 1, 1, 1.0),
+        *((date(2025, 4, 1), channel, 1, 0, 0.0) for channel in ("call", "chat", "other")),
+    ]
+
+
+def test_equal_values_share_their_rank_and_their_cumulative_share(report):
+    amounts = {1: 59.5, 2: 20.0, 3: 19.5, 4: -0.5, 5: None, None: 900.0}
+    ledger = [entry(customer, 10, "2025-01-01", amount) for customer, amount in amounts.items()]
+    assert report("customer_value_ranking", transaction_history=ledger) == [
+        (1, 60, 1, 0.6),
+        (2, 20, 2, 1.0),
+        (3, 20, 2, 1.0),
+        (4, -1, 5, 1.0),
+        (5, 0, 4, 1.0),
+    ]
+
+
+def test_the_segment_cube_has_every_subtotal(report):
+    cells = {row[:3]: row[3:] for row in report("customer_segment_cube", **FEEDS)}
+    assert cells["all", "all", "all"] == (5, 3, 80.25, 136, 50000)
+    assert cells["female", "all", "all"] == (2, 1, 80.25, 91, 50000)
+    assert cells["other", "under_30", "0"] == (2, 1, 0, 0, 0)
+    assert sum(customers for customers, *_ in cells.values()) == 5 * 2**3
+
+
+def test_exposure_is_reported_from_the_first_month_end_on_file(report):
+    found = report("credit_exposure_history", **FEEDS)
+    assert sorted((as_of.year, as_of.month, *totals) for as_of, *totals in found) == [
+        (2025, month, *totals)
+        for month in range(1, 9)
+        for totals in (("CREDIT CARD", 2, 1, 50000, 50000), ("SAVINGS", 2, 2, 999, 999))
+    ]
+
+
+def test_the_rollup_adds_amounts_up_but_counts_each_customer_once(report):
+    cells = {row[:2]: row[2:] for row in report("transaction_rollup", **FEEDS)}
+    assert cells["2025-Q2", "all"] == cells["2025-06", "all"] == (2, 1, 10.25, 20)
+    assert cells["all", "CREDIT CARD"] == (2, 1, 100.25, 20)
+    assert cells["all", "SAVINGS"] == (3, 3, 57.25, 0)
+    assert cells["all", "all"] == cells["2025", "all"] == (5, 3, 157.5, 20)
+
+
+def test_the_earliest_of_equally_busy_days_is_the_peak_of_an_hour(report):
+    sundays = [(1, 7, -3.0), (None, 7, 1.0), (1, 14, 1.0), (2, 14, 1.0), (2, 21, None), (3, 28, 1.0)]
+    ledger = [entry(customer, 10, f"2025-09-{day:02}", amount) for customer, day, amount in sundays]
+    slots = {row[:2]: row[2:] for row in report("hourly_transaction_profile", transaction_history=ledger)}
+    assert slots.pop((1, 12)) == (True, 5, 2, 6, 2, date(2025, 9, 7))
+    assert [totals for _, *totals in slots.values()] == [[0, 0, 0, 0, None]] * 167
+
+
+def test_a_lost_value_is_a_change_but_a_new_spelling_is_not(report):
+    ana, ben, *_ = CUSTOMERS
+    today = [(1, "Ana", "Lim", None, *ana[4:]), (*ben[:3], " BEN@example.com", "0917 000 0002", *ben[5:])]
+    assert report("customer_attribute_changes", **{**FEEDS, "customer_raw": today}) == [
+        (1, datetime(2025, 9, 22, 23), "email", "ana@example.com", None),
+        (1, datetime(2025, 9, 22, 23), "last_name", "Cruz", "Lim"),
+    ]
+
+
+def test_an_account_opens_changes_closes_and_reopens(report):
+    files = [(10, 100.0, 1), (10, 200.0, 2), (20, 0.0, 3)]
+    archive = [(account, 1, "Loan", None, limit, f"2025-0{month}-01 00:00:00") for account, limit, month in files]
+    tables = {"enrollment_extracts": archive, "product_enrollments": [(10, 1, "Loan", None, 300.0)]}
+    found = report("enrollment_lifecycle_events", "product_id", "event_ts", "event", "old_limit", "new_limit", **tables)
+    assert [(moment.month, *change) for account, moment, *change in found if account == 10] == [
+        (1, "opened", None, 100),
+        (2, "limit_changed", 100, 200),
+        (3, "closed", 200, None),
+        (9, "reopened", None, 300),
+    ]
+
+
+def test_a_timeline_holds_the_twenty_latest_events(report):
+    tables = {
+        "transaction_history": [entry(1, 10, f"2025-09-{day:02}", number=day) for day in range(1, 24)],
+        "crm_interactions": [contact(1, "2025-09-22", " CALL")],
+        "product_enrollments": [(70, 1, "Savings", "2025-09-22", None)],
+    }
+    timeline = sorted(report("customer_timeline_export", "position", "record_id", "detail", **tables))
+    assert timeline[:3] == [(1, 22, "settled"), (2, 70, "savings"), (3, 1, "call")]
+    assert timeline[3:] == [(position, 25 - position, "settled") for position in range(4, 21)]
+
+
+def test_a_row_is_listed_for_each_value_that_it_lacks(report):
+    tables = {"transaction_history": [entry(None, None, "2025-01-02")], "crm_interactions": [contact(4, None)] * 2}
+    assert report("check_not_null", **tables) == [
+        *[("crm_interactions", "interaction_date", 1, 4, None)] * 2,
+        ("transaction_history", "customer_id", 1, None, date(2025, 1, 2)),
+        ("transaction_history", "product_id", 1, None, date(2025, 1, 2)),
+    ]
+
+
+def test_a_version_overlaps_any_earlier_one_but_not_by_touching_it(report):
+    months = [(1, 6), (2, 3), (4, 5), (5, 5), (6, 7), (7, None), (8, 9)]
+    history = [(*CUSTOMERS[0], *(month and f"2022-0{month}-01 00:00:00" for month in span)) for span in months]
+    found = report("check_scd2_overlap", "valid_from", "earlier_valid_to", legacy_customer_history=history)
+    assert [(start.month, end and end.month) for start, end in found] == [(2, 6), (4, 6), (8, None)]
+
+
+def test_a_feed_is_fresh_for_twelve_hours_and_future_rows_do_not_help(report):
+    tables = {
+        "transaction_history": [entry(1, 10, "2025-01-01", landed="2025-09-22 11:00:00")],
+        "crm_interactions": [(1, 1, "call", None, f"2025-09-22 {time}") for time in ("10:59:59", "23:00:01")],
+        "product_enrollments": [(10, 1, "Savings", "2025-09-20", None)],
+    }
+    assert report("check_freshness", "feed", "age_seconds", "grade", **tables) == [
+        ("crm_interactions", 43201, "warn"),
+        ("customer_raw", None, "error"),
+        ("product_enrollments", 71 * 3600, "error"),
+        ("transaction_history", 43200, "pass"),
+    ]
+
+
+def test_control_totals_explain_every_row_and_cent(report):
+    assert report("mart_control_totals", **FEEDS) == [
+        ("after_window", 1, 40),
+        ("before_window", 2, 15.25),
+        ("counted", 2, 80.25),
+        ("no_customer_id", 0, 0),
+        ("no_date", 0, 0),
+        ("unknown_customer", 1, 7),
+        ("zero_amount", 2, 0),
+    ]
+
+
+def test_a_profile_compares_values_as_they_were_delivered(report):
+    contacts = [contact(1, None, kind) for kind in ("call", "call", "Call ", " ", "", None)]
+    profiles = {row[:2]: row[2:] for row in report("feed_column_profile", crm_interactions=contacts)}
+    assert len(profiles) == 26
+    assert profiles["crm_interactions", "interaction_type"] == (6, 1, 4, 2, 2, 5)
+    assert profiles["crm_interactions", "interaction_date"] == (6, 6, 0, 0, None, None)
+    assert profiles["customer_raw", "email"] == (0, 0, 0, 0, 0, None)
+
+
+def test_a_balance_must_follow_from_the_last_entry_that_did_not_fail(report):
+    steps = [(10.0, 10.0, "settled"), (5.0, 10.0, " FAILED"), (0.1, 10.1, None), (0.2, 10.31, None), (1.0, 11.31, None)]
+    ledger = [entry(1, 10, f"2025-01-0{day}", *step, number=day) for day, step in enumerate(steps, start=1)]
+    ledger.append(entry(1, 10, "2025-01-03", 99.0, 99.0, number=3, landed="2025-01-03 22:00:00"))
+    columns = "transaction_id", "expected_balance", "difference"
+    found = report("balance_reconciliation", *columns, transaction_history=ledger)
+    assert found == [(4, Decimal("10.30"), Decimal("0.01"))]
+
+
 @pytest.mark.parametrize(
     ("job", "columns", "wanted"),
     [
