@@ -25,6 +25,9 @@ SEPARATOR = "|"
 # The types that can be inferred, in order of preference. A column that fits none is a string.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
 
+# The endings of the files that Spark decompresses, whose size says little about their text's.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
+
 
 def lay_out_files(lines: DataFrame, folder: str, piece_lines: int = 100_000, by: Sequence[str] = ()) -> None:
     """Add archived lines (``file_name``, ``line_no``, ``line_text``) to a landing folder as files.
@@ -52,10 +55,14 @@ def lay_out_files(lines: DataFrame, folder: str, piece_lines: int = 100_000, by:
     ordered.drop("line_no").write.mode("append").partitionBy(*folders).text(folder)
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every line under a folder, with its delivery's ``file_name`` and the file split it came from."""
+def scan_text(reader: DataFrameReader | DataStreamReader, folder: str, files: Column | str = "true") -> DataFrame:
+    """Every line under a folder, with its delivery's ``file_name`` and the file split it came from.
+
+    Args:
+        files: A condition on ``_metadata``. Files that fail it are not opened.
+    """
     path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return reader.text(folder, recursiveFileLookup=True).select(
+    return reader.text(folder, recursiveFileLookup=True).where(files).select(
         _delivery_name(path),
         F.xxhash64(path, start).alias("split"),
         (start == 0).alias("first_split"),
@@ -88,9 +95,19 @@ def mark_headers(scanned: DataFrame) -> DataFrame:
     return scanned.mapInArrow(flag, "file_name string, is_header boolean, line_text string")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name``, ``is_header`` and ``line_text`` of every line under a folder."""
-    return mark_headers(scan_text(spark.read, folder))
+def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = 4 * 2**20) -> DataFrame:
+    """The ``file_name``, ``is_header`` and ``line_text`` of every line under a folder.
+
+    Args:
+        whole_file_bytes: Uncompressed files up to this size are read in one piece, which numbers their
+            lines without leaving the JVM. The others go through ``mark_headers``, with the same result.
+    """
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(is_small)
+    named = files.select(_delivery_name(F.col("_metadata.file_path")), _lines_of(F.col("value")).alias("lines"))
+    numbered = named.select("file_name", F.posexplode_outer("lines").alias("position", "line_text"))
+    whole = numbered.select("file_name", (F.col("position") == 0).alias("is_header"), "line_text")
+    return whole.unionByName(mark_headers(scan_text(spark.read, folder, ~is_small)))
 
 
 def split_fields(line: Column, sep: str = SEPARATOR) -> Column:
@@ -165,6 +182,11 @@ def infer_types(lines: DataFrame, file_columns: list[str], sep: str = SEPARATOR)
     )
 
 
+def _lines_of(text: Column) -> Column:
+    """A file's lines as Spark's line reader gives them: no byte order mark, and no line after the last break."""
+    return F.split(F.regexp_replace(text, r"\A\uFEFF|(?:\r\n?|\n)\z", ""), r"\r\n?|\n")
+
+
 def _records(lines: DataFrame, sep: str) -> DataFrame:
     records = lines.where(~F.col("is_header") & (F.trim("line_text") != ""))
     return records.withColumn("fields", split_fields(F.col("line_text"), sep))

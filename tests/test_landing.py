@@ -1,5 +1,6 @@
 """Reading real delimited files. The records and their corruptions are made up for the tests."""
 
+import gzip
 from collections import Counter
 from datetime import date, datetime
 
@@ -119,3 +120,14 @@ def test_a_value_that_its_type_cannot_hold_becomes_null(spark, stored, declared,
     values = frame(spark, f"value {stored}", [(value,) for value in casts])
     converted = values.selectExpr(cast_sql("value", stored, declared))
     assert [value for (value,) in converted.collect()] == list(casts.values())
+
+
+def test_small_files_are_read_whole_with_the_same_result_as_large_ones(spark, tmp_path):
+    texts = ["id\n1\n\n\t\n2", "\ufeffid\r\n1\r\n\r\n", "id\r1\r", "\n", "\nid\n", "id\né\u2028\x85\x0b\ufeff\n", ""]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number} +%.txt").write_bytes(text.encode())
+    assert read_lines(spark, str(tmp_path)).where("is_header").count() == len(texts) - 1
+    (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(texts[0].encode()))
+    whole, mixed, line_by_line = (bag(read_lines(spark, str(tmp_path), size)) for size in (1000, 6, 0))
+    assert whole == mixed == line_by_line
+    assert whole["packed.txt.gz", False, "\t"] == whole["1 +%.txt", True, "id"] == 1
