@@ -60,8 +60,15 @@ def fact_interactions(staged: DataFrame, calendar: DayRange = CALENDAR) -> DataF
 
 def fact_product_enrollments(staged: DataFrame, dim_product: DataFrame, calendar: DayRange = CALENDAR) -> DataFrame:
     """One row per enrollment and version of its account valid on the enrollment date, or one without."""
+    often_listed = HotKeys.find(staged, ["product_id"])
     matched = point_in_time_join(
-        staged, dim_product, "product_id", midnight("enrollment_date"), {"product_enrollment_pk": "enrollment_pk"}
+        staged,
+        dim_product,
+        "product_id",
+        midnight("enrollment_date"),
+        {"product_enrollment_pk": "enrollment_pk"},
+        hot=often_listed,
+        crowded=_crowded_accounts(dim_product, often_listed),
     )
     return matched.select(
         date_key("enrollment_date", calendar).alias("enrollment_date_pk"),
@@ -98,8 +105,14 @@ def counted_versions(staged: DataFrame, dim_product: DataFrame) -> DataFrame:
     return counted.select(F.col("enrollment_pk").alias("product_enrollment_pk"), "fact_rows")
 
 
-def transactions_with_versions(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Every transaction with its customer's version, once for each valid version of its account."""
+def transactions_with_versions(
+    fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, often_listed: HotKeys | None = None
+) -> DataFrame:
+    """Every transaction with its customer's version, once for each valid version of its account.
+
+    Args:
+        often_listed: The hot accounts of today's enrollment file.
+    """
     events = fact.select("transaction_pk", "customer_id", "product_id", "transaction_amount", "transaction_ts")
     hot_customers, hot_accounts = HotKeys.find_each(events, [["customer_id"], ["product_id"]])
     with_customer = point_in_time_join(
@@ -112,6 +125,7 @@ def transactions_with_versions(fact: DataFrame, dim_customer: DataFrame, dim_pro
         "transaction_ts",
         {"enrollment_pk": "enrollment_pk", "product_type": "product_type", "product_valid_from": "valid_from"},
         hot=hot_accounts,
+        crowded=_crowded_accounts(dim_product, often_listed),
     )
 
 
@@ -124,3 +138,11 @@ def interactions_with_versions(staged: DataFrame, dim_customer: DataFrame) -> Da
         midnight("interaction_date"),
         {"customer_valid_from": "valid_from", "email": "email", "mobile": "mobile", "is_current": "is_current"},
     )
+
+
+def _crowded_accounts(dim_product: DataFrame, often_listed: HotKeys | None) -> HotKeys | None:
+    """The accounts with too many versions for one task, looked for only if the enrollment file has hot accounts.
+
+    The file alone cannot tell, as an account's many rows may be copies that make a single version.
+    """
+    return HotKeys.find(dim_product, ["product_id"]) if often_listed else None

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.models import dimensions, facts, mart, staging
 from tellerlake.models.snapshots import SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS, Snapshot, StoredHistory
 from tellerlake.models.star import Star
+from tellerlake.session import concurrently
 from tellerlake.settings import DEFAULTS, Settings
 from tellerlake.sources.feeds import Feeds
 from tellerlake.sources.warehouse import GOLD, SILVER, Warehouse, create_view
@@ -83,7 +84,10 @@ def fact_product_enrollments(spark: SparkSession, data_dir: str, settings: Setti
 def transactions_with_versions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attach to every transaction the customer and product versions valid when it happened."""
     star = Star(spark, data_dir, settings)
-    return facts.transactions_with_versions(star.fact_transactions, star.dim_customer, star.dim_product)
+    customers, products, often_listed = concurrently(
+        spark, [lambda: star.dim_customer, lambda: star.dim_product, lambda: star.often_listed_accounts]
+    )
+    return facts.transactions_with_versions(star.fact_transactions, customers, products, often_listed)
 
 
 def interactions_with_versions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -54,6 +54,11 @@ class Star:
         """Today's enrollments."""
         return staging.stg_product_enrollments(self.feeds.enrollments)
 
+    @cached_property
+    def often_listed_accounts(self) -> HotKeys:
+        """The accounts that have too many rows in today's file for one task."""
+        return HotKeys.find(self.feeds.enrollments, ["product_id"])
+
     @cached_property
     def staged_interactions(self) -> DataFrame:
         """The keyed contacts."""
@@ -81,9 +86,7 @@ class Star:
         """What each customer holds. The product dimension is needed twice, so it is computed once."""
         dim_product = materialize(self.dim_product)
         enrollments = facts.counted_enrollments(self.staged_enrollments, dim_product)
-        return mart.product_holdings(
-            enrollments, dim_product, "fact_rows", HotKeys.find(self.feeds.enrollments, ["product_id"])
-        )
+        return mart.product_holdings(enrollments, dim_product, "fact_rows", self.often_listed_accounts)
 
     def profiles(self, *transaction_metrics: DataFrame) -> DataFrame:
         """The profile of every current customer. Unless given, transaction metrics come from the whole fact."""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions import ColumnOrName, as_column
 from tellerlake.functions.aggregates import zero_if_null
 from tellerlake.functions.dates import timestamp_literal
+from tellerlake.operators.rows import union_all
 from tellerlake.operators.skew import HotKeys, salted_join
 from tellerlake.operators.versions import current_rows, valid_at
 from tellerlake.sources.folders import materialize
@@ -50,6 +51,7 @@ def point_in_time_join(
     columns: Mapping[str, str],
     how: str = "left",
     hot: HotKeys | None = None,
+    crowded: HotKeys | None = None,
 ) -> DataFrame:
     """Attach each version of the row's key that was valid at ``moment``.
 
@@ -58,6 +60,9 @@ def point_in_time_join(
 
     Args:
         columns: Names to add, each with the version's column that fills it.
+        how: ``left`` or ``inner``.
+        crowded: The hot keys of ``versions``, such as an account with very many holders. Their
+            versions are spread over many tasks too.
     """
     wanted = versions.select(
         key,
@@ -65,7 +70,11 @@ def point_in_time_join(
         F.col("valid_to").alias("_to"),
         *(F.col(source).alias(name) for name, source in columns.items()),
     )
-    return salted_join(df, wanted, [key], how, valid_at(as_column(moment), "_from", "_to"), hot).drop("_from", "_to")
+    is_valid = valid_at(as_column(moment), "_from", "_to")
+    hot = HotKeys.find(df, [key]) if hot is None else hot
+    if crowded:
+        return _join_in_pieces(df, wanted, key, how, is_valid, hot, crowded).drop("_from", "_to")
+    return salted_join(df, wanted, [key], how, is_valid, hot).drop("_from", "_to")
 
 
 def join_current(fact: DataFrame, dim: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
@@ -104,3 +113,25 @@ def possible_matches(stored: DataFrame, arriving: DataFrame, columns: Sequence[s
     digest = F.xxhash64(*columns).alias("_digest")
     wanted = materialize(arriving.select(digest).distinct())
     return stored.select("*", digest).join(wanted, "_digest", "left_semi").drop("_digest")
+
+
+def _join_in_pieces(
+    df: DataFrame, versions: DataFrame, key: str, how: str, is_valid: Column, hot: HotKeys, crowded: HotKeys
+) -> DataFrame:
+    """Deal a crowded key's versions into pieces numbered from 1, and let each of its rows visit them all.
+
+    No such piece can tell that a row has no version at all. Piece 0 can: it holds the key's distinct
+    spans of validity, of which the runs allow only few. Other keys have their versions in piece 0.
+    """
+    is_crowded = crowded.include([key])
+    dealt = 1 + F.pmod(F.xxhash64(F.spark_partition_id(), *versions.columns), crowded.salts([key]))
+    pieces = versions.withColumns({"_piece": F.when(is_crowded, dealt).otherwise(0), "_is_version": F.lit(True)})
+    spans = versions.where(is_crowded).select(key, "_from", "_to").distinct()
+    stand_ins = spans.withColumns({"_piece": F.lit(0), "_is_version": F.lit(False)})
+
+    own_key = [F.col(key).try_cast(versions.schema[key].dataType)]
+    last_piece = F.when(F.col(key).isNotNull() & crowded.include(own_key), crowded.salts(own_key)).otherwise(0)
+    visits = df.withColumn("_visited", F.explode(F.sequence(F.lit(0), last_piece)))
+    meets = is_valid & (F.col("_visited") == F.col("_piece"))
+    joined = salted_join(visits, union_all([pieces, stand_ins]), [key], how, meets, hot)
+    return joined.where(F.coalesce("_is_version", F.col("_visited") == 0)).drop("_visited", "_piece", "_is_version")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tellerlake.operators.joins import point_in_time_join
 from tellerlake.operators.ordered import (
     SlicedWindow,
     greatest_before,
@@ -71,6 +72,18 @@ def test_a_salted_join_spreads_identical_rows(spark):
     assert largest_task_share(salted_join(copies, frame(spark, "key int", [(7,)]), ["key"])) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_the_versions_of_a_crowded_key_are_spread(spark, skewed, how):
+    start = F.col("id") % 2 * 10
+    versions = skewed.withColumns({"valid_from": start, "valid_to": F.when(start == 0, 5)})
+    moments = [(7, 0), (7, 0), (7, 5), (7, 99), (7, None), (1, 3), (9999, 3), (None, 3)]
+    events, crowded = frame(spark, "key int, moment int", moments), HotKeys.find(versions, ["key"])
+    plain = point_in_time_join(events, versions, "key", "moment", {"version": "id"}, how)
+    spread = point_in_time_join(events, versions, "key", "moment", {"version": "id"}, how, crowded=crowded)
+    assert spread.dtypes == plain.dtypes and bag(spread) == bag(plain)
+    assert largest_task_share(spread) < 0.2 < 0.9 < largest_task_share(plain)
+
+
 def test_a_full_join_is_refused(skewed):
     with pytest.raises(ValueError, match="cannot be salted"):
         salted_join(skewed, skewed, ["key"], "full")
