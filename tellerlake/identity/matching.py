@@ -41,10 +41,12 @@ def duplicate_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     near = similar.withColumnsRenamed({"text_a": "name", "text_b": "other_name"})
 
     hot = HotKeys.find(rows, person)
-    one_side = salted_join(people, same.unionByName(near), person, hot=hot).select(
+    # Names compress so well that Spark, going by the size of the files, would broadcast every customer.
+    ids = people.hint("merge")
+    one_side = salted_join(ids, same.unionByName(near), person, hot=hot).select(
         F.col("customer_id").alias("other_id"), "date_of_birth", F.col("other_name").alias("name"), "distance"
     )
-    pairs = salted_join(people, one_side, person, condition=F.col("customer_id") != F.col("other_id"), hot=hot)
+    pairs = salted_join(ids, one_side, person, condition=F.col("customer_id") != F.col("other_id"), hot=hot)
     smaller = F.least("customer_id", "other_id").alias("customer_id_a")
     larger = F.greatest("customer_id", "other_id").alias("customer_id_b")
     return pairs.groupBy(smaller, larger).agg(F.min("distance").alias("distance"))

@@ -114,5 +114,6 @@ def _compare(entries: DataFrame, max_edits: int) -> DataFrame:
     edited = entries.where("edited").select("bucket", "block", F.col("text").alias("text_b"))
     in_order = F.struct(F.length("text_a"), "text_a") < F.struct(F.length("text_b"), "text_b")
     distance = F.levenshtein("text_a", "text_b", max_edits)
-    close = edited.join(originals, ["bucket", "block"]).where(in_order & (distance >= 0))
+    # Spark takes either side to be the size of the texts' files, and would broadcast dozens of entries per text.
+    close = edited.join(originals.hint("merge"), ["bucket", "block"]).where(in_order & (distance >= 0))
     return close.select("block.*", "text_a", "text_b", distance.alias("distance"))

@@ -76,7 +76,19 @@ def write_feeds(folder, sealed=True, **tables):
 @contextmanager
 def counting_scans(spark, path_part):
     """Give a list that, after the block, holds the columns of each Parquet scan of files whose path has this part."""
-    executions, scans = spark._jsparkSession.sharedState().statusStore(), []
+    scans = []
+    with executed_steps(spark) as steps:
+        yield scans
+    for step in steps:
+        kind, _, details = step.partition("Location:")
+        if kind.startswith("FileScan parquet") and path_part in details:
+            scans.extend(re.findall(r"ReadSchema: struct<(.+)>", details))
+
+
+@contextmanager
+def executed_steps(spark):
+    """Give a list that, after the block, describes each step of every plan that it ran."""
+    executions, steps = spark._jsparkSession.sharedState().statusStore(), []
 
     def listed():
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -84,14 +96,12 @@ def counting_scans(spark, path_part):
 
     last_id = listed().last().executionId() if listed().nonEmpty() else -1
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        yield scans
+        yield steps
     newest_first = listed().reverseIterator()
     while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_id:
         nodes = executions.planGraph(execution.executionId()).allNodes().iterator()
         while nodes.hasNext():
-            kind, _, details = nodes.next().desc().partition("Location:")
-            if kind.startswith("FileScan parquet") and path_part in details:
-                scans.extend(re.findall(r"ReadSchema: struct<(.+)>", details))
+            steps.append(nodes.next().desc())
 
 
 def connect(data_dir):

@@ -11,7 +11,7 @@ from tellerlake.identity.jobs import duplicate_customer_pairs
 from tellerlake.operators.components import connected_components
 from tellerlake.operators.similarity import similar_texts
 from tellerlake.sources.feeds import Feeds
-from tests.support import bag, frame
+from tests.support import bag, executed_steps, frame, write_feeds
 
 
 def edit_distance(one, other):
@@ -47,6 +47,15 @@ def test_duplicate_pairs_on_awkward_feeds(spark, awkward_dir):
     assert expected and bag(duplicate_customer_pairs(spark, awkward_dir)) == expected
 
 
+def test_small_files_dont_get_customers_or_their_signatures_broadcast(spark, tmp_path):
+    names = {1: "Ana", 2: "ANA", 3: "Anna", 4: "Benjamin"}
+    customers = [(number, name, "Reyes", None, None, None, "1990-01-01", None) for number, name in names.items()]
+    with executed_steps(spark) as steps:
+        pairs = bag(duplicate_customer_pairs(spark, write_feeds(tmp_path, customer_raw=customers)))
+    assert pairs == Counter([(1, 2, 0), (1, 3, 1), (2, 3, 1)])
+    assert steps and not [step for step in steps if step.startswith("Broadcast")]
+
+
 @pytest.mark.parametrize(("max_edits", "crowd"), [(1, 1000), (2, 1000), (3, 1000), (2, 12)])
 def test_similar_texts_finds_every_pair(spark, max_edits, crowd):
     chance = random.Random(max_edits)
