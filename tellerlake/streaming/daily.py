@@ -86,20 +86,21 @@ def follow_contacts_after_failures(
             F.count_if(~F.col("is_contact")).alias("failures"), F.count_if("is_contact").alias("contacts")
         )
         added = _record(daily, totals, batch_id)
-        touched = added.select("customer_id", days_served.alias("failure_date"))
         nearby = [DayRange(day - margin, day + margin) for day in periods_of(added, "day")]
         stored = daily.read().where(F.col("month").isin(list({month for days in nearby for month in days.months()})))
+        # The stored totals include the batch's own, so they tell which keys it touches. A join to those keys
+        # would be planned by the size of their compressed files, and broadcast a whole backlog.
         recomputed = (
             stored.withColumn("failure_date", days_served)
-            .join(touched, ["customer_id", "failure_date"], "left_semi")
             .groupBy("customer_id", "failure_date")
             .agg(
                 conditional_sum("failures", F.col("day") == F.col("failure_date")).alias("failed_count"),
                 F.sum("contacts").alias("contacts"),
                 F.min(F.when(F.col("contacts") > 0, F.col("day"))).alias("first_contact_date"),
+                F.bool_or(F.col("batch_id") == batch_id).alias("touched"),
             )
         )
-        matches.upsert(recomputed.where(F.col("failed_count") > 0), batch_id)
+        matches.upsert(recomputed.where(F.col("touched") & (F.col("failed_count") > 0)).drop("touched"), batch_id)
 
     return start_stream(drop_missing(_events(failures, interactions), "day"), matches.table, write, every=every)
 

@@ -19,7 +19,7 @@ from tellerlake.streaming.ingest import ingest_files
 from tellerlake.streaming.sinks import STATE_DEFAULTS, KeyedTable
 from tests.awkward import RUNS, awkward_feeds
 from tests.small_bank import ENROLLMENTS, FIRST_RUN
-from tests.support import assert_matches_specification, bag, counting_scans, stopping_at, write_feeds
+from tests.support import assert_matches_specification, bag, counting_scans, executed_steps, stopping_at, write_feeds
 
 TABLE_OF_JOB = {
     "stream_fact_transactions": "live_fact_transactions",
@@ -87,6 +87,20 @@ def test_matching_contacts_to_failures_keeps_no_streaming_state(spark, awkward_d
     assert "commits" in kept and "state" not in kept
 
 
+def test_a_batch_rewrites_only_its_own_matches_and_broadcasts_nothing(spark, tmp_path, warehouse):
+    job, settings = "stream_contact_after_failure", Settings(warehouse_dir=warehouse.root.path)
+    failures = [(number, number, 10, -5.0, 0.0, "2025-03-31 10:00:00", "failed", FIRST_RUN) for number in (1, 2)]
+    folder = write_feeds(tmp_path / "feeds", transaction_history=failures)
+    with executed_steps(spark) as steps:
+        run_job(job, spark, folder, settings)
+        write_feeds(folder, crm_interactions=[(1, 1, "call", "2025-04-02", FIRST_RUN)])
+        matches = bag(run_job(job, spark, folder, settings))
+    assert matches == {(1, date(2025, 3, 31), 1, 1, date(2025, 4, 2)): 1, (2, date(2025, 3, 31), 1, 0, None): 1}
+    written = warehouse.table(GOLD, TABLE_OF_JOB[job]).read().select("batch_id", "customer_id")
+    assert bag(written) == {(0, 1): 1, (0, 2): 1, (1, 1): 1}
+    assert steps and not [step for step in steps if step.startswith("Broadcast")]
+
+
 def test_a_running_stream_compacts_its_deltas(spark, tmp_path, warehouse):
     folder = write_feeds(tmp_path / "feeds")
     table = KeyedTable(warehouse.table(GOLD, "counts"), ["customer_id"], max_deltas=2)
