@@ -25,6 +25,16 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
     return F.md5(F.concat_ws(KEY_SEPARATOR, *texts))
 
 
+def key_bytes(key: ColumnOrName) -> Column:
+    """A surrogate key at half its size, for the way through a shuffle."""
+    return F.unhex(key)
+
+
+def key_text(key: ColumnOrName) -> Column:
+    """Undo ``key_bytes``."""
+    return F.lower(F.hex(key))
+
+
 def date_key(moment: ColumnOrName, calendar: DayRange = CALENDAR) -> Column:
     """The calendar dimension's key for a date or timestamp; null outside the calendar."""
     return F.when(calendar.contains(moment), day_number(moment))

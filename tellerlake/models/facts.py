@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.functions.dates import DayRange, midnight, month_start, second_of_day, whole_seconds
-from tellerlake.functions.keys import CALENDAR, date_key, time_key
+from tellerlake.functions.keys import CALENDAR, date_key, key_bytes, key_text, time_key
 from tellerlake.functions.money import exact
+from tellerlake.models.staging import stg_transaction_history
 from tellerlake.operators.joins import point_in_time_join
 from tellerlake.operators.skew import HotKeys, salted_join
+from tellerlake.sources.casts import conform
+from tellerlake.sources.feeds import TRANSACTIONS
 
 # The column by which the stored transaction fact is partitioned.
 TRANSACTION_MONTH = "transaction_month"
@@ -46,6 +49,17 @@ def with_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(TRANSACTION_MONTH, month_start("transaction_ts"))
 
 
+def transactions_by_month(raw: DataFrame) -> DataFrame:
+    """The stored transaction fact of raw rows, ready to be written.
+
+    The rows are shuffled into their months before they get their keys, which would triple their size.
+    """
+    month = [TRANSACTION_MONTH]
+    dated = conform(raw, TRANSACTIONS).withColumn(TRANSACTION_MONTH, month_start("transaction_date"))
+    gathered = dated.hint("rebalance", *month).sortWithinPartitions(*month, "customer_id", "product_id")
+    return fact_transactions(stg_transaction_history(gathered, keep=month), keep=month)
+
+
 def fact_interactions(staged: DataFrame, calendar: DayRange = CALENDAR) -> DataFrame:
     """One row per staged interaction, typed or not."""
     return staged.select(
@@ -63,7 +77,7 @@ def fact_product_enrollments(staged: DataFrame, dim_product: DataFrame, calendar
     often_listed = HotKeys.find(staged, ["product_id"])
     matched = point_in_time_join(
         staged,
-        dim_product,
+        dim_product.withColumn("enrollment_pk", key_bytes("enrollment_pk")),
         "product_id",
         midnight("enrollment_date"),
         {"product_enrollment_pk": "enrollment_pk"},
@@ -72,7 +86,7 @@ def fact_product_enrollments(staged: DataFrame, dim_product: DataFrame, calendar
     )
     return matched.select(
         date_key("enrollment_date", calendar).alias("enrollment_date_pk"),
-        "product_enrollment_pk",
+        key_text("product_enrollment_pk").alias("product_enrollment_pk"),
         "product_id",
         "customer_id",
         exact("credit_limit").alias("credit_limit"),

@@ -127,7 +127,8 @@ def customer_360(
     metrics = [
         transaction_metrics(fact_transactions, window),
         interaction_activity(fact_interactions, window),
-        product_holdings(fact_product_enrollments, dim_product),
+        # The stored enrollments compress so well that Spark would broadcast millions of them.
+        product_holdings(fact_product_enrollments, dim_product.hint("merge")),
     ]
     return active_profiles(customer_profiles(dim_customer, metrics))
 

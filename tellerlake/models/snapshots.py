@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.dates import timestamp_literal
+from tellerlake.functions.keys import key_bytes, key_text
 from tellerlake.models.staging import stg_customer, stg_product_enrollments
-from tellerlake.operators.rows import union_all
+from tellerlake.operators.rows import drop_missing, union_all
 from tellerlake.operators.scd2 import Tracking, scd2_advance, scd2_advance_with_conflicts, unusable_rows
+from tellerlake.operators.skew import HotKeys
 from tellerlake.operators.versions import is_open
 from tellerlake.session import concurrently
 from tellerlake.sources import feeds
@@ -39,6 +41,7 @@ class Snapshot:
         feed: The table with today's file.
         archive: The table with the files of earlier runs, told apart by ``extract_ts``.
         stage: Cleans raw rows, keeping ``extract_ts``.
+        hashed_key: Whether the tracked key is a surrogate key.
     """
 
     name: str
@@ -46,6 +49,7 @@ class Snapshot:
     archive: str
     stage: Callable[[DataFrame], DataFrame]
     tracking: Tracking
+    hashed_key: bool = False
 
     def staged_runs(self, earlier: DataFrame, today: DataFrame, run_ts: datetime) -> tuple[DataFrame, DataFrame]:
         """The cleaned files of all runs up to today's, and the distinct ``extract_ts`` of those runs."""
@@ -58,6 +62,18 @@ class Snapshot:
         extracts, runs = self.staged_runs(earlier, today, run_ts)
         return scd2_advance(None, extracts, self.tracking, materialize(runs) if self.tracking.close_deleted else runs)
 
+    def advance(
+        self, open_versions: DataFrame | None, extracts: DataFrame, runs: DataFrame, hot: HotKeys | None = None
+    ) -> DataFrame:
+        """``scd2_advance_with_conflicts`` over cleaned files. A surrogate key is shuffled as bytes."""
+        key = self.tracking.key
+
+        def recoded(df: DataFrame | None, code: Callable[[str], Column]) -> DataFrame | None:
+            return df.withColumn(key, code(key)) if self.hashed_key and df is not None else df
+
+        stored, arriving = recoded(open_versions, key_bytes), recoded(extracts, key_bytes)
+        return recoded(scd2_advance_with_conflicts(stored, arriving, self.tracking, runs, hot), key_text)
+
 
 def one_run(spark: SparkSession, run_ts: datetime) -> DataFrame:
     """A list of runs that has just this one."""
@@ -103,6 +119,7 @@ SNP_PRODUCT_ENROLLMENTS = Snapshot(
         checked=("product_type", "credit_limit"),
         close_deleted=True,
     ),
+    hashed_key=True,
 )
 
 SNAPSHOTS = (SNP_CUSTOMER, SNP_PRODUCT_ENROLLMENTS)
@@ -150,7 +167,9 @@ class StoredHistory:
         if run_ts == self.last_run():
             self.confirm_replay(today)
         else:
-            self._apply(received_at(today, run_ts), one_run(today.sparkSession, run_ts), run_ts, tags)
+            file, key = received_at(today, run_ts), self.snapshot.tracking.key
+            hot = HotKeys.find(drop_missing(self.snapshot.stage(file), key), [key])
+            self._apply(file, one_run(today.sparkSession, run_ts), run_ts, tags, hot)
 
     def merge(self, files: DataFrame, runs: DataFrame) -> None:
         """Merge the raw files of any number of ``runs``, skipping those merged before. Later files are left out.
@@ -178,10 +197,12 @@ class StoredHistory:
         if not versions.where(timestamp_literal(just_after).isin(F.col("valid_from"), F.col("valid_to"))).isEmpty():
             raise StaleRunError(f"{self.snapshot.name} already holds a different file for {self.last_run()}")
 
-    def _apply(self, files: DataFrame, runs: DataFrame, newest: datetime, tags: dict[str, Tag]) -> None:
+    def _apply(
+        self, files: DataFrame, runs: DataFrame, newest: datetime, tags: dict[str, Tag], hot: HotKeys | None = None
+    ) -> None:
         """The history is published last, so a merge that stops is done again and replaces its own traces."""
         tracking, extracts, stored = self.snapshot.tracking, self.snapshot.stage(files), self.table.latest()
-        advanced = with_state(scd2_advance_with_conflicts(self._open_versions(), extracts, tracking, runs))
+        advanced = with_state(self.snapshot.advance(self._open_versions(), extracts, runs, hot))
         state = F.when(F.col("is_conflict"), "conflict").otherwise(F.col(STATE))
         logged = [self.run_log.read().where(~self.lacks_run())] if self.run_log.exists() else []
         staged, _ = concurrently(

@@ -18,6 +18,7 @@ from tellerlake.operators.ordered import sequence_duplicates
 from tellerlake.operators.rows import split_timestamp
 from tellerlake.sources.casts import conform
 from tellerlake.sources.feeds import CUSTOMERS, ENROLLMENTS, FEED_LAYOUTS, INTERACTIONS, TRANSACTIONS
+from tellerlake.sources.folders import materialize
 
 
 def local_mobile(raw_mobile: ColumnOrName) -> Column:
@@ -49,12 +50,18 @@ def stg_customer(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def stg_crm_interactions(raw: DataFrame) -> DataFrame:
-    """Give every contact its own key. Source ids repeat, so the key includes a number within the id."""
+def stg_crm_interactions(raw: DataFrame, numbered_once: bool = False) -> DataFrame:
+    """Give every contact its own key. Source ids repeat, so the key includes a number within the id.
+
+    Args:
+        numbered_once: Whether to store the numbered rows, so that several readers share one shuffle.
+            The keys, which are far larger than the rest, are left for each reader to compute.
+    """
     contacts = conform(raw, INTERACTIONS).select(*FEED_LAYOUTS[INTERACTIONS])
     staged_type = normalize_text("interaction_type", trim=False, case="lower")
     order = ["interaction_date", "customer_id", normalize_text("interaction_type", case="upper"), staged_type]
-    return sequence_duplicates(contacts, "interaction_id", order).select(
+    numbered = sequence_duplicates(contacts, "interaction_id", order)
+    return (materialize(numbered) if numbered_once else numbered).select(
         surrogate_key("interaction_id", "sequence_no").alias("interaction_pk"),
         "interaction_id",
         "customer_id",

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tellerlake.functions import each_of
 from tellerlake.functions.dates import timestamp_literal
 from tellerlake.operators.rows import drop_missing, union_all
-from tellerlake.operators.skew import colocate, salted_join
+from tellerlake.operators.skew import HotKeys, colocate, salted_join
 from tellerlake.operators.versions import current_rows, is_open
 from tellerlake.sources.folders import materialize
 
@@ -96,14 +96,22 @@ def scd2_advance(
 
 
 def scd2_advance_with_conflicts(
-    open_versions: DataFrame | None, extracts: DataFrame, tracking: Tracking, runs: DataFrame
+    open_versions: DataFrame | None,
+    extracts: DataFrame,
+    tracking: Tracking,
+    runs: DataFrame,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``scd2_advance`` and ``conflicting_keys`` from one scan, told apart by ``is_conflict``.
 
-    A conflict's row has its key, and its run as ``valid_from``. Rows are combined before they are
-    shuffled, so hot keys need not be looked for.
+    A conflict's row has its key, and its run as ``valid_from``.
+
+    Args:
+        hot: The hot keys of the extracts, if measured. If there are none, one shuffle is enough.
+            Otherwise rows are combined before they are shuffled, which takes two.
     """
-    sightings = _sightings(_observations(open_versions, extracts, tracking), tracking, runs)
+    rows = _observations(open_versions, extracts, tracking)
+    sightings = _sightings(rows if hot is None or hot else rows.repartition(tracking.key), tracking, runs)
     conflicts = sightings.where(F.col("row").isNull()).select(tracking.key, "valid_from")
     parts = {False: _versions(sightings, tracking), True: conflicts}
     return union_all(rows.withColumn("is_conflict", F.lit(flag)) for flag, rows in parts.items())

@@ -20,6 +20,7 @@ from tellerlake.plans.schedule import published_totals, run_once
 from tellerlake.settings import DEFAULTS, Settings
 from tellerlake.sources import bronze
 from tellerlake.sources.feeds import CUSTOMER_EXTRACTS, FEED_LAYOUTS, LANDING_LINES, Feeds
+from tellerlake.sources.tables import COMPACT_PARQUET
 from tellerlake.sources.warehouse import AUDIT, BRONZE, GOLD, QUARANTINE, SILVER, STAGING, Warehouse
 
 
@@ -41,7 +42,8 @@ def scheduled_warehouse_runs(spark: SparkSession, data_dir: str, settings: Setti
 
     The data tests run once, on today's tables, as their report keeps only the latest results.
     """
-    feeds, warehouse = Feeds(spark, data_dir), Warehouse(spark, settings.warehouse_dir, listed=True)
+    feeds = Feeds(spark, data_dir)
+    warehouse = Warehouse(spark, settings.warehouse_dir, listed=True, write_options=COMPACT_PARQUET)
     run_log, reader = warehouse.table(AUDIT, "published_totals"), spark.newSession()
     archives = {snapshot.feed: feeds.read(snapshot.archive) for snapshot in SNAPSHOTS}
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import zero_if_null
+from tellerlake.incremental.landed import publish_landed
 from tellerlake.models import dimensions, facts, mart, staging
 from tellerlake.models.snapshots import SNAPSHOTS, StoredHistory
 from tellerlake.models.staging_views import staging_query
@@ -27,8 +28,7 @@ from tellerlake.quality.suites import STRICT_SUITE, WAREHOUSE_SUITE
 from tellerlake.session import background
 from tellerlake.settings import Settings
 from tellerlake.sources.feeds import CUSTOMERS, ENROLLMENTS, INTERACTIONS, TRANSACTIONS
-from tellerlake.sources.folders import materialize
-from tellerlake.sources.tables import Table
+from tellerlake.sources.tables import Contents, Table
 from tellerlake.sources.warehouse import AUDIT, BRONZE, GOLD, SILVER, SNAPSHOT, STAGING, Warehouse, create_view
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,8 @@ class Model:
     """A relation of the warehouse. ``build`` takes its inputs in order. A snapshot is merged, not built.
 
     Attributes:
-        computed_once: Whether a staging view costs a shuffle, so that its readers had better share one result.
+        from_feed: For a model that maps one staging view row by row: stages and builds any of the
+            feed's raw rows, and gives them gathered by partition.
     """
 
     name: str
@@ -60,15 +61,16 @@ class Model:
     inputs: Sequence[str] = ()
     build: Callable[..., DataFrame] | None = None
     partition_by: str | None = None
-    computed_once: bool = False
+    from_feed: Callable[[DataFrame], DataFrame] | None = None
 
 
 def warehouse_models(spark: SparkSession, settings: Settings) -> list[Model]:
     """The fifteen models, each after those that it is built from or tested against."""
     mart_inputs = ["dim_customer", "dim_product", "fact_transactions", "fact_interactions", "fact_product_enrollments"]
+    stage_contacts = partial(staging.stg_crm_interactions, numbered_once=True)
     return [
         Model("stg_customer", STAGING, [CUSTOMERS], staging.stg_customer),
-        Model("stg_crm_interactions", STAGING, [INTERACTIONS], staging.stg_crm_interactions, computed_once=True),
+        Model("stg_crm_interactions", STAGING, [INTERACTIONS], stage_contacts),
         Model("stg_product_enrollments", STAGING, [ENROLLMENTS], staging.stg_product_enrollments),
         Model("stg_transaction_history", STAGING, [TRANSACTIONS], staging.stg_transaction_history),
         Model("snp_customer", SNAPSHOT, ["stg_customer"]),
@@ -84,6 +86,7 @@ def warehouse_models(spark: SparkSession, settings: Settings) -> list[Model]:
             ["stg_transaction_history"],
             lambda staged: facts.with_month(facts.fact_transactions(staged)),
             facts.TRANSACTION_MONTH,
+            facts.transactions_by_month,
         ),
         Model("fact_interactions", SILVER, ["stg_crm_interactions"], facts.fact_interactions),
         Model(
@@ -105,6 +108,8 @@ class Refresh:
             version. Otherwise failures are only recorded in the ``test_report`` table.
         suite: Tests in place of the declared ones. A model's tests may refer only to models listed before it.
         in_sql: What the staging views of the catalog read, for each feed that doesn't come from its bronze table.
+        by_landing: Whether the transactions are those whose ``landed_at`` is up to the run time. Unless the
+            refresh is strict, only those that landed since the last run are then written; see ``publish_landed``.
     """
 
     def __init__(
@@ -115,6 +120,7 @@ class Refresh:
         strict: bool = False,
         suite: Sequence[Check] | None = None,
         in_sql: Mapping[str, str] | None = None,
+        by_landing: bool = False,
     ) -> None:
         self.warehouse = warehouse
         self.sources = sources
@@ -122,6 +128,7 @@ class Refresh:
         self.strict = strict
         self.suite = (STRICT_SUITE if strict else WAREHOUSE_SUITE) if suite is None else suite
         self.in_sql = in_sql or {}
+        self.by_landing = by_landing
         self.report = ReportTable(warehouse.table(AUDIT, "test_report"))
         self._models = {model.name: model for model in warehouse_models(warehouse.spark, settings)}
         self._histories = {each.name: StoredHistory(warehouse, each) for each in SNAPSHOTS}
@@ -183,8 +190,7 @@ class Refresh:
             return (self._histories[name] if model.layer == SNAPSHOT else self._table_of(model)).read()
         with self._staging_locks[name]:
             if name not in self._staged:
-                view = create_view(self._build(model), name)
-                self._staged[name] = materialize(view) if model.computed_once else view
+                self._staged[name] = create_view(self._build(model), name)
             return self._staged[name]
 
     def _selected(self, names: set[str]) -> list[Model]:
@@ -210,11 +216,26 @@ class Refresh:
             earlier, today = self.sources.get(history.snapshot.archive), self.sources[history.snapshot.feed]
             history.catch_up(earlier, today, self.settings.run_ts, stamp=self._stamp(model))
             log.info("advanced %s", model.name)
+        elif model.from_feed:
+            self._publish_from_feed(model)
+            log.info("refreshed %s", model.name)
         else:
             self._table_of(model).replace(self._build(model), model.partition_by, stamp=self._stamp(model))
             log.info("replaced %s", model.name)
         return True
 
+    def _publish_from_feed(self, model: Model) -> None:
+        (view,) = model.inputs
+        table, feed = self._table_of(model), self.relation(*self._models[view].inputs)
+
+        def stage(raw: DataFrame) -> Contents:
+            return table.stage(model.from_feed(raw), model.partition_by, rebalance=False)
+
+        if self.by_landing:
+            publish_landed(table, feed, self.settings.run_ts, stage, stamp=self._stamp(model))
+        else:
+            table.publish(stage(feed), stamp=self._stamp(model))
+
     def _list_view(self, model: Model) -> None:
         (feed,) = model.inputs
         bronze = self.warehouse.table(BRONZE, feed)

@@ -60,7 +60,7 @@ def run_once(
     sources |= {feed: feeds.read(feed).where(has_landed) for feed in EVENT_FEEDS}
     landed = {feed: f"(SELECT * FROM {feeds.in_sql(feed)} WHERE {has_landed})" for feed in EVENT_FEEDS}
     settings = Settings(run_ts, business_date or run_ts.date(), window_days)
-    Refresh(warehouse, sources, settings, suite=suite, in_sql=landed).build()
+    Refresh(warehouse, sources, settings, suite=suite, in_sql=landed, by_landing=True).build()
 
 
 def published_totals(reader: SparkSession, warehouse: Warehouse) -> DataFrame:

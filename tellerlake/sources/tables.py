@@ -9,7 +9,7 @@ own, and so is their pruning. Nothing is overwritten or deleted. A table has one
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -23,6 +23,10 @@ from tellerlake.sources.folders import Folder
 
 Tag = str | int | None
 
+# Hex keys make up most of a table. Zstandard halves them, which Snappy cannot, and a dictionary of this size
+# holds the key of every second of the day.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.dictionary.page.size": 4 * 2**20}
+
 
 @dataclass(frozen=True)
 class Contents:
@@ -52,11 +56,16 @@ class Table:
     """A stored table in any of Spark's file formats. ``announce`` is called after every switch."""
 
     def __init__(
-        self, folder: Folder, file_format: str = "parquet", announce: Callable[[], None] = lambda: None
+        self,
+        folder: Folder,
+        file_format: str = "parquet",
+        announce: Callable[[], None] = lambda: None,
+        write_options: Mapping[str, object] | None = None,
     ) -> None:
         self.folder = folder
         self.file_format = file_format
         self.announce = announce
+        self.write_options = write_options or {}
         self._pointers = folder / "_versions"
         self._latest: Version | None = None
 
@@ -105,7 +114,8 @@ class Table:
         # Named like a partition, so that Spark reads several writes as one partitioned table.
         name = f"write=w{uuid4().hex[:16]}"
         rows = df.hint("rebalance", partition_by) if partition_by and rebalance else df
-        rows.write.save((self.folder / name).path, self.file_format, partitionBy=partition_by, **EXACT_TEXT_TIMES)
+        options = {**EXACT_TEXT_TIMES, **self.write_options}
+        rows.write.save((self.folder / name).path, self.file_format, partitionBy=partition_by, **options)
         return Contents(df.schema, [name] if (self.folder / name).names() else [])
 
     def scan(self, contents: Contents) -> DataFrame:

@@ -35,21 +35,29 @@ class Warehouse:
     Args:
         listed: Whether every table that is published is also a view in the session catalog, which
             then follows each switch. By default it is, unless the warehouse is a scratch one.
+        write_options: Options for Spark's writer, such as ``COMPACT_PARQUET``.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, file_format: str = "parquet", listed: bool | None = None
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        file_format: str = "parquet",
+        listed: bool | None = None,
+        write_options: Mapping[str, object] | None = None,
     ) -> None:
         self.spark = spark
         self.root = Folder(spark, root) if root else scratch_folder(spark, "warehouse")
         self.file_format = file_format
         self.listed = bool(root) if listed is None else listed
+        self.write_options = write_options
         self._is_scratch = not root
         self._tables: dict[tuple[str, str], Table] = {}
 
     def table(self, layer: str, name: str) -> Table:
         """The named table, which need not exist yet."""
-        table = Table(self.root / layer / name, self.file_format, partial(self._announce, layer, name))
+        announce = partial(self._announce, layer, name)
+        table = Table(self.root / layer / name, self.file_format, announce, self.write_options)
         return self._tables.setdefault((layer, name), table)
 
     def path(self, kind: str, name: str) -> str:

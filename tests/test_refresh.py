@@ -6,11 +6,13 @@ from datetime import date, datetime
 import pytest
 
 from tellerlake import Settings
+from tellerlake.models.facts import fact_transactions, with_month
 from tellerlake.models.jobs import dim_customer
 from tellerlake.models.snapshots import StaleRunError
-from tellerlake.models.staging import STAGING_MODELS
+from tellerlake.models.staging import STAGING_MODELS, stg_transaction_history
 from tellerlake.plans import jobs
 from tellerlake.plans.refresh import FailedTestsError, SelectionError
+from tellerlake.plans.schedule import run_once
 from tellerlake.quality.rules import run_checks
 from tellerlake.quality.suites import STRICT_SUITE, WAREHOUSE_SUITE
 from tellerlake.sources.feeds import Feeds
@@ -213,6 +215,19 @@ def test_scheduled_runs_carry_the_state_forward(spark, tmp_path, warehouse, toda
     assert changed_since(warehouse, before) == {"published_totals"}
 
 
+def test_a_scheduled_run_writes_only_the_transactions_that_landed_since_the_last(spark, tmp_path, warehouse, today):
+    early_payment = (99, 2, 20, 3.5, 3.5, "2024-12-31 10:00:00", "settled", FIRST_RUN)
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", transaction_history=[early_payment]))
+    run_once(warehouse, datetime.fromisoformat(FIRST_RUN), {}, feeds, suite=[])
+    write_feeds(feeds.data_dir, transaction_history=[*TRANSACTIONS, (*early_payment[:-1], LOAD)])
+    run_once(warehouse, today.run_ts, {}, feeds, suite=[])
+
+    wanted = bag(with_month(fact_transactions(stg_transaction_history(feeds.transactions))))
+    assert bag(spark.newSession().table("bank_silver.fact_transactions")) == wanted
+    ever_written = spark.read.parquet(warehouse.table(SILVER, "fact_transactions").folder.path)
+    assert ever_written.count() == wanted.total() == len(TRANSACTIONS) + 2
+
+
 @pytest.mark.parametrize(("model", "complaint"), [("dim_typo", "unknown"), ("fact_interactions", "dim_customer")])
 def test_an_impossible_selection_is_refused_before_any_work(spark, tmp_path, warehouse, today, model, complaint):
     with pytest.raises(SelectionError, match=complaint):
