@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tellerlake.functions.dates import timestamp_literal
 from tellerlake.sources.tables import Contents, Table, Tag
 
 
+class Backlog:
+    """Runs that are about to be done over one feed. A single scan, made when first needed, checksums them all."""
+
+    def __init__(self, feed: DataFrame, runs: Iterable[datetime]) -> None:
+        self._feed = feed
+        self._runs = set(runs)
+        self._loads: dict[datetime, Row] | None = None
+
+    def covers(self, landed: DataFrame) -> bool:
+        """Whether a run's rows come from the same files, so that none has arrived or gone in the meantime."""
+        return set(landed.inputFiles()) == set(self._feed.inputFiles())
+
+    def loads(self, last_run: datetime, run_ts: datetime) -> dict[datetime, Row]:
+        """The loads up to ``run_ts``, each of which lies wholly before or after ``last_run``."""
+        if self._loads is None or not {last_run, run_ts} <= self._runs:
+            self._runs |= {last_run, run_ts}
+            self._loads = _loads(self._feed, self._runs)
+        return {run: load for run, load in self._loads.items() if run <= run_ts}
+
+
 def publish_landed(
     table: Table,
     feed: DataFrame,
     run_ts: datetime,
     stage: Callable[[DataFrame], Contents],
     max_writes: int = 64,
+    backlog: Backlog | None = None,
     **tags: Tag,
 ) -> None:
     """Make ``table`` the model of the whole ``feed``, keeping the files of earlier runs where they still hold.
@@ -29,20 +51,70 @@ def publish_landed(
         feed: The rows that have landed by ``run_ts``.
         stage: Writes the model of some of those rows. No row's result may depend on another row.
         max_writes: Once this many writes have piled up, the next run rewrites the table.
+        backlog: The series of runs that this one belongs to. Without it, the run takes its own checksums.
     """
     stored = table.latest()
     last_run = datetime.fromisoformat(stored.tags.get("landed_by", datetime.min.isoformat()))
-    is_new = F.col("landed_at").isNull() | (F.col("landed_at") > timestamp_literal(last_run))
-    earlier, whole = feed.agg(_checksum(feed, ~is_new), _checksum(feed, F.lit(True))).first()
-    if earlier == stored.tags.get("feed_checksum") and len(stored.contents.folders) < max_writes:
-        contents = stored.contents + stage(feed.where(is_new))
+    loads = backlog.loads(last_run, run_ts) if backlog and backlog.covers(feed) else _loads(feed, [last_run])
+    earlier = [load for run, load in loads.items() if run <= last_run]
+    new = [load for run, load in loads.items() if run > last_run]
+    if _total(earlier) == stored.tags.get("feed_checksum") and len(stored.contents.folders) < max_writes:
+        is_new = F.col("landed_at").isNull() | (F.col("landed_at") > timestamp_literal(last_run))
+        contents = stored.contents + stage(feed.where(_in_files_of(feed, new) & is_new))
     else:
         contents = stage(feed)
-    table.publish(contents, landed_by=run_ts.isoformat(), feed_checksum=whole, **tags)
+    table.publish(contents, landed_by=run_ts.isoformat(), feed_checksum=_total(earlier + new), **tags)
+
+
+def _loads(feed: DataFrame, runs: Iterable[datetime]) -> dict[datetime, Row]:
+    """For each run, the checksum of the rows that it is the first to see, and the bounds of their files.
+
+    Rows that none of the runs sees are listed under ``datetime.max``.
+    """
+    times = sorted(runs)
+    seen_by = (F.when(F.col("landed_at") <= timestamp_literal(run), number) for number, run in enumerate(times))
+    run_no = F.coalesce(*seen_by, F.lit(len(times))).alias("run_no")
+    per_file = feed.groupBy(run_no, *_file_of_row(feed)).agg(*_checksum(feed))
+    per_run = per_file.groupBy("run_no").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("hashes").alias("hashes"),
+        F.min("path").alias("first_path"),
+        F.max("path").alias("last_path"),
+        F.min("written").alias("first_written"),
+    )
+    labels = [*times, datetime.max]
+    return {labels[load.run_no]: load for load in per_run.collect()}
 
 
-def _checksum(feed: DataFrame, counted: Column) -> Column:
-    """The number of counted rows and the sum of their hashes, which no order or split into files affects."""
+def _checksum(feed: DataFrame) -> list[Column]:
+    """The number of rows and the sum of their hashes, which no order or split into files affects."""
     # The hash passes over nulls, so it is also told where they are.
     digest = F.xxhash64(*feed.columns, *map(F.isnull, feed.columns))
-    return F.concat_ws(" ", F.count_if(counted), F.sum(F.when(counted, digest.cast("decimal(28,0)"))))
+    return [F.count("*").alias("rows"), F.sum(digest.cast("decimal(28,0)")).alias("hashes")]
+
+
+def _total(loads: Sequence[Row]) -> str:
+    """The checksum of several loads together, as it is recorded with the table."""
+    return f"{sum(load.rows for load in loads)} {sum(int(load.hashes) for load in loads)}" if loads else "0"
+
+
+def _in_files_of(feed: DataFrame, loads: Sequence[Row]) -> Column:
+    """Whether a row's file lies within the bounds of these loads.
+
+    Spark skips the other files unopened, which it cannot do by ``landed_at``: filters on
+    ``timestamp_ntz`` don't reach Parquet's statistics.
+    """
+    if not loads:
+        return F.lit(False)
+    path, written = _file_of_row(feed)
+    is_recent = written >= min(load.first_written for load in loads)
+    return is_recent & path.between(min(load.first_path for load in loads), max(load.last_path for load in loads))
+
+
+def _file_of_row(feed: DataFrame) -> tuple[Column, Column]:
+    """The ``path`` of a row's file and when it was ``written``; constants unless rows come straight from files."""
+    try:
+        file = feed.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit("").alias("path"), F.lit(0).cast("bigint").alias("written")
+    return file["file_path"].alias("path"), F.unix_millis(file["file_modification_time"]).alias("written")

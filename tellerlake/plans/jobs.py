@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.dates import timestamp_literal
+from tellerlake.incremental.landed import Backlog
 from tellerlake.models.snapshots import SNAPSHOTS, SNP_CUSTOMER
 from tellerlake.models.staging import STAGING_MODELS
 from tellerlake.models.staging_views import staging_query
@@ -59,13 +60,15 @@ def scheduled_warehouse_runs(spark: SparkSession, data_dir: str, settings: Setti
     due = deliveries.where(moment < timestamp_literal(settings.run_ts))
     if run_log.exists():
         due = due.join(run_log.read(), moment == F.col("run_ts"), "left_anti")
-    for run_ts, delivered in due.groupBy(moment).agg(F.collect_set("feed")).orderBy(moment).collect():
+    runs = due.groupBy(moment).agg(F.collect_set("feed")).orderBy(moment).collect()
+    backlog = Backlog(feeds.transactions, [*(run.extract_ts for run in runs), settings.run_ts])
+    for run_ts, delivered in runs:
         is_of_run = moment == timestamp_literal(run_ts)
         files = {feed: archives[feed].where(is_of_run).drop("extract_ts") for feed in delivered}
-        run_once(warehouse, run_ts, files, feeds, window_days=settings.window_days, suite=[])
+        run_once(warehouse, run_ts, files, feeds, window_days=settings.window_days, suite=[], backlog=backlog)
         log_totals(run_ts)
     today = {feed: feeds.read(feed) for feed in archives}
-    run_once(warehouse, settings.run_ts, today, feeds, settings.business_date, settings.window_days)
+    run_once(warehouse, settings.run_ts, today, feeds, settings.business_date, settings.window_days, backlog=backlog)
     log_totals(settings.run_ts)
     return run_log.read()
 

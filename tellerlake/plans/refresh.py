@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.aggregates import zero_if_null
-from tellerlake.incremental.landed import publish_landed
+from tellerlake.incremental.landed import Backlog, publish_landed
 from tellerlake.models import dimensions, facts, mart, staging
 from tellerlake.models.snapshots import SNAPSHOTS, StoredHistory
 from tellerlake.models.staging_views import staging_query
@@ -110,6 +110,7 @@ class Refresh:
         in_sql: What the staging views of the catalog read, for each feed that doesn't come from its bronze table.
         by_landing: Whether the transactions are those whose ``landed_at`` is up to the run time. Unless the
             refresh is strict, only those that landed since the last run are then written; see ``publish_landed``.
+        backlog: The series of such runs that this one belongs to, which share one scan for their checksums.
     """
 
     def __init__(
@@ -121,6 +122,7 @@ class Refresh:
         suite: Sequence[Check] | None = None,
         in_sql: Mapping[str, str] | None = None,
         by_landing: bool = False,
+        backlog: Backlog | None = None,
     ) -> None:
         self.warehouse = warehouse
         self.sources = sources
@@ -129,6 +131,7 @@ class Refresh:
         self.suite = (STRICT_SUITE if strict else WAREHOUSE_SUITE) if suite is None else suite
         self.in_sql = in_sql or {}
         self.by_landing = by_landing
+        self.backlog = backlog
         self.report = ReportTable(warehouse.table(AUDIT, "test_report"))
         self._models = {model.name: model for model in warehouse_models(warehouse.spark, settings)}
         self._histories = {each.name: StoredHistory(warehouse, each) for each in SNAPSHOTS}
@@ -232,7 +235,7 @@ class Refresh:
             return table.stage(model.from_feed(raw), model.partition_by, rebalance=False)
 
         if self.by_landing:
-            publish_landed(table, feed, self.settings.run_ts, stage, stamp=self._stamp(model))
+            publish_landed(table, feed, self.settings.run_ts, stage, backlog=self.backlog, stamp=self._stamp(model))
         else:
             table.publish(stage(feed), stamp=self._stamp(model))
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.money import money_sum, or_zero
+from tellerlake.incremental.landed import Backlog
 from tellerlake.models.snapshots import SNAPSHOTS, StoredHistory
 from tellerlake.operators.rows import union_all
 from tellerlake.plans.refresh import Refresh
@@ -28,6 +29,7 @@ def run_once(
     business_date: date | None = None,
     window_days: int = DEFAULTS.window_days,
     suite: Sequence[Check] | None = None,
+    backlog: Backlog | None = None,
 ) -> None:
     """Refresh every model as of one run. Repeating the latest run with the same input changes nothing.
 
@@ -37,6 +39,7 @@ def run_once(
         feeds: Where the transactions and contacts are; those landed by ``run_ts`` count.
         business_date: By default the day of the run.
         suite: The tests to run; by default the declared ones.
+        backlog: The transactions of a series of runs that this one belongs to, so that they are checksummed once.
 
     Raises:
         StaleRunError: The run is older than the history, or repeats one with another file. Nothing is changed.
@@ -60,7 +63,7 @@ def run_once(
     sources |= {feed: feeds.read(feed).where(has_landed) for feed in EVENT_FEEDS}
     landed = {feed: f"(SELECT * FROM {feeds.in_sql(feed)} WHERE {has_landed})" for feed in EVENT_FEEDS}
     settings = Settings(run_ts, business_date or run_ts.date(), window_days)
-    Refresh(warehouse, sources, settings, suite=suite, in_sql=landed, by_landing=True).build()
+    Refresh(warehouse, sources, settings, suite=suite, in_sql=landed, by_landing=True, backlog=backlog).build()
 
 
 def published_totals(reader: SparkSession, warehouse: Warehouse) -> DataFrame:

@@ -85,6 +85,12 @@ def counting_scans(spark, path_part):
             scans.extend(re.findall(r"ReadSchema: struct<(.+)>", details))
 
 
+def files_opened(df):
+    """How many files it takes to compute a DataFrame that only filters one scan."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
 @contextmanager
 def executed_steps(spark):
     """Give a list that, after the block, describes each step of every plan that it ran."""

@@ -1,12 +1,13 @@
 """A table that is extended run by run always equals one that is rebuilt from the whole feed."""
 
+import os
 from datetime import datetime
 
 import pytest
 
-from tellerlake.incremental.landed import publish_landed
+from tellerlake.incremental.landed import Backlog, publish_landed
 from tellerlake.sources.warehouse import SILVER
-from tests.support import bag, frame, stopping_at
+from tests.support import bag, files_opened, frame, stopping_at
 
 SCHEMA = "customer_id bigint, product_id bigint, landed_at timestamp_ntz"
 RUNS = [datetime(2025, 1, day) for day in (1, 2, 3)]
@@ -45,3 +46,43 @@ def test_piled_up_writes_become_one(spark, warehouse):
         assert bag(table.read()) == bag(feed)
         writes.append(len(table.latest().contents.folders))
     assert writes == [1, 2, 1]
+
+
+def deliver(spark, folder, rows, written=0):
+    frame(spark, SCHEMA, rows).write.parquet(str(folder))
+    for file in folder.iterdir():
+        os.utime(file, (written, written))
+    return spark.read.parquet(f"{folder.parent}/*")
+
+
+@pytest.mark.parametrize("is_backlog", [False, True])
+@pytest.mark.parametrize(
+    ("names", "written"),
+    [pytest.param("abcd", (5, 5, 5, 5), id="by_name"), pytest.param("bcad", (1, 2, 3, 3), id="by_time")],
+)
+def test_a_run_opens_only_the_files_of_its_own_load(spark, tmp_path, warehouse, is_backlog, names, written):
+    table, opened = warehouse.table(SILVER, "landed_rows"), []
+    for name, seconds, run in zip(names, written, (FIRST, SECOND, THIRD, THIRD)):
+        feed = deliver(spark, tmp_path / "the feed" / name, [(1, None, run), (1, None, run), (2, 20, None)], seconds)
+
+    def stage(rows):
+        opened.append(files_opened(rows))
+        return table.stage(rows)
+
+    backlog = Backlog(feed, RUNS) if is_backlog else None
+    for run in RUNS:
+        landed = feed.where(f"landed_at <= '{run}'")
+        publish_landed(table, landed, run, stage, backlog=backlog)
+        assert bag(table.read()) == bag(landed)
+    assert opened[1:] == [1, 2]
+
+
+def test_a_file_that_arrives_during_a_backlog_is_not_missed(spark, tmp_path, warehouse):
+    table, feed = warehouse.table(SILVER, "landed_rows"), deliver(spark, tmp_path / "feed" / "a", EARLIER)
+    backlog = Backlog(feed, RUNS)
+    for run in RUNS[:2]:
+        publish_landed(table, feed, run, table.stage, backlog=backlog)
+        assert bag(table.read()) == bag(feed)
+    feed = deliver(spark, tmp_path / "feed" / "b", [(3, 30, FIRST), (4, 40, THIRD), (5, 50, None)])
+    publish_landed(table, feed, RUNS[2], table.stage, backlog=backlog)
+    assert bag(table.read()) == bag(feed)

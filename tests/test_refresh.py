@@ -18,7 +18,7 @@ from tellerlake.quality.suites import STRICT_SUITE, WAREHOUSE_SUITE
 from tellerlake.sources.feeds import Feeds
 from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, SNAPSHOT
 from tests.small_bank import CLEAN_FEEDS, CUSTOMERS, ENROLLMENTS, FEEDS, FIRST_RUN, LOAD, TRANSACTIONS
-from tests.support import bag, frame, plan_of, stopping_at, write_feeds
+from tests.support import bag, counting_scans, frame, plan_of, stopping_at, write_feeds
 
 
 @pytest.fixture
@@ -228,6 +228,16 @@ def test_a_scheduled_run_writes_only_the_transactions_that_landed_since_the_last
     assert ever_written.count() == wanted.total() == len(TRANSACTIONS) + 2
 
 
+def test_scheduled_runs_share_one_scan_for_their_checksums(spark, tmp_path, today):
+    early_payment = (99, 2, 20, 3.5, 3.5, "2024-12-31 10:00:00", "settled", FIRST_RUN)
+    ledger = [*TRANSACTIONS, early_payment, early_payment, (*[None] * 7, LOAD), (*early_payment[:-1], None)]
+    feeds = write_feeds(tmp_path / "feeds", **{**FEEDS, "transaction_history": ledger})
+    with counting_scans(spark, "transaction_history.parquet") as scans:
+        totals = jobs.scheduled_warehouse_runs(spark, feeds, today).orderBy("run_ts").collect()
+    assert [row.transactions for row in totals] == [2, len(TRANSACTIONS) + 3]
+    assert sum("status" in columns for columns in scans) == 1
+
+
 @pytest.mark.parametrize(("model", "complaint"), [("dim_typo", "unknown"), ("fact_interactions", "dim_customer")])
 def test_an_impossible_selection_is_refused_before_any_work(spark, tmp_path, warehouse, today, model, complaint):
     with pytest.raises(SelectionError, match=complaint):
