@@ -21,7 +21,7 @@ from tellerlake.incremental.landed import Backlog, publish_landed
 from tellerlake.models import dimensions, facts, mart, staging
 from tellerlake.models.snapshots import SNAPSHOTS, StoredHistory
 from tellerlake.models.staging_views import staging_query
-from tellerlake.operators.rows import constant_rows, labelled
+from tellerlake.operators.rows import constant_rows, labelled, union_all
 from tellerlake.plans.publish import publish_checked
 from tellerlake.quality.rules import Check, ReportTable, parents_of
 from tellerlake.quality.suites import STRICT_SUITE, WAREHOUSE_SUITE
@@ -251,8 +251,7 @@ class Refresh:
 
     def _audit(self, model: Model) -> None:
         """Test a model as it is stored, unless that has been done."""
-        tests = self._tests_of(model)
-        stamp = self._stamp(model) if model.layer == STAGING else self._stored_stamp(model)
+        tests, stamp = self._tests_of(model), self._published_stamp(model)
         if tests and not self.report.covers(tests, stamp):
             self.report.record(self._relations({model.name, *parents_of(tests)}), tests, stamp)
 
@@ -275,6 +274,9 @@ class Refresh:
     def _is_done(self, model: Model) -> bool:
         return self._stored_stamp(model) == self._stamp(model)
 
+    def _published_stamp(self, model: Model) -> str:
+        return self._stamp(model) if model.layer == STAGING else self._stored_stamp(model)
+
     def _stored_stamp(self, model: Model) -> str:
         version = self._table_of(model).latest()
         return version.tags.get("stamp") or f"version {version.number}"
@@ -306,8 +308,15 @@ class Refresh:
         return [check for check in self.suite if check.model == model.name]
 
     def _row_counts(self, models: Sequence[Model]) -> DataFrame:
-        rows = {model.name: self.relation(model.name).select(F.lit(1).alias("row")) for model in models}
+        """The tests have just read back most models and counted their rows. Only the others are scanned."""
+        stamps = {model.name: self._published_stamp(model) for model in models}
+        tested = {name: stamp for name, stamp in stamps.items() if self.report.has_counted(name, stamp)}
+        rows = {name: self.relation(name).select(F.lit(1).alias("row_count")) for name in stamps if name not in tested}
+        parts = [self.report.row_counts(tested)] if tested else []
+        if rows:
+            parts.append(labelled("model", rows))
+        counts = union_all(parts).groupBy("model").agg(F.sum("row_count").alias("count"))
         layers = [{"model": model.name, "layer": model.layer} for model in models]
         listed = constant_rows(self.warehouse.spark, layers, "model string, layer string")
-        counted = listed.join(labelled("model", rows).groupBy("model").count(), "model", "left")
+        counted = listed.join(counts, "model", "left")
         return counted.select("model", "layer", zero_if_null("count").alias("row_count"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from threading import Lock
 
@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, DataType
 from tellerlake.functions import each_of
 from tellerlake.operators.rows import constant_rows, drop_missing, union_all
 from tellerlake.quality import checks
-from tellerlake.sources.tables import Table
+from tellerlake.sources.tables import Contents, Table
 
 Tables = Mapping[str, DataFrame]
 
@@ -121,7 +121,9 @@ def parents_of(suite: Sequence[Check]) -> set[str]:
     return {check.rule.parent for check in suite if not isinstance(check.rule, RowRule) and check.rule.parent}
 
 
-def run_checks(tables: Tables, suite: Sequence[Check], weights: Mapping[str, str] | None = None) -> DataFrame:
+def run_checks(
+    tables: Tables, suite: Sequence[Check], weights: Mapping[str, str] | None = None, count_rows: bool = False
+) -> DataFrame:
     """One row per test: ``model``, ``column_name``, ``test``, its ``failures`` and whether it ``passed``.
 
     Each model is scanned once for all of its row and value rules. Their values, and the keys of the
@@ -129,27 +131,33 @@ def run_checks(tables: Tables, suite: Sequence[Check], weights: Mapping[str, str
 
     Args:
         weights: For some models, a column that says how many rows each row stands for.
+        count_rows: Whether to add ``row_count`` from the same scans. It holds a model's number of rows
+            beside one of its row or value rules, and is null elsewhere and for an empty model.
     """
     numbered = dict(enumerate(suite))
     counted = {number: check for number, check in numbered.items() if not isinstance(check.rule, TableRule)}
-    tallies = [_value_failures(tables, counted, weights or {})] if counted else []
+    row_counters = _row_counters(counted) if count_rows else []
+    tallies = [_value_failures(tables, counted, weights or {}, row_counters)] if counted else []
     for number, check in numbered.items():
         if number not in counted:
             violations = check.rule.violations(tables[check.model], check.column, tables)
             weight = F.col(check.rule.weight) if check.rule.weight else F.lit(1)
-            tallies.append(violations.select(F.lit(number).alias("check_no"), weight.alias("failures")))
+            tally = violations.select(F.lit(number).alias("check_no"), weight.alias("failures"))
+            tallies.append(tally.withColumn("row_count", F.lit(None).cast("bigint")))
 
     labels = [
         {"check_no": number, "model": check.model, "column_name": check.column, "test": check.rule.name, "failures": 0}
         for number, check in numbered.items()
     ]
-    schema = "check_no int, model string, column_name string, test string, failures bigint"
+    schema = "check_no int, model string, column_name string, test string, failures bigint, row_count bigint"
     declared = constant_rows(next(iter(tables.values())).sparkSession, labels, schema)
-    totals = [union_all(tallies).groupBy("check_no").agg(F.sum("failures").alias("failures"))] if tallies else []
+    sums = [F.sum(name).alias(name) for name in ("failures", "row_count")]
+    totals = [union_all(tallies).groupBy("check_no").agg(*sums)] if tallies else []
     report = union_all([declared, *totals]).groupBy("check_no").agg(
-        *(F.max(name).alias(name) for name in ("model", "column_name", "test")), F.sum("failures").alias("failures")
+        *(F.max(name).alias(name) for name in ("model", "column_name", "test")), *sums
     )
-    return report.drop("check_no").withColumn("passed", F.col("failures") == 0)
+    report = report.drop("check_no").withColumn("passed", F.col("failures") == 0)
+    return report if count_rows else report.drop("row_count")
 
 
 class ReportTable:
@@ -158,15 +166,29 @@ class ReportTable:
     def __init__(self, table: Table) -> None:
         self.table = table
         self._lock = Lock()
+        self._counted: dict[tuple[str, str | None], Contents] = {}
 
     def record(self, tables: Tables, suite: Sequence[Check], stamp: str | None = None) -> None:
         """Run one model's tests and replace its results. ``stamp`` says which data was tested."""
         model = model_of(suite)
-        results = self.table.stage(run_checks(tables, suite), "model", rebalance=False)
+        report = run_checks(tables, suite, count_rows=True)
+        staged = self.table.stage(report, "model", rebalance=False)
+        results = replace(staged, schema=report.drop("row_count").schema)
         with self._lock:
             stored = self.table.latest()
             _, of_others = self.table.split(stored.contents, [model])
             self.table.publish(of_others + results, **{**stored.tags, model: _tested(suite, stamp)})
+            if not all(isinstance(check.rule, TableRule) for check in suite):
+                self._counted[model, stamp] = staged
+
+    def has_counted(self, model: str, stamp: str | None) -> bool:
+        """Whether tests recorded through this object have counted the rows of the data with this stamp."""
+        return (model, stamp) in self._counted
+
+    def row_counts(self, stamps: Mapping[str, str | None]) -> DataFrame:
+        """For counted models, given with their stamps: rows of ``model`` and ``row_count`` that add up to each size."""
+        written = sum((self._counted[model, stamp] for model, stamp in stamps.items()), Contents())
+        return self.table.scan(written).select("model", "row_count")
 
     def covers(self, suite: Sequence[Check], stamp: str | None) -> bool:
         """Whether one model's recorded results are of these tests, on the data with this stamp."""
@@ -183,8 +205,21 @@ def _tested(suite: Sequence[Check], stamp: str | None) -> str:
     return f"{stamp}: {', '.join(f'{check.column} {check.rule.name}' for check in suite)}"
 
 
-def _value_failures(tables: Tables, numbered: Mapping[int, Check], weights: Mapping[str, str]) -> DataFrame:
-    """The ``failures`` of each value that a numbered row or value rule counts."""
+def _row_counters(numbered: Mapping[int, Check]) -> list[int]:
+    """One test of each model to count its rows: the first value rule, which counts values anyway, or a row rule."""
+    counters: dict[str, int] = {}
+    for number in sorted(numbered, key=lambda number: isinstance(numbered[number].rule, RowRule)):
+        counters.setdefault(numbered[number].model, number)
+    return list(counters.values())
+
+
+def _value_failures(
+    tables: Tables, numbered: Mapping[int, Check], weights: Mapping[str, str], row_counters: Collection[int]
+) -> DataFrame:
+    """The ``failures`` of each value that a numbered row or value rule counts.
+
+    The ``row_counters`` also give each value's ``row_count``, and keep null as a value that never fails.
+    """
     values = []
     for model in dict.fromkeys(check.model for check in numbered.values()):
         df, own = tables[model], {number: check for number, check in numbered.items() if check.model == model}
@@ -198,17 +233,21 @@ def _value_failures(tables: Tables, numbered: Mapping[int, Check], weights: Mapp
                 key = _as_bytes(F.col(check.rule.field).try_cast(kinds[number]), kinds[number])
                 values.append(tables[check.rule.parent].select(F.lit(number).alias("check_no"), key.alias("value")))
 
-    distinct = (
-        drop_missing(union_all(values), "value")
-        .groupBy("check_no", "value")
-        .agg(F.sum("rows").alias("total"), F.bool_or(F.col("rows").isNull()).alias("in_parent"))
+    stacked, has_value, counts_rows = union_all(values), F.isnotnull("value"), F.col("check_no").isin(*row_counters)
+    kept = stacked.where(has_value | counts_rows) if row_counters else drop_missing(stacked, "value")
+    distinct = kept.groupBy("check_no", "value").agg(
+        F.sum("rows").alias("total"), F.bool_or(F.col("rows").isNull()).alias("in_parent")
     )
     rows, in_parent = F.col("total"), F.col("in_parent")
     failures = (
         F.when(F.col("check_no") == number, rows if isinstance(rule, RowRule) else rule.failures(rows, in_parent))
         for number, rule in ((number, check.rule) for number, check in numbered.items())
     )
-    return distinct.select("check_no", F.coalesce(*failures).alias("failures"))
+    return distinct.select(
+        "check_no",
+        F.when(has_value, F.coalesce(*failures)).alias("failures"),
+        F.when(counts_rows, rows).cast("bigint").alias("row_count"),
+    )
 
 
 def _counted_value(check: Check) -> Column:

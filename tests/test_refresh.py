@@ -11,14 +11,14 @@ from tellerlake.models.jobs import dim_customer
 from tellerlake.models.snapshots import StaleRunError
 from tellerlake.models.staging import STAGING_MODELS, stg_transaction_history
 from tellerlake.plans import jobs
-from tellerlake.plans.refresh import FailedTestsError, SelectionError
+from tellerlake.plans.refresh import FailedTestsError, Refresh, SelectionError
 from tellerlake.plans.schedule import run_once
-from tellerlake.quality.rules import run_checks
+from tellerlake.quality.rules import NOT_NULL, UNIQUE, TableRule, accepted_values, declare, refers_to, run_checks
 from tellerlake.quality.suites import STRICT_SUITE, WAREHOUSE_SUITE
 from tellerlake.sources.feeds import Feeds
 from tellerlake.sources.warehouse import AUDIT, GOLD, SILVER, SNAPSHOT
 from tests.small_bank import CLEAN_FEEDS, CUSTOMERS, ENROLLMENTS, FEEDS, FIRST_RUN, LOAD, TRANSACTIONS
-from tests.support import bag, counting_scans, frame, plan_of, stopping_at, write_feeds
+from tests.support import bag, counting_scans, executed_steps, frame, plan_of, stopping_at, write_feeds
 
 
 @pytest.fixture
@@ -62,6 +62,35 @@ def test_the_hand_worked_mart_and_its_failed_tests(spark, tmp_path, warehouse, t
     assert spark.table("stg_customer").count() == len(CUSTOMERS)
 
 
+def test_a_tested_model_is_not_read_again_for_its_row_count(spark, awkward_dir, warehouse, today):
+    refresh = Refresh(warehouse, Feeds(spark, awkward_dir).with_archives(), today)
+    result = refresh.run()
+    with executed_steps(spark) as steps:
+        counts = {row.model: row.row_count for row in result.collect()}
+    assert counts == {name: refresh.relation(name).count() for name in counts}
+    # The test results, and the two histories, which have no tests.
+    assert sum(step.startswith("FileScan") for step in steps) == 3
+    assert spark.table("bank_audit.test_report").columns == ["model", "column_name", "test", "failures", "passed"]
+
+
+@pytest.mark.parametrize(
+    ("rule", "ids", "failures"),
+    [
+        (UNIQUE, [], 0),
+        (UNIQUE, [1, 1, 2, None, None], 1),
+        (NOT_NULL, [1, 1, 2, None, None], 2),
+        (accepted_values(1), [1, 1, 2, None, None], 1),
+        (refers_to("stg_product_enrollments", "customer_id"), [1, 1, 2, None, None], 3),
+        (TableRule("any_row", lambda rows, _column, _tables: rows), [1, 1, None], 3),
+    ],
+)
+def test_null_and_repeated_ids_count_as_rows_whatever_the_test(spark, tmp_path, warehouse, today, rule, ids, failures):
+    feeds = Feeds(spark, write_feeds(tmp_path / "feeds", customer_raw=[(each, *CUSTOMERS[0][1:]) for each in ids]))
+    refresh = Refresh(warehouse, feeds.current(), today, suite=declare("stg_customer", customer_id=[rule]))
+    assert bag(refresh.run(["stg_customer"])) == {("stg_customer", "staging", len(ids)): 1}
+    assert bag(refresh.report.table.read().select("failures")) == {(failures,): 1}
+
+
 def test_a_stopped_refresh_resumes_and_a_finished_one_does_nothing(spark, tmp_path, warehouse, today):
     feeds = write_feeds(tmp_path / "feeds", **FEEDS)
     with stopping_at("silver/dim_product"):
