feed_column_profile: count each column's values separately

Symptom: the profile spills to disk on large feeds.
Evidence: grouping sets put the distinct values of all columns into one hash table per task, each under a key as wide as the whole row; on the 0.08 GB input a task held 268 MB.
Fix: each column has its own one-column scan and aggregate, so a task holds one column's values under a narrow key; common values are still combined before the shuffle.
Effect: at 1 GB of input CPU 629 -> 448 s, shuffle 0.94 -> 0.85 GB, spill 1.48 -> 0.22 GB, read 0.79 -> 0.81 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 638 -> 705 MB; at 6 GB of input CPU 2476 -> 1479 s, shuffle 5.48 -> 5.03 GB, spill 5.32 -> 1.33 GB, read 4.76 -> 4.88 GB, longest task 49 -> 15 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 689 -> 415 s, shuffle 0.93 -> 0.84 GB, spill 1.47 -> 0.22 GB, read 0.78 -> 0.80 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 638 -> 705 MB.

@@ -13,25 +13,13 @@ from tellerlake.operators.rows import union_all, value_list
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct values, rows of the commonest one, and for text its blanks and length.
 
-    One scan counts the values of all columns, each as its own grouping set and in its own type.
+    Each column is read and counted by itself, so a task holds the distinct values of just one. Pass a stored,
+    columnar table: the scans then add up to one reading of its bytes.
     """
     texts = [name for name, kind in df.dtypes if kind == "string"]
-    grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in df.columns))
-    values = df.groupingSets([[name] for name in df.columns], *df.columns).agg(
-        grouped_by.alias("_column"), F.count("*").alias("_rows")
-    )
-
-    # Every column but the one being counted is null in its grouping set.
-    text = F.coalesce(*texts, F.lit(None).cast("string"))
-    described = values.select(
-        F.col("_column").alias("column_name"),
-        F.col("_rows").alias("rows"),
-        F.greatest(F.lit(False), *(F.col(name).isNotNull() for name in df.columns)).alias("present"),
-        (~has_text(text)).alias("blank"),
-        F.length(text).alias("length"),
-    )
+    described = [_distinct_values(df, name, name in texts) for name in df.columns]
     return (
-        union_all([described, value_list(df.sparkSession, "column_name", df.columns)])
+        union_all([*described, value_list(df.sparkSession, "column_name", df.columns)])
         .groupBy("column_name")
         .agg(
             zero_if_null(F.sum("rows")).alias("row_count"),
@@ -42,3 +30,16 @@ def column_profile(df: DataFrame) -> DataFrame:
             F.max("length").alias("max_length"),
         )
     )
+
+
+def _distinct_values(df: DataFrame, name: str, is_text: bool) -> DataFrame:
+    """One row that describes each distinct value of a column, null included."""
+    values = df.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows"))
+    text = F.col("value") if is_text else F.lit(None).cast("string")
+    return values.select(
+        F.lit(name).alias("column_name"),
+        "rows",
+        F.col("value").isNotNull().alias("present"),
+        (~has_text(text)).alias("blank"),
+        F.length(text).alias("length"),
+    )

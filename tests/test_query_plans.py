@@ -55,6 +55,12 @@ def test_timelines_are_cut_to_length_before_the_shuffle(star):
     assert shuffles(documents) == 1
 
 
+def test_a_profile_reads_each_column_once_and_counts_it_by_itself(spark, awkward_dir):
+    plan = plan_of(run_job("feed_column_profile", spark, awkward_dir))
+    assert set(re.findall(r"Keys \[(\d+)\]", plan)) == {"1"}
+    assert [columns.count(":") for columns in re.findall(r"ReadSchema: struct<(.*)>", plan)] == [1] * 26
+
+
 def test_landing_lines_are_read_without_a_shuffle(spark, sample_dir):
     assert shuffles(run_job("read_delimited", spark, sample_dir)) == 0
 

@@ -325,6 +325,15 @@ def test_a_profile_compares_values_as_they_were_delivered(report):
     assert profiles["customer_raw", "email"] == (0, 0, 0, 0, 0, None)
 
 
+def test_a_profile_counts_repeated_rows_empty_rows_and_odd_amounts(report):
+    ledger = [entry(1, None, "2025-01-01", amount) for amount in (0.0, -0.0, 0.0, float("nan"), float("nan"))]
+    profiles = {row[:2]: row[2:] for row in report("feed_column_profile", transaction_history=[*ledger, [None] * 8])}
+    assert profiles["transaction_history", "transaction_id"] == (6, 1, 1, 5, None, None)
+    assert profiles["transaction_history", "transaction_amount"] == (6, 1, 2, 3, None, None)
+    assert profiles["transaction_history", "product_id"] == (6, 6, 0, 0, None, None)
+    assert profiles["transaction_history", "status"] == (6, 1, 1, 5, 0, 7)
+
+
 def test_a_balance_must_follow_from_the_last_entry_that_did_not_fail(report):
     steps = [(10.0, 10.0, "settled"), (5.0, 10.0, " FAILED"), (0.1, 10.1, None), (0.2, 10.31, None), (1.0, 11.31, None)]
     ledger = [entry(1, 10, f"2025-01-0{day}", *step, number=day) for day, step in enumerate(steps, start=1)]
